@@ -13,7 +13,7 @@ _NOISE_FLOOR = 1e-9
 
 def parse_figure(text: Column) -> Column:
     """A whole number within 64 bits, allowing outer spaces and a final ``.0``; else null."""
-    return F.nullif(F.regexp_extract(text, _INTEGER_PATTERN, 1), F.lit("")).try_cast("long")
+    return F.regexp_extract(text, _INTEGER_PATTERN, 1).try_cast("long")
 
 
 def row_total(measures: Iterable[str]) -> Column:

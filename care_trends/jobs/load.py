@@ -47,7 +47,7 @@ def load_releases(store: Store, source: LineSource, releases: Sequence[Release])
     if not pending:
         return
     batch = stage_batch(source.parsed_lines(pending))
-    store.quarantine.add(malformed_lines(batch))
+    set_aside_malformed(store, batch)
     store.append_organisations(new_organisations(valid_lines(batch), store.organisation))
     store.append_monthly(new_monthly_rows(valid_lines(batch), store))
     store.loaded_releases.add(release_table(store.spark, pending))
@@ -115,7 +115,7 @@ def catch_up(
         }
     )
     batch = stage_batch(archive.parsed_lines(pending))
-    store.quarantine.add(malformed_lines(batch))
+    set_aside_malformed(store, batch)
     valid = valid_lines(batch).join(F.broadcast(store.spark.createDataFrame(runs)), "file_id")
     store.append_organisations(new_organisations(valid, store.organisation))
     rows = checkpoint(new_monthly_rows(valid, store))
@@ -164,6 +164,14 @@ def stage_batch(parsed: DataFrame, keep_last: bool = False) -> DataFrame:
     return checkpoint(winners.drop("bad_release", "bad_line"))
 
 
+def set_aside_malformed(store: Store, batch: DataFrame) -> None:
+    """Put a batch's malformed lines in the store's quarantine, and warn if there are any."""
+    malformed = malformed_lines(batch)
+    if not malformed.isEmpty():
+        store.quarantine.add(malformed)
+        logger.warning("malformed lines were set aside in %s", store.quarantine.folder.path)
+
+
 def first_seen_organisations(valid: DataFrame) -> DataFrame:
     """Each code with the parent and name of its first line."""
     return first_per_key(valid.select(*ORGANISATION.names, *LOAD_ORDER), ["org_code"], LOAD_ORDER)

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.jobs.load import periods_of, stage_batch
+from care_trends.jobs.load import periods_of, set_aside_malformed, stage_batch
 from care_trends.operators.dedup import first_per_key, unseen
-from care_trends.operators.lines import malformed_lines, valid_lines
+from care_trends.operators.lines import valid_lines
 from care_trends.operators.revisions import changed_rows
 from care_trends.operators.series import indicators
 from care_trends.schema import MONTHLY_DATA, MONTHLY_KEY
@@ -25,7 +25,7 @@ def apply_revisions(store: Store, source: LineSource, releases: Sequence[Release
     Returns the keys that changed, with ``outcome`` inserted or updated.
     """
     batch = stage_batch(source.parsed_lines(releases), keep_last=True)
-    store.quarantine.add(malformed_lines(batch))
+    set_aside_malformed(store, batch)
     latest = valid_lines(batch).selectExpr(*MONTHLY_DATA.names)
     changes = checkpoint(changed_rows(latest, store.monthly_in(periods_of(latest))))
     affected = periods_of(changes)
@@ -42,7 +42,10 @@ def reload_periods(
 
     A period for which ``releases`` hold no valid line stays as it is.
     """
-    in_range = valid_lines(source.parsed_lines(releases)).where(F.col("period").between(first, last))
+    if first > last:
+        raise ValueError(f"the range {first} to {last} runs backwards")
+    valid = valid_lines(source.parsed_lines(releases))
+    in_range = valid.where(F.col("period").between(first, last))
     lines = in_range.selectExpr(*MONTHLY_DATA.names, *LOAD_ORDER)
     store.replace_periods(first_per_key(lines, MONTHLY_KEY, LOAD_ORDER))
 

@@ -48,16 +48,17 @@ def load_folder_and_report(
     return save_trend_reports(store, org_code)
 
 
-def save_trend_reports(store: Store, org_code: str) -> DataFrame:
-    """Save both top-five trends and both trends of ``org_code``; return all four as saved."""
+def save_trend_reports(store: Store, org_code: str | None = None) -> DataFrame:
+    """Save both top-five trends and both trends of ``org_code``; return them all as saved."""
     monthly, organisation = store.monthly, store.organisation
-    own = (
-        indicators(of_organisation(monthly, org_code))
-        .join(of_organisation(organisation, org_code), "org_code", "left")
-        .withColumn("rank", F.lit(None).cast("int"))
-    )
     reports = [(b.name, top_trend(monthly, organisation, b), b.indicator) for b in BOARDS]
-    reports += [(name, own, indicator) for name, indicator in ORGANISATION_REPORTS.items()]
+    if org_code is not None:
+        own = (
+            indicators(of_organisation(monthly, org_code))
+            .join(of_organisation(organisation, org_code), "org_code", "left")
+            .withColumn("rank", F.lit(None).cast("int"))
+        )
+        reports += [(name, own, indicator) for name, indicator in ORGANISATION_REPORTS.items()]
 
     def save(name: str, series: DataFrame, indicator: str) -> DataFrame:
         chart = series.selectExpr(

@@ -71,6 +71,11 @@ def hot_keys(
     )
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table that is cheap to read for broadcasting, if it measures small enough."""
+    return F.broadcast(table) if size_in_bytes(table) <= BROADCAST_BYTES else table
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table of numbers and text."""
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]

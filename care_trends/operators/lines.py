@@ -19,12 +19,6 @@ _IS_TOTAL = """substring_index(line_text, ',', 1) IN ('TOTAL', '"TOTAL"')"""
 _HAS_FULL_WIDTH = f"size(fields) <=> {len(RELEASE_FIELDS)}"
 _MEASURE_TEXTS = f"slice(fields, {len(LABEL_FIELDS) + 1}, {len(MEASURES)})"
 
-# Nearly every line has no quotes and only short unsigned figures. One match of the line then
-# stands in for a match of each figure.
-_PLAIN_LINE = (
-    rf'\A[^",]*+(?:,[^",]*+){{{len(LABEL_FIELDS) - 1}}}(?:,[0-9]{{1,18}}+){{{len(MEASURES)}}}\z'
-)
-
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Drop the header, blank and TOTAL lines."""
@@ -33,9 +27,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def raw_fields(lines: DataFrame) -> DataFrame:
     """The data lines of full width as 22 text columns, unchecked. An empty field is null."""
-    fields = split_fields(F.col("line_text"))
-    split = _evaluated_once(data_lines(lines), fields=fields).where(_HAS_FULL_WIDTH)
-    return split.selectExpr(
+    split = _evaluated_once(data_lines(lines), fields=split_fields(F.col("line_text")))
+    return split.where(_HAS_FULL_WIDTH).selectExpr(
         "file_id", "line_no", *(f"{_field(name)} AS {name}" for name in RELEASE_FIELDS)
     )
 
@@ -51,37 +44,34 @@ def parse_text(lines: DataFrame) -> DataFrame:
     Needs no line numbers, so it also runs on a stream; :func:`mark_headers` finishes the work.
     Measures are read from every line of full width, so TOTAL lines carry theirs.
     """
-    split = lines.select(
-        "*",
-        split_fields(F.col("line_text")).alias("fields"),
-        F.col("line_text").rlike(_PLAIN_LINE).alias("is_plain"),
-    )
+    split = lines.withColumn("fields", split_fields(F.col("line_text")))
     typed = _evaluated_once(
-        split.select("*", _figures().alias("figures")),
-        period=normalise_period(F.expr(_field("period_raw"))),
-        org_code=F.expr(_field("org_code")),
+        split.withColumn("figures", _figures()),
+        has_full_width=F.expr(_HAS_FULL_WIDTH),
+        period=normalise_period(F.expr("get(fields, 0)")),
+        **{name: F.expr(_field(name)) for name in ("org_code", "parent_org", "org_name")},
         first_bad_measure=_first_bad_measure(),
     )
-    judged = typed.selectExpr(
+    checked = typed.selectExpr(
         "*",
-        f"""CASE WHEN {_IS_BLANK} THEN 'blank'
-                 WHEN {_IS_TOTAL} THEN 'total'
-                 WHEN NOT {_HAS_FULL_WIDTH} THEN 'width'
-                 WHEN period IS NULL THEN 'period'
-                 WHEN org_code IS NULL THEN 'code'
-                 WHEN first_bad_measure IS NOT NULL THEN 'measure'
-                 ELSE 'valid' END AS finding""",
+        """CASE WHEN NOT has_full_width THEN 'width'
+                WHEN period IS NULL THEN 'period'
+                WHEN org_code IS NULL THEN 'code'
+                WHEN first_bad_measure IS NOT NULL THEN 'measure' END AS reason""",
     )
-    is_sound = "finding IN ('blank', 'total', 'valid')"
-    return judged.selectExpr(
+    # Blank and TOTAL lines always fail a check, so a line that passes them all is valid.
+    return checked.selectExpr(
         *lines.columns,
-        f"if({is_sound}, finding, 'malformed') AS kind",
-        f"if({is_sound}, NULL, finding) AS reason",
-        "if(finding = 'measure', first_bad_measure, NULL) AS bad_measure",
+        f"""CASE WHEN reason IS NULL THEN 'valid'
+                 WHEN {_IS_BLANK} THEN 'blank'
+                 WHEN {_IS_TOTAL} THEN 'total'
+                 ELSE 'malformed' END AS kind""",
+        "reason",
+        "if(reason = 'measure', first_bad_measure, NULL) AS bad_measure",
         "period",
         "org_code",
-        f"{_field('parent_org')} AS parent_org",
-        f"{_field('org_name')} AS org_name",
+        "parent_org",
+        "org_name",
         *(f"get(figures, {index}) AS {name}" for index, name in enumerate(MEASURES)),
     )
 
@@ -102,7 +92,7 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def without_sound_text(parsed: DataFrame) -> DataFrame:
-    """Keep ``line_text`` only where it is malformed, which halves what is stored or shuffled."""
+    """Keep ``line_text`` only where it is malformed, so that less is stored or shuffled."""
     return parsed.withColumn("line_text", F.expr("if(kind = 'malformed', line_text, NULL)"))
 
 
@@ -111,15 +101,21 @@ def _field(name: str) -> str:
 
 
 def _figures() -> Column:
+    # Nearly every line ends in bare digits, and one look at that end saves a match per figure.
+    is_bare = f"substring_index(line_text, ',', -{len(MEASURES)}) RLIKE '^[0-9,]*+\\\\z'"
     texts = F.expr(_MEASURE_TEXTS)
-    return F.when(F.col("is_plain"), texts.try_cast("array<bigint>")).when(
-        F.expr(_HAS_FULL_WIDTH), F.transform(texts, parse_figure)
+    return F.when(
+        F.expr(_HAS_FULL_WIDTH),
+        F.when(F.expr(is_bare), texts.try_cast("array<bigint>")).otherwise(
+            F.transform(texts, parse_figure)
+        ),
     )
 
 
 def _first_bad_measure() -> Column:
-    is_bad = f"zip_with({_MEASURE_TEXTS}, figures, (text, n) -> n IS NULL AND trim(text) <> '')"
-    return F.when(~F.col("is_plain"), measure_name(F.expr(f"array_position({is_bad}, true) - 1")))
+    first_field = len(LABEL_FIELDS)
+    is_bad = f"transform(figures, (n, i) -> n IS NULL AND trim(fields[i + {first_field}]) <> '')"
+    return measure_name(F.expr(f"array_position({is_bad}, true) - 1"))
 
 
 def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -129,4 +125,4 @@ def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     split every line several times. A filter on a generator's output stays above it.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn("values", values).selectExpr(*rows.columns, "inline(array(`values`))")

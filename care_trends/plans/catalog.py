@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from care_trends.plans import analysis, loading, releases, steps, trends
+from care_trends.plans import analysis, loading, modelling, releases, steps, trends
 
-MODULES = (trends, loading, releases, analysis, steps)
+MODULES = (trends, loading, releases, analysis, modelling, steps)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

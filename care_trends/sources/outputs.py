@@ -6,6 +6,7 @@ Both expect one writer at a time.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -60,6 +61,15 @@ def read_published(folder: Folder) -> DataFrame:
     return folder.spark.read.parquet(Editions(folder).latest().path)
 
 
+def own_commit_area() -> dict[str, int]:
+    """Settings that give one append a staging folder of its own.
+
+    By default all appends to a path stage their files in ``_temporary/0``. The next one would then
+    commit what a killed job left there along with its own files, and so double those rows.
+    """
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+
+
 @dataclass(frozen=True)
 class Log:
     """A Parquet table that holds each key once, however often a job is repeated."""
@@ -78,7 +88,7 @@ class Log:
         if self.folder.exists():
             rows = unseen(rows, self.read(), self.keys)
         sized = rows.selectExpr(*self.columns.names).hint("rebalance")
-        sized.write.parquet(self.folder.path, mode="append")
+        sized.write.options(**own_commit_area()).parquet(self.folder.path, mode="append")
 
 
 def _finished(edition: Folder) -> bool:

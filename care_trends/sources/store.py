@@ -3,13 +3,15 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from care_trends import schema
-from care_trends.sources.outputs import Editions, Log
+from care_trends.session import settings
+from care_trends.sources.outputs import Editions, Log, own_commit_area
 from care_trends.storage import Folder
 
 ORGANISATION = "organisation"
@@ -40,7 +42,7 @@ class Store:
         wanted = Folder(spark, location).uri() if location else None
         placed = f" LOCATION {_literal(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{placed}")
-        folder = Folder(spark, spark.catalog.getDatabase(name).locationUri)
+        folder = Folder(spark, unquote(spark.catalog.getDatabase(name).locationUri))
         if wanted and folder.uri() != wanted:
             raise ValueError(f"database {name} already lies at {folder.path}, not at {location}")
         store = cls(name, folder)
@@ -127,7 +129,8 @@ class Store:
 
     def _append(self, table: str, rows: DataFrame) -> None:
         stored_order = self.spark.table(self._table(table)).columns
-        rows.selectExpr(*stored_order).write.insertInto(self._table(table))
+        with settings(self.spark, own_commit_area()):
+            rows.selectExpr(*stored_order).write.insertInto(self._table(table))
 
     def _attach_periods(self) -> None:
         """Register partitions that the catalog lacks, because it is new or a job was cut off."""

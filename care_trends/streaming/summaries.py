@@ -1,0 +1,94 @@
+"""National totals and top-five boards that stay current as rows arrive, in any order."""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from care_trends.functions.measures import has_long_wait
+from care_trends.operators.cohorts import (
+    EMERGENCY_BOARD,
+    LONG_WAIT_BOARD,
+    count_periods,
+    match_period_count,
+)
+from care_trends.operators.joins import broadcast_if_small
+from care_trends.operators.lines import parse_lines, valid_lines
+from care_trends.operators.ranking import top_ranked
+from care_trends.operators.series import indicators, listed
+from care_trends.schema import MONTHLY_DATA, RELEASE_LINES
+from care_trends.storage import Folder, checkpoint
+from care_trends.streaming.runner import Feed, maintain_summary
+
+
+def maintain_period_totals(feed: Feed, usable_versions: DataFrame, work: Folder) -> DataFrame:
+    """Publish ``work/totals`` from a feed of release lines, counting each key's first line once.
+
+    An earlier line that arrives later takes the place of the one counted so far. Lines of files
+    that aren't among ``usable_versions`` when they arrive are left out.
+    """
+    usable = broadcast_if_small(usable_versions.select("file_id"))
+    lines = feed.stream(RELEASE_LINES).join(usable, "file_id")
+    figures = indicators(valid_lines(parse_lines(lines)), "file_id", "line_no")
+    return maintain_summary(
+        figures.groupBy("org_code", "period"),
+        {
+            "n_lines": F.count("*"),
+            "first": F.min(F.struct("file_id", "line_no", "emergency_sum", "twelve_plus")),
+        },
+        _period_totals,
+        feed,
+        work / "progress",
+        work / "totals",
+    )
+
+
+def maintain_boards(feed: Feed, organisation: DataFrame, work: Folder) -> DataFrame:
+    """Publish ``work/boards``, both top-five rankings, from a feed of monthly rows.
+
+    The stream keeps one tally per code and one per period. Eligibility is judged afresh from them,
+    so a new period can disqualify a code and a late row restore it.
+    """
+    # Both kinds of tally share one aggregation, so a snapshot shows them as of the same batch.
+    tallied = indicators(feed.stream(MONTHLY_DATA)).selectExpr(
+        "stack(2, org_code, NULL, NULL, period) AS (org_code, period)",
+        "emergency_sum",
+        "twelve_plus",
+    )
+    return maintain_summary(
+        tallied.groupBy("org_code", "period"),
+        {
+            "n_reports": F.count("*"),
+            "n_with_waits": F.count_if(has_long_wait()),
+            "emergency_sum": F.sum("emergency_sum"),
+            "twelve_plus": F.max("twelve_plus"),
+        },
+        partial(_boards, organisation),
+        feed,
+        work / "progress",
+        work / "boards",
+    )
+
+
+def _period_totals(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("period").agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("count(*) AS n_organisations"),
+        F.expr("sum(first.emergency_sum) AS emergency_sum"),
+        F.expr("coalesce(sum(first.twelve_plus), 0) AS twelve_plus_sum"),
+    )
+
+
+def _boards(organisation: DataFrame, tallies: DataFrame) -> DataFrame:
+    tallies = checkpoint(tallies)
+    boards = []
+    for board, count in ((EMERGENCY_BOARD, "n_reports"), (LONG_WAIT_BOARD, "n_with_waits")):
+        counted = tallies.where(f"{count} > 0").selectExpr(
+            "org_code", "period", f"{count} AS n_rows", f"{board.indicator} AS score"
+        )
+        eligible = match_period_count(counted, count_periods(counted))
+        leaders = top_ranked(listed(eligible, organisation, "org_name"))
+        boards.append(
+            leaders.selectExpr(f"'{board.name}' AS board", "rank", "org_code", "org_name", "score")
+        )
+    return reduce(DataFrame.unionByName, boards)

@@ -1,8 +1,10 @@
 import os
+import uuid
 
 import pytest
 
 from care_trends.session import build_session
+from care_trends.sources.store import Store
 from care_trends.storage import Folder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -39,3 +41,14 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def open_store(spark, tmp_path):
+    """Opens one location under a new name each time, as a session without a metastore would."""
+    return lambda: Store.open(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "the store"))
+
+
+@pytest.fixture
+def store(open_store):
+    return open_store()

@@ -1,7 +1,6 @@
 """Builders for small inputs, and comparison with DuckDB."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -111,21 +110,6 @@ def assert_matches_sql(result, sql, data_dir):
     assert len(actual) == len(expected)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _sort_key(row):
     return [(value is not None, value) for value in row]
 
