@@ -13,12 +13,16 @@ from care_trends.jobs import load, repair, report
 from care_trends.operators.series import of_organisation
 from care_trends.plans.catalog import named_queries
 from care_trends.session import build_session
-from care_trends.sources.release_folder import ReleaseFolder
-from care_trends.sources.releases import FIRST_RELEASE
+from care_trends.sources.release_folder import ReleaseFolder, write_release_files
+from care_trends.sources.releases import FIRST_RELEASE, Release
 from care_trends.sources.store import Store
+from care_trends.sources.tables import Tables
 from care_trends.storage import Folder
+from care_trends.streaming.alerts import alert_on_record_waits
 from care_trends.streaming.ingest import ingest_landed_files
+from care_trends.streaming.requests import serve_requests
 from care_trends.streaming.runner import Feed
+from care_trends.streaming.summaries import maintain_boards, maintain_period_totals
 
 
 class JobFailed(Exception):
@@ -67,23 +71,46 @@ def _watch(args: argparse.Namespace) -> None:
 def _revise(args: argparse.Namespace) -> None:
     """Replace stored figures by the latest published ones."""
     store, releases = _store_and_releases(args)
-    changes = repair.apply_revisions(store, releases, releases.due(args.run_date, args.start))
-    _show(changes.groupBy("outcome").count())
+    due = _list_new_codes(store, releases, args)
+    _show(repair.apply_revisions(store, releases, due).groupBy("outcome").count())
 
 
 def _reload(args: argparse.Namespace) -> None:
     """Replace a range of periods from the current releases."""
     store, releases = _store_and_releases(args)
-    due = releases.due(args.run_date, args.start)
+    due = _list_new_codes(store, releases, args)
     repair.reload_periods(store, releases, due, f"{args.first:%Y-%m}", f"{args.last:%Y-%m}")
 
 
+def _mirror(args: argparse.Namespace) -> None:
+    """Write the archived releases that are due as CSV files, into a new release folder."""
+    archive = _tables(args).archive
+    folder = Folder(build_session(), args.releases)
+    write_release_files(archive.lines, archive.due(args.run_date, args.start), folder)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Keep totals, boards, alerts or answers current from a folder of arriving Parquet files."""
+    tables = _tables(args)
+    feed = Feed(_existing(tables.spark, args.feed), args.every)
+    work = Folder(tables.spark, args.work)
+    match args.job:
+        case "totals":
+            _show(maintain_period_totals(feed, tables.archive.usable_versions(), work))
+        case "boards":
+            _show(maintain_boards(feed, tables.organisation, work))
+        case "alerts":
+            _show(alert_on_record_waits(feed, work))
+        case "answers":
+            _show(serve_requests(feed, tables.monthly, tables.organisation, work))
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     query = named_queries()[args.name]
     parameters = _parameters(query, args.set)
-    data = _existing(build_session(), args.data)
-    result = query(data.spark, data.path, **parameters)
+    tables = _tables(args)
+    result = query(tables.spark, tables.data_dir, **parameters)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -106,6 +133,12 @@ def _parser() -> argparse.ArgumentParser:
     due.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     due.add_argument("--start", type=month, default=FIRST_RELEASE, help="first release, YYYY-MM")
 
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="folder of <table>.parquet")
+
+    every = argparse.ArgumentParser(add_help=False)
+    every.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for new files")
+
     parser = argparse.ArgumentParser(prog="care_trends", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -119,16 +152,18 @@ def _parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="stop at a malformed line, not set it aside"
     )
     add("report", _report, store).add_argument("--org-code")
-    watch = add("watch", _watch, store)
-    watch.add_argument("--landing", required=True)
-    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
+    add("watch", _watch, store, every).add_argument("--landing", required=True)
     add("revise", _revise, store, due)
     reload = add("reload", _reload, store, due)
     reload.add_argument("--first", type=month, required=True, help="YYYY-MM")
     reload.add_argument("--last", type=month, required=True, help="YYYY-MM, included")
-    query = add("query", _query)
+    add("mirror", _mirror, data, due)
+    stream = add("stream", _stream, data, every)
+    stream.add_argument("job", choices=["totals", "boards", "alerts", "answers"])
+    stream.add_argument("--feed", required=True, help="folder in which the files arrive")
+    stream.add_argument("--work", required=True, help="folder for the progress and the results")
+    query = add("query", _query, data)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of <table>.parquet")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     query.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     add("queries", _queries)
@@ -156,6 +191,11 @@ def _parameters(query, assignments: Sequence[str]) -> dict[str, object]:
     return values
 
 
+def _tables(args: argparse.Namespace) -> Tables:
+    folder = _existing(build_session(), args.data)
+    return Tables(folder.spark, folder.path)
+
+
 def _store(args: argparse.Namespace) -> Store:
     return Store.open(build_session(), args.database, args.location)
 
@@ -165,6 +205,16 @@ def _store_and_releases(args: argparse.Namespace) -> tuple[Store, ReleaseFolder]
     return _store(args), releases
 
 
+def _list_new_codes(
+    store: Store, releases: ReleaseFolder, args: argparse.Namespace
+) -> list[Release]:
+    """Extend the directory first, so that a repair adds no row with an unlisted code."""
+    due = releases.due(args.run_date, args.start)
+    load.load_organisations(store, releases, due)
+    load.export_code_list(store)
+    return due
+
+
 def _existing(spark: SparkSession, path: str) -> Folder:
     folder = Folder(spark, path)
     if not folder.exists():

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from care_trends.schema import DEPARTMENTS, MEASURES
 
+# Whether anyone waited twelve hours or more. A missing figure doesn't count.
+HAS_LONG_WAIT = "twelve_plus > 0"
+
 _INTEGER_PATTERN = r"\A *+([+-]?[0-9]++)(?:\.0)? *+\z"
 _NOISE_FLOOR = 1e-9
 
@@ -31,11 +34,6 @@ def emergency_total() -> Column:
     return department_total("emergency")
 
 
-def has_long_wait() -> Column:
-    """Whether anyone waited twelve hours or more; null when the figure is missing."""
-    return F.expr("twelve_plus > 0")
-
-
 def all_figures() -> Column:
     """The measures as one array. Arrays compare element by element, null equalling null."""
     return F.expr(f"array({', '.join(MEASURES)})")

@@ -7,14 +7,16 @@ what is missing, so the next run completes one that was cut off.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.operators.dedup import first_per_key, last_per_key, unseen
-from care_trends.operators.lines import malformed_lines, valid_lines, without_sound_text
+from care_trends.jobs.batch import Batch
+from care_trends.operators.dedup import first_per_key, unseen
+from care_trends.operators.lines import valid_lines
 from care_trends.operators.series import indicators
 from care_trends.schema import MONTHLY_KEY, ORGANISATION
 from care_trends.sources.archive import ReleaseArchive
@@ -34,7 +36,9 @@ from care_trends.storage import checkpoint
 logger = logging.getLogger(__name__)
 
 
-def load_due(store: Store, source: ReleaseSource, run_date: date, start: date = FIRST_RELEASE) -> None:
+def load_due(
+    store: Store, source: ReleaseSource, run_date: date, start: date = FIRST_RELEASE
+) -> None:
     """The monthly run, and the first backfill too: load what is due and export the code list."""
     load_releases(store, source, source.due(run_date, start))
     export_code_list(store)
@@ -43,49 +47,51 @@ def load_due(store: Store, source: ReleaseSource, run_date: date, start: date =
 def load_releases(store: Store, source: LineSource, releases: Sequence[Release]) -> None:
     """Load ``releases`` in the given order. Versions that the store already has aren't read."""
     pending = pending_releases(store, releases)
-    logger.info("%d of %d releases are new to %s", len(pending), len(releases), store.name)
     if not pending:
         return
-    batch = stage_batch(source.parsed_lines(pending))
-    set_aside_malformed(store, batch)
-    store.append_organisations(new_organisations(valid_lines(batch), store.organisation))
-    store.append_monthly(new_monthly_rows(valid_lines(batch), store))
-    store.loaded_releases.add(release_table(store.spark, pending))
+    batch = Batch.stage(source.parsed_lines(pending))
+    batch.set_aside_malformed(store.quarantine)
+    store.append_organisations(new_organisations(batch.valid, store.organisation))
+    store.append_monthly(_new_monthly_rows(batch, store))
+    _mark_loaded(store, pending)
 
 
 def load_organisations(store: Store, source: LineSource, releases: Sequence[Release]) -> None:
     """Add the unseen codes of ``releases`` to the directory, leaving the monthly table alone."""
-    if releases:
-        valid = valid_lines(source.parsed_lines(releases))
+    if pending := pending_releases(store, releases):
+        valid = valid_lines(source.parsed_lines(pending))
         store.append_organisations(new_organisations(valid, store.organisation))
 
 
 def load_strictly(
     store: Store, source: ReleaseSource, run_date: date, start: date = FIRST_RELEASE
 ) -> DataFrame:
-    """Load the due releases that precede the first with a malformed line; report on each."""
-    due = source.due(run_date, start)
-    batch = stage_batch(source.parsed_lines(due))
-    first_bad = batch.where("kind = 'malformed'").orderBy(*LOAD_ORDER).first()
-    n_sound, bad_line = (first_bad.release_no, first_bad.line_no) if first_bad else (len(due), None)
-    if first_bad:
-        logger.error(
-            "stopping at %s, line %d: bad %s", first_bad.file_path, bad_line, first_bad.reason
-        )
-
-    sound = valid_lines(batch).where(F.col("release_no") < n_sound)
-    organisations, rows = _add_traceably(store, sound)
-    _finish(store, due[:n_sound])
+    """Load the due releases that precede the first with a malformed line.
 
-    def added(lines: DataFrame, name: str) -> DataFrame:
-        return lines.groupBy("release_no").agg(F.count("*").alias(name))
+    Returns the ``outcome`` of each release that wasn't loaded before, and what it added.
+    """
+    pending = pending_releases(store, source.due(run_date, start))
+    batch = Batch.stage(source.parsed_lines(pending))
+    n_sound, bad_line = len(pending), None
+    if batch.n_malformed:
+        flaw = batch.malformed.orderBy(*LOAD_ORDER).first()
+        logger.error("stopping at %s, line %d: bad %s", flaw.file_path, flaw.line_no, flaw.reason)
+        n_sound, bad_line = flaw.release_no, flaw.line_no
 
     number = F.col("release_no")
+    sound = replace(batch, valid=batch.valid.where(number < n_sound))
+    organisations = checkpoint(new_organisations(sound.valid, store.organisation))
+    rows = checkpoint(_new_monthly_rows(sound, store))
+    store.append_organisations(organisations)
+    store.append_monthly(rows)
+    _mark_loaded(store, pending[:n_sound])
+    export_code_list(store)
+
     outcome = F.when(number < n_sound, "loaded").when(number == n_sound, "failed")
     return (
-        release_table(store.spark, due)
-        .join(added(rows, "rows_added"), "release_no", "left")
-        .join(added(organisations, "organisations_added"), "release_no", "left")
+        release_table(store.spark, pending)
+        .join(_count_per_release(rows, "rows_added"), "release_no", "left")
+        .join(_count_per_release(organisations, "organisations_added"), "release_no", "left")
         .fillna(0)
         .select(
             "release_month",
@@ -114,15 +120,16 @@ def catch_up(
             "run_date": pa.array([first_runs[release] for release in pending], pa.date32()),
         }
     )
-    batch = stage_batch(archive.parsed_lines(pending))
-    set_aside_malformed(store, batch)
-    valid = valid_lines(batch).join(F.broadcast(store.spark.createDataFrame(runs)), "file_id")
-    store.append_organisations(new_organisations(valid, store.organisation))
-    rows = checkpoint(new_monthly_rows(valid, store))
+    batch = Batch.stage(archive.parsed_lines(pending))
+    batch.set_aside_malformed(store.quarantine)
+    store.append_organisations(new_organisations(batch.valid, store.organisation))
+    rows = checkpoint(_new_monthly_rows(batch, store))
     # The origin is logged first, because it can't be worked out once the rows are stored.
-    store.load_history.add(indicators(rows, "run_date", "file_id", "line_no"))
+    origins = indicators(rows, "file_id", "line_no")
+    store.load_history.add(origins.join(F.broadcast(store.spark.createDataFrame(runs)), "file_id"))
     store.append_monthly(rows)
-    _finish(store, pending)
+    _mark_loaded(store, pending)
+    export_code_list(store)
 
 
 def monthly_run_dates(first: date, last: date) -> list[date]:
@@ -141,35 +148,11 @@ def export_code_list(store: Store) -> None:
 
 def pending_releases(store: Store, releases: Sequence[Release]) -> list[Release]:
     """Those of ``releases`` that the store hasn't loaded in full."""
-    if not store.loaded_releases.folder.exists():
-        return list(releases)
     known = of_releases(store.loaded_releases.read(), releases).select("file_id", "file_path")
     loaded = {tuple(row) for row in known.collect()}
-    return [release for release in releases if (release.file_id, release.file_path) not in loaded]
-
-
-def stage_batch(parsed: DataFrame, keep_last: bool = False) -> DataFrame:
-    """Store the winning valid line of each key together with every malformed line.
-
-    The text is thus parsed once and shuffled once, and all of a load's writes see the same rows.
-    """
-    # A malformed line is a key of its own, so that none is merged with another line.
-    lines = without_sound_text(parsed.where("kind IN ('valid', 'malformed')")).selectExpr(
-        "*",
-        "if(kind = 'valid', NULL, release_no) AS bad_release",
-        "if(kind = 'valid', NULL, line_no) AS bad_line",
-    )
-    choose = last_per_key if keep_last else first_per_key
-    winners = choose(lines, ["org_code", "period", "bad_release", "bad_line"], LOAD_ORDER)
-    return checkpoint(winners.drop("bad_release", "bad_line"))
-
-
-def set_aside_malformed(store: Store, batch: DataFrame) -> None:
-    """Put a batch's malformed lines in the store's quarantine, and warn if there are any."""
-    malformed = malformed_lines(batch)
-    if not malformed.isEmpty():
-        store.quarantine.add(malformed)
-        logger.warning("malformed lines were set aside in %s", store.quarantine.folder.path)
+    pending = [item for item in releases if (item.file_id, item.file_path) not in loaded]
+    logger.info("%d of %d releases are new to %s", len(pending), len(releases), store.name)
+    return pending
 
 
 def first_seen_organisations(valid: DataFrame) -> DataFrame:
@@ -182,25 +165,13 @@ def new_organisations(valid: DataFrame, directory: DataFrame) -> DataFrame:
     return unseen(first_seen_organisations(valid), directory, ["org_code"])
 
 
-def new_monthly_rows(staged: DataFrame, store: Store) -> DataFrame:
-    """The staged valid lines whose key isn't stored. Only their periods' partitions are read."""
-    return unseen(staged, store.monthly_in(periods_of(staged)), MONTHLY_KEY)
-
-
-def periods_of(valid: DataFrame) -> list[str]:
-    """The distinct periods of valid lines. Parsing admits only real months, so the list is short."""
-    return [row.period for row in valid.select("period").distinct().collect()]
+def _new_monthly_rows(batch: Batch, store: Store) -> DataFrame:
+    return unseen(batch.valid, store.monthly_in(batch.periods), MONTHLY_KEY)
 
 
-def _add_traceably(store: Store, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add to both tables, and return the lines that each gained."""
-    organisations = checkpoint(new_organisations(staged, store.organisation))
-    rows = checkpoint(new_monthly_rows(staged, store))
-    store.append_organisations(organisations)
-    store.append_monthly(rows)
-    return organisations, rows
+def _count_per_release(lines: DataFrame, name: str) -> DataFrame:
+    return lines.groupBy("release_no").agg(F.count("*").alias(name))
 
 
-def _finish(store: Store, releases: Sequence[Release]) -> None:
+def _mark_loaded(store: Store, releases: Sequence[Release]) -> None:
     store.loaded_releases.add(release_table(store.spark, releases))
-    export_code_list(store)

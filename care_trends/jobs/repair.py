@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.jobs.load import periods_of, set_aside_malformed, stage_batch
+from care_trends.jobs.batch import Batch
 from care_trends.operators.dedup import first_per_key, unseen
 from care_trends.operators.lines import valid_lines
 from care_trends.operators.revisions import changed_rows
@@ -24,11 +24,11 @@ def apply_revisions(store: Store, source: LineSource, releases: Sequence[Release
 
     Returns the keys that changed, with ``outcome`` inserted or updated.
     """
-    batch = stage_batch(source.parsed_lines(releases), keep_last=True)
-    set_aside_malformed(store, batch)
-    latest = valid_lines(batch).selectExpr(*MONTHLY_DATA.names)
-    changes = checkpoint(changed_rows(latest, store.monthly_in(periods_of(latest))))
-    affected = periods_of(changes)
+    batch = Batch.stage(source.parsed_lines(releases), keep_last=True)
+    batch.set_aside_malformed(store.quarantine)
+    latest = batch.valid.selectExpr(*MONTHLY_DATA.names)
+    changes = checkpoint(changed_rows(latest, store.monthly_in(batch.periods)))
+    affected = [row.period for row in changes.select("period").distinct().collect()]
     if affected:
         untouched = unseen(store.monthly_in(affected), changes, MONTHLY_KEY)
         store.replace_periods(untouched.unionByName(changes.drop("outcome")))

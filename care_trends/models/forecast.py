@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from care_trends.functions.periods import period_of
 from care_trends.models.backtest import HELD_OUT_PERIODS, first_held_out
-from care_trends.models.national import NationalPath, month_span, monthly_change
+from care_trends.models.national import NationalPath, monthly_change
 from care_trends.operators.series import dated_indicators
 
 _LEVEL_REPORTS = 5
@@ -27,7 +27,9 @@ def backtest_forecast(monthly: DataFrame, n_periods: int = HELD_OUT_PERIODS) ->
     """Forecast the last ``n_periods`` from the earlier ones, beside a repeat of the last report."""
     rows = dated_indicators(monthly)
     is_held_out = F.col("period") >= first_held_out(rows, n_periods)
-    forecasts = _forecast(rows.where(~is_held_out), rows.where(is_held_out), month_span(rows))
+    path = NationalPath.fit(rows, F.when(~is_held_out, F.col("emergency_sum")))
+    placed = path.attach(rows)
+    forecasts = _forecast(placed.where(~is_held_out), placed.where(is_held_out))
     return forecasts.selectExpr(
         "org_code", "period", "emergency_sum AS actual", "baseline", "forecast"
     )
@@ -43,18 +45,16 @@ def forecast_ahead(monthly: DataFrame, n_months: int = HELD_OUT_PERIODS) -> Data
     if n_months < 1:
         raise ValueError("n_months must be at least 1")
     rows = dated_indicators(monthly)
-    known = month_span(rows)
-    targets = rows.where(F.col("month") == known.stop - 1).selectExpr(
+    path = NationalPath.fit(rows, F.col("emergency_sum"))
+    targets = rows.where(F.col("month") == path.latest_month).selectExpr(
         "org_code", f"explode(sequence(month + 1, month + {n_months:d})) AS month"
     )
-    forecasts = _forecast(rows, targets, range(known.start, known.stop + n_months))
+    forecasts = _forecast(path.attach(rows), path.attach(targets, n_months))
     return forecasts.select("org_code", period_of(F.col("month")).alias("period"), "forecast")
 
 
-def _forecast(history: DataFrame, targets: DataFrame, months: range) -> DataFrame:
-    path = NationalPath.fit(history, "emergency_sum")
-    models = _fit_organisations(path.attach(history, months))
-    matched = path.attach(targets, months).join(models, "org_code")
+def _forecast(history: DataFrame, targets: DataFrame) -> DataFrame:
+    matched = targets.join(_fit_organisations(history), "org_code")
     return matched.withColumn("forecast", F.expr(f"greatest(level, 0) * {_PATTERN}"))
 
 

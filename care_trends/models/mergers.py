@@ -11,7 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.models.national import NationalPath, month_span
+from care_trends.functions.measures import department_total
+from care_trends.models.national import NationalPath
 from care_trends.operators.dedup import first_per_key, last_per_key
 from care_trends.operators.joins import salted_join
 from care_trends.operators.lineage import connected_components
@@ -48,10 +49,12 @@ def find_successors(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
     ``evidence`` grows with the confidence in a merger. ``n_candidates`` counts the rises that
     could have been its own, so a value above 1 calls for a human look.
     """
-    rows = dated_indicators(monthly, *_ATTENDANCES)
-    months = month_span(rows)
-    events = checkpoint(_turning_points(rows, months).join(organisation, "org_code", "left"))
-    closures = events.where(f"is_last AND month < {months.stop - MIN_SILENT_MONTHS}")
+    rows = dated_indicators(monthly, *_ATTENDANCES).withColumn(
+        "seen", F.nullifzero(department_total("att"))
+    )
+    path = NationalPath.fit(rows, F.col("seen"))
+    events = checkpoint(_turning_points(path.attach(rows)).join(organisation, "org_code", "left"))
+    closures = events.where(f"is_last AND month <= {path.latest_month - MIN_SILENT_MONTHS}")
 
     recoded = checkpoint(_recodings(closures, events.where("is_first")))
     merged = _mergers(closures.join(recoded, "org_code", "left_anti"), events.where("is_rise"))
@@ -95,14 +98,13 @@ def series_across_mergers(monthly: DataFrame, successors: DataFrame) -> DataFram
     )
 
 
-def _turning_points(rows: DataFrame, months: range) -> DataFrame:
+def _turning_points(rows: DataFrame) -> DataFrame:
     """Each code's first and last report, and those at which it rose sharply and stayed up.
 
     ``before``, ``recent`` and ``after`` hold its median activity, net of the national path, over
     the three reports before, up to and from that one.
     """
-    seen = rows.withColumn("seen", F.expr(" + ".join(_ATTENDANCES)))
-    adjusted = NationalPath.fit(seen, "seen").attach(seen, months).selectExpr(
+    adjusted = rows.selectExpr(
         "org_code",
         "period",
         "month",
@@ -116,6 +118,7 @@ def _turning_points(rows: DataFrame, months: range) -> DataFrame:
 
     marked = adjusted.selectExpr(
         "*",
+        f"{nearby('month', -1)} AS previous_month",
         f"{nearby('month', -1)} IS NULL AS is_first",
         f"{nearby('month', 1)} IS NULL AS is_last",
         f"""seen > {1 + _MIN_RISE} * coalesce({nearby("seen", -1, -2)})
@@ -149,10 +152,6 @@ def _size_bin(activity: str) -> str:
     return f"floor(ln({_attendances(activity)}) / {_SIZE_STEP})"
 
 
-def _handover_months() -> str:
-    return f"explode(sequence(month + 1, month + {MAX_HANDOVER_MONTHS})) AS month"
-
-
 def _recodings(closures: DataFrame, openings: DataFrame) -> DataFrame:
     keys = ["parent_org", "org_name", "month"]
     namesakes = (
@@ -164,7 +163,8 @@ def _recodings(closures: DataFrame, openings: DataFrame) -> DataFrame:
             F.count("*").alias("n_candidates"),
         )
     )
-    sought = closures.selectExpr("org_code", "parent_org", "org_name", _handover_months())
+    handover = f"explode(sequence(month + 1, month + {MAX_HANDOVER_MONTHS})) AS month"
+    sought = closures.selectExpr("org_code", "parent_org", "org_name", handover)
     found = first_per_key(salted_join(sought, namesakes, keys), ["org_code"], ["month"])
     return found.selectExpr(
         "org_code",
@@ -192,20 +192,19 @@ def _mergers(closures: DataFrame, rises: DataFrame) -> DataFrame:
         {gained} / {_attendances("after")} AS sharpness, org_code AS successor_code,
         org_name AS successor_name, period AS from_period, before, gain,
         {gained} * exp(national) AS attendances_gained)) AS leader"""
+    # A rise answers for the closures since the riser's own previous report.
+    since = f"sequence(greatest(previous_month, month - {MAX_HANDOVER_MONTHS}), month - 1)"
     cells = (
-        rises.selectExpr("*", "zip_with(after, before, (new, old) -> new - old) AS gain")
+        rises.withColumn("month", F.explode(F.expr(since)))
+        .selectExpr("*", "zip_with(after, before, (new, old) -> new - old) AS gain")
         .selectExpr("*", f"{_size_bin('gain')} AS size_bin", f"array({mix}) AS mix")
         .groupBy(*keys, "mix")
         .agg(F.expr(leader), F.count("*").alias("n_alike"))
         .select(*keys, "n_alike", "leader.*")
     )
     size = _size_bin("recent")
-    sought = (
-        closures.selectExpr("org_code", "parent_org", "recent", _handover_months())
-        .selectExpr(
-            "*", f"explode(sequence({size} - {_SIZE_REACH}, {size} + {_SIZE_REACH})) AS size_bin"
-        )
-    )
+    similar = f"explode(sequence({size} - {_SIZE_REACH}, {size} + {_SIZE_REACH})) AS size_bin"
+    sought = closures.selectExpr("org_code", "parent_org", "month", "recent", similar)
     candidates = (
         salted_join(sought, cells, keys)
         .withColumn("misfit", _squared_error("gain[{i}] - recent[{i}]"))

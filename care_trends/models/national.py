@@ -28,36 +28,48 @@ def monthly_change(log_value: Column, limit: float) -> Column:
 class NationalPath:
     """The typical log change into each month. Organisations that open or close don't move it."""
 
+    months: range
     changes: dict[int, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, figure: str) -> "NationalPath":
-        """Learn from ``figure`` in rows that have ``org_code`` and a numeric ``month``."""
-        change = monthly_change(F.log(figure), _LARGEST_SHARED_CHANGE)
-        means = (
-            rows.withColumn("change", change)
+    def fit(cls, rows: DataFrame, figure: Column) -> "NationalPath":
+        """Span the months of ``rows``, and learn from those in which ``figure`` is positive."""
+        by_month = (
+            rows.select("org_code", "month", F.log(figure).alias("level"))
+            .withColumn("change", monthly_change(F.col("level"), _LARGEST_SHARED_CHANGE))
             .groupBy("month")
             .agg(F.avg("change").alias("change"), F.count("change").alias("n"))
-            .where(F.col("n") >= _MIN_ORGANISATIONS)
+            .collect()
         )
-        return cls({row.month: row.change for row in means.collect()})
+        months = [row.month for row in by_month]
+        return cls(
+            range(min(months, default=0), max(months, default=0) + 1),
+            {row.month: row.change for row in by_month if row.n >= _MIN_ORGANISATIONS},
+        )
+
+    @property
+    def latest_month(self) -> int:
+        """The last month reported nationally, as opposed to a stray row dated in the future."""
+        return max(self.changes, default=self.months[-1])
+
+    def attach(self, rows: DataFrame, months_ahead: int = 0) -> DataFrame:
+        """Add ``national``, the log level, to rows up to ``months_ahead`` beyond the span."""
+        months = range(self.months.start, self.months.stop + months_ahead)
+        path = pa.table({"month": pa.array(months, pa.int32()), "national": self._levels(months)})
+        # Four-digit years bound the span at 120,000 months.
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(path)), "month")
 
-    def attach(self, rows: DataFrame, months: range) -> DataFrame:
-        """Add ``national``, the log level, to rows within ``months``.
+    def _levels(self, months: range) -> np.ndarray:
+        """An unobserved month changes as its calendar month usually does.
 
-        A month that wasn't observed, past or future, changes as that calendar month usually does.
+        Growth is carried on for a year only; after that the seasons repeat around a fixed level.
         """
         by_season = defaultdict(list)
         for month, change in self.changes.items():
             by_season[month % 12].append(change)
-        usual = {season: median(changes) for season, changes in by_season.items()}
-        steps = [self.changes.get(month, usual.get(month % 12, 0.0)) for month in months]
-        path = pa.table({"month": pa.array(months, pa.int32()), "national": np.cumsum(steps)})
-        # Four-digit years bound the path at 120,000 rows.
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(path)), "month")
-
-
-def month_span(rows: DataFrame) -> range:
-    """Every month from the first of ``rows`` through the last."""
-    first, last = rows.agg(F.min("month"), F.max("month")).first()
-    return range(0) if first is None else range(first, last + 1)
+        usual = np.array([median(by_season[season] or [0.0]) for season in range(12)])
+        seasonal = usual - usual.mean()
+        expected = (
+            (usual if month - 12 in self.changes else seasonal)[month % 12] for month in months
+        )
+        return np.cumsum(list(map(self.changes.get, months, expected)))

@@ -71,7 +71,7 @@ def four_hour_shares(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
     regions = yearly.groupBy("parent_org", "report_year").agg(
         _within_four_hours(F.sum("attendances"), F.sum("over4")).alias("parent_share")
     )
-    return lookup(yearly, regions, ["parent_org", "report_year"]).select(
+    return lookup(yearly, checkpoint(regions), ["parent_org", "report_year"]).select(
         "org_code",
         "report_year",
         "parent_org",

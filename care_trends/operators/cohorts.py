@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from care_trends.functions.measures import HAS_LONG_WAIT
 from care_trends.operators.series import indicators, listed, long_waits
 
 
@@ -19,18 +20,21 @@ class Board:
 
     name: str
     indicator: str
-    counted_rows: Callable[[DataFrame], DataFrame]
+    counts_if: str
     aggregate: Callable[[str], Column]
 
+    def counted_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.counts_if)
+
     def score(self) -> Column:
         return self.aggregate(self.indicator).alias("score")
 
 
 # Every row counts, even one of nulls, and the highest all-time total wins.
-EMERGENCY_BOARD = Board("top_emergency", "emergency_sum", lambda rows: rows, F.sum)
+EMERGENCY_BOARD = Board("top_emergency", "emergency_sum", "true", F.sum)
 
 # A month in which nobody had a long wait disqualifies nobody, and the highest single month wins.
-LONG_WAIT_BOARD = Board("top_long_wait", "twelve_plus", long_waits, F.max)
+LONG_WAIT_BOARD = Board("top_long_wait", "twelve_plus", HAS_LONG_WAIT, F.max)
 
 BOARDS = (EMERGENCY_BOARD, LONG_WAIT_BOARD)
 
@@ -46,7 +50,7 @@ def rows_per_organisation(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def match_period_count(counts: DataFrame, n_periods: DataFrame) -> DataFrame:
-    """Keep the codes with as many rows as the one-row frame ``n_periods`` says there are periods."""
+    """Keep the codes whose ``n_rows`` equals the result of :func:`count_periods`."""
     return counts.where(F.col("n_rows") == n_periods.scalar())
 
 
@@ -71,6 +75,18 @@ def competitor_series(monthly: DataFrame, organisation: DataFrame, board: Board)
     return listed(indicators(monthly), competitors(monthly, organisation, board), "org_name")
 
 
+def competitor_points(monthly: DataFrame, organisation: DataFrame, board: Board) -> DataFrame:
+    """One row per competitor, with its whole series as ``points`` of period and figure."""
+    rows = indicators(monthly)
+    gathered = rows.groupBy("org_code").agg(
+        F.expr(f"count_if({board.counts_if}) AS n_rows"),
+        F.expr(f"sort_array(collect_list(struct(period, {board.indicator} AS figure))) AS points"),
+    )
+    n_periods = count_periods(board.counted_rows(rows))
+    eligible = match_period_count(gathered.where("n_rows > 0"), n_periods)
+    return listed(eligible, organisation, "org_name")
+
+
 def bearers_per_name(cohort: DataFrame) -> DataFrame:
     """For each name, null included, how many codes bear it and the lowest of them."""
     return cohort.groupBy("org_name").agg(
@@ -82,20 +98,19 @@ def membership(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
     """For every reporting code, which conditions of the two boards it meets, and both scores."""
     standing = rows_per_organisation(
         indicators(monthly),
-        F.expr("count_if(twelve_plus > 0) AS n_wait_periods"),
+        F.expr(f"count_if({HAS_LONG_WAIT}) AS n_wait_periods"),
         F.sum("emergency_sum").alias("emergency_sum"),
         F.max("twelve_plus").alias("peak_wait"),
     )
     directory = organisation.selectExpr("org_code", "true AS is_listed")
     waits = F.col("n_wait_periods")
+    n_wait_periods = count_periods(long_waits(monthly)).scalar()
     return standing.join(directory, "org_code", "left").select(
         "org_code",
         F.col("n_rows").alias("n_periods"),
         waits,
         (F.col("n_rows") == count_periods(monthly).scalar()).alias("is_complete"),
-        ((waits > 0) & (waits == count_periods(long_waits(monthly)).scalar())).alias(
-            "is_persistent"
-        ),
+        ((waits > 0) & (waits == n_wait_periods)).alias("is_persistent"),
         F.expr("coalesce(is_listed, false) AS is_listed"),
         "emergency_sum",
         "peak_wait",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from care_trends.operators.joins import lookup
 from care_trends.operators.series import long_waits
+from care_trends.storage import checkpoint
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -74,7 +75,7 @@ def wait_league(monthly: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("org_code").orderBy("period_no")
     follows_on = F.lag("period_no").over(in_time) == F.col("period_no") - 1
     return (
-        lookup(waits, ranks, ["period", "twelve_plus"])
+        lookup(waits, checkpoint(ranks), ["period", "twelve_plus"])
         .withColumn("previous_rank", F.when(follows_on, F.lag("rank").over(in_time)))
         .withColumn("places_risen", F.expr("previous_rank - rank"))
         .drop("period_no")

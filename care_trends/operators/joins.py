@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Both joins are exact, and in both a null key matches a null key.
+All of them are exact, and in all of them a null key matches a null key.
 """
 
 from collections.abc import Sequence
@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.storage import checkpoint
-
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SLICE = 100_000
 
@@ -24,11 +22,10 @@ def lookup(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``rows`` to a derived ``table`` that is usually, but not provably, small.
+    """Join skewed ``rows`` to ``table``: by broadcast if it measures small enough, else salted.
 
-    The table is computed once and measured. It is broadcast if it fits, and salted otherwise.
+    Measuring reads the table, so one that is costly to derive should be checkpointed first.
     """
-    table = checkpoint(table)
     if size_in_bytes(table) <= broadcast_bytes:
         return _join(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
@@ -48,12 +45,12 @@ def salted_join(
     :func:`hot_keys` and is measured on ``rows`` by default.
     """
     hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
-    slices = F.expr("coalesce(n_slices, 1)")
-    dealt = _join(rows, hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("slice")
+    slices = "coalesce(n_slices, 1)"
+    dealt = _join(rows, hot, keys, "left").selectExpr(
+        *rows.columns, f"pmod(xxhash64({', '.join(rows.columns)}), {slices}) AS slice"
     )
-    copied = _join(table, hot, keys, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    copied = _join(table, hot, keys, "left").selectExpr(
+        *table.columns, f"explode(sequence(0, {slices} - 1)) AS slice"
     )
     return _join(dealt, copied, [*keys, "slice"], how).drop("slice")
 
@@ -64,7 +61,7 @@ def hot_keys(
     """The keys with too many rows for one task, and the ``n_slices`` that each needs."""
     return (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("n_slices"))
+        .agg(F.expr(f"ceil(count(*) / {rows_per_slice:d}) AS n_slices"))
         .where("n_slices > 1")
         .orderBy(F.desc("n_slices"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -72,14 +69,15 @@ def hot_keys(
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table that is cheap to read for broadcasting, if it measures small enough."""
+    """Mark ``table`` for broadcasting if it measures small enough, for a join with a stream."""
     return F.broadcast(table) if size_in_bytes(table) <= BROADCAST_BYTES else table
 
 
 def size_in_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table of numbers and text."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_size = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
+    fixed = f"{8 * (len(table.columns) + 1)}L"
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    row_size = " + ".join([fixed, *(f"coalesce(octet_length({name}), 0)" for name in texts)])
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from care_trends.operators.joins import lookup
+from care_trends.storage import checkpoint
 
 
 def with_split_origin(text: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def number_lines(lines: DataFrame, file_path: Column) -> DataFrame:
     offsets = splits.select(split_id, "file_path", (first_line - F.col("first_row")).alias("shift"))
     keyed = lines.select("*", split_id).drop("part_path", "split_start")
     return (
-        lookup(keyed, offsets, ["split_id"])
+        lookup(keyed, checkpoint(offsets), ["split_id"])
         .withColumn("line_no", F.expr("row_id + shift"))
         .drop("split_id", "row_id", "shift")
     )

@@ -1,7 +1,5 @@
 """Grouping the codes that one provider has used over time."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ def code_lineages(sightings: DataFrame) -> DataFrame:
         .agg(F.min("org_code").alias("other"), F.count("*").alias("n_bearers"))
         .where("n_bearers > 1")
     )
-    links = lookup(named, lowest, _LABEL).selectExpr("org_code AS node", "other")
+    links = lookup(named, checkpoint(lowest), _LABEL).selectExpr("org_code AS node", "other")
     members = connected_components(links)
     groups = members.groupBy("component").agg(
         F.min("node").alias("lineage_code"), F.count("*").alias("n_codes")
@@ -51,10 +49,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _stored_edges(links)
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merge = checkpoint(_lowest_hash_neighbour(edges, seed))
+    while not edges.isEmpty():
+        merge = checkpoint(_lowest_hash_neighbour(edges, len(merges)))
         merges.append(merge)
         edges = _stored_edges(_rename(_rename(edges, "node", merge), "other", merge))
 
@@ -86,5 +82,5 @@ def _lowest_hash_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what ``merge`` made of them."""
     targets = merge.selectExpr(f"node AS {column}", "component AS target")
-    renamed = salted_join(rows, targets, [column], "left")
+    renamed = lookup(rows, targets, [column], "left")
     return renamed.withColumn(column, F.coalesce("target", column)).drop("target")

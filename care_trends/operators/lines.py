@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from care_trends.functions.csv_text import split_fields
 from care_trends.functions.measures import measure_name, parse_figure
 from care_trends.functions.periods import normalise_period
-from care_trends.schema import LABEL_FIELDS, MEASURES, QUARANTINE, RELEASE_FIELDS
+from care_trends.schema import LABEL_FIELDS, MEASURES, RELEASE_FIELDS
 
 _IS_HEADER = "line_no = 1"
 _IS_BLANK = "line_text IS NULL OR trim(line_text) = ''"
@@ -88,7 +88,7 @@ def valid_lines(parsed: DataFrame) -> DataFrame:
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines that need repair, with their origin, their text and the reason."""
-    return parsed.where("kind = 'malformed'").select(*QUARANTINE.names)
+    return parsed.where("kind = 'malformed'").drop("kind", "period", *RELEASE_FIELDS)
 
 
 def without_sound_text(parsed: DataFrame) -> DataFrame:

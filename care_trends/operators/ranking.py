@@ -10,6 +10,7 @@ from care_trends.operators.cohorts import BOARDS, Board, competitors, present_th
 from care_trends.operators.joins import lookup
 from care_trends.operators.series import indicators, listed
 from care_trends.schema import MEASURES
+from care_trends.storage import checkpoint
 
 TOP_N = 5
 
@@ -34,8 +35,7 @@ def top_trend(
 ) -> DataFrame:
     """The whole monthly series of a board's ``n`` leaders, by rank and period."""
     leaders = top_ranked(competitors(monthly, organisation, board), n)
-    series = indicators(monthly).join(F.broadcast(leaders), "org_code")
-    return _chart_order(series.select("rank", "org_code", "org_name", "period", board.indicator))
+    return _series_of(leaders.select("rank", "org_code", "org_name"), monthly, board)
 
 
 def top_trend_by_name(
@@ -55,10 +55,7 @@ def top_trend_by_name(
         .groupBy("rank", "ranked_code", "org_name")
         .agg(F.min("org_code").alias("org_code"))
     )
-    series = indicators(monthly).join(F.broadcast(shown), "org_code")
-    return _chart_order(
-        series.select("rank", "ranked_code", "org_code", "org_name", "period", board.indicator)
-    )
+    return _series_of(shown.select("rank", "ranked_code", "org_code", "org_name"), monthly, board)
 
 
 def top_trends_per_parent(monthly: DataFrame, organisation: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -72,7 +69,7 @@ def top_trends_per_parent(monthly: DataFrame, organisation: DataFrame, n: int =
     )
     leaders = top_ranked_within(entries, ["report", "parent_org"], n).drop("score")
     figures = " ".join(f"WHEN '{board.name}' THEN {board.indicator}" for board in BOARDS)
-    return lookup(indicators(monthly), leaders, ["org_code"]).selectExpr(
+    return lookup(indicators(monthly), checkpoint(leaders), ["org_code"]).selectExpr(
         "report",
         "parent_org",
         "rank",
@@ -109,9 +106,21 @@ def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("org_code")]
 
 
-def _chart_order(series: DataFrame) -> DataFrame:
-    """Sort the leaders' few rows. A global sort would scan the table again to sample ranges."""
-    return series.repartition(1).sortWithinPartitions("rank", "period")
+def _series_of(leaders: DataFrame, monthly: DataFrame, board: Board) -> DataFrame:
+    """Fetch the rows of at most ``MAX_TOP_N`` leaders, by rank and period.
+
+    Their codes are handed to the scan as literals. A store's files are sorted by code, so nearly
+    all of the table is then skipped instead of being read a second time.
+    """
+    ranked = leaders.toArrow()
+    own_rows = monthly.where(F.col("org_code").isin(ranked["org_code"].to_pylist()))
+    return (
+        indicators(own_rows)
+        .join(F.broadcast(monthly.sparkSession.createDataFrame(ranked)), "org_code")
+        .select(*leaders.columns, "period", board.indicator)
+        .repartition(1)
+        .sortWithinPartitions("rank", "period")
+    )
 
 
 def _checked(n: int) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from care_trends.functions.measures import emergency_total, has_long_wait
+from care_trends.functions.measures import HAS_LONG_WAIT, emergency_total
 from care_trends.functions.periods import is_month, month_number
 
 
@@ -22,7 +22,7 @@ def dated_indicators(monthly: DataFrame, *carried: str) -> DataFrame:
 
 def long_waits(monthly: DataFrame) -> DataFrame:
     """The rows with at least one 12-hour wait."""
-    return monthly.where(has_long_wait())
+    return monthly.where(HAS_LONG_WAIT)
 
 
 def of_organisation(monthly: DataFrame, org_code: str) -> DataFrame:
@@ -48,20 +48,13 @@ def organisation_trend(monthly: DataFrame, org_code: str, indicator: str) -> Dat
     return rows.select(position.alias("position"), "period", indicator).orderBy("position")
 
 
-def series_as_maps(series: DataFrame, indicator: str) -> DataFrame:
-    """One row per organisation, with ``figures`` mapping each period to the indicator."""
-    return _points(series, indicator).select(
-        "org_code", "org_name", F.map_from_entries("points").alias("figures")
-    )
+def points_as_maps(series: DataFrame) -> DataFrame:
+    """Turn each organisation's ``points`` into ``figures``, a map from period to figure."""
+    return series.select("org_code", "org_name", F.map_from_entries("points").alias("figures"))
 
 
-def series_as_arrays(series: DataFrame, indicator: str) -> DataFrame:
-    """One row per organisation, with parallel lists ``periods`` and ``figures``; nulls stay."""
-    return _points(series, indicator).selectExpr(
-        "org_code", "org_name", "points.period AS periods", f"points.{indicator} AS figures"
+def points_as_arrays(series: DataFrame) -> DataFrame:
+    """Turn each organisation's ``points`` into parallel lists ``periods`` and ``figures``."""
+    return series.selectExpr(
+        "org_code", "org_name", "points.period AS periods", "points.figure AS figures"
     )
-
-
-def _points(series: DataFrame, indicator: str) -> DataFrame:
-    points = F.sort_array(F.collect_list(F.struct("period", indicator)))
-    return series.groupBy("org_code", "org_name").agg(points.alias("points"))

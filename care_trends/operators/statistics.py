@@ -27,13 +27,13 @@ def linear_trends(monthly: DataFrame) -> DataFrame:
         .unpivot(["org_code", "month"], ["emergency_sum", "twelve_plus"], "indicator", "figure")
         .where("figure IS NOT NULL")
     )
+    fitted = F.try_divide(F.covar_pop("month", "figure"), F.var_pop("month"))
+    slope = F.when(_varies("figure"), fitted).otherwise(0.0)
     return (
         points.groupBy("org_code", "indicator")
         .agg(
             F.count("*").alias("n_points"),
-            snap_to_zero(F.try_divide(F.covar_pop("month", "figure"), F.var_pop("month"))).alias(
-                "slope"
-            ),
+            snap_to_zero(slope).alias("slope"),
             snap_to_zero(_correlation("month", "figure") ** 2).alias("r_squared"),
         )
         .where("n_points >= 2")
@@ -108,4 +108,10 @@ def level_shifts(monthly: DataFrame, min_stretch: int = 6) -> DataFrame:
 
 def _correlation(x: str, y: str) -> Column:
     """Like ``corr``, but null for a constant series, on which ``corr`` fails in ANSI mode."""
-    return F.expr(f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))")
+    ratio = F.expr(f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))")
+    return F.when(_varies(x) & _varies(y), ratio)
+
+
+def _varies(column: str) -> Column:
+    """Exact, whereas the variance of a constant can come out above 0 when tasks are merged."""
+    return F.min(column) < F.max(column)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from care_trends.operators.joins import lookup, salted_join
 from care_trends.operators.series import indicators, numbered_periods
 from care_trends.schema import DEPARTMENTS, MEASURES
+from care_trends.storage import checkpoint
 
 _ROW_FINDINGS = {
     "all_null": f"coalesce({', '.join(MEASURES)}) IS NULL",
@@ -92,7 +93,8 @@ def missing_stretches(monthly: DataFrame) -> DataFrame:
         "max(period_no) OVER () AS last_no",
     )
     in_time = "OVER (PARTITION BY org_code ORDER BY period_no)"
-    reports = lookup(monthly.select("org_code", "period"), periods, ["period"]).selectExpr(
+    numbered = lookup(monthly.select("org_code", "period"), checkpoint(periods), ["period"])
+    reports = numbered.selectExpr(
         "*",
         f"lag(period_no, 1, 0) {in_time} AS previous_no",
         f"lag(period_after) {in_time} AS missed_from",

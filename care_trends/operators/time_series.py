@@ -7,6 +7,7 @@ from care_trends.functions.measures import share
 from care_trends.functions.periods import period_of
 from care_trends.operators.joins import lookup
 from care_trends.operators.series import dated_indicators, long_waits, numbered_periods
+from care_trends.storage import checkpoint
 
 
 def carry_forward(monthly: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def wait_streaks(monthly: DataFrame) -> DataFrame:
     # Within a run the period's number and the code's own count rise together.
     own_count = F.row_number().over(Window.partitionBy("org_code").orderBy("period_no"))
     return (
-        lookup(waits, periods, ["period"])
+        lookup(waits, checkpoint(periods), ["period"])
         .withColumn("run", F.col("period_no") - own_count)
         .groupBy("org_code", "run")
         .agg(

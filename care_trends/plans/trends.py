@@ -72,8 +72,8 @@ def emergency_series_maps(
 ) -> DataFrame:
     """Publish each complete reporter's admissions as one map, and return the maps' entries."""
     tables = Tables(spark, data_dir)
-    rows = cohorts.competitor_series(tables.monthly, tables.organisation, EMERGENCY_BOARD)
-    records = publish(series.series_as_maps(rows, "emergency_sum"), output_folder(spark, output))
+    points = cohorts.competitor_points(tables.monthly, tables.organisation, EMERGENCY_BOARD)
+    records = publish(series.points_as_maps(points), output_folder(spark, output))
     return records.selectExpr(
         "*", "aggregate(map_values(figures), 0L, (total, figure) -> total + figure) AS all_time_sum"
     ).selectExpr(
@@ -86,8 +86,8 @@ def long_wait_series_arrays(
 ) -> DataFrame:
     """Publish persistent 12-hour waits as chart-ready lists, and return the lists' points."""
     tables = Tables(spark, data_dir)
-    rows = cohorts.competitor_series(tables.monthly, tables.organisation, LONG_WAIT_BOARD)
-    records = publish(series.series_as_arrays(rows, "twelve_plus"), output_folder(spark, output))
+    points = cohorts.competitor_points(tables.monthly, tables.organisation, LONG_WAIT_BOARD)
+    records = publish(series.points_as_arrays(points), output_folder(spark, output))
     return (
         records.selectExpr("*", "array_max(figures) AS peak_wait")
         .selectExpr("*", "posexplode(periods) AS (index, period)")

@@ -5,7 +5,6 @@ folder of that name, whose parts make up the file when joined in name order.
 """
 
 import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -73,7 +72,7 @@ def write_release_files(lines: DataFrame, releases: Sequence[Release], root: Fol
     # A file's first line is always read as its header, so one is supplied where it is missing.
     headers = first_lines.join(lines.where("line_no = 1"), ["file_id", "line_no"], "left")
     order = [F.col("file_id"), F.col("line_no") != 1, F.col("line_no")]
-    staging = root / f"_incoming-{uuid.uuid4().hex}"
+    staging = root.temporary_child("_incoming") / "releases"
     (
         headers.unionByName(lines.where("line_no <> 1"))
         .repartitionByRange(*order)

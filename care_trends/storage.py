@@ -29,6 +29,13 @@ class Folder:
         files.mkdirs(path)
         return self
 
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Make a new folder inside this one, which is removed when the application ends."""
+        child = (self / f"{prefix}-{uuid.uuid4().hex}").create()
+        files, path = child._resolve()
+        files.deleteOnExit(path)
+        return child
+
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark reports it."""
         files, path = self._resolve()
@@ -74,10 +81,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    folder = (Folder(spark, shared_root(spark)) / f"care-trends-{uuid.uuid4().hex}").create()
-    files, path = folder._resolve()
-    files.deleteOnExit(path)
-    return folder
+    return Folder(spark, shared_root(spark)).temporary_child("care-trends")
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:

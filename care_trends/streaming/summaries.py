@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.functions.measures import has_long_wait
+from care_trends.functions.measures import HAS_LONG_WAIT
 from care_trends.operators.cohorts import (
     EMERGENCY_BOARD,
     LONG_WAIT_BOARD,
@@ -59,7 +59,7 @@ def maintain_boards(feed: Feed, organisation: DataFrame, work: Folder) -> DataFr
         tallied.groupBy("org_code", "period"),
         {
             "n_reports": F.count("*"),
-            "n_with_waits": F.count_if(has_long_wait()),
+            "n_with_waits": F.count_if(F.expr(HAS_LONG_WAIT)),
             "emergency_sum": F.sum("emergency_sum"),
             "twelve_plus": F.max("twelve_plus"),
         },

@@ -40,8 +40,11 @@ def write_rows(path, table, rows):
 
 
 def write_tables(folder, **rows):
+    """Write each table as three files, so that queries have to combine the work of several tasks."""
     for table in TABLES:
-        write_rows(f"{folder}/{table}.parquet", table, rows.get(table, []))
+        for part in range(3):
+            path = f"{folder}/{table}.parquet/part-{part}.parquet"
+            write_rows(path, table, rows.get(table, [])[part::3])
     return str(folder)
 
 
@@ -95,7 +98,9 @@ def run_sql(sql, data_dir):
     """Column names with types, and rows, of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            path = Path(data_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), sorted(result.fetchall(), key=_sort_key)

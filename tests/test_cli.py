@@ -20,6 +20,30 @@ def test_a_strict_load_fails_naming_the_line(store, tmp_path, capsys):
     assert "release 2024-03 is malformed at line 3" in capsys.readouterr().err
 
 
+def test_repairs_list_the_codes_that_they_add(store, tmp_path):
+    lines = [line("2024-03", "A", twelve_plus=n) for n in (1, 2)]
+    write_csv(tmp_path / "in" / path_of("2024-03"), [HEADER, *lines])
+    arguments = ["--database", store.name, "--releases", str(tmp_path / "in")]
+    assert main(["revise", *arguments]) == 0
+    assert rows_of(store.monthly.join(store.organisation, "org_code"), "twelve_plus") == [(2,)]
+    assert main(["reload", *arguments, "--first", "2024-04", "--last", "2024-03"]) == 1
+    assert main(["reload", *arguments, "--first", "2024-03", "--last", "2024-04"]) == 0
+    assert rows_of(store.monthly, "twelve_plus") == [(1,)]
+
+
+def test_mirror_writes_the_due_releases(spark, sample_dir, tmp_path):
+    arguments = ["--data", sample_dir, "--releases", str(tmp_path), "--run-date", "2023-08-15"]
+    assert main(["mirror", *arguments]) == 0
+    assert list(tmp_path.glob("*/*/*.csv")) == [tmp_path / path_of("2023-07")]
+
+
+def test_a_stream_runs_over_what_has_arrived(spark, awkward_dir, tmp_path, capsys):
+    arguments = ["--data", awkward_dir, "--work", str(tmp_path)]
+    feed = f"{awkward_dir}/monthly_data.parquet"
+    assert main(["stream", "boards", "--feed", feed, *arguments]) == 0
+    assert "top_long_wait" in capsys.readouterr().out
+
+
 def test_a_named_query_takes_parameters(spark, sample_dir, tmp_path):
     command = ["query", "release_availability", "--data", sample_dir, "--save", str(tmp_path / "out")]
     assert main([*command, "--set", "colour=red"]) == 1

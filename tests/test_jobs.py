@@ -134,10 +134,10 @@ def test_a_strict_load_stops_at_a_bad_release_and_goes_on_once_it_is_mended(stor
     write_csv(tmp_path / "releases" / path_of("2024-04"), [HEADER, *mended])
     outcomes = load.load_strictly(store, releases, RUN_DATE)
     assert rows_of(outcomes, "release_month", "outcome", "rows_added") == [
-        ("2024-03", "loaded", 0),
         ("2024-04", "loaded", 2),
         ("2024-05", "loaded", 1),
     ]
+    assert load.load_strictly(store, releases, RUN_DATE).isEmpty()
     assert figures(store) == LOADED
 
 

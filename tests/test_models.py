@@ -103,6 +103,18 @@ def test_the_outlook_follows_a_codes_own_season_and_ignores_a_keying_error(spark
     assert [value for _, _, value in outlook[6:]] == pytest.approx(wave[36:], rel=0.08)
 
 
+def test_a_stray_month_far_away_upsets_no_forecast(spark):
+    falling = [int(9000 * 0.97**index) for index in range(30)]
+    strays = [report(period, "A", emergency_type1=4000) for period in ("0001-01", "9999-12")]
+    monthly = admissions(spark, A=falling, B=falling, C=falling).union(
+        frame(spark, "monthly_data", strays)
+    )
+    for result in (forecast.backtest_forecast(monthly), forecast.forecast_ahead(monthly)):
+        forecasts = rows_of(result, "org_code", "forecast")
+        assert {code for code, _ in forecasts} == {"A", "B", "C"}
+        assert all(2500 < value < 5000 for _, value in forecasts)
+
+
 def test_estimates_equal_those_of_alternating_rescaling(spark, data_dir):
     table = read_monthly(data_dir).pivot(index="org_code", columns="period", values="total")
     table = table.loc[(table > 0).any(axis=1), (table > 0).any()]

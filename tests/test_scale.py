@@ -81,14 +81,18 @@ def test_one_organisations_filter_and_columns_reach_the_scan(spark, sample_dir,
     assert "ReadSchema: struct<period:string,org_code:string,twelve_plus:bigint>" in plan
 
 
-def test_a_top_five_report_shuffles_only_aggregates(spark, sample_dir, capsys):
+def test_a_top_five_ranking_shuffles_only_aggregates(spark, sample_dir, capsys):
     with settings(spark, LARGE_TABLES):
-        plan = plan_of(trends.top_emergency_trend(spark, sample_dir), capsys)
+        plan = plan_of(steps.top_by_emergency_total(spark, sample_dir), capsys)
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
     assert shuffled and not any("period" in row and "org_code" in row for row in shuffled)
     assert "TakeOrderedAndProject" in plan and "att_type1" not in plan
 
 
+def test_the_leaders_codes_reach_the_scan_for_their_series(spark, sample_dir, capsys):
+    assert "In(org_code" in plan_of(trends.top_emergency_trend(spark, sample_dir), capsys)
+
+
 def test_grouped_rankings_are_cut_before_their_shuffle(spark, sample_dir, capsys):
     plan = plan_of(trends.top_organisations_per_measure(spark, sample_dir), capsys)
     assert "row_number(), 5, Partial" in plan

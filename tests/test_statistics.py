@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 
 from care_trends.operators.distribution import wait_concentration, wait_league
-from care_trends.operators.statistics import level_shifts
+from care_trends.operators.statistics import indicator_correlation, level_shifts, linear_trends
 from tests.support import frame, month, report, rows_of, series
 
 
@@ -33,6 +33,18 @@ def test_level_shifts_minimise_the_squared_error_and_break_ties_early(spark, sca
     assert rows_of(shifts, "org_code", "shift_period") == expected
 
 
+def test_a_constant_series_is_constant_however_it_is_spread_over_tasks(spark):
+    rows = [
+        report(month(index), str(level), emergency_type1=level * 1_000_000_007, twelve_plus=index)
+        for level in range(200)
+        for index in range(40)
+    ]
+    monthly = frame(spark, "monthly_data", rows).repartition(3, "period")
+    assert set(rows_of(indicator_correlation(monthly), "correlation")) == {(None,)}
+    flat = linear_trends(monthly).where("indicator = 'emergency_sum'")
+    assert set(rows_of(flat, "slope", "r_squared")) == {(0, None)}
+
+
 @pytest.fixture(scope="module")
 def waits():
     chance = random.Random(0)
