@@ -50,7 +50,8 @@ def _load(args: argparse.Namespace) -> None:
         return
     outcomes = load.load_strictly(store, releases, args.run_date, args.start)
     if failed := outcomes.where("outcome = 'failed'").first():
-        raise JobFailed(f"release {failed.release_month} is malformed at line {failed.first_bad_line}")
+        month, line_no = failed.release_month, failed.first_bad_line
+        raise JobFailed(f"release {month} is malformed at line {line_no}")
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -131,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     due = argparse.ArgumentParser(add_help=False)
     due.add_argument("--releases", required=True, help="folder of <yyyy>/<MM>/*.csv releases")
     due.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    due.add_argument("--start", type=month, default=FIRST_RELEASE, help="first release, YYYY-MM")
+    due.add_argument("--start", type=year_month, default=FIRST_RELEASE, help="YYYY-MM")
 
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of <table>.parquet")
@@ -155,8 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, store, every).add_argument("--landing", required=True)
     add("revise", _revise, store, due)
     reload = add("reload", _reload, store, due)
-    reload.add_argument("--first", type=month, required=True, help="YYYY-MM")
-    reload.add_argument("--last", type=month, required=True, help="YYYY-MM, included")
+    reload.add_argument("--first", type=year_month, required=True, help="YYYY-MM")
+    reload.add_argument("--last", type=year_month, required=True, help="YYYY-MM, included")
     add("mirror", _mirror, data, due)
     stream = add("stream", _stream, data, every)
     stream.add_argument("job", choices=["totals", "boards", "alerts", "answers"])
@@ -170,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def month(text: str) -> date:
+def year_month(text: str) -> date:
     """The first day of a ``YYYY-MM`` month."""
     return date.fromisoformat(f"{text}-01")
 

@@ -62,7 +62,12 @@ def save_trend_reports(store: Store, org_code: str | None = None) -> DataFrame:
 
     def save(name: str, series: DataFrame, indicator: str) -> DataFrame:
         chart = series.selectExpr(
-            f"'{name}' AS report", "rank", "org_code", "org_name", "period", f"{indicator} AS figure"
+            f"'{name}' AS report",
+            "rank",
+            "org_code",
+            "org_name",
+            "period",
+            f"{indicator} AS figure",
         )
         return publish(chart, store.reports / name)
 

@@ -79,7 +79,7 @@ def _periods_with_admissions(rows: DataFrame) -> pa.Table:
 
 
 def _fit_levels(patterns: DataFrame, totals: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise the model's convex Poisson loss over the log levels, halving steps that overshoot."""
+    """Minimise the convex Poisson loss over the log levels, halving steps that overshoot."""
     if not len(totals):
         return totals
     accepted, lowest_loss, step = np.log(start), np.inf, np.zeros(len(totals))
@@ -116,7 +116,9 @@ def _measure_fit(patterns: DataFrame, levels: np.ndarray) -> tuple[float, np.nda
     return sums[0], sums[1 : n + 1], sums[n + 1 :].reshape(n, n)
 
 
-def _partial_sums(levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_sums(
+    levels: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     n = len(levels)
     loss, fitted, overlap = 0.0, np.zeros(n), np.zeros((n, n))
     for batch in batches:

@@ -8,7 +8,7 @@ sample; on data without any structure that widens to an exact search.
 
 import logging
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,27 +51,30 @@ def similar_trends(monthly: DataFrame, n_peers: int = 5, cell_size: int = CELL_S
     members = checkpoint(_in_cells(_without_spare_copies(shapes, n_peers + 1), centres, 1))
     n_probes = _probes_needed(shapes, members, centres, n_peers)
     logger.info("searching %d of %d cells per organisation", n_probes, len(centres))
-
-    # A thinly filled neighbourhood can leave a code short of peers. Those search twice as widely.
-    results, seekers = [], shapes
-    while True:
-        matches = _search(checkpoint(_in_cells(seekers, centres, n_probes)), members, n_peers)
-        best = _best_matches(matches, n_peers).select("org_code", "rank", "peer_code", "correlation")
-        if n_probes >= len(centres):
-            results.append(best)
-            break
-        best = checkpoint(best.withColumn("n_found", F.count("*").over(Window.partitionBy("org_code"))))
-        served = best.where(F.col("n_found") == n_peers).drop("n_found")
-        results.append(served)
-        seekers = checkpoint(seekers.join(served.where("rank = 1"), "org_code", "left_anti"))
-        if seekers.isEmpty():
-            break
-        n_probes *= 2
-    return reduce(DataFrame.unionByName, results)
+    peers = _find_peers(shapes, members, centres, n_probes, n_peers)
+    return peers.select("org_code", "rank", "peer_code", "correlation")
+
+
+def _find_peers(
+    seekers: DataFrame, members: DataFrame, centres: np.ndarray, n_probes: int, n_peers: int
+) -> DataFrame:
+    """Search ``n_probes`` cells each. Codes that find too few peers search twice as widely."""
+    routed = checkpoint(_in_cells(seekers, centres, n_probes))
+    best = _best_matches(_search(routed, members, n_peers), n_peers)
+    if n_probes >= len(centres):
+        return best
+    n_found = F.count("*").over(Window.partitionBy("org_code"))
+    served = checkpoint(best.withColumn("is_served", n_found == n_peers).where("is_served"))
+    short = checkpoint(seekers.join(served.where("rank = 1"), "org_code", "left_anti"))
+    if short.isEmpty():
+        return served
+    wider = _find_peers(short, members, centres, 2 * n_probes, n_peers)
+    return served.unionByName(wider, allowMissingColumns=True)
 
 
 def _shapes(monthly: DataFrame) -> DataFrame:
-    totals = F.expr("sort_array(collect_list(struct(period, emergency_sum))).emergency_sum AS totals")
+    points = F.sort_array(F.collect_list(F.struct("period", "emergency_sum")))
+    totals = points["emergency_sum"].alias("totals")
     return (
         present_throughout(indicators(monthly), totals, F.avg("emergency_sum").alias("mean"))
         .where("array_min(totals) < array_max(totals)")
@@ -106,9 +109,8 @@ def _train_centres(shapes: DataFrame, cell_size: int) -> np.ndarray:
 def _in_cells(shapes: DataFrame, centres: np.ndarray, n_cells: int) -> DataFrame:
     """A copy of each shape for each of its ``n_cells`` nearest cells."""
     route = partial(_route, centres, n_cells)
-    return shapes.mapInArrow(route, "org_code string, shape array<double>, cells array<int>").select(
-        "org_code", "shape", F.explode("cells").alias("cell")
-    )
+    routed = shapes.mapInArrow(route, "org_code string, shape array<double>, cells array<int>")
+    return routed.select("org_code", "shape", F.explode("cells").alias("cell"))
 
 
 def _probes_needed(shapes: DataFrame, members: DataFrame, centres: np.ndarray, n_peers: int) -> int:

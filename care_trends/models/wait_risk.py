@@ -33,7 +33,7 @@ _FEATURES = (
 
 
 def backtest_wait_risk(monthly: DataFrame, n_periods: int = HELD_OUT_PERIODS) -> DataFrame:
-    """Train on the earlier periods and score the last ``n_periods``, beside the previous outcome."""
+    """Score the last ``n_periods`` with a model of the earlier ones, beside the last outcome."""
     is_held_out = F.col("period") >= first_held_out(monthly, n_periods)
     examples = checkpoint(_examples(monthly))
     risk = _fit(examples.where(~is_held_out))

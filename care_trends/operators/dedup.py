@@ -24,12 +24,6 @@ def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return incoming.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def flag_new(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_new`` to a table's rows: whether the key was absent from its earlier state."""
-    known = before.select(*keys, F.lit(False).alias("is_new"))
-    return after.join(known, list(keys), "left").fillna(True, "is_new")
-
-
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -38,7 +32,8 @@ def _one_per_key(
 ) -> DataFrame:
     payload = [name for name in rows.columns if name not in keys]
     chosen = choose(_struct(payload), _struct(order)).alias("chosen")
-    return rows.groupBy(*keys).agg(chosen).select(*keys, "chosen.*")
+    # This aggregate sorts. Leading with a hash lets the sort compare numbers instead of text.
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(chosen).select(*keys, "chosen.*")
 
 
 def _struct(names: Sequence[str]) -> Column:

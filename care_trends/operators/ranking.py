@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from care_trends.functions.measures import measure_name
 from care_trends.operators.cohorts import BOARDS, Board, competitors, present_throughout
 from care_trends.operators.joins import lookup
 from care_trends.operators.series import indicators, listed
@@ -82,23 +83,21 @@ def top_trends_per_parent(monthly: DataFrame, organisation: DataFrame, n: int =
 
 def top_per_measure(monthly: DataFrame, organisation: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` best complete reporters on every measure, by all-time total and by peak month."""
-    contests = [
-        (measure, basis, aggregate)
-        for measure in MEASURES
-        for basis, aggregate in (("total", "sum"), ("peak", "max"))
-    ]
-    entries = ", ".join(
-        f"named_struct('measure', '{measure}', 'basis', '{basis}', 'score', {aggregate}({measure}))"
-        for measure, basis, aggregate in contests
-    )
-    cohort = present_throughout(monthly, F.expr(f"array({entries}) AS entries"))
+    # Contests are numbered, two per measure, so that the many rows to be ranked stay narrow.
+    aggregates = ", ".join(f"sum({measure}), max({measure})" for measure in MEASURES)
     scores = (
-        listed(cohort, organisation, "org_name")
-        .select("org_code", "org_name", F.inline("entries"))
+        listed(present_throughout(monthly, F.expr(f"array({aggregates}) AS scores")), organisation)
+        .select("org_code", F.posexplode("scores").alias("contest", "score"))
         .where("score IS NOT NULL")
     )
-    return top_ranked_within(scores, ["measure", "basis"], n).select(
-        "measure", "basis", "rank", "org_code", "org_name", "score"
+    leaders = F.broadcast(top_ranked_within(scores, ["contest"], n))
+    return listed(leaders, organisation, "org_name").select(
+        measure_name(F.expr("contest DIV 2")).alias("measure"),
+        F.expr("if(contest % 2 = 0, 'total', 'peak') AS basis"),
+        "rank",
+        "org_code",
+        "org_name",
+        "score",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from care_trends.schema import MEASURES
 
 
-def judge_releases(parsed: DataFrame, versions: DataFrame) -> DataFrame:
+def assess_releases(parsed: DataFrame, versions: DataFrame) -> DataFrame:
     """Count each version's lines by kind, and give it the verdict accept, empty or reject."""
     per_key = parsed.groupBy(
         "file_id",
@@ -26,8 +26,13 @@ def judge_releases(parsed: DataFrame, versions: DataFrame) -> DataFrame:
         F.expr("sum(n - n_keys) FILTER (WHERE kind = 'valid') AS n_repeated"),
         F.expr("count(period) AS n_periods"),
     )
-    verdict = "CASE WHEN n_malformed > 0 THEN 'reject' WHEN n_valid = 0 THEN 'empty' ELSE 'accept' END"
-    return versions.join(per_file, "file_id", "left").fillna(0).withColumn("verdict", F.expr(verdict))
+    counted = versions.join(per_file, "file_id", "left").fillna(0)
+    return counted.selectExpr(
+        "*",
+        """CASE WHEN n_malformed > 0 THEN 'reject'
+                WHEN n_valid = 0 THEN 'empty'
+                ELSE 'accept' END AS verdict""",
+    )
 
 
 def reconcile_totals(parsed: DataFrame) -> DataFrame:

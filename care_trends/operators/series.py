@@ -8,7 +8,7 @@ from care_trends.functions.periods import is_month, month_number
 
 
 def indicators(monthly: DataFrame, *carried: str) -> DataFrame:
-    """Reduce each row to its key, ``emergency_sum``, ``twelve_plus`` and any ``carried`` columns."""
+    """Each row's key, ``emergency_sum``, ``twelve_plus`` and any ``carried`` columns."""
     return monthly.select(
         "period", "org_code", emergency_total().alias("emergency_sum"), "twelve_plus", *carried
     )
@@ -42,7 +42,7 @@ def numbered_periods(rows: DataFrame) -> DataFrame:
 
 
 def organisation_trend(monthly: DataFrame, org_code: str, indicator: str) -> DataFrame:
-    """One organisation's ``indicator`` in period order. Gaps stay; an unknown code gives no rows."""
+    """One code's ``indicator`` in period order. Gaps stay; an unknown code gives no rows."""
     position = F.row_number().over(Window.partitionBy("org_code").orderBy("period"))
     rows = indicators(of_organisation(monthly, org_code))
     return rows.select(position.alias("position"), "period", indicator).orderBy("position")

@@ -16,7 +16,8 @@ lives AS (SELECT org_code, min(period) AS born, max(period) AS gone FROM series
 STORE_INTEGRITY_AUDIT = f"""
 SELECT DISTINCT 'unlisted_code' AS finding, org_code, NULL::VARCHAR AS period
 FROM monthly_data ANTI JOIN organisation USING (org_code)
-UNION ALL SELECT 'no_figures', org_code, NULL FROM organisation ANTI JOIN monthly_data USING (org_code)
+UNION ALL SELECT 'no_figures', org_code, NULL
+    FROM organisation ANTI JOIN monthly_data USING (org_code)
 UNION ALL SELECT 'shared_name', org_code, NULL FROM organisation
     QUALIFY count(org_name) OVER (PARTITION BY org_name) > 1
 UNION ALL SELECT 'all_null', org_code, period FROM monthly_data
@@ -114,7 +115,8 @@ LONG_WAIT_CONCENTRATION = """
 WITH ordered AS (
     SELECT period, twelve_plus AS x, row_number() OVER down AS place,
         sum(twelve_plus) OVER down - twelve_plus AS held,
-        count(*) OVER (PARTITION BY period) AS n, sum(twelve_plus) OVER (PARTITION BY period) AS total
+        count(*) OVER (PARTITION BY period) AS n,
+        sum(twelve_plus) OVER (PARTITION BY period) AS total
     FROM monthly_data WHERE twelve_plus >= 0
     WINDOW down AS (PARTITION BY period ORDER BY twelve_plus DESC, org_code)
 )
@@ -187,7 +189,8 @@ TREND_SLOPES = f"""
 WITH {_SERIES},
 points AS (
     SELECT org_code, t, 'emergency_sum' AS indicator, total AS y FROM dated
-    UNION ALL SELECT org_code, t, 'twelve_plus', twelve_plus FROM dated WHERE twelve_plus IS NOT NULL
+    UNION ALL SELECT org_code, t, 'twelve_plus', twelve_plus
+    FROM dated WHERE twelve_plus IS NOT NULL
 ),
 fits AS (
     SELECT org_code, indicator, count(*) AS n_points, regr_slope(y, t) AS b,
@@ -219,8 +222,10 @@ EMERGENCY_LEVEL_SHIFTS = f"""
 WITH {_SERIES},
 cuts AS (
     SELECT a.org_code, a.period AS shift_period,
-        count(*) FILTER (b.period < a.period) AS n1, sum(b.total) FILTER (b.period < a.period) AS s1,
-        count(*) FILTER (b.period >= a.period) AS n2, sum(b.total) FILTER (b.period >= a.period) AS s2,
+        count(*) FILTER (b.period < a.period) AS n1,
+        sum(b.total) FILTER (b.period < a.period) AS s1,
+        count(*) FILTER (b.period >= a.period) AS n2,
+        sum(b.total) FILTER (b.period >= a.period) AS s2,
         s1 * s1 * n2 + s2 * s2 * n1 AS explained
     FROM series a JOIN series b USING (org_code)
     GROUP BY a.org_code, a.period HAVING n1 >= 6 AND n2 >= 6

@@ -123,7 +123,9 @@ def stored_plus(lines: str) -> str:
 def boards(monthly: str = "monthly_data", organisation: str = "organisation") -> str:
     """Define ``series``, the cohorts ``complete`` and ``persistent``, and their ``entries``."""
     return f"""
-    series AS (SELECT period, org_code, twelve_plus, {EMERGENCY_SUM} AS emergency_sum FROM {monthly}),
+    series AS (
+        SELECT period, org_code, twelve_plus, {EMERGENCY_SUM} AS emergency_sum FROM {monthly}
+    ),
     complete AS (
         SELECT org_code, sum(emergency_sum)::BIGINT AS score FROM series GROUP BY org_code
         HAVING count(*) = (SELECT count(DISTINCT period) FROM series)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from care_trends.jobs import load, repair, report
-from care_trends.operators.dedup import flag_new
 from care_trends.operators.store_checks import column_fill, totals_by_period
 from care_trends.plans.defaults import ORG_CODE, RUN_DATE
 from care_trends.plans.scratch import scratch_database, scratch_store
@@ -29,7 +28,7 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_releases(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Mirror the due releases as CSV files, load them into an empty store and return its figures."""
+    """The monthly table after loading an empty store from the due releases as CSV files."""
     releases = _mirror_due(spark, data_dir, run_date)
     database, location = scratch_database(spark)
     return report.load_folder(spark, releases, database, run_date, location).monthly
@@ -50,8 +49,9 @@ def refresh_monthly_data(
     """The monthly table after a run on top of the stored tables, with the added rows flagged."""
     tables = Tables(spark, data_dir)
     store = scratch_store(spark, tables.organisation, tables.monthly)
+    before = store.files_of(MONTHLY_DATA)
     load.load_due(store, tables.archive, run_date)
-    return flag_new(store.monthly, tables.monthly, MONTHLY_KEY)
+    return store.flag_new(MONTHLY_DATA, before)
 
 
 def refresh_organisations(
@@ -61,9 +61,10 @@ def refresh_organisations(
     tables = Tables(spark, data_dir)
     archive = tables.archive
     store = scratch_store(spark, tables.organisation)
+    before = store.files_of(ORGANISATION)
     load.load_organisations(store, archive, archive.due(run_date))
     load.export_code_list(store)
-    return flag_new(store.organisation, tables.organisation, ["org_code"])
+    return store.flag_new(ORGANISATION, before)
 
 
 def load_until_bad_release(

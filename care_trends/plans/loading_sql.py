@@ -49,7 +49,9 @@ FROM first_sightings ANTI JOIN organisation USING (org_code)
 
 LOAD_UNTIL_BAD_RELEASE = f"""
 WITH {DUE_LINES},
-flaws AS (SELECT file_id, min(line_no) AS bad_line FROM parsed WHERE kind = 'malformed' GROUP BY ALL),
+flaws AS (
+    SELECT file_id, min(line_no) AS bad_line FROM parsed WHERE kind = 'malformed' GROUP BY ALL
+),
 outcomes AS (
     SELECT *, min(release_month) FILTER (bad_line IS NOT NULL) OVER () AS failed_month,
         CASE WHEN release_month = failed_month THEN 'failed'
@@ -83,7 +85,8 @@ REBUILD_LOAD_HISTORY = f"""
 WITH {PARSED_LINES}, {due_releases(_MONTHLY_RUNS)}
 SELECT period, org_code, run_date, file_id, line_no, twelve_plus, {EMERGENCY_SUM} AS emergency_sum
 FROM valid JOIN due USING (file_id) ANTI JOIN monthly_data USING (period, org_code)
-QUALIFY row_number() OVER (PARTITION BY period, org_code ORDER BY run_date, release_month, line_no) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY period, org_code ORDER BY run_date, release_month, line_no) = 1
 """
 
 EXPORT_CODE_LIST = r"""

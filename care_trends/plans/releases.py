@@ -33,7 +33,7 @@ def validate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate before a load: each usable file's lines by kind, and whether to accept it."""
     archive = Tables(spark, data_dir).archive
     parsed = parse_lines(archive.usable_lines())
-    return release_checks.judge_releases(parsed, archive.usable_versions())
+    return release_checks.assess_releases(parsed, archive.usable_versions())
 
 
 def quarantine_malformed_lines(

@@ -34,7 +34,8 @@ SELECT file_id, file_path, count(line_no) AS n_lines,
     count(*) FILTER (kind = 'valid') AS n_valid,
     n_valid - count(DISTINCT (period, org_code)) FILTER (kind = 'valid') AS n_repeated,
     count(DISTINCT period) FILTER (kind = 'valid') AS n_periods,
-    CASE WHEN n_malformed > 0 THEN 'reject' WHEN n_valid = 0 THEN 'empty' ELSE 'accept' END AS verdict
+    CASE WHEN n_malformed > 0 THEN 'reject' WHEN n_valid = 0 THEN 'empty' ELSE 'accept'
+    END AS verdict
 FROM release_files LEFT JOIN parsed USING (file_id, file_path)
 WHERE http_status = 200 GROUP BY file_id, file_path
 """

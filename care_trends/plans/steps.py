@@ -28,7 +28,7 @@ def drop_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a period in the usable files, how often it occurs and what it is read as."""
+    """Every spelling of a period in the usable files, its count and the month it is read as."""
     raw = lines.raw_fields(Tables(spark, data_dir).archive.usable_lines())
     spellings = raw.groupBy("period_raw").agg(F.count("*").alias("n_lines"))
     return spellings.withColumn("period", periods.normalise_period("period_raw"))
@@ -166,4 +166,5 @@ def _competitor_series(spark: SparkSession, data_dir: str, board: Board) -> Data
 
 def _scores(spark: SparkSession, data_dir: str, board: Board) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return cohorts.competitors(tables.monthly, tables.organisation, board).select("org_code", "score")
+    cohort = cohorts.competitors(tables.monthly, tables.organisation, board)
+    return cohort.select("org_code", "score")

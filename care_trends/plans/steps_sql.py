@@ -43,7 +43,8 @@ FILTER_POSITIVE_WAITS = "SELECT * FROM monthly_data WHERE twelve_plus > 0"
 EMERGENCY_TOTAL = f"SELECT period, org_code, {EMERGENCY_SUM} AS emergency_sum FROM monthly_data"
 
 JOIN_ORGANISATION_NAMES = f"""
-SELECT org_code, period, {MEASURE_LIST}, org_name FROM monthly_data JOIN organisation USING (org_code)
+SELECT org_code, period, {MEASURE_LIST}, org_name
+FROM monthly_data JOIN organisation USING (org_code)
 """
 
 COUNT_PERIODS = """
@@ -82,9 +83,11 @@ WITH {boards()} SELECT org_code, score FROM entries WHERE board = 'top_long_wait
 """
 
 TOP_BY_EMERGENCY_TOTAL = f"""
-WITH {boards()} SELECT rank, org_code, score FROM entries WHERE board = 'top_emergency' AND rank <= 5
+WITH {boards()}
+SELECT rank, org_code, score FROM entries WHERE board = 'top_emergency' AND rank <= 5
 """
 
 TOP_BY_PEAK_WAIT = f"""
-WITH {boards()} SELECT rank, org_code, score FROM entries WHERE board = 'top_long_wait' AND rank <= 5
+WITH {boards()}
+SELECT rank, org_code, score FROM entries WHERE board = 'top_long_wait' AND rank <= 5
 """

@@ -59,7 +59,8 @@ FROM monthly_data WHERE org_code = '{ORG_CODE}'
 """
 
 ORG_EMERGENCY_TREND = f"""
-SELECT row_number() OVER (ORDER BY period)::INT AS position, period, {EMERGENCY_SUM} AS emergency_sum
+SELECT row_number() OVER (ORDER BY period)::INT AS position, period,
+    {EMERGENCY_SUM} AS emergency_sum
 FROM monthly_data WHERE org_code = '{ORG_CODE}'
 """
 
@@ -87,7 +88,8 @@ FROM entries JOIN series USING (org_code) WHERE board = 'top_emergency'
 
 LONG_WAIT_SERIES_ARRAYS = f"""
 WITH {boards()}
-SELECT org_code, org_name, row_number() OVER (PARTITION BY org_code ORDER BY period)::INT AS position,
+SELECT org_code, org_name,
+    row_number() OVER (PARTITION BY org_code ORDER BY period)::INT AS position,
     period, twelve_plus, score AS peak_wait
 FROM entries JOIN series USING (org_code) WHERE board = 'top_long_wait'
 """

@@ -37,7 +37,8 @@ def write_code_list(organisation: DataFrame, folder: Folder, part_bytes: int = P
         .sortWithinPartitions(F.asc_nulls_first("org_code"))
         .select("record")
     )
-    Editions(folder).add(parts.write.format("text").options(lineSep=RECORD_END, maxRecordsPerFile=0))
+    writer = parts.write.format("text").options(lineSep=RECORD_END, maxRecordsPerFile=0)
+    Editions(folder).add(writer)
 
 
 def read_code_list(folder: Folder) -> DataFrame:

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from care_trends import schema
+from care_trends.operators.joins import lookup
 from care_trends.session import settings
 from care_trends.sources.outputs import Editions, Log, own_commit_area
-from care_trends.storage import Folder
+from care_trends.storage import Folder, checkpoint
 
 ORGANISATION = "organisation"
 MONTHLY_DATA = "monthly_data"
 
+# Spark reads an empty partition value back as null, and a period is never null.
+_COLUMNS = {
+    ORGANISATION: schema.ORGANISATION.names,
+    MONTHLY_DATA: ["coalesce(period, '') AS period", "org_code", *schema.MEASURES],
+}
+
 _MONTH_FOLDER = re.compile(r"period=([0-9]{4}-[0-9]{2})")
 
 
@@ -57,14 +64,11 @@ class Store:
 
     @property
     def organisation(self) -> DataFrame:
-        return self.spark.table(self._table(ORGANISATION))
+        return self._read(ORGANISATION)
 
     @property
     def monthly(self) -> DataFrame:
-        # Spark reads an empty partition value back as null, and a period is never null.
-        return self.spark.table(self._table(MONTHLY_DATA)).selectExpr(
-            "coalesce(period, '') AS period", "org_code", *schema.MEASURES
-        )
+        return self._read(MONTHLY_DATA)
 
     @property
     def code_list(self) -> Folder:
@@ -97,6 +101,20 @@ class Store:
         rows = self.spark.table(self._table(MONTHLY_DATA))
         return rows.where(f"period IN ({listed})" if listed else "false")
 
+    def files_of(self, table: str) -> DataFrame:
+        """A record of the files that ``table`` has now, to pass to :meth:`flag_new` later."""
+        files = self._read(table, "_metadata.file_name").select("file_name").distinct()
+        return checkpoint(files)
+
+    def flag_new(self, table: str, earlier_files: DataFrame) -> DataFrame:
+        """All rows of ``table``, with ``is_new`` on those appended since ``earlier_files``.
+
+        Appends never touch a file, so a row's file tells its age and no row has to be shuffled.
+        """
+        earlier = earlier_files.withColumn("is_new", F.lit(False))
+        rows = lookup(self._read(table, "_metadata.file_name"), earlier, ["file_name"], "left")
+        return rows.fillna(True, "is_new").drop("file_name")
+
     def append_organisations(self, rows: DataFrame) -> None:
         """Add organisations. The caller makes sure that their codes are new."""
         self._append(ORGANISATION, rows.selectExpr(*schema.ORGANISATION.names).hint("rebalance"))
@@ -121,6 +139,9 @@ class Store:
     def _table(self, table: str) -> str:
         return f"`{self.name}`.{table}"
 
+    def _read(self, table: str, *extra: str) -> DataFrame:
+        return self.spark.table(self._table(table)).selectExpr(*_COLUMNS[table], *extra)
+
     def _create_table(self, table: str, columns: StructType, layout: str = "") -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table(table)} ({columns.toDDL()}) USING parquet "

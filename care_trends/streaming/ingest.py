@@ -75,4 +75,5 @@ def _landed(folder: Folder) -> list[Release]:
 
 
 def _file_of_part() -> Column:
-    return F.regexp_extract(F.substring_index("part_path", "/", -2), rf"(?:\A|/)({_FILE_NAME})(?:/|\z)", 1)
+    last_two_names = F.substring_index("part_path", "/", -2)
+    return F.regexp_extract(last_two_names, rf"(?:\A|/)({_FILE_NAME})(?:/|\z)", 1)

@@ -18,7 +18,8 @@ def serve_requests(
     and finds in the log so far the codes that are popular enough to need salting.
     """
     latest = checkpoint(latest_figures(monthly, organisation))
-    popular = checkpoint(hot_keys(organisation_requests(feed.arrived(TREND_REQUESTS)), ["org_code"]))
+    logged = organisation_requests(feed.arrived(TREND_REQUESTS))
+    popular = checkpoint(hot_keys(logged, ["org_code"]))
     requests = organisation_requests(feed.stream(TREND_REQUESTS)).dropDuplicates(["request_id"])
     answers = answer_with_latest(requests, latest, popular)
     return append_to_table(answers, feed, work / "progress", work / "answers")

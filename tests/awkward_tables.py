@@ -21,7 +21,8 @@ GOOD_FIGURES = ["", " ", '""', " 4 ", "+3", "-2", "007", "12.0", '"5"', '" -6.0
 BAD_FIGURES = ["n/a", "1.5", "1.00", "1.", ".0", "1e3", "-", '"1,234"', "\t3", "1 2", "٣", "9" * 19]
 ODD_LABELS = ["", "X-AUG-2024", "X-May-24", "X-May-20245", "May-2024", "X-May -2024", "Total"]
 ODD_LABELS += ["-may-2024", "X-mAy-2024-v2-", '"X,Y-May-2024"', "X-May-0000", "﻿X-May-2024"]
-ODD_LINES = [None, "", "   ", "\t", "TOTAL", '"TOTAL"', 'TOTAL,"open', "TOTAL ,1", "<html>", "," * 21]
+ODD_LINES = [None, "", "   ", "\t", "<html>", "," * 21]
+ODD_LINES += ["TOTAL", '"TOTAL"', 'TOTAL,"open', "TOTAL ,1"]
 
 
 def write_empty_tables(folder):

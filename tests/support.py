@@ -40,7 +40,7 @@ def write_rows(path, table, rows):
 
 
 def write_tables(folder, **rows):
-    """Write each table as three files, so that queries have to combine the work of several tasks."""
+    """Write each table as three files, so that queries must combine the work of several tasks."""
     for table in TABLES:
         for part in range(3):
             path = f"{folder}/{table}.parquet/part-{part}.parquet"

@@ -45,7 +45,7 @@ def test_a_stream_runs_over_what_has_arrived(spark, awkward_dir, tmp_path, capsy
 
 
 def test_a_named_query_takes_parameters(spark, sample_dir, tmp_path):
-    command = ["query", "release_availability", "--data", sample_dir, "--save", str(tmp_path / "out")]
+    command = ["query", "release_availability", "--data", sample_dir, "--save", f"{tmp_path}/out"]
     assert main([*command, "--set", "colour=red"]) == 1
     assert main([*command, "--set", "run_date=2020-10-01"]) == 0
     saved = spark.read.parquet(str(tmp_path / "out"))

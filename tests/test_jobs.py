@@ -39,7 +39,7 @@ LOADED = [
     ("2024-05", "a", 6),
 ]
 NAMES = [("A", "FIRST NAME"), ("B", "NAME"), ("LATE", "NAME"), ("a", "NAME")]
-SET_ASIDE = [(path_of("2024-04"), n, why) for n, why in [(3, "width"), (4, "width"), (6, "measure")]]
+SET_ASIDE = [(path_of("2024-04"), *flaw) for flaw in [(3, "width"), (4, "width"), (6, "measure")]]
 
 
 class PowerCut(Exception):
@@ -120,7 +120,7 @@ def test_files_of_a_killed_write_are_not_committed_by_the_next(open_store, relea
     assert_fully_loaded(store)
 
 
-def test_a_strict_load_stops_at_a_bad_release_and_goes_on_once_it_is_mended(store, releases, tmp_path):
+def test_a_strict_load_stops_at_a_bad_release_until_it_is_mended(store, releases, tmp_path):
     outcomes = load.load_strictly(store, releases, RUN_DATE).drop("file_id")
     assert rows_of(outcomes) == [
         ("2024-03", "loaded", None, 2, 2),
@@ -147,8 +147,9 @@ def test_an_interrupted_catch_up_still_records_each_rows_origin(spark, store):
         (2, path_of("2024-01"), 410, datetime(2024, 3, 1)),
         (3, path_of("2023-12"), 200, datetime(2024, 4, 15)),
     ]
-    lines = [(1, 2, line("2024-01", "A")), (3, 2, line("2024-01", "A")), (3, 5, line("2023-12", "B"))]
-    archive = ReleaseArchive(frame(spark, "release_files", versions), frame(spark, "release_lines", lines))
+    january, december = line("2024-01", "A"), line("2023-12", "B")
+    lines = frame(spark, "release_lines", [(1, 2, january), (3, 2, january), (3, 5, december)])
+    archive = ReleaseArchive(frame(spark, "release_files", versions), lines)
     runs = load.monthly_run_dates(date(2024, 1, 15), RUN_DATE)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(PowerCut):
         cut_power_after(patch, Store, "append_monthly")
@@ -173,7 +174,7 @@ def test_revisions_replace_rows_once_and_only_in_their_periods(store, open_store
     assert figures(store) == figures(open_store()) == revised
 
 
-def test_a_reload_replaces_whole_periods_and_later_loads_still_add(spark, store, open_store, releases):
+def test_a_reload_replaces_whole_periods_and_loads_go_on(spark, store, open_store, releases):
     stale = series("STALE", "twelve_plus", [7, 7, 7], first="2024-02")
     store.append_monthly(frame(spark, "monthly_data", stale))
     kept = [("2024-02", "STALE", 7), ("2024-04", "STALE", 7)]
@@ -188,7 +189,8 @@ def test_a_whole_run_saves_four_reports(spark, store, releases):
     report.load_folder_and_report(spark, releases.root.path, store.name, date(2024, 5, 1), "A")
     saved = {name: read_published(store.reports / name) for name in store.reports.names()}
     assert sorted(saved) == ["org_emergency", "org_long_wait", "top_emergency", "top_long_wait"]
-    assert rows_of(saved["org_long_wait"], "period", "figure") == [("2024-03", None), ("2024-04", 5)]
+    waits = rows_of(saved["org_long_wait"], "period", "figure")
+    assert waits == [("2024-03", None), ("2024-04", 5)]
     assert rows_of(saved["top_emergency"], "rank", "org_name") == [(1, "FIRST NAME")] * 2
 
 

@@ -28,7 +28,7 @@ def read_monthly(data_dir):
 
 
 def admissions(spark, **by_code):
-    rows = [row for code, values in by_code.items() for row in series(code, "emergency_type1", values)]
+    rows = [row for code in by_code for row in series(code, "emergency_type1", by_code[code])]
     return frame(spark, "monthly_data", rows)
 
 
@@ -64,7 +64,8 @@ def test_risks_cover_every_held_out_row_with_a_history(spark, data_dir):
 
 def test_the_forecast_beats_repeating_the_last_report(spark, sample_dir, folder):
     result = modelling.emergency_forecast(spark, sample_dir, folder.path).toPandas()
-    ratio = (result.forecast - result.actual).abs().sum() / (result.baseline - result.actual).abs().sum()
+    errors = result[["forecast", "baseline"]].sub(result.actual, axis=0).abs().sum()
+    ratio = errors.forecast / errors.baseline
     assert ratio < 0.7
     assert read_published(folder / "errors").first().error_ratio == pytest.approx(ratio)
 
@@ -159,7 +160,7 @@ def test_peer_groups_explain_most_of_the_variance(spark, sample_dir):
     assert (within**2).to_numpy().mean() < 0.2
 
 
-@pytest.mark.parametrize("sizes, groups", [([5], [0]), ([5, 5, 5], [0, 0, 0]), ([9, 2, 9], [1, 0, 1])])
+@pytest.mark.parametrize("sizes, groups", [([5], [0]), ([5] * 3, [0] * 3), ([9, 2, 9], [1, 0, 1])])
 def test_equal_profiles_share_a_group(spark, sizes, groups):
     rows = [report("2021-01", f"C{index}", att_other=size) for index, size in enumerate(sizes)]
     assigned = assign_peer_groups(frame(spark, "monthly_data", rows))
@@ -217,7 +218,7 @@ def merging_region(spark):
     for code, size in sizes.items():
         seen = size * np.exp(0.1 * np.sin(months * np.pi / 6) + chance.normal(0, 0.02, 30))
         rows += [
-            report(month(i), code, att_type1=int(n), att_type2=0, att_other=0, emergency_type1=int(n / 4))
+            report(month(i), code, att_type1=int(n), att_other=0, emergency_type1=int(n / 4))
             for i, n in enumerate(seen)
             if n
         ]

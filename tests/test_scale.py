@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def plan_of(result, capsys):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0 and another third have none."""
-    return spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    return spark.range(30_000).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -65,14 +67,15 @@ def test_lineage_handles_a_long_chain_and_a_very_common_name(spark, monkeypatch)
     rows += [(code, "R", "CLINIC") for code in namesakes]
     rows += [("X", None, "CLINIC"), ("Y", None, "CLINIC"), ("Z", "R ", "CLINIC")]
 
-    passes = []
-    one_pass = lineage._lowest_hash_neighbour
-    monkeypatch.setattr(lineage, "_lowest_hash_neighbour", lambda *a: passes.append(1) or one_pass(*a))
+    one_pass = Mock(wraps=lineage._lowest_hash_neighbour)
+    monkeypatch.setattr(lineage, "_lowest_hash_neighbour", one_pass)
     groups = lineage.code_lineages(frame(spark, "organisation", rows))
     assert rows_of(groups) == sorted(
-        (code, min(group), len(group)) for group in (chain, namesakes, "X", "Y", "Z") for code in group
+        (code, min(group), len(group))
+        for group in (chain, namesakes, ["X"], ["Y"], ["Z"])
+        for code in group
     )
-    assert len(passes) < 25
+    assert one_pass.call_count < 25
 
 
 def test_one_organisations_filter_and_columns_reach_the_scan(spark, sample_dir, capsys):

@@ -40,7 +40,7 @@ def test_only_files_at_a_calendar_path_are_due(folder, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", [700, 10_000_000])
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_line_numbers_are_exact_however_a_file_is_split(spark, folder, tmp_path, split_bytes, ending):
+def test_line_numbers_are_exact_across_splits(spark, folder, tmp_path, split_bytes, ending):
     for period in ("2024-03", "2024-04"):
         texts = ["" if n % 7 == 0 else line(period, f"C{n}", "É" * n) for n in range(2, 60)]
         write_csv(tmp_path / "é +%41 (1)" / path_of(period), ["﻿" + HEADER, *texts], ending)
@@ -105,7 +105,7 @@ def test_a_log_holds_each_key_once(spark, folder):
 
 
 def test_a_store_is_found_again_from_its_files(spark, store, open_store):
-    assert store.monthly.dtypes == [(f.name, f.dataType.simpleString()) for f in schema.MONTHLY_DATA]
+    assert store.monthly.schema.simpleString() == schema.MONTHLY_DATA.simpleString()
     store.append_monthly(frame(spark, "monthly_data", [report(p, "A") for p in ("", "007")]))
     assert rows_of(open_store().monthly, "period") == [("",), ("007",)]
 

@@ -28,7 +28,7 @@ def test_level_shifts_minimise_the_squared_error_and_break_ties_early(spark, sca
         for code, v in totals.items()
         if (cuts := range(6, len(v) - 5))
     ]
-    rows = [row for code, values in totals.items() for row in series(code, "emergency_other", values)]
+    rows = [row for code in totals for row in series(code, "emergency_other", totals[code])]
     shifts = level_shifts(frame(spark, "monthly_data", rows))
     assert rows_of(shifts, "org_code", "shift_period") == expected
 
@@ -71,8 +71,8 @@ def test_concentration_equals_its_definition(spark, waits):
         return sum(abs(a - b) for a in values for b in values) / (2 * len(values) * sum(values))
 
     assert rows_of(wait_concentration(as_table(spark, waits))) == [
-        (period, len(v), sum(v), fewest(v, 50), fewest(v, 90), pytest.approx(gini(v), rel=1e-12, abs=0))
-        for period, v in waits.items()
+        (p, len(v), sum(v), fewest(v, 50), fewest(v, 90), pytest.approx(gini(v), rel=1e-12, abs=0))
+        for p, v in waits.items()
     ]
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs across batches, restarts and replays."""
+"""The streaming jobs across batches, restarts and replays. The broken lines are made up."""
 
 import os
 import time
@@ -40,7 +40,7 @@ def deliver(tmp_path):
 
 
 def forget_last_commit(tmp_path):
-    """Leave the progress as a crash just before the last commit would, so that batch is replayed."""
+    """Leave the progress as a crash before the last commit would, so that batch is replayed."""
     (commits,) = tmp_path.glob("work/progress*/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
@@ -62,10 +62,11 @@ def test_ingest_follows_file_ids_and_adds_each_key_once(spark, store, feed, work
 
     assert rows_of(store.monthly, "org_code", "twelve_plus") == [("A", 1), ("OLD", 0)]
     assert rows_of(read_code_list(store.code_list), "org_name") == [("NAME",), ("SITE 1",)]
-    assert rows_of(store.quarantine.read(), "file_id", "line_no", "line_text") == [(10, 3, "cut off,")]
+    set_aside = rows_of(store.quarantine.read(), "file_id", "line_no", "line_text")
+    assert set_aside == [(10, 3, "cut off,")]
 
 
-def test_an_earlier_line_that_arrives_later_corrects_the_totals(spark, feed, work, deliver, tmp_path):
+def test_an_earlier_line_arriving_later_corrects_the_totals(spark, feed, work, deliver, tmp_path):
     usable = spark.range(1, 3).toDF("file_id")
     deliver("release_lines", [(2, 2, line("2024-01", "A", twelve_plus=50, emergency_other=1))])
     assert rows_of(maintain_period_totals(feed, usable, work)) == [("2024-01", 1, 1, 1, 50)]
@@ -116,7 +117,8 @@ def test_a_running_stream_publishes_as_batches_arrive(spark, feed, work, deliver
 def test_peaks_survive_restarts_and_each_alert_is_raised_once(feed, work, deliver, tmp_path):
     deliver("monthly_data", series("A", "twelve_plus", [5, 5, None, 2]))
     deliver("monthly_data", series("B", "twelve_plus", [-2, 0, 1]))
-    assert rows_of(alert_on_record_waits(feed, work, n_shards=1)) == [("B", "2021-03", 1, 0, "2021-02")]
+    alerts = alert_on_record_waits(feed, work, n_shards=1)
+    assert rows_of(alerts) == [("B", "2021-03", 1, 0, "2021-02")]
 
     forget_last_commit(tmp_path)
     deliver("monthly_data", series("A", "twelve_plus", [5, 2**62, 2**62 + 1], first="2030-01"))
@@ -128,7 +130,7 @@ def test_peaks_survive_restarts_and_each_alert_is_raised_once(feed, work, delive
     ]
 
 
-def test_a_request_logged_again_after_a_restart_is_not_answered_twice(spark, feed, work, deliver, tmp_path):
+def test_no_request_is_answered_twice_across_a_restart(spark, feed, work, deliver, tmp_path):
     organisation = frame(spark, "organisation", [("A", None, None), ("SILENT", None, None)])
     monthly = frame(spark, "monthly_data", series("A", "twelve_plus", [4, None]))
     deliver("trend_requests", [(1, None, "3", "A"), (2, None, "4", "SILENT")])
