@@ -8,13 +8,13 @@ an organisation some seven times larger, or more, is lost in that one's ordinary
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from care_trends.functions.measures import department_total
 from care_trends.models.national import NationalPath
-from care_trends.operators.dedup import first_per_key, last_per_key
-from care_trends.operators.joins import salted_join
+from care_trends.operators.dedup import first_per_key
+from care_trends.operators.joins import pair_off, salted_join
 from care_trends.operators.lineage import connected_components
 from care_trends.operators.series import dated_indicators, indicators
 from care_trends.schema import DEPARTMENTS
@@ -26,9 +26,11 @@ MIN_SILENT_MONTHS = 2
 # The successor may itself skip the first month after the closure.
 MAX_HANDOVER_MONTHS = 2
 
+# An organisation's activity is an array of these figures.
 _ATTENDANCES = [f"att_{department}" for department in DEPARTMENTS]
 _ACTIVITY = [*_ATTENDANCES, "emergency_sum"]
 
+# The smallest rise that is examined, and how far a level strays by chance, as shares of the level.
 _MIN_RISE = 0.15
 _LEVEL_NOISE = 0.07
 
@@ -40,7 +42,8 @@ _SIZE_REACH = 7
 _MAX_MISFIT = 13
 _MIN_EVIDENCE = 6
 
-_IN_TIME = "OVER (PARTITION BY org_code ORDER BY month)"
+_NEIGHBOURHOOD = ["parent_org", "month", "size_bin"]
+_CELL = [*_NEIGHBOURHOOD, "mix"]
 
 
 def find_successors(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
@@ -56,22 +59,22 @@ def find_successors(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
     events = checkpoint(_turning_points(path.attach(rows)).join(organisation, "org_code", "left"))
     closures = events.where(f"is_last AND month <= {path.latest_month - MIN_SILENT_MONTHS}")
 
-    recoded = checkpoint(_recodings(closures, events.where("is_first")))
+    recoded = checkpoint(_recodings(closures, events.where("previous_month IS NULL")))
     merged = _mergers(closures.join(recoded, "org_code", "left_anti"), events.where("is_rise"))
     successors = recoded.unionByName(merged, allowMissingColumns=True)
-    return closures.join(successors, "org_code", "left").selectExpr(
+    return closures.join(successors, "org_code", "left").select(
         "org_code",
         "org_name",
         "parent_org",
-        "period AS last_period",
-        "coalesce(outcome, 'closed') AS outcome",
+        F.col("period").alias("last_period"),
+        F.coalesce("outcome", F.lit("closed")).alias("outcome"),
         "successor_code",
         "successor_name",
         "from_period",
-        f"{_attendances('recent')} * exp(national) AS attendances_lost",
+        (_attendances("recent") * F.exp("national")).alias("attendances_lost"),
         "attendances_gained",
         "evidence",
-        "coalesce(n_candidates, 0) AS n_candidates",
+        F.zeroifnull("n_candidates").alias("n_candidates"),
     )
 
 
@@ -104,52 +107,60 @@ def _turning_points(rows: DataFrame) -> DataFrame:
     ``before``, ``recent`` and ``after`` hold its median activity, net of the national path, over
     the three reports before, up to and from that one.
     """
-    adjusted = rows.selectExpr(
+    in_time = Window.partitionBy("org_code").orderBy("month")
+
+    def at(offset: int, column: str) -> Column:
+        return F.lead(column, offset).over(in_time)
+
+    net = F.exp(-F.col("national"))
+    adjusted = rows.select(
         "org_code",
         "period",
         "month",
         "national",
-        "seen / exp(national) AS seen",
-        f"array({', '.join(f'{name} / exp(national)' for name in _ACTIVITY)}) AS activity",
+        (F.col("seen") * net).alias("seen"),
+        F.array(*(F.col(name) * net for name in _ACTIVITY)).alias("activity"),
     )
-
-    def nearby(column: str, *offsets: int) -> str:
-        return ", ".join(f"lead({column}, {offset}) {_IN_TIME}" for offset in offsets)
-
-    marked = adjusted.selectExpr(
-        "*",
-        f"{nearby('month', -1)} AS previous_month",
-        f"{nearby('month', -1)} IS NULL AS is_first",
-        f"{nearby('month', 1)} IS NULL AS is_last",
-        f"""seen > {1 + _MIN_RISE} * coalesce({nearby("seen", -1, -2)})
-            AND {nearby("month", 1)} IS NOT NULL AS jumps""",
-        f"array({nearby('activity', -3, -2, -1, 0, 1, 2)}) AS reports",
-    ).where("is_first OR is_last OR jumps")
-    levels = marked.select(
-        "*",
-        _median_activity(first_report=1).alias("before"),
-        _median_activity(first_report=2).alias("recent"),
-        _median_activity(first_report=4).alias("after"),
+    growth = 1 + _MIN_RISE
+    marked = adjusted.withColumns(
+        {
+            "previous_month": at(-1, "month"),
+            "is_last": at(1, "month").isNull(),
+            "jumps": F.col("seen") > growth * F.coalesce(at(-1, "seen"), at(-2, "seen")),
+            "reports": F.array(*(at(offset, "activity") for offset in range(-3, 3))),
+        }
+    ).where("previous_month IS NULL OR is_last OR jumps")
+    levels = marked.withColumns(
+        {
+            "before": _median_activity("slice(reports, 1, 3)"),
+            "recent": _median_activity("slice(reports, 2, 3)"),
+            "after": _median_activity("slice(reports, 4, 3)"),
+        }
     )
-    stays_up = f"{_attendances('after')} > {1 + _MIN_RISE} * greatest({_attendances('before')}, 0)"
-    return levels.withColumn("is_rise", F.expr(f"jumps AND {stays_up}")).drop("reports", "activity")
+    stays_up = _attendances("after") > growth * F.greatest(_attendances("before"), F.lit(0))
+    is_rise = F.expr("jumps AND NOT is_last") & stays_up
+    return levels.withColumn("is_rise", is_rise).drop("reports", "activity")
+
 
+def _median_activity(reports: str) -> Column:
+    """Figure by figure, the lower median of the known values in an array of activities."""
+    medians = []
+    for index in range(len(_ACTIVITY)):
+        known = f"array_sort(array_compact(transform({reports}, report -> report[{index}])))"
+        medians.append(F.expr(f"coalesce(get({known}, int((size({known}) - 1) / 2)), 0)"))
+    return F.array(*medians)
 
-def _median_activity(first_report: int) -> Column:
-    def median(index: int) -> str:
-        values = f"transform(slice(reports, {first_report}, 3), report -> report[{index}])"
-        known = f"array_sort(array_compact({values}))"
-        return f"coalesce(get({known}, int((size({known}) - 1) / 2)), 0)"
 
-    return F.expr(f"array({', '.join(map(median, range(len(_ACTIVITY))))})")
+def _figures(activity: str) -> list[Column]:
+    return [F.expr(f"{activity}[{index}]") for index in range(len(_ACTIVITY))]
 
 
-def _attendances(activity: str) -> str:
-    return f"({' + '.join(f'{activity}[{index}]' for index in range(len(_ATTENDANCES)))})"
+def _attendances(activity: str) -> Column:
+    return F.expr(" + ".join(f"{activity}[{index}]" for index in range(len(_ATTENDANCES))))
 
 
-def _size_bin(activity: str) -> str:
-    return f"floor(ln({_attendances(activity)}) / {_SIZE_STEP})"
+def _size_bin(activity: str) -> Column:
+    return F.floor(F.log(_attendances(activity)) / _SIZE_STEP)
 
 
 def _recodings(closures: DataFrame, openings: DataFrame) -> DataFrame:
@@ -177,54 +188,80 @@ def _recodings(closures: DataFrame, openings: DataFrame) -> DataFrame:
 
 
 def _mergers(closures: DataFrame, rises: DataFrame) -> DataFrame:
-    """Pair closures with rises that are each other's best explanation.
+    """Match closures to rises one to one, without comparing each closure with each rise.
 
-    Rises that agree in region, month, size and mix can't be told apart. They stand as one, led by
-    the sharpest, so a closure meets a bounded number of grid cells however large its region is.
+    Rises that agree in region, month, size and mix can't be told apart, and form one cell of a
+    grid. A closure chooses among the nearby cells, whose number doesn't grow with its region.
+    Within a cell the best-fitting closures then take the sharpest rises, until none is left.
     """
-    keys = ["parent_org", "month", "size_bin"]
-    gained = _attendances("gain")
-    mix = ", ".join(
-        f"floor(10 * least(greatest(gain[{index}] / {gained}, 0), 1))"
-        for index in range(len(_ACTIVITY))
+    placed = _place_on_grid(rises)
+    cells = placed.groupBy(*_CELL).agg(
+        F.count("*").alias("n_rises"),
+        *(F.array(*map(F.avg, _figures(name))).alias(name) for name in ("before", "gain")),
     )
-    leader = f"""max(struct(
-        {gained} / {_attendances("after")} AS sharpness, org_code AS successor_code,
-        org_name AS successor_name, period AS from_period, before, gain,
-        {gained} * exp(national) AS attendances_gained)) AS leader"""
-    # A rise answers for the closures since the riser's own previous report.
-    since = f"sequence(greatest(previous_month, month - {MAX_HANDOVER_MONTHS}), month - 1)"
-    cells = (
-        rises.withColumn("month", F.explode(F.expr(since)))
-        .selectExpr("*", "zip_with(after, before, (new, old) -> new - old) AS gain")
-        .selectExpr("*", f"{_size_bin('gain')} AS size_bin", f"array({mix}) AS mix")
-        .groupBy(*keys, "mix")
-        .agg(F.expr(leader), F.count("*").alias("n_alike"))
-        .select(*keys, "n_alike", "leader.*")
+    pairs = pair_off(
+        checkpoint(_choose_cells(closures, cells)),
+        placed,
+        _CELL,
+        F.struct("evidence", "org_code").desc(),
+        F.struct("sharpness", "successor_code").desc(),
     )
-    size = _size_bin("recent")
-    similar = f"explode(sequence({size} - {_SIZE_REACH}, {size} + {_SIZE_REACH})) AS size_bin"
-    sought = closures.selectExpr("org_code", "parent_org", "month", "recent", similar)
-    candidates = (
-        salted_join(sought, cells, keys)
-        .withColumn("misfit", _squared_error("gain[{i}] - recent[{i}]"))
-        .withColumn("evidence", _squared_error("gain[{i}]") - F.col("misfit"))
-        .where(f"misfit <= {_MAX_MISFIT} AND evidence >= {_MIN_EVIDENCE}")
+    return pairs.selectExpr(
+        "org_code",
+        "'merged' AS outcome",
+        "successor_code",
+        "successor_name",
+        "from_period",
+        "attendances_gained",
+        "evidence",
+        "n_candidates",
     )
-    match = ["evidence", "successor_code", "successor_name", "from_period", "attendances_gained"]
-    preferred = (
-        candidates.groupBy("org_code")
-        .agg(F.max(F.struct(*match)).alias("best"), F.sum("n_alike").alias("n_candidates"))
-        .selectExpr("org_code", "'merged' AS outcome", "best.*", "n_candidates")
+
+
+def _place_on_grid(rises: DataFrame) -> DataFrame:
+    """File each rise under every month since its previous report, when a closure may have been."""
+    gained = _attendances("gain")
+    sharpness = gained / _attendances("after")
+    shares = [sharpness, *(figure / gained for figure in _figures("gain"))]
+    tenths = (F.width_bucket(share, F.lit(-0.05), F.lit(1.05), 11) for share in shares)
+    since = f"sequence(greatest(previous_month, month - {MAX_HANDOVER_MONTHS}), month - 1)"
+    return rises.selectExpr("*", "zip_with(after, before, (new, old) -> new - old) AS gain").select(
+        "parent_org",
+        F.explode(F.expr(since)).alias("month"),
+        _size_bin("gain").alias("size_bin"),
+        F.array(*tenths).alias("mix"),
+        F.col("org_code").alias("successor_code"),
+        F.col("org_name").alias("successor_name"),
+        F.col("period").alias("from_period"),
+        (gained * F.exp("national")).alias("attendances_gained"),
+        sharpness.alias("sharpness"),
+        "before",
+        "gain",
     )
-    return last_per_key(preferred, ["successor_code", "from_period"], ["evidence", "org_code"])
 
 
-def _squared_error(difference: str) -> Column:
-    """Sum a ``difference`` over the activities, in squared units of its expected noise."""
-    noise = (
-        f"pow({_LEVEL_NOISE} * before[{{i}}], 2) + pow({_LEVEL_NOISE} * recent[{{i}}], 2)"
-        f" + pow(0.01 * {_attendances('recent')} + 5, 2)"
+def _choose_cells(closures: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each closure, the cell whose gain its lost activity explains best, if any does."""
+    size = _size_bin("recent")
+    similar_sizes = F.explode(F.sequence(size - _SIZE_REACH, size + _SIZE_REACH)).alias("size_bin")
+    sought = closures.select("org_code", "parent_org", "month", "recent", similar_sizes)
+
+    # Without a floor on the noise, a handful of patients in a minor unit would decide the match.
+    floor = (0.01 * _attendances("recent") + 5) ** 2
+    misfit = unexplained = F.lit(0.0)
+    for before, gain, lost in zip(*map(_figures, ("before", "gain", "recent"))):
+        variance = _LEVEL_NOISE**2 * (before**2 + lost**2) + floor
+        misfit += (gain - lost) ** 2 / variance
+        unexplained += gain**2 / variance
+
+    return (
+        salted_join(sought, cells, _NEIGHBOURHOOD)
+        .withColumn("evidence", unexplained - misfit)
+        .where((misfit <= _MAX_MISFIT) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .groupBy("org_code")
+        .agg(
+            F.max(F.struct("evidence", *_CELL)).alias("best"),
+            F.sum("n_rises").alias("n_candidates"),
+        )
+        .select("org_code", "n_candidates", "best.*")
     )
-    term = f"pow({difference}, 2) / ({noise})"
-    return F.expr(" + ".join(term.format(i=index) for index in range(len(_ACTIVITY))))

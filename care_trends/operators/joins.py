@@ -1,11 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-All of them are exact, and in all of them a null key matches a null key.
+In all of them a null key matches a null key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -45,14 +45,24 @@ def salted_join(
     :func:`hot_keys` and is measured on ``rows`` by default.
     """
     hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
-    slices = "coalesce(n_slices, 1)"
-    dealt = _join(rows, hot, keys, "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({', '.join(rows.columns)}), {slices}) AS slice"
-    )
     copied = _join(table, hot, keys, "left").selectExpr(
-        *table.columns, f"explode(sequence(0, {slices} - 1)) AS slice"
+        *table.columns, "explode(sequence(0, coalesce(n_slices, 1) - 1)) AS slice"
     )
-    return _join(dealt, copied, [*keys, "slice"], how).drop("slice")
+    return _join(_deal(rows, hot, keys), copied, [*keys, "slice"], how).drop("slice")
+
+
+def pair_off(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_order: Column, right_order: Column
+) -> DataFrame:
+    """Join the n-th left row of each key to its n-th right row; a hot key is paired per slice."""
+    hot = F.broadcast(hot_keys(left.select(*keys).union(right.select(*keys)), keys))
+
+    def queued(rows: DataFrame, order: Column) -> DataFrame:
+        queue = Window.partitionBy(*keys, "slice").orderBy(order)
+        return _deal(rows, hot, keys).withColumn("turn", F.row_number().over(queue))
+
+    pairs = _join(queued(left, left_order), queued(right, right_order), [*keys, "slice", "turn"])
+    return pairs.drop("slice", "turn")
 
 
 def hot_keys(
@@ -81,7 +91,14 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    content = f"xxhash64({', '.join(rows.columns)})"
+    return _join(rows, hot, keys, "left").selectExpr(
+        *rows.columns, f"pmod({content}, coalesce(n_slices, 1)) AS slice"
+    )
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     renamed = {key: f"right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -240,6 +240,17 @@ def test_planted_mergers_are_told_from_spikes_and_other_regions(merging_region):
     ]
 
 
+def test_mergers_that_look_alike_each_get_a_successor_and_are_marked_ambiguous(spark):
+    rows = [row for n in range(40) for row in series(f"C{n}", "att_other", [900] * 12)]
+    for n in (1, 2):
+        rows += series(f"GONE{n}", "att_other", [3000] * 6)
+        rows += series(f"HEIR{n}", "att_other", [4000] * 6 + [...] + [7000] * 5)
+    found = mergers.find_successors(
+        frame(spark, "monthly_data", rows), frame(spark, "organisation", [])
+    )
+    assert rows_of(found, "successor_code", "n_candidates") == [("HEIR1", 2), ("HEIR2", 2)]
+
+
 def test_a_chain_of_mergers_gives_one_level_series(merging_region):
     monthly, successors = merging_region
     trends = mergers.series_across_mergers(monthly, successors).toPandas()
