@@ -17,6 +17,9 @@ PROFILE = ("log_size", "type1_share", "over4_share", "admission_share")
 _ACCEPTED_LOSS = 0.25
 _MAX_STARTS = 8
 
+# A constant's standard deviation can come out just above 0 when the work of tasks is merged.
+_NO_SPREAD = 1e-12
+
 
 def case_mix_profiles(monthly: DataFrame) -> DataFrame:
     """Size and case mix of every code that has attendances."""
@@ -46,7 +49,7 @@ def assign_peer_groups(monthly: DataFrame, n_groups: int = 6) -> DataFrame:
     scores = [
         f"({name} - {mean:.17e}D) / {spread:.17e}D"
         for name, mean, spread in zip(PROFILE, means, spreads)
-        if spread
+        if n_profiles and spread > _NO_SPREAD
     ]
     if not scores:
         return profiles.withColumn("peer_group", F.lit(0))

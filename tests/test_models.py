@@ -153,11 +153,39 @@ def test_peer_groups_describe_each_code(spark, data_dir):
     assert set(result.peer_group) <= set(range(6))
 
 
+def standard_scores(profiles):
+    return profiles[list(PROFILE)].transform(lambda x: (x - x.mean()) / x.std(ddof=0))
+
+
+def variance_left(scores, groups):
+    return ((scores - scores.groupby(groups).transform("mean")) ** 2).to_numpy().mean()
+
+
 def test_peer_groups_explain_most_of_the_variance(spark, sample_dir):
     result = modelling.peer_groups(spark, sample_dir).toPandas()
-    scores = result[list(PROFILE)].transform(lambda x: (x - x.mean()) / x.std(ddof=0))
-    within = scores - scores.groupby(result.peer_group).transform("mean")
-    assert (within**2).to_numpy().mean() < 0.2
+    assert variance_left(standard_scores(result), result.peer_group) < 0.2
+
+
+def test_peer_groups_of_shapeless_profiles_rival_many_restarts(spark):
+    chance = np.random.default_rng(0)
+    rows = []
+    for index, (size, *shares) in enumerate(chance.random((300, 4))):
+        seen = int(1000 * 50**size)
+        type1, slow, admitted = (int(seen * share) for share in shares)
+        figures = dict(att_type1=type1, att_over4_type1=slow, emergency_type1=admitted)
+        rows.append(report("2021-01", f"C{index}", att_other=seen - type1, **figures))
+    result = assign_peer_groups(frame(spark, "monthly_data", rows)).toPandas()
+    scores = standard_scores(result)
+
+    def from_random_start():
+        centres = scores.sample(6, random_state=chance).to_numpy()
+        for _ in range(25):
+            groups = ((scores.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = scores.groupby(groups).mean().to_numpy()
+        return variance_left(scores, groups)
+
+    best = min(from_random_start() for _ in range(50))
+    assert variance_left(scores, result.peer_group) < 1.1 * best
 
 
 @pytest.mark.parametrize("sizes, groups", [([5], [0]), ([5] * 3, [0] * 3), ([9, 2, 9], [1, 0, 1])])

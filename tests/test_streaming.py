@@ -66,6 +66,21 @@ def test_ingest_follows_file_ids_and_adds_each_key_once(spark, store, feed, work
     assert set_aside == [(10, 3, "cut off,")]
 
 
+def test_ingest_copes_with_no_file_and_with_an_empty_one(store, feed, work, tmp_path):
+    ingest_landed_files(feed, store, work)
+    write_csv(tmp_path / "feed/1.csv", [])
+    ingest_landed_files(feed, store, work)
+    assert store.monthly.isEmpty() and read_code_list(store.code_list).isEmpty()
+
+
+def test_a_summary_is_the_same_after_a_run_with_nothing_new(spark, feed, work, deliver):
+    usable = spark.range(2).toDF("file_id")
+    assert maintain_period_totals(feed, usable, work).isEmpty()
+    deliver("release_lines", [(1, 2, line("2024-01", "A"))])
+    for _ in range(2):
+        assert rows_of(maintain_period_totals(feed, usable, work)) == [("2024-01", 1, 1, 0, 0)]
+
+
 def test_an_earlier_line_arriving_later_corrects_the_totals(spark, feed, work, deliver, tmp_path):
     usable = spark.range(1, 3).toDF("file_id")
     deliver("release_lines", [(2, 2, line("2024-01", "A", twelve_plus=50, emergency_other=1))])
