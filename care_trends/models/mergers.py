@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from care_trends.functions.measures import department_total
 from care_trends.models.national import NationalPath
 from care_trends.operators.dedup import first_per_key
-from care_trends.operators.joins import pair_off, salted_join
+from care_trends.operators.joins import salted_join
 from care_trends.operators.lineage import connected_components
+from care_trends.operators.places import pair_off
 from care_trends.operators.series import dated_indicators, indicators
 from care_trends.schema import DEPARTMENTS
 from care_trends.storage import checkpoint
@@ -203,8 +204,8 @@ def _mergers(closures: DataFrame, rises: DataFrame) -> DataFrame:
         checkpoint(_choose_cells(closures, cells)),
         placed,
         _CELL,
-        F.struct("evidence", "org_code").desc(),
-        F.struct("sharpness", "successor_code").desc(),
+        F.struct(-F.col("evidence"), "org_code"),
+        F.struct(-F.col("sharpness"), "successor_code"),
     )
     return pairs.selectExpr(
         "org_code",

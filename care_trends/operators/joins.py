@@ -5,14 +5,12 @@ In all of them a null key matches a null key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SLICE = 100_000
-
-# A key outside this many heaviest ones holds under 0.01% of the rows and joins unsalted.
-MAX_HOT_KEYS = 10_000
+SLICES_PER_PARTITION = 8
 
 
 def lookup(
@@ -51,44 +49,35 @@ def salted_join(
     return _join(_deal(rows, hot, keys), copied, [*keys, "slice"], how).drop("slice")
 
 
-def pair_off(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_order: Column, right_order: Column
-) -> DataFrame:
-    """Join the n-th left row of each key to its n-th right row; a hot key is paired per slice."""
-    hot = F.broadcast(hot_keys(left.select(*keys).union(right.select(*keys)), keys))
-
-    def queued(rows: DataFrame, order: Column) -> DataFrame:
-        queue = Window.partitionBy(*keys, "slice").orderBy(order)
-        return _deal(rows, hot, keys).withColumn("turn", F.row_number().over(queue))
-
-    pairs = _join(queued(left, left_order), queued(right, right_order), [*keys, "slice", "turn"])
-    return pairs.drop("slice", "turn")
-
-
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """The keys with too many rows for one task, and the ``n_slices`` that each needs."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_slice:d}) AS n_slices"))
-        .where("n_slices > 1")
-        .orderBy(F.desc("n_slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    """The keys with too many rows for one task, and the ``n_slices`` that each needs.
+
+    A slice is also at least a fixed share of a shuffle partition, so there are never more hot keys
+    than ``SLICES_PER_PARTITION`` for each partition.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    fair_share = counts.select(F.sum("n_rows") / (SLICES_PER_PARTITION * n_partitions)).scalar()
+    n_slices = F.ceil(F.col("n_rows") / F.greatest(fair_share, F.lit(rows_per_slice)))
+    return counts.select(*keys, n_slices.alias("n_slices")).where("n_slices > 1")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark ``table`` for broadcasting if it measures small enough, for a join with a stream."""
+    """Mark ``table`` for broadcasting if it measures small enough."""
     return F.broadcast(table) if size_in_bytes(table) <= BROADCAST_BYTES else table
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of numbers and text."""
-    fixed = f"{8 * (len(table.columns) + 1)}L"
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_size = " + ".join([fixed, *(f"coalesce(octet_length({name}), 0)" for name in texts)])
-    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    """The uncompressed size of a table. Nested values are measured as JSON."""
+    row_size = F.lit(8 * (len(table.columns) + 1)).cast("long")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            row_size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "map", "struct")):
+            row_size += F.zeroifnull(F.octet_length(F.to_json(name)))
+    return table.select(F.zeroifnull(F.sum(row_size))).first()[0]
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from care_trends.operators import lineage
 from care_trends.operators.joins import hot_keys, lookup, salted_join
+from care_trends.operators.places import numbered, pair_off
 from care_trends.plans import analysis, releases, steps, trends
 from care_trends.plans.catalog import named_queries
 from care_trends.session import settings
@@ -60,6 +61,29 @@ def test_a_lookup_broadcasts_only_a_table_that_measures_small(spark, skewed, lab
         assert rows_of(small) == rows_of(large)
 
 
+def test_hot_keys_are_bounded_by_the_partitions_and_include_every_heavy_one(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 20000) AS key")
+    with settings(spark, LARGE_TABLES):
+        assert rows_of(hot_keys(rows, ["key"], rows_per_slice=1)) == [(-1, 35)]
+
+
+def test_a_hot_key_is_numbered_exactly_and_in_many_tasks(spark, skewed):
+    with settings(spark, LARGE_TABLES):
+        rows = rows_of(numbered(skewed, ["key"], F.col("id")), "id", "place", F.spark_partition_id())
+    assert [row[:2] for row in rows] == [(n, 0 if n % 3 == 1 else n // 3) for n in range(30_000)]
+    assert len({task for n, _, task in rows if n % 3 == 0}) > 2
+
+
+def test_a_large_key_pairs_off_whole_and_in_order(spark):
+    left = spark.range(150_000).selectExpr("CAST(NULL AS INT) AS key", "id AS up")
+    right = spark.range(150_010).selectExpr("CAST(NULL AS INT) AS key", "id AS down")
+    with settings(spark, LARGE_TABLES):
+        pairs = pair_off(left, right, ["key"], F.col("up"), -F.col("down"))
+        by_task = rows_of(pairs.groupBy(F.spark_partition_id(), F.expr("up + down")).count())
+    assert {total for _, total, _ in by_task} == {150_009}
+    assert sum(n for *_, n in by_task) == 150_000 and max(n for *_, n in by_task) < 15_000
+
+
 def test_lineage_handles_a_long_chain_and_a_very_common_name(spark, monkeypatch):
     codes = random.Random(0).sample([f"C{n:04d}" for n in range(1500)], 1500)
     chain, namesakes = codes[:1000], codes[1000:]
