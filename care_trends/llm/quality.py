@@ -43,7 +43,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     order: int = 3
     reach: float = 3.0
-    least_ratio: float = 1.8
+    least_ratio: float = 2.5
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
