@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,9 @@ SLICE_BYTES = 2 * 1024 * 1024
 # Work that is done once for each distinct word gains from larger slices.
 WORD_SLICE_BYTES = 5 * 1024 * 1024
 
+# Sorted hashes, and a value for each.
+HashArray = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -40,13 +44,16 @@ class Words:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def owners(self) -> np.ndarray:
-        """For each word, the number of its text."""
-        return np.repeat(np.arange(len(self.lengths)), self.lengths)
-
+    @cached_property
     def distinct_hashes(self) -> np.ndarray:
         return hash_texts(self.distinct)
 
+    def runs_of_three(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of three words starts, and the number of its text."""
+        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        starts = np.flatnonzero(owners[:-2] == owners[2:])
+        return starts, owners[starts]
+
 
 def hash_texts(texts: pa.Array) -> np.ndarray:
     """What Spark's ``xxhash64`` gives for each text, unsigned."""
@@ -70,6 +77,20 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(~first.astype(np.uint64)) + second.astype(np.uint64))
 
 
+def hash_array(hashes: np.ndarray, values: np.ndarray) -> HashArray:
+    keys, places = np.unique(hashes, return_index=True)
+    return keys, values[places]
+
+
+def find(array: HashArray, hashes: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+    """The value of each hash by bisection, or ``default``."""
+    keys, values = array
+    if not len(keys):
+        return np.broadcast_to(default, hashes.shape)
+    places = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    return np.where(keys[places] == hashes, values[places], default)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

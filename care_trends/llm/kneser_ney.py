@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from care_trends.llm.arrays import WORD_SLICE_BYTES, Words, combine, sliced
+from care_trends.llm.arrays import HashArray, Words, combine, find, hash_array
+from care_trends.llm.crowds import find_crowds, weighted_texts
 from care_trends.llm.frames import stored, whole_text
 from care_trends.llm.word_shapes import N_SHAPES, word_shapes
 from care_trends.operators.joins import lookup
@@ -33,8 +34,6 @@ FUNCTION_WORD_LETTERS = 5
 # The discounts for counts of 1, 2 and more, where the counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-HashArray = tuple[np.ndarray, np.ndarray]
-
 
 def language_key() -> Column:
     """A number for the value of ``lang``. Documents without one share a model of their own."""
@@ -47,10 +46,11 @@ class KneserNeyModel:
 
     ``vocabulary`` gives the ``token`` of a ``word`` in a ``language``. ``grams`` gives the
     discounted probability ``share`` of each ``gram`` of each ``order``, and the ``backoff`` weight
-    of its context.
+    of its context. The documents were counted with the weights of ``crowds``.
     """
 
     order: int
+    crowds: HashArray
     vocabulary: DataFrame
     grams: DataFrame
 
@@ -59,14 +59,11 @@ class KneserNeyModel:
         if not 1 <= order <= 3:
             raise ValueError("order must be 1, 2 or 3, which bounds the size of a model")
         texts = docs.select(language_key(), whole_text().alias("text"))
-        vocabulary = stored(_function_words(texts))
-        count = partial(_count_grams, order, _vocabulary_array(vocabulary))
-        counts = (
-            texts.mapInArrow(count, "language long, gram long, n long")
-            .groupBy("language", "gram")
-            .agg(F.sum("n").alias("n"))
-        )
-        return cls(order, vocabulary, _discounted(stored(_with_lower_orders(stored(counts), order))))
+        crowds = find_crowds(texts)
+        vocabulary = stored(_function_words(texts, crowds))
+        count = partial(_count_grams, order, _vocabulary_array(vocabulary), crowds)
+        counts = stored(_whole_counts(texts.mapInArrow(count, "language long, gram long, n double")))
+        return cls(order, crowds, vocabulary, _discounted(stored(_with_lower_orders(counts, order))))
 
     def arrays(self) -> dict[str, HashArray]:
         """The sorted hash arrays for :class:`Scorer`: at most 26 MB for each language."""
@@ -75,8 +72,8 @@ class KneserNeyModel:
         contexts = _gram_hash(language, order, gram // N_TOKENS)
         return {
             "vocabulary": _vocabulary_array(self.vocabulary),
-            "shares": _hash_array(_gram_hash(language, order, gram), grams["share"].to_numpy()),
-            "backoffs": _hash_array(contexts, grams["backoff"].to_numpy()),
+            "shares": hash_array(_gram_hash(language, order, gram), grams["share"].to_numpy()),
+            "backoffs": hash_array(contexts, grams["backoff"].to_numpy()),
         }
 
 
@@ -95,8 +92,8 @@ class Scorer:
         chance = np.full(len(grams), 1 / N_TOKENS)
         for order in range(1, self.order + 1):
             suffix = grams % N_TOKENS**order
-            share = _find(self.shares, _gram_hash(languages, order, suffix), 0)
-            backoff = _find(self.backoffs, _gram_hash(languages, order, suffix // N_TOKENS), 1)
+            share = find(self.shares, _gram_hash(languages, order, suffix), 0)
+            backoff = find(self.backoffs, _gram_hash(languages, order, suffix // N_TOKENS), 1)
             chance = share + backoff * chance
         return chance
 
@@ -108,19 +105,17 @@ class Scorer:
         return np.exp(np.add.reduceat(surprise, starts) / (words.lengths + 1))
 
 
-def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Bounded batches of texts that are all of one ``language``."""
-    for batch in sliced(batches, WORD_SLICE_BYTES):
-        for language in batch["language"].unique():
-            yield language.as_py(), batch.filter(pc.equal(batch["language"], language))
+def _whole_counts(weighted: DataFrame) -> DataFrame:
+    """Add up weighted counts and round them up, whatever the order of summation."""
+    keys = weighted.drop("n").columns
+    return weighted.groupBy(*keys).agg(F.expr("greatest(ceil(sum(n) - 1e-4), 1) AS n"))
 
 
-def _function_words(texts: DataFrame) -> DataFrame:
+def _function_words(texts: DataFrame, crowds: HashArray) -> DataFrame:
+    count = partial(_count_short_words, crowds)
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
     return (
-        texts.mapInArrow(_count_short_words, "language long, word string, n long")
-        .groupBy("language", "word")
-        .agg(F.sum("n").alias("n"))
+        _whole_counts(texts.mapInArrow(count, "language long, word string, n double"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= N_FUNCTION_WORDS)
         .select("language", "word", (F.col("rank") + N_SHAPES).alias("token"))
@@ -160,28 +155,29 @@ def _discounted(counts: DataFrame) -> DataFrame:
     )
 
 
-def _count_short_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, batch in by_language(batches):
-        words = pc.ascii_split_whitespace(batch["text"]).flatten()
-        short = words.filter(pc.less_equal(pc.utf8_length(words), FUNCTION_WORD_LETTERS))
-        word, n = short.value_counts().flatten()
-        counts = pa.record_batch({"language": np.full(len(n), language), "word": word, "n": n})
-        yield counts.filter(pc.utf8_is_alpha(word))
+def _count_short_words(
+    crowds: HashArray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for language, _, words, weights, _ in weighted_texts(crowds, batches):
+        word, n = words.distinct, np.bincount(words.ids, np.repeat(weights, words.lengths))
+        counts = {"language": np.full(len(n), language), "word": word, "n": n.astype(float)}
+        is_short = pc.less_equal(pc.utf8_length(word), FUNCTION_WORD_LETTERS)
+        yield pa.record_batch(counts).filter(pc.and_(is_short, pc.utf8_is_alpha(word)))
 
 
 def _count_grams(
-    order: int, vocabulary: HashArray, batches: Iterator[pa.RecordBatch]
+    order: int, vocabulary: HashArray, crowds: HashArray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for language, batch in by_language(batches):
-        grams = _grams(order, vocabulary, language, Words.of(batch["text"]))
-        gram, n = np.unique(grams, return_counts=True)
+    for language, _, words, weights, _ in weighted_texts(crowds, batches):
+        ids, gram = pd.factorize(_grams(order, vocabulary, language, words))
+        n = np.bincount(ids, np.repeat(weights, words.lengths + 1))
         yield pa.record_batch({"language": np.full(len(n), language), "gram": gram, "n": n})
 
 
 def _grams(order: int, vocabulary: HashArray, language: int, words: Words) -> np.ndarray:
     """The n-gram that ends at each word, and at the end of each text."""
-    hashes = combine(np.array([language]), words.distinct_hashes())
-    token_of = _find(vocabulary, hashes, 1 + word_shapes(words.distinct)).astype(np.int64)
+    hashes = combine(np.array([language]), words.distinct_hashes)
+    token_of = find(vocabulary, hashes, 1 + word_shapes(words.distinct)).astype(np.int64)
     tokens = np.insert(token_of[words.ids], words.offsets[1:], BOUNDARY)
     grams = tokens
     for _ in range(order - 1):
@@ -193,21 +189,8 @@ def _grams(order: int, vocabulary: HashArray, language: int, words: Words) -> np
 def _vocabulary_array(vocabulary: DataFrame) -> HashArray:
     words = vocabulary.select("language", F.xxhash64("word"), "token").toArrow()
     language, word, token = (column.to_numpy() for column in words.columns)
-    return _hash_array(combine(language, word), token)
+    return hash_array(combine(language, word), token)
 
 
 def _gram_hash(languages: np.ndarray, order: np.ndarray | int, grams: np.ndarray) -> np.ndarray:
     return combine(languages, grams * 4 + order)
-
-
-def _hash_array(hashes: np.ndarray, values: np.ndarray) -> HashArray:
-    keys, places = np.unique(hashes, return_index=True)
-    return keys, values[places]
-
-
-def _find(array: HashArray, hashes: np.ndarray, default: np.ndarray | float) -> np.ndarray:
-    keys, values = array
-    if not len(keys):
-        return np.broadcast_to(default, hashes.shape)
-    places = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[places] == hashes, values[places], default)

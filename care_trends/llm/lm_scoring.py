@@ -176,7 +176,7 @@ def _totals(table: DataFrame, *columns: str) -> tuple[int, ...]:
 
 def _counts_of_order(answers: pa.Table, order: int) -> np.ndarray:
     parts = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
-    return np.concatenate([unpack(part.as_py()) for part in parts])
+    return np.concatenate([np.empty(0, np.uint64), *map(unpack, parts.to_pylist())])
 
 
 def _score(row: dict, counts: list[np.ndarray], smoothing: Smoothing) -> pa.Table:

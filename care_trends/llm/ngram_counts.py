@@ -122,7 +122,7 @@ def _encode_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in sliced(batches, size):
         words = Words.of(pc.ascii_lower(batch["text"]))
         # The hash 0 is kept for the end token, which therefore sorts first.
-        with_end = np.append(np.maximum(words.distinct_hashes(), 1), np.uint64(0))
+        with_end = np.append(np.maximum(words.distinct_hashes, 1), np.uint64(0))
         hashes, places = np.unique(with_end, return_inverse=True)
         trains = batch["trains"].to_numpy(zero_copy_only=False)
         yield pa.record_batch(
@@ -143,6 +143,8 @@ def _requests(
     for row in (row for batch in batches for row in batch.to_pylist()):
         block = Block.of(row)
         grams = block.grams(order)
+        if not len(grams.hashes):
+            continue
         is_counted = np.append(False, np.repeat(block.trains, block.lengths))
         counts = np.bincount(grams.ids[is_counted[grams.ends]], minlength=len(grams.hashes))
         shards, starts = np.unique((grams.hashes >> 32) * n_shards >> 32, return_index=True)
@@ -150,8 +152,8 @@ def _requests(
             {
                 "shard": shards.astype(np.int64),
                 "block": np.full(len(shards), row["block"]),
-                "hashes": list(map(_pack_sorted, np.split(grams.hashes, starts[1:]))),
-                "counts": list(map(pack, np.split(counts, starts[1:]))),
+                "hashes": list(map(_pack_sorted, np.split(grams.hashes, starts)[1:])),
+                "counts": list(map(pack, np.split(counts, starts)[1:])),
             }
         )
 

@@ -118,7 +118,7 @@ def _mentions_in(text: str) -> Iterator[dict]:
 def _count_batches(bitmap: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, WORD_SLICE_BYTES):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        padded = np.insert(words.distinct_hashes()[words.ids], np.repeat(words.offsets, _REACH), 0)
+        padded = np.insert(words.distinct_hashes[words.ids], np.repeat(words.offsets, _REACH), 0)
         slots = np.flatnonzero(padded)
         for template in TEMPLATES:
             hashes = _pattern_hashes(padded, template, slots, slots)

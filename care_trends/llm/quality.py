@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.llm.arrays import Words, combine, run_sums, utf8_bytes
+from care_trends.llm.arrays import HashArray, Words, run_sums, utf8_bytes
+from care_trends.llm.crowds import weighted_texts
 from care_trends.llm.frames import ROW_KEY, join_documents, row_key, stored, whole_text
-from care_trends.llm.kneser_ney import KneserNeyModel, Scorer, by_language, language_key
+from care_trends.llm.kneser_ney import KneserNeyModel, Scorer, language_key
 from care_trends.llm.language_id import MAX_LANGUAGES
 
 SYMBOLS = b"#*$%&|<>"
@@ -90,11 +91,13 @@ def _measure(docs: DataFrame, order: int) -> DataFrame:
 
 
 def _measure_pass(docs: DataFrame, order: int) -> DataFrame:
-    arrays = docs.sparkSession.sparkContext.broadcast(KneserNeyModel.fit(docs, order).arrays())
+    model = KneserNeyModel.fit(docs, order)
+    arrays = docs.sparkSession.sparkContext.broadcast(model.arrays())
     texts = docs.select(*row_key(), language_key(), whole_text().alias("text"))
     measured = stored(
         texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-            partial(_measure_batches, order, arrays), f"{_MEASURES}, perplexity double"
+            partial(_measure_batches, order, model.crowds, arrays),
+            f"{_MEASURES}, perplexity double",
         )
     )
     arrays.unpersist()
@@ -119,11 +122,10 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _measure_batches(
-    order: int, arrays: Broadcast, batches: Iterator[pa.RecordBatch]
+    order: int, crowds: HashArray, arrays: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     scorer = Scorer(order, **arrays.value)
-    for language, batch in by_language(batches):
-        words = Words.of(batch["text"])
+    for language, batch, words, _, families in weighted_texts(crowds, batches):
         data, offsets = utf8_bytes(words.distinct)
         symbols = run_sums(np.isin(data, list(SYMBOLS)), offsets)
         sizes = pc.utf8_length(words.distinct).to_numpy()
@@ -131,7 +133,7 @@ def _measure_batches(
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*ROW_KEY, "language")},
-                "family": _least_shingle(words),
+                "family": families,
                 "n_words": words.lengths,
                 "word_chars": run_sums(sizes[words.ids], words.offsets),
                 "n_symbols": run_sums(symbols[words.ids], words.offsets),
@@ -147,15 +149,8 @@ def _count_duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of three words start, and their texts."""
-    owners = words.owners()
-    starts = np.flatnonzero(owners[:-2] == owners[2:])
-    return starts, owners[starts]
-
-
 def _count_repeated_words(words: Words) -> np.ndarray:
-    starts, kinds = _windows(words)
+    starts, kinds = words.runs_of_three()
     for step in range(3):
         kinds, _ = pd.factorize(kinds << 32 | words.ids[starts + step])
     repeated = starts[np.bincount(kinds)[kinds] > 1]
@@ -163,12 +158,3 @@ def _count_repeated_words(words: Words) -> np.ndarray:
     for step in range(3):
         is_covered[repeated + step] = True
     return run_sums(is_covered, words.offsets)
-
-
-def _least_shingle(words: Words) -> np.ndarray:
-    """A one-value MinHash, which copies always share and near copies mostly do."""
-    starts, owners = _windows(words)
-    hashes = words.distinct_hashes()[words.ids]
-    least = np.full(len(words.lengths), np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(least, owners, reduce(combine, (hashes[starts + step] for step in range(3))))
-    return least.view(np.int64)
