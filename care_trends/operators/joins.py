@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SLICE = 100_000
 SLICES_PER_PARTITION = 8
+PUSHED_KEYS = 1000
 
 
 def lookup(
@@ -29,6 +30,19 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
+def fetch_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows``, none of whose keys is hot or null, to the keys that are ``wanted``.
+
+    A short list is handed to the scan as literals, so files sorted by the key are mostly skipped.
+    A longer one stays on the executors and is joined as usual, with the same result.
+    """
+    head = wanted.limit(PUSHED_KEYS + 1).toArrow()
+    if head.num_rows > PUSHED_KEYS:
+        return rows.join(wanted, key)
+    narrowed = rows.where(F.col(key).isin(head[key].to_pylist()))
+    return narrowed.join(F.broadcast(rows.sparkSession.createDataFrame(head)), key)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from care_trends.functions.measures import measure_name
 from care_trends.operators.cohorts import BOARDS, Board, competitors, present_throughout
-from care_trends.operators.joins import lookup
+from care_trends.operators.joins import fetch_rows, lookup
 from care_trends.operators.series import indicators, listed
 from care_trends.schema import MEASURES
 from care_trends.storage import checkpoint
 
 TOP_N = 5
 
-# Up to this length Spark cuts a list in each task before it shuffles, and a list can be broadcast.
-MAX_TOP_N = 1000
+_RANKS_PER_PARTITION = 1000
 
 
 def top_ranked(scores: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -36,7 +35,7 @@ def top_trend(
 ) -> DataFrame:
     """The whole monthly series of a board's ``n`` leaders, by rank and period."""
     leaders = top_ranked(competitors(monthly, organisation, board), n)
-    return _series_of(leaders.select("rank", "org_code", "org_name"), monthly, board)
+    return _series_of(leaders.select("rank", "org_code", "org_name"), monthly, board, n)
 
 
 def top_trend_by_name(
@@ -51,12 +50,11 @@ def top_trend_by_name(
     leaders = top_ranked(cohort, n).selectExpr(
         "rank", "org_code AS ranked_code", "org_name AS ranked_name"
     )
-    shown = (
-        cohort.join(F.broadcast(leaders), F.expr("org_name <=> ranked_name"))
-        .groupBy("rank", "ranked_code", "org_name")
-        .agg(F.min("org_code").alias("org_code"))
+    first_bearers = cohort.groupBy("org_name").agg(F.min("org_code").alias("org_code"))
+    shown = leaders.join(first_bearers, F.expr("org_name <=> ranked_name")).select(
+        "rank", "ranked_code", "org_code", "org_name"
     )
-    return _series_of(shown.select("rank", "ranked_code", "org_code", "org_name"), monthly, board)
+    return _series_of(shown, monthly, board, n)
 
 
 def top_trends_per_parent(monthly: DataFrame, organisation: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -90,7 +88,7 @@ def top_per_measure(monthly: DataFrame, organisation: DataFrame, n: int = TOP_N)
         .select("org_code", F.posexplode("scores").alias("contest", "score"))
         .where("score IS NOT NULL")
     )
-    leaders = F.broadcast(top_ranked_within(scores, ["contest"], n))
+    leaders = top_ranked_within(scores, ["contest"], n)
     return listed(leaders, organisation, "org_name").select(
         measure_name(F.expr("contest DIV 2")).alias("measure"),
         F.expr("if(contest % 2 = 0, 'total', 'peak') AS basis"),
@@ -105,24 +103,18 @@ def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("org_code")]
 
 
-def _series_of(leaders: DataFrame, monthly: DataFrame, board: Board) -> DataFrame:
-    """Fetch the rows of at most ``MAX_TOP_N`` leaders, by rank and period.
-
-    Their codes are handed to the scan as literals. A store's files are sorted by code, so nearly
-    all of the table is then skipped instead of being read a second time.
-    """
-    ranked = leaders.toArrow()
-    own_rows = monthly.where(F.col("org_code").isin(ranked["org_code"].to_pylist()))
+def _series_of(leaders: DataFrame, monthly: DataFrame, board: Board, n: int) -> DataFrame:
+    """The leaders' rows by rank and period. Ranks are known, so the sort needs no sampling pass."""
+    partition = F.expr(f"int(rank DIV {_RANKS_PER_PARTITION})")
     return (
-        indicators(own_rows)
-        .join(F.broadcast(monthly.sparkSession.createDataFrame(ranked)), "org_code")
+        fetch_rows(indicators(monthly), leaders, "org_code")
         .select(*leaders.columns, "period", board.indicator)
-        .repartition(1)
+        .repartitionById(n // _RANKS_PER_PARTITION + 1, partition)
         .sortWithinPartitions("rank", "period")
     )
 
 
 def _checked(n: int) -> int:
-    if not 1 <= n <= MAX_TOP_N:
-        raise ValueError(f"n must lie between 1 and {MAX_TOP_N}, not {n}")
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
     return n

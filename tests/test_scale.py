@@ -8,21 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from care_trends.operators import lineage
+from care_trends.operators.cohorts import EMERGENCY_BOARD
 from care_trends.operators.joins import hot_keys, lookup, salted_join
 from care_trends.operators.places import numbered, pair_off
+from care_trends.operators.ranking import top_trend
 from care_trends.plans import analysis, releases, steps, trends
 from care_trends.plans.catalog import named_queries
 from care_trends.session import settings
-from tests.support import assert_matches_sql, frame, report, rows_of
+from tests.support import LARGE_TABLES, assert_matches_sql, frame, report, rows_of
 from tests.test_queries_against_sql import sql_of
 
-# As on a cluster: no table is small enough to broadcast, and shuffles keep their many partitions.
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 13,
-}
-
 
 def plan_of(result, capsys):
     result.explain("formatted")
@@ -120,6 +115,15 @@ def test_the_leaders_codes_reach_the_scan_for_their_series(spark, sample_dir, ca
     assert "In(org_code" in plan_of(trends.top_emergency_trend(spark, sample_dir), capsys)
 
 
+def test_a_top_list_may_be_longer_than_a_scan_is_handed(spark):
+    codes = [f"C{n:04d}" for n in range(2600)]
+    rows = [report(p, code, emergency_type1=n) for n, code in enumerate(codes) for p in "ba"]
+    tables = frame(spark, "monthly_data", rows), frame(spark, "organisation", list(zip(codes)))
+    series = top_trend(*tables, EMERGENCY_BOARD, n=2500).collect()
+    expected = [(rank, codes[-rank], period) for rank in range(1, 2501) for period in "ab"]
+    assert [(row.rank, row.org_code, row.period) for row in series] == expected
+
+
 def test_grouped_rankings_are_cut_before_their_shuffle(spark, sample_dir, capsys):
     plan = plan_of(trends.top_organisations_per_measure(spark, sample_dir), capsys)
     assert "row_number(), 5, Partial" in plan
