@@ -1,5 +1,5 @@
 """Estimates and predictions from the monthly table.
 
 Spark makes every pass over the rows. Only model parameters are ever collected, and their number
-depends on the calendar or on a stated limit, not on the number of organisations.
+follows that of the periods, or at most the logarithm of that of the organisations.
 """

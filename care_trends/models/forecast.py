@@ -41,14 +41,14 @@ def forecast_errors() -> tuple[Column, Column]:
 
 
 def forecast_ahead(monthly: DataFrame, n_months: int = HELD_OUT_PERIODS) -> DataFrame:
-    """Forecast the next ``n_months`` for every organisation that reported in the latest month."""
+    """Forecast the ``n_months`` after the latest one for every active organisation."""
     if n_months < 1:
         raise ValueError("n_months must be at least 1")
     rows = dated_indicators(monthly)
     path = NationalPath.fit(rows, F.col("emergency_sum"))
-    targets = rows.where(F.col("month") == path.latest_month).selectExpr(
-        "org_code", f"explode(sequence(month + 1, month + {n_months:d})) AS month"
-    )
+    active = rows.where(F.col("month") >= path.active_since).select("org_code").distinct()
+    coming = f"sequence({path.latest_month + 1}, {path.latest_month + n_months:d})"
+    targets = active.selectExpr("org_code", f"explode({coming}) AS month")
     forecasts = _forecast(path.attach(rows), path.attach(targets, n_months))
     return forecasts.select("org_code", period_of(F.col("month")).alias("period"), "forecast")
 

@@ -4,9 +4,12 @@ The factors are those whose products reproduce every organisation's and every pe
 Given the levels, each size follows directly, so only one unknown per period is left. Newton's
 method finds these in a few passes, where alternating rescaling can take thousands if few
 organisations connect the periods.
+
+No period-by-period matrix is formed. A pass multiplies the curvature by a block of directions, and
+each step is solved within the span of a few such blocks, as in enlarged conjugate gradients
+(Grigori, Moufawad and Nataf, 2016). Memory thus grows only in step with the number of periods.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,17 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from care_trends.models.passes import sum_over_batches
+from care_trends.operators.joins import lookup
 from care_trends.operators.series import indicators
 from care_trends.session import ship_with_tasks
 from care_trends.storage import checkpoint
 
 ship_with_tasks(__name__)
 
-# The fit handles a square matrix with a row per period. This is a century of months.
-MAX_PERIODS = 1200
-
-_MAX_PASSES = 200
+_BLOCK_WIDTH = 64
+_BLOCKS_PER_STEP = 24
+_MAX_STEPS = 500
 _MAX_STEP = 4.0
+_STEP_TOLERANCE = 1e-4
 _TOLERANCE = 1e-10
 
 
@@ -36,9 +41,9 @@ def estimate_skipped_months(monthly: DataFrame) -> DataFrame:
     numbered = periods.select(["period"]).append_column(
         "slot", pa.array(range(periods.num_rows), pa.int32())
     )
-    slots = F.broadcast(monthly.sparkSession.createDataFrame(numbered))
+    slots = monthly.sparkSession.createDataFrame(numbered)
     organisations = checkpoint(
-        rows.join(slots, "period")
+        lookup(rows, slots, ["period"])
         .groupBy("org_code")
         .agg(
             F.expr("double(sum(emergency_sum) FILTER (WHERE emergency_sum > 0)) AS total"),
@@ -51,31 +56,25 @@ def estimate_skipped_months(monthly: DataFrame) -> DataFrame:
     patterns = checkpoint(organisations.groupBy("used").agg(F.sum("total").alias("total")))
     levels = _fit_levels(patterns, periods["total"].to_numpy(), periods["mean"].to_numpy())
 
-    level = f"CAST(array({', '.join(f'{value:.17e}D' for value in levels)}) AS ARRAY<DOUBLE>)"
-    skipped = organisations.selectExpr(
-        "*", f"total / aggregate(used, 0D, (so_far, slot) -> so_far + {level}[slot]) AS size"
-    ).selectExpr(
+    level = F.lit(levels).cast("array<double>")
+    exposure = F.aggregate("used", F.lit(0.0), lambda so_far, slot: so_far + level[slot])
+    skipped = organisations.withColumn("size", F.col("total") / exposure).selectExpr(
         "org_code",
         "size",
         "explode(array_except(sequence(array_min(used), array_max(used)), reported)) AS slot",
     )
-    return skipped.join(slots, "slot").selectExpr(
-        "org_code", "period", f"size * {level}[slot] AS estimate"
-    )
+    estimate = (F.col("size") * level[F.col("slot")]).alias("estimate")
+    return lookup(skipped, slots, ["slot"]).select("org_code", "period", estimate)
 
 
 def _periods_with_admissions(rows: DataFrame) -> pa.Table:
-    periods = (
+    return (
         rows.where("emergency_sum > 0")
         .groupBy("period")
         .agg(F.expr("double(sum(emergency_sum)) AS total"), F.expr("avg(emergency_sum) AS mean"))
-        .orderBy("period")
-        .limit(MAX_PERIODS + 1)
         .toArrow()
+        .sort_by("period")
     )
-    if periods.num_rows > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} distinct periods: they can't all be months")
-    return periods
 
 
 def _fit_levels(patterns: DataFrame, totals: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -84,53 +83,62 @@ def _fit_levels(patterns: DataFrame, totals: np.ndarray, start: np.ndarray) -> n
         return totals
     accepted, lowest_loss, step = np.log(start), np.inf, np.zeros(len(totals))
     scale = np.sqrt(totals)
-    for _ in range(_MAX_PASSES):
+    first_block = _new_directions(scale, np.empty((len(totals), 0)))
+    for _ in range(_MAX_STEPS):
         trial = accepted + step
-        loss, fitted, overlap = _measure_fit(patterns, np.exp(trial))
+        measure = partial(_measure_fit, patterns, np.exp(trial), scale)
+        loss, fitted, curved = measure(first_block)
         loss -= totals @ trial
         if loss > lowest_loss + _TOLERANCE * totals.sum():
             step /= 2
             continue
         accepted, lowest_loss = trial, loss
-        # Levels are only fixed up to a common factor; the tiny ridge picks one.
-        curvature = (np.diag(fitted) - overlap) / np.outer(scale, scale)
-        curvature += 1e-12 * np.eye(len(totals))
-        step = np.linalg.solve(curvature, (totals - fitted) / scale) / scale
+        slope, basis = (totals - fitted) / scale, first_block
+        is_settled = np.abs(fitted / totals - 1).max() < _TOLERANCE
+        for _ in range(_BLOCKS_PER_STEP):
+            # Levels are only fixed up to a common factor; the tiny ridge picks one.
+            ridged = basis.T @ curved + 1e-12 * np.eye(basis.shape[1])
+            weights = np.linalg.solve(ridged, basis.T @ slope)
+            step, unmet = basis @ weights / scale, slope - curved @ weights
+            if is_settled or np.linalg.norm(unmet) <= _STEP_TOLERANCE * np.linalg.norm(slope):
+                break
+            if not (block := _new_directions(unmet, basis)).size:
+                break
+            basis, curved = np.hstack([basis, block]), np.hstack([curved, measure(block)[2]])
         step /= max(1, np.abs(step).max() / _MAX_STEP)
-        if np.abs(fitted / totals - 1).max() < _TOLERANCE:
+        if is_settled:
             return np.exp(accepted + step)
-    raise RuntimeError(f"the monthly levels did not settle in {_MAX_PASSES} passes")
-
-
-def _measure_fit(patterns: DataFrame, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass: the sizes' part of the loss, the fitted period totals and their overlap matrix."""
-    sums = (
-        patterns.mapInArrow(partial(_partial_sums, levels), "position long, amount double")
-        .groupBy("position")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-        .sort_by("position")["amount"]
-        .to_numpy()
-    )
-    n = len(levels)
-    return sums[0], sums[1 : n + 1], sums[n + 1 :].reshape(n, n)
-
-
-def _partial_sums(
-    levels: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    n = len(levels)
-    loss, fitted, overlap = 0.0, np.zeros(n), np.zeros((n, n))
-    for batch in batches:
-        totals = batch["total"].to_numpy()
-        owners = np.repeat(np.arange(len(totals)), pc.list_value_length(batch["used"]).to_numpy())
-        slots = batch["used"].flatten().to_numpy()
-        shares = np.zeros((len(totals), n))
-        shares[owners, slots] = levels[slots]
-        exposure = shares.sum(axis=1)
-        shares /= exposure[:, None]
-        loss += totals @ np.log(exposure)
-        fitted += totals @ shares
-        overlap += (shares.T * totals) @ shares
-    amounts = np.concatenate([[loss], fitted, overlap.ravel()])
-    yield pa.record_batch({"position": np.arange(len(amounts)), "amount": amounts})
+    raise RuntimeError(f"the monthly levels did not settle in {_MAX_STEPS} steps")
+
+
+def _new_directions(vector: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``vector`` cut into stretches of periods, made orthonormal to each other and to ``basis``."""
+    slots = np.arange(len(vector))
+    block = np.zeros((len(vector), _BLOCK_WIDTH))
+    block[slots, slots * _BLOCK_WIDTH // len(vector)] = vector
+    block /= np.maximum(np.linalg.norm(block, axis=0), np.finfo(float).tiny)
+    directions, sizes, _ = np.linalg.svd(block - basis @ (basis.T @ block), full_matrices=False)
+    return directions[:, sizes > 1e-6]
+
+
+def _measure_fit(
+    patterns: DataFrame, levels: np.ndarray, scale: np.ndarray, block: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass: the sizes' part of the loss, the fitted totals, and the curvature along a block."""
+    sums = sum_over_batches(patterns, partial(_batch_sums, levels, block.T / scale))
+    fitted, *curved = sums[1:].reshape(-1, len(levels))
+    return sums[0], fitted, (curved / scale).T
+
+
+def _batch_sums(levels: np.ndarray, directions: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    totals = batch["total"].to_numpy()
+    owners = np.repeat(np.arange(len(totals)), pc.list_value_length(batch["used"]).to_numpy())
+    slots = batch["used"].flatten().to_numpy()
+    exposure = np.bincount(owners, levels[slots])
+    shares = levels[slots] / exposure[owners]
+    amounts = totals[owners] * shares
+    sums = [[totals @ np.log(exposure)], np.bincount(slots, amounts, len(levels))]
+    for direction in directions:
+        centred = direction[slots] - np.bincount(owners, shares * direction[slots])[owners]
+        sums.append(np.bincount(slots, amounts * centred, len(levels)))
+    return np.concatenate(sums)

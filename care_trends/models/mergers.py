@@ -1,12 +1,15 @@
 """Finding out what became of the organisations that stopped reporting.
 
-One was *recoded* if a new code with its name and region starts as it stops. It *merged* if, just
-then, another organisation of its region rose sharply and lastingly by about the activity that it
-left behind, in each kind of unit and in admissions. Otherwise it simply *closed*. A merger into
-an organisation some seven times larger, or more, is lost in that one's ordinary variation.
+One was *recoded* if a new code with its name, its region and about its size starts as it stops. It
+*merged* if, just then, another organisation of its region rose sharply and lastingly by about the
+activity that it left behind, in each kind of unit and in admissions. Otherwise it is taken to have
+*closed*. That includes two cases which the figures can't tell from coincidence: a new code under a
+new name, and a merger into an organisation more than about four times as large.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +24,8 @@ from care_trends.operators.series import dated_indicators, indicators
 from care_trends.schema import DEPARTMENTS
 from care_trends.storage import checkpoint
 
-# A shorter silence at the end of the table may just be a skipped month.
-MIN_SILENT_MONTHS = 2
+# A link that is less sure than this is marked as doubtful.
+MIN_CONFIDENCE = 0.5
 
 # The successor may itself skip the first month after the closure.
 MAX_HANDOVER_MONTHS = 2
@@ -31,39 +34,58 @@ MAX_HANDOVER_MONTHS = 2
 _ATTENDANCES = [f"att_{department}" for department in DEPARTMENTS]
 _ACTIVITY = [*_ATTENDANCES, "emergency_sum"]
 
-# The smallest rise that is examined, and how far a level strays by chance, as shares of the level.
+# A smaller rise, as a share of the level, is ordinary variation.
 _MIN_RISE = 0.15
-_LEVEL_NOISE = 0.07
 
-# A rise may be up to 40% larger or smaller than the loss; sizes are binned in steps of 5%.
-_SIZE_STEP = math.log(1.05)
-_SIZE_REACH = 7
+# A gain may be about half or twice the loss; sizes are binned in steps of 10%.
+_SIZE_STEP = math.log(1.1)
+_SIZE_REACH = 8
 
-# Squared standard errors: how badly a rise may fit, and how much better than no merger at all.
-_MAX_MISFIT = 13
-_MIN_EVIDENCE = 6
+# So many patients are added to both sizes, lest a handful decide a match.
+_FEW_PATIENTS = 20
+
+# A *fit* is the odds against coincidence. These are the odds of a perfect match with a new namesake
+# and with a sharp rise, which makes up at least the given share of the new level. Smaller rises are
+# much commoner. The odds fall by a factor e for so much difference in log size, and in case mix.
+_NAMESAKE_ODDS = 50
+_RISE_ODDS = 12
+_SHARP_RISE = 0.4
+_SIZE_SPREAD = 0.3
+_MIX_SPREAD = 0.25
+_MIN_FIT = 0.6
 
 _NEIGHBOURHOOD = ["parent_org", "month", "size_bin"]
-_CELL = [*_NEIGHBOURHOOD, "mix"]
+_VACANCY = ["successor_code", "from_period"]
 
 
 def find_successors(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
     """One row per code that stopped reporting, with its ``outcome`` and any successor.
 
-    ``evidence`` grows with the confidence in a merger. ``n_candidates`` counts the rises that
-    could have been its own, so a value above 1 calls for a human look.
+    ``n_candidates`` counts the successors that would have fitted, even if others took them all.
+    ``confidence``, from 0 to 1, weighs the link against those, against other closures' claims on
+    its successor and against coincidence. A link that ``is_doubtful`` calls for a human look.
     """
     rows = dated_indicators(monthly, *_ATTENDANCES).withColumn(
         "seen", F.nullifzero(department_total("att"))
     )
     path = NationalPath.fit(rows, F.col("seen"))
     events = checkpoint(_turning_points(path.attach(rows)).join(organisation, "org_code", "left"))
-    closures = events.where(f"is_last AND month <= {path.latest_month - MIN_SILENT_MONTHS}")
-
-    recoded = checkpoint(_recodings(closures, events.where("previous_month IS NULL")))
-    merged = _mergers(closures.join(recoded, "org_code", "left_anti"), events.where("is_rise"))
-    successors = recoded.unionByName(merged, allowMissingColumns=True)
-    return closures.join(successors, "org_code", "left").select(
+    closures = events.where(f"is_last AND month < {path.active_since}")
+
+    openings = _file_openings(events.where("previous_month IS NULL"))
+    rises = _file_rises(events.where("is_rise"))
+    offers = checkpoint(_recoding_offers(closures, openings).union(_merger_offers(closures, rises)))
+    described = ("cell", *_VACANCY, "successor_name", "attendances_gained")
+    vacancies = openings.select(*described).union(rises.select(*described))
+    successors = reduce(DataFrame.union, _match_in_rounds(offers, vacancies))
+    rivals = offers.groupBy("org_code").agg(
+        F.sum("n_vacancies").alias("n_candidates"), F.expr("sum(n_vacancies * fit) AS all_fits")
+    )
+    claims = offers.groupBy("cell").agg(F.sum("fit").alias("all_claims"))
+    links = salted_join(successors, claims, ["cell"])
+    confidence = F.expr("fit / (greatest(all_fits, all_claims) + 1)")
+    judged = closures.join(links, "org_code", "left").join(rivals, "org_code", "left")
+    return judged.select(
         "org_code",
         "org_name",
         "parent_org",
@@ -74,31 +96,40 @@ def find_successors(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
         "from_period",
         (_attendances("recent") * F.exp("national")).alias("attendances_lost"),
         "attendances_gained",
-        "evidence",
         F.zeroifnull("n_candidates").alias("n_candidates"),
+        confidence.alias("confidence"),
+        (confidence < MIN_CONFIDENCE).alias("is_doubtful"),
     )
 
 
 def series_across_mergers(monthly: DataFrame, successors: DataFrame) -> DataFrame:
-    """Both indicators per surviving code, with all its predecessors' figures added in."""
+    """Both indicators per surviving code, with all its predecessors' figures added in.
+
+    A row that includes a predecessor has the ``confidence`` of its family's weakest link.
+    """
     links = checkpoint(
         successors.where("successor_code IS NOT NULL").selectExpr(
-            "org_code AS node", "successor_code AS other"
+            "org_code AS node", "successor_code AS other", "confidence"
         )
     )
-    families = connected_components(links)
+    members = checkpoint(connected_components(links).join(links, "node", "left"))
     # Successions only run forward in time, so each family has one code without a successor.
-    survivors = families.join(links, "node", "left_anti").withColumnRenamed("node", "survivor")
-    heirs = salted_join(families, survivors, ["component"]).withColumnRenamed("node", "org_code")
+    families = members.groupBy("component").agg(
+        F.expr("min(node) FILTER (WHERE other IS NULL) AS survivor"),
+        F.min("confidence").alias("confidence"),
+    )
+    predecessors = members.where("other IS NOT NULL").selectExpr("node AS org_code", "component")
     return (
         indicators(monthly)
-        .join(heirs, "org_code", "left")
+        .join(salted_join(predecessors, families, ["component"]), "org_code", "left")
         .groupBy(F.coalesce("survivor", "org_code").alias("org_code"), "period")
         .agg(
             F.count("*").alias("n_codes"),
             F.sum("emergency_sum").alias("emergency_sum"),
             F.sum("twelve_plus").alias("twelve_plus"),
+            F.expr("coalesce(min(confidence), 1) AS confidence"),
         )
+        .withColumn("is_doubtful", F.col("confidence") < MIN_CONFIDENCE)
     )
 
 
@@ -160,109 +191,117 @@ def _attendances(activity: str) -> Column:
     return F.expr(" + ".join(f"{activity}[{index}]" for index in range(len(_ATTENDANCES))))
 
 
+def _log_size(activity: str) -> Column:
+    return F.log(_attendances(activity) + _FEW_PATIENTS)
+
+
 def _size_bin(activity: str) -> Column:
-    return F.floor(F.log(_attendances(activity)) / _SIZE_STEP)
+    return F.floor(_log_size(activity) / _SIZE_STEP)
 
 
-def _recodings(closures: DataFrame, openings: DataFrame) -> DataFrame:
-    keys = ["parent_org", "org_name", "month"]
-    namesakes = (
-        openings.where("org_name IS NOT NULL")
-        .groupBy(*keys)
-        .agg(
-            F.min("org_code").alias("successor_code"),
-            F.min("period").alias("from_period"),
-            F.count("*").alias("n_candidates"),
-        )
-    )
-    handover = f"explode(sequence(month + 1, month + {MAX_HANDOVER_MONTHS})) AS month"
-    sought = closures.selectExpr("org_code", "parent_org", "org_name", handover)
-    found = first_per_key(salted_join(sought, namesakes, keys), ["org_code"], ["month"])
-    return found.selectExpr(
-        "org_code",
-        "'recoded' AS outcome",
-        "successor_code",
-        "org_name AS successor_name",
-        "from_period",
-        "n_candidates",
-    )
+def _as_vacancy(gain: str) -> list[Column]:
+    return [
+        F.col("org_code").alias("successor_code"),
+        F.col("org_name").alias("successor_name"),
+        F.col("period").alias("from_period"),
+        (_attendances(gain) * F.exp("national")).alias("attendances_gained"),
+    ]
 
 
-def _mergers(closures: DataFrame, rises: DataFrame) -> DataFrame:
-    """Match closures to rises one to one, without comparing each closure with each rise.
+def _in_cells(vacancies: DataFrame, trait: str) -> DataFrame:
+    """Vacancies of one neighbourhood that share a trait can't be told apart, and form a cell."""
+    return vacancies.withColumn("cell", F.md5(F.to_json(F.struct(*_NEIGHBOURHOOD, trait))))
 
-    Rises that agree in region, month, size and mix can't be told apart, and form one cell of a
-    grid. A closure chooses among the nearby cells, whose number doesn't grow with its region.
-    Within a cell the best-fitting closures then take the sharpest rises, until none is left.
-    """
-    placed = _place_on_grid(rises)
-    cells = placed.groupBy(*_CELL).agg(
-        F.count("*").alias("n_rises"),
-        *(F.array(*map(F.avg, _figures(name))).alias(name) for name in ("before", "gain")),
-    )
-    pairs = pair_off(
-        checkpoint(_choose_cells(closures, cells)),
-        placed,
-        _CELL,
-        F.struct(-F.col("evidence"), "org_code"),
-        F.struct(-F.col("sharpness"), "successor_code"),
-    )
-    return pairs.selectExpr(
-        "org_code",
-        "'merged' AS outcome",
-        "successor_code",
-        "successor_name",
-        "from_period",
-        "attendances_gained",
-        "evidence",
-        "n_candidates",
+
+def _file_openings(openings: DataFrame) -> DataFrame:
+    """File each new code under every month in which its predecessor may last have reported."""
+    filed = openings.where("org_name IS NOT NULL").select(
+        "parent_org",
+        "org_name",
+        F.expr(f"explode(sequence(month - {MAX_HANDOVER_MONTHS}, month - 1)) AS month"),
+        _size_bin("after").alias("size_bin"),
+        *_as_vacancy("after"),
     )
+    return _in_cells(filed, "org_name")
 
 
-def _place_on_grid(rises: DataFrame) -> DataFrame:
+def _file_rises(rises: DataFrame) -> DataFrame:
     """File each rise under every month since its previous report, when a closure may have been."""
     gained = _attendances("gain")
     sharpness = gained / _attendances("after")
     shares = [sharpness, *(figure / gained for figure in _figures("gain"))]
     tenths = (F.width_bucket(share, F.lit(-0.05), F.lit(1.05), 11) for share in shares)
     since = f"sequence(greatest(previous_month, month - {MAX_HANDOVER_MONTHS}), month - 1)"
-    return rises.selectExpr("*", "zip_with(after, before, (new, old) -> new - old) AS gain").select(
+    filed = rises.withColumn("gain", F.expr("zip_with(after, before, (a, b) -> a - b)")).select(
         "parent_org",
         F.explode(F.expr(since)).alias("month"),
         _size_bin("gain").alias("size_bin"),
         F.array(*tenths).alias("mix"),
-        F.col("org_code").alias("successor_code"),
-        F.col("org_name").alias("successor_name"),
-        F.col("period").alias("from_period"),
-        (gained * F.exp("national")).alias("attendances_gained"),
+        *_as_vacancy("gain"),
         sharpness.alias("sharpness"),
-        "before",
         "gain",
     )
+    return _in_cells(filed, "mix")
 
 
-def _choose_cells(closures: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each closure, the cell whose gain its lost activity explains best, if any does."""
-    size = _size_bin("recent")
-    similar_sizes = F.explode(F.sequence(size - _SIZE_REACH, size + _SIZE_REACH)).alias("size_bin")
-    sought = closures.select("org_code", "parent_org", "month", "recent", similar_sizes)
+def _nearby(closures: DataFrame) -> DataFrame:
+    """Each closure in every size bin within reach of its own, which is ``own_bin``."""
+    sized = closures.select("org_code", "parent_org", "org_name", "month", "recent")
+    bins = F.expr(f"explode(sequence(own_bin - {_SIZE_REACH}, own_bin + {_SIZE_REACH}))")
+    return sized.withColumn("own_bin", _size_bin("recent")).withColumn("size_bin", bins)
 
-    # Without a floor on the noise, a handful of patients in a minor unit would decide the match.
-    floor = (0.01 * _attendances("recent") + 5) ** 2
-    misfit = unexplained = F.lit(0.0)
-    for before, gain, lost in zip(*map(_figures, ("before", "gain", "recent"))):
-        variance = _LEVEL_NOISE**2 * (before**2 + lost**2) + floor
-        misfit += (gain - lost) ** 2 / variance
-        unexplained += gain**2 / variance
 
-    return (
-        salted_join(sought, cells, _NEIGHBOURHOOD)
-        .withColumn("evidence", unexplained - misfit)
-        .where((misfit <= _MAX_MISFIT) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .groupBy("org_code")
-        .agg(
-            F.max(F.struct("evidence", *_CELL)).alias("best"),
-            F.sum("n_rises").alias("n_candidates"),
-        )
-        .select("org_code", "n_candidates", "best.*")
+def _as_offers(pairs: DataFrame, outcome: str, fit: Column) -> DataFrame:
+    offers = pairs.select("org_code", "cell", "n_vacancies", F.round(fit, 9).alias("fit"))
+    return offers.where(F.col("fit") >= _MIN_FIT).withColumn("outcome", F.lit(outcome))
+
+
+def _recoding_offers(closures: DataFrame, openings: DataFrame) -> DataFrame:
+    """For each closure, the cells of new namesakes that are of about its size."""
+    keys = [*_NEIGHBOURHOOD, "org_name"]
+    cells = openings.groupBy("cell", *keys).agg(F.count("*").alias("n_vacancies"))
+    size_gap = F.expr("abs(size_bin - own_bin)") * _SIZE_STEP
+    fit = _NAMESAKE_ODDS * F.exp(-size_gap / _SIZE_SPREAD)
+    return _as_offers(salted_join(_nearby(closures), cells, keys), "recoded", fit)
+
+
+def _merger_offers(closures: DataFrame, rises: DataFrame) -> DataFrame:
+    """For each closure, the cells whose gain its lost activity explains.
+
+    The cells near a closure are bounded by the grid, and don't grow in number with its region.
+    """
+    cells = rises.groupBy("cell", *_NEIGHBOURHOOD).agg(
+        F.count("*").alias("n_vacancies"),
+        F.avg("sharpness").alias("sharpness"),
+        F.array(*map(F.avg, _figures("gain"))).alias("gain"),
     )
+    gained, lost = _log_size("gain"), _log_size("recent")
+    share_gaps = (
+        gain / F.exp(gained) - loss / F.exp(lost)
+        for gain, loss in zip(_figures("gain"), _figures("recent"))
+    )
+    misfit = F.abs(gained - lost) / _SIZE_SPREAD + reduce(F.hypot, share_gaps) / _MIX_SPREAD
+    rarity = F.least(F.col("sharpness") / _SHARP_RISE, F.lit(1)) ** 4
+    pairs = salted_join(_nearby(closures).drop("org_name"), cells, _NEIGHBOURHOOD)
+    return _as_offers(pairs, "merged", _RISE_ODDS * rarity * F.exp(-misfit))
+
+
+def _match_in_rounds(offers: DataFrame, vacancies: DataFrame) -> Iterator[DataFrame]:
+    """Match closures to vacancies one to one, without comparing each with each.
+
+    Every closure applies to its best cell, a new code before a merger, and the best-fitting
+    applicants take its vacancies. The others try their next cell in the next round, until no
+    closure has an offer left.
+    """
+    while True:
+        ranked = offers.selectExpr("*", "struct(outcome = 'merged', -fit, org_code, cell) AS merit")
+        applications = first_per_key(ranked, ["org_code"], ["merit"])
+        pairs = pair_off(applications, vacancies, ["cell"], F.col("merit"), F.struct(*_VACANCY))
+        # A vacancy that is filed under two months may have been given out under both.
+        matched = checkpoint(first_per_key(pairs, _VACANCY, ["merit"]))
+        yield matched
+        vacancies = checkpoint(vacancies.join(matched, _VACANCY, "left_anti"))
+        unserved = offers.join(matched, "org_code", "left_anti")
+        offers = checkpoint(unserved.join(vacancies.select("cell").distinct(), "cell", "left_semi"))
+        if offers.isEmpty():
+            return

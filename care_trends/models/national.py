@@ -15,6 +15,12 @@ _LARGEST_SHARED_CHANGE = 0.3
 # Fewer organisations than this say little about the nation.
 _MIN_ORGANISATIONS = 3
 
+# A month with a smaller share of the usual reporters holds only stray rows.
+_MIN_TURNOUT = 0.4
+
+# An organisation that has missed fewer of the latest months may just have skipped them.
+MIN_SILENT_MONTHS = 2
+
 
 def monthly_change(log_value: Column, limit: float) -> Column:
     """An organisation's change since the month before, kept within ``limit``; null after a gap."""
@@ -26,9 +32,13 @@ def monthly_change(log_value: Column, limit: float) -> Column:
 
 @dataclass(frozen=True)
 class NationalPath:
-    """The typical log change into each month. Organisations that open or close don't move it."""
+    """The typical log change into each month. Organisations that open or close don't move it.
+
+    ``reported`` lists the months that the nation reported, as opposed to those of stray rows.
+    """
 
     months: range
+    reported: list[int]
     changes: dict[int, float]
 
     @classmethod
@@ -38,19 +48,29 @@ class NationalPath:
             rows.select("org_code", "month", F.log(figure).alias("level"))
             .withColumn("change", monthly_change(F.col("level"), _LARGEST_SHARED_CHANGE))
             .groupBy("month")
-            .agg(F.avg("change").alias("change"), F.count("change").alias("n"))
+            .agg(
+                F.avg("change").alias("change"),
+                F.count("change").alias("n"),
+                F.count("*").alias("n_rows"),
+            )
             .collect()
         )
-        months = [row.month for row in by_month]
-        return cls(
-            range(min(months, default=0), max(months, default=0) + 1),
-            {row.month: row.change for row in by_month if row.n >= _MIN_ORGANISATIONS},
-        )
+        months = [row.month for row in by_month] or [0]
+        changes = {row.month: row.change for row in by_month if row.n >= _MIN_ORGANISATIONS}
+        # Weighted by rows, so that any number of stray months leave it as it is.
+        sizes = [row.n_rows for row in by_month] or [1]
+        usual = np.quantile(sizes, 0.5, weights=sizes, method="inverted_cdf")
+        well_attended = (month for month, n in zip(months, sizes) if n >= _MIN_TURNOUT * usual)
+        return cls(range(min(months), max(months) + 1), sorted({*well_attended, *changes}), changes)
 
     @property
     def latest_month(self) -> int:
-        """The last month reported nationally, as opposed to a stray row dated in the future."""
-        return max(self.changes, default=self.months[-1])
+        return self.reported[-1]
+
+    @property
+    def active_since(self) -> int:
+        """An organisation is active if it has reported since this month began, else closed."""
+        return self.reported[-MIN_SILENT_MONTHS:][0]
 
     def attach(self, rows: DataFrame, months_ahead: int = 0) -> DataFrame:
         """Add ``national``, the log level, to rows up to ``months_ahead`` beyond the span."""

@@ -1,24 +1,27 @@
-"""Finding the organisations whose admissions move most alike, without comparing all pairs.
+"""Finding the organisations whose admissions move most alike.
 
 A series that is centred and scaled to length 1 is a *shape*, and the dot product of two shapes is
-their correlation. K-means divides the shapes into cells, and each organisation searches only the
-cells nearest to it. How many it needs is measured on the data, against exact answers for a
-sample; on data without any structure that widens to an exact search.
+their correlation. Each organisation is compared with its own leaf in a few independent trees. It
+is done once the trees agree on how good its peers can get. Only those that aren't done go on to new
+trees with larger leaves, so series without any structure end in an exact search, and cost as much.
 """
 
 import logging
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from care_trends.models.shape_index import into_leaves, shape_matrix
 from care_trends.operators.cohorts import present_throughout
+from care_trends.operators.joins import lookup
 from care_trends.operators.series import indicators
 from care_trends.session import ship_with_tasks
 from care_trends.storage import checkpoint
@@ -28,48 +31,64 @@ logger = logging.getLogger(__name__)
 
 CELL_SIZE = 1000
 
-# The search aims for this share of peers to lie within the slack of the true last peer.
-TARGET_RECALL = 0.97
+# A peer is good enough if its correlation is within this of the true last peer's.
 CORRELATION_SLACK = 0.02
 
-_MAX_CELLS = 16_384
-_TRAINING_ROWS_PER_CELL = 50
-_AUDITED_CODES = 400
-_AUDIT_DEPTH = 64
+_TREES_PER_ROUND = 6
+
+# A code is done when its good peers were found this often on average.
+_SIGHTINGS_PER_PEER = 3
 
 # One task compares at most this many seekers with about this many members.
 _TILE_SIDE = 20_000
 _SCORES_PER_CHUNK = 2_000_000
 
-_MATCH = "org_code string, peer_code string, correlation double, cell int"
+_SIGHTING = "org_code string, peer_code string, correlation double, n_sightings long"
+
+
+class Round(NamedTuple):
+    """The ``peers`` of the codes that one round of the search settled, and the work that it took."""
+
+    peers: DataFrame
+    n_seekers: int
+    n_comparisons: int
 
 
 def similar_trends(monthly: DataFrame, n_peers: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
     """For each complete reporter whose admissions vary, its ``n_peers`` best correlated others."""
-    shapes = checkpoint(_shapes(monthly))
-    centres = _train_centres(shapes, cell_size)
-    members = checkpoint(_in_cells(_without_spare_copies(shapes, n_peers + 1), centres, 1))
-    n_probes = _probes_needed(shapes, members, centres, n_peers)
-    logger.info("searching %d of %d cells per organisation", n_probes, len(centres))
-    peers = _find_peers(shapes, members, centres, n_probes, n_peers)
+    no_sightings = monthly.sparkSession.createDataFrame([], _SIGHTING)
+    rounds = search_rounds(checkpoint(_shapes(monthly)), n_peers, cell_size)
+    peers = reduce(DataFrame.union, (found.peers for found in rounds), _judge(no_sightings, 1, 0))
     return peers.select("org_code", "rank", "peer_code", "correlation")
 
 
-def _find_peers(
-    seekers: DataFrame, members: DataFrame, centres: np.ndarray, n_probes: int, n_peers: int
-) -> DataFrame:
-    """Search ``n_probes`` cells each. Codes that find too few peers search twice as widely."""
-    routed = checkpoint(_in_cells(seekers, centres, n_probes))
-    best = _best_matches(_search(routed, members, n_peers), n_peers)
-    if n_probes >= len(centres):
-        return best
-    n_found = F.count("*").over(Window.partitionBy("org_code"))
-    served = checkpoint(best.withColumn("is_served", n_found == n_peers).where("is_served"))
-    short = checkpoint(seekers.join(served.where("rank = 1"), "org_code", "left_anti"))
-    if short.isEmpty():
-        return served
-    wider = _find_peers(short, members, centres, 2 * n_probes, n_peers)
-    return served.unionByName(wider, allowMissingColumns=True)
+def search_rounds(shapes: DataFrame, n_peers: int, cell_size: int) -> Iterator[Round]:
+    """Search leaves of ``cell_size``, and then ever larger ones for the codes that need it."""
+    n_shapes = n_seekers = shapes.count()
+    seekers, sightings = shapes.select("org_code"), shapes.sparkSession.createDataFrame([], _SIGHTING)
+    for number in count():
+        if not n_seekers:
+            return
+        n_leaves = math.ceil(n_shapes / (cell_size * 2**number))
+        # Once the leaves of all trees hold as many shapes as there are, one leaf of all is cheaper.
+        is_exact = n_leaves <= _TREES_PER_ROUND
+        if is_exact:
+            leaves = shapes.selectExpr("org_code", "0L AS tree", "0L AS leaf")
+        else:
+            leaves = into_leaves(shapes, n_leaves, _TREES_PER_ROUND, seed=number)
+        found = sightings.union(_search(shapes, seekers, leaves, 2 * n_peers))
+        # The slack is shared among the doublings of the search that could still follow.
+        tolerance = math.inf if is_exact else CORRELATION_SLACK / math.log2(n_leaves)
+        judged = checkpoint(_judge(found, n_peers, tolerance))
+        is_done = F.col("is_done") | F.lit(is_exact)
+
+        n_compared = n_shapes if is_exact else _TREES_PER_ROUND * math.ceil(n_shapes / n_leaves)
+        logger.info("compared %d codes with %d of %d each", n_seekers, n_compared, n_shapes)
+        peers = judged.where(is_done & (F.col("rank") <= n_peers))
+        yield Round(peers, n_seekers, n_seekers * n_compared)
+        unsettled = judged.where(~is_done)
+        seekers = unsettled.where("rank = 1").select("org_code")
+        sightings, n_seekers = unsettled.select(*sightings.columns), seekers.count()
 
 
 def _shapes(monthly: DataFrame) -> DataFrame:
@@ -87,75 +106,53 @@ def _shapes(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _without_spare_copies(shapes: DataFrame, n_kept: int) -> DataFrame:
-    """Equal shapes are interchangeable as peers, so ``n_kept`` of them serve everyone exactly."""
-    equal_shapes = Window.partitionBy(F.expr("transform(shape, x -> floor(x * 1e8 + 0.5))"))
-    numbered = shapes.withColumn("copy", F.row_number().over(equal_shapes.orderBy("org_code")))
-    return numbered.where(F.col("copy") <= n_kept).drop("copy")
-
-
-def _train_centres(shapes: DataFrame, cell_size: int) -> np.ndarray:
-    n_shapes = shapes.count()
-    n_cells = min(-(-n_shapes // cell_size), _MAX_CELLS)
-    if n_cells < 2:
-        return np.array([row.shape for row in shapes.take(1)])
-    sample = shapes.sample(min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_shapes), seed=0)
-    kmeans = KMeans(k=n_cells, initMode="random", solver="block", maxIter=5, seed=0)
-    model = kmeans.fit(sample.select(array_to_vector(F.col("shape")).alias("features")))
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-
-
-def _in_cells(shapes: DataFrame, centres: np.ndarray, n_cells: int) -> DataFrame:
-    """A copy of each shape for each of its ``n_cells`` nearest cells."""
-    route = partial(_route, centres, n_cells)
-    routed = shapes.mapInArrow(route, "org_code string, shape array<double>, cells array<int>")
-    return routed.select("org_code", "shape", F.explode("cells").alias("cell"))
-
-
-def _probes_needed(shapes: DataFrame, members: DataFrame, centres: np.ndarray, n_peers: int) -> int:
-    """The fewest cells per search that reach the target on a sample, by one scan of the members."""
-    if len(centres) < 2:
-        return 1
-    audited = shapes.orderBy(F.xxhash64("org_code")).limit(_AUDITED_CODES).toArrow()
-    scanned = members.mapInArrow(partial(_scan, audited, _AUDIT_DEPTH), _MATCH)
-    exact = _best_matches(scanned, _AUDIT_DEPTH).toArrow().to_pandas()
-
-    is_peer = exact["rank"] <= n_peers
-    last_peer = exact[is_peer].groupby("org_code").correlation.min()
-    good = exact[exact.correlation >= exact.org_code.map(last_peer) - CORRELATION_SLACK]
-    probe_no = (-_matrix(audited) @ centres.T).argsort(axis=1).argsort(axis=1) + 1
-    row_of = {code: row for row, code in enumerate(audited["org_code"].to_pylist())}
-    good = good.assign(probe_no=probe_no[good.org_code.map(row_of), good.cell])
-    soonest = good.sort_values("probe_no").groupby("org_code").head(n_peers)
-    return int(soonest.probe_no.quantile(TARGET_RECALL, interpolation="higher"))
-
-
-def _search(seekers: DataFrame, members: DataFrame, n_peers: int) -> DataFrame:
-    """Each seeker's best members in each of its cells. A crowded cell is cut into tiles."""
-    both = seekers.withColumn("seeks", F.lit(True)).unionByName(
-        members.withColumn("seeks", F.lit(False))
+def _judge(sightings: DataFrame, n_peers: int, tolerance: float) -> DataFrame:
+    """Rank each code's best peers so far, and say whether it ``is_done``.
+
+    It is when peers about as good as its last one keep being found, the same or others. Better
+    ones would have been found at least as readily, so hardly any can be left.
+    """
+    own = Window.partitionBy("org_code")
+    last_peer = F.max(F.when(F.col("rank") == n_peers, F.col("correlation"))).over(own)
+    weight = F.least("n_sightings", F.lit(_SIGHTINGS_PER_PEER + 1))
+    return (
+        sightings.repartition("org_code")
+        .groupBy("org_code", "peer_code")
+        .agg(F.max("correlation").alias("correlation"), F.sum("n_sightings").alias("n_sightings"))
+        .withColumn("rank", F.row_number().over(own.orderBy(F.desc("correlation"), "peer_code")))
+        .where(F.col("rank") <= _SIGHTINGS_PER_PEER * n_peers)
+        .withColumn("is_good", F.col("correlation") >= last_peer - tolerance)
+        .withColumn("support", F.sum(F.when(F.col("is_good"), weight).otherwise(0)).over(own))
+        .withColumn("is_done", F.col("support") >= _SIGHTINGS_PER_PEER * n_peers)
     )
-    # One row per cell, of which there are at most _MAX_CELLS.
+
+
+def _search(shapes: DataFrame, seekers: DataFrame, leaves: DataFrame, n_best: int) -> DataFrame:
+    """Each seeker's best members in each of its leaves. A large leaf is cut into tiles."""
+    seeking = seekers.withColumn("is_seeker", F.lit(True))
+    roles = checkpoint(leaves.join(seeking, "org_code", "left"))
     grid = (
-        both.groupBy("cell")
+        roles.groupBy("tree", "leaf")
         .agg(
-            F.expr(f"ceil(count_if(seeks) / {_TILE_SIDE}) AS n_rows"),
-            F.expr(f"ceil(count_if(NOT seeks) / {_TILE_SIDE}) AS n_columns"),
+            F.expr(f"ceil(count(is_seeker) / {_TILE_SIDE}) AS n_rows"),
+            F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS n_columns"),
         )
-        .where("n_rows > 0 AND n_columns > 0")
+        .where("n_rows > 0")
     )
     tiles = (
-        both.join(F.broadcast(grid), "cell")
+        lookup(roles, grid, ["tree", "leaf"])
+        .join(shapes, "org_code")
+        .withColumn("seeks", F.expr("explode(array_compact(array(false, is_seeker)))"))
         .withColumn("tile_row", _one_or_all("n_rows", F.col("seeks")))
         .withColumn("tile_column", _one_or_all("n_columns", ~F.col("seeks")))
     )
 
     def search_tile(tile: pa.Table) -> pa.Table:
         seeks = tile["seeks"].to_numpy()
-        return _closest(tile.filter(seeks), tile.filter(~seeks), n_peers)
+        return _closest(tile.filter(seeks), tile.filter(~seeks), n_best)
 
-    return tiles.groupBy("cell", "tile_row", "tile_column").applyInArrow(search_tile, _MATCH)
+    by_tile = tiles.groupBy("tree", "leaf", "tile_row", "tile_column")
+    return by_tile.applyInArrow(search_tile, _SIGHTING)
 
 
 def _one_or_all(count: str, takes_one: Column) -> Column:
@@ -163,35 +160,15 @@ def _one_or_all(count: str, takes_one: Column) -> Column:
     return F.explode(F.when(takes_one, one).otherwise(F.expr(f"sequence(0, {count} - 1)")))
 
 
-def _best_matches(matches: DataFrame, n: int) -> DataFrame:
-    best_first = Window.partitionBy("org_code").orderBy(F.desc("correlation"), "peer_code")
-    return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)
-
-
-def _route(
-    centres: np.ndarray, n_cells: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells, _ = _highest_products(_matrix(batch), centres, n_cells)
-        offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
-        yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
-
-
-def _scan(seekers: pa.Table, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _closest(seekers, pa.table(batch), n).to_batches()
-
-
 def _closest(seekers: pa.Table, members: pa.Table, n: int) -> pa.Table:
     """At least the ``n`` best members for each seeker, other than itself."""
-    chosen, products = _highest_products(_matrix(seekers), _matrix(members), n + 1)
-    peers = members.select(["org_code", "cell"]).take(chosen.ravel())
+    chosen, products = _highest_products(shape_matrix(seekers), shape_matrix(members), n + 1)
     matches = pa.table(
         {
             "org_code": seekers["org_code"].take(np.arange(len(chosen)).repeat(chosen.shape[1])),
-            "peer_code": peers["org_code"],
+            "peer_code": members["org_code"].take(chosen.ravel()),
             "correlation": products.ravel().clip(-1, 1),
-            "cell": peers["cell"],
+            "n_sightings": np.ones(chosen.size, np.int64),
         }
     )
     return matches.filter(pc.not_equal(matches["org_code"], matches["peer_code"]))
@@ -209,8 +186,3 @@ def _highest_products(left: np.ndarray, right: np.ndarray, n: int) -> tuple[np.n
             positions[chunk] = scores.argpartition(-n, axis=1)[:, -n:]
             products[chunk] = np.take_along_axis(scores, positions[chunk], axis=1)
     return positions, products
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    values = np.asarray(pc.list_flatten(rows["shape"]))
-    return values.reshape(rows.num_rows, -1 if rows.num_rows else 0)

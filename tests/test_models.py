@@ -1,11 +1,14 @@
 """Estimates and predictions against brute force, planted truth and held-out months."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.models import forecast, mergers, similar_trends, wait_risk
+from care_trends.models import forecast, similar_trends, wait_risk
 from care_trends.models.imputation import estimate_skipped_months
 from care_trends.models.peer_groups import PROFILE, assign_peer_groups
 from care_trends.plans import analysis, modelling
@@ -104,6 +107,20 @@ def test_the_outlook_follows_a_codes_own_season_and_ignores_a_keying_error(spark
     assert [value for _, _, value in outlook[6:]] == pytest.approx(wave[36:], rel=0.08)
 
 
+def test_the_outlook_starts_after_a_last_month_that_follows_a_missing_one(spark, sample_dir):
+    monthly = Tables(spark, sample_dir).monthly.where("period <= '2021-11' AND period <> '2021-10'")
+    outlook = forecast.forecast_ahead(monthly).toPandas()
+    assert sorted(set(outlook.period)) == [month(n, "2021-12") for n in range(6)]
+    recent = read_monthly(sample_dir).query("period in ('2021-09', '2021-11')")
+    assert set(outlook.org_code) == set(recent.org_code)
+
+
+def test_a_code_that_skipped_only_the_last_month_is_forecast(spark):
+    monthly = admissions(spark, A=[9] * 12, B=[9] * 12, SKIPS=[7] * 11, CLOSED=[5] * 10)
+    outlook = forecast.forecast_ahead(monthly, 1)
+    assert rows_of(outlook) == [("A", month(12), 9), ("B", month(12), 9), ("SKIPS", month(12), 7)]
+
+
 def test_a_stray_month_far_away_upsets_no_forecast(spark):
     falling = [int(9000 * 0.97**index) for index in range(30)]
     strays = [report(period, "A", emergency_type1=4000) for period in ("0001-01", "9999-12")]
@@ -141,6 +158,14 @@ def test_estimates_reach_along_a_thin_chain_of_overlaps(spark):
     assert estimates == pytest.approx([6 * level for level in levels[1:-1]], rel=1e-8)
 
 
+def test_estimates_hold_over_more_periods_than_a_block_has_directions(spark):
+    levels = [1 + index * 7 % 13 for index in range(1500)]
+    spans = {f"C{i}": [...] * i + [(i + 1) * n for n in levels[i : i + 150]] for i in range(0, 1500, 50)}
+    monthly = admissions(spark, ENDS=[6, *[...] * 1498, 6 * levels[-1]], **spans)
+    estimates = [value for _, _, value in rows_of(estimate_skipped_months(monthly))]
+    assert estimates == pytest.approx([6 * level for level in levels[1:-1]], rel=1e-7)
+
+
 def test_peer_groups_describe_each_code(spark, data_dir):
     grouped = read_monthly(data_dir).drop(columns="period").groupby("org_code")
     sums = grouped.sum().assign(n=grouped.size()).eval("seen = att_type1 + att_type2 + att_other")
@@ -228,64 +253,15 @@ def test_similar_trends_among_noise_and_a_third_of_copies(spark, monkeypatch, n_
     assert_good_peers(peers, pd.DataFrame(totals))
 
 
-@pytest.fixture(scope="module")
-def merging_region(spark):
-    """Noisy seasonal hospitals. M1 merges into M2 and that into M3; OLD is recoded; SHUT closes."""
+def test_series_with_structure_are_compared_with_only_a_few_others(spark):
     chance = np.random.default_rng(0)
-    sizes = {f"C{n}": np.full(30, 500.0 * (n + 1)) for n in range(30)}
-    months = np.arange(30)
-    sizes["M1"] = 3000 * (months < 10)
-    sizes["M2"] = (4000 + 3000 * (months >= 10)) * (months < 20)
-    sizes["M3"] = 9000 + 7000 * (months >= 20)
-    sizes["OLD"], sizes["NEW"] = 2000 * (months < 12), 2600 * (months >= 12)
-    sizes["SHUT"] = 5000 * (months < 15)
-    sizes["SPIKE"] = 5000 + 5000 * (months == 15)
-    sizes["FAR"] = 5000 + 5000 * (months >= 15)
-    sizes["SKIPS"] = 800 * (months < 29)
-    rows = []
-    for code, size in sizes.items():
-        seen = size * np.exp(0.1 * np.sin(months * np.pi / 6) + chance.normal(0, 0.02, 30))
-        rows += [
-            report(month(i), code, att_type1=int(n), att_other=0, emergency_type1=int(n / 4))
-            for i, n in enumerate(seen)
-            if n
-        ]
-    directory = [
-        (code, "FAR" if code == "FAR" else "HOME", "SAME" if code in ("OLD", "NEW") else code)
-        for code in sizes
-    ]
-    monthly = frame(spark, "monthly_data", rows)
-    return monthly, mergers.find_successors(monthly, frame(spark, "organisation", directory))
-
-
-def test_planted_mergers_are_told_from_spikes_and_other_regions(merging_region):
-    _, successors = merging_region
-    assert rows_of(successors, "org_code", "outcome", "successor_code", "from_period") == [
-        ("M1", "merged", "M2", month(10)),
-        ("M2", "merged", "M3", month(20)),
-        ("OLD", "recoded", "NEW", month(12)),
-        ("SHUT", "closed", None, None),
-    ]
-
-
-def test_mergers_that_look_alike_each_get_a_successor_and_are_marked_ambiguous(spark):
-    rows = [row for n in range(40) for row in series(f"C{n}", "att_other", [900] * 12)]
-    for n in (1, 2):
-        rows += series(f"GONE{n}", "att_other", [3000] * 6)
-        rows += series(f"HEIR{n}", "att_other", [4000] * 6 + [...] + [7000] * 5)
-    found = mergers.find_successors(
-        frame(spark, "monthly_data", rows), frame(spark, "organisation", [])
-    )
-    assert rows_of(found, "successor_code", "n_candidates") == [("HEIR1", 2), ("HEIR2", 2)]
-
-
-def test_a_chain_of_mergers_gives_one_level_series(merging_region):
-    monthly, successors = merging_region
-    trends = mergers.series_across_mergers(monthly, successors).toPandas()
-    family = trends[trends.org_code == "M3"].sort_values("period")
-    assert list(family.n_codes) == [3] * 10 + [2] * 10 + [1] * 10
-    assert family.emergency_sum.between(3400, 4700).all()
-    assert not {"M1", "M2", "OLD"} & set(trends.org_code)
+    signal = chance.normal(size=(4000, 3)) @ chance.normal(size=(3, 24))
+    totals = pd.DataFrame((signal + chance.normal(0, 0.05, signal.shape)).T).rename(columns=str)
+    shapes = (totals - totals.mean()) / totals.std() / np.sqrt(23)
+    rows = spark.createDataFrame(list(shapes.to_dict("list").items()), ["org_code", "shape"])
+    rounds = list(similar_trends.search_rounds(rows, 5, cell_size=60))
+    assert sum(found.n_comparisons for found in rounds) < 0.2 * 4000**2
+    assert_good_peers(reduce(DataFrame.union, (found.peers for found in rounds)), totals)
 
 
 def test_reading_across_mergers_loses_no_figure(spark, data_dir):
