@@ -19,10 +19,11 @@ from care_trends.sources.store import Store
 from care_trends.sources.tables import Tables
 from care_trends.storage import Folder
 from care_trends.streaming.alerts import alert_on_record_waits
+from care_trends.streaming.boards import maintain_boards
 from care_trends.streaming.ingest import ingest_landed_files
 from care_trends.streaming.requests import serve_requests
 from care_trends.streaming.runner import Feed
-from care_trends.streaming.summaries import maintain_boards, maintain_period_totals
+from care_trends.streaming.totals import maintain_period_totals
 
 
 class JobFailed(Exception):
@@ -46,7 +47,8 @@ def _load(args: argparse.Namespace) -> None:
     """Load the CSV releases that are due, and export the code list."""
     store, releases = _store_and_releases(args)
     if not args.strict:
-        load.load_due(store, releases, args.run_date, args.start)
+        code_list = load.load_due(store, releases, args.run_date, args.start)
+        print(f"code list: {code_list.location.path}")
         return
     outcomes = load.load_strictly(store, releases, args.run_date, args.start)
     if failed := outcomes.where("outcome = 'failed'").first():
@@ -58,12 +60,13 @@ def _report(args: argparse.Namespace) -> None:
     """Save both top-five trends, and both trends of one organisation if a code is given."""
     store = _store(args)
     if args.org_code is not None and of_organisation(store.organisation, args.org_code).isEmpty():
-        raise JobFailed(f"unknown code {args.org_code!r}; see the list in {store.code_list.path}")
+        location = load.export_code_list(store).location
+        raise JobFailed(f"unknown code {args.org_code!r}; see the list in {location.path}")
     _show(report.save_trend_reports(store, args.org_code))
 
 
 def _watch(args: argparse.Namespace) -> None:
-    """Load files named <number>.csv as they land in a folder."""
+    """Load CSV files as they land in a folder, and warn of any other files."""
     store = _store(args)
     feed = Feed(_existing(store.spark, args.landing), args.every)
     ingest_landed_files(feed, store, store.folder / "landing_stream")
@@ -95,9 +98,13 @@ def _stream(args: argparse.Namespace) -> None:
     tables = _tables(args)
     feed = Feed(_existing(tables.spark, args.feed), args.every)
     work = Folder(tables.spark, args.work)
+
+    def usable_versions() -> DataFrame:
+        return tables.archive.usable_versions()
+
     match args.job:
         case "totals":
-            _show(maintain_period_totals(feed, tables.archive.usable_versions(), work))
+            _show(maintain_period_totals(feed, usable_versions, work))
         case "boards":
             _show(maintain_boards(feed, tables.organisation, work))
         case "alerts":

@@ -20,7 +20,6 @@ MONTH_NAMES = (
 
 # Where a release is published: the folder's year and month, then the release's month and year.
 RELEASE_PATH_FORMAT = "%s/Monthly-AE-%s.csv"
-RELEASE_PATH_PATTERN = r"[0-9]{4}/[0-9]{2}/Monthly-AE-[A-Za-z]+-[0-9]{4}\.csv"
 
 _LABEL_PATTERN = rf"(?i)\A[^-]*+-((?:{'|'.join(MONTH_NAMES)})-[0-9]{{4}})(?:-|\z)"
 _PERIOD_PATTERN = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"

@@ -1,15 +1,18 @@
 """The lines that one job works on: parsed once, shuffled once and stored for all its writes."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from care_trends.operators.dedup import first_per_key, last_per_key
 from care_trends.operators.lines import malformed_lines, valid_lines, without_sound_text
 from care_trends.sources.outputs import Log
-from care_trends.sources.releases import LOAD_ORDER
-from care_trends.storage import checkpoint
+from care_trends.sources.releases import LOAD_ORDER, LineSource, Release
+from care_trends.storage import passing_folder
 
 logger = logging.getLogger(__name__)
 
@@ -23,30 +26,39 @@ class Batch:
     malformed: DataFrame
     n_malformed: int
 
-    @classmethod
-    def stage(cls, parsed: DataFrame, keep_last: bool = False) -> "Batch":
-        """Reduce parsed lines to the first of each key in load order, or to the last."""
-        # A malformed line is a key of its own, so that none is merged with another line.
-        lines = without_sound_text(parsed.where("kind IN ('valid', 'malformed')")).selectExpr(
-            "*",
-            "if(kind = 'valid', NULL, release_no) AS bad_release",
-            "if(kind = 'valid', NULL, line_no) AS bad_line",
-        )
-        choose = last_per_key if keep_last else first_per_key
-        winners = choose(lines, ["org_code", "period", "bad_release", "bad_line"], LOAD_ORDER)
-        staged = checkpoint(winners.drop("bad_release", "bad_line"))
-
-        # Parsing admits only real months, so this is as short as the calendar.
-        counts = staged.groupBy("kind", "period").count().collect()
-        return cls(
-            valid_lines(staged),
-            [period for kind, period, _ in counts if kind == "valid"],
-            malformed_lines(staged),
-            sum(n for kind, _, n in counts if kind == "malformed"),
-        )
-
     def set_aside_malformed(self, quarantine: Log) -> None:
         """Add the malformed lines to ``quarantine``, and warn if there are any."""
         if self.n_malformed:
             quarantine.add(self.malformed)
             logger.warning("%d malformed lines are in %s", self.n_malformed, quarantine.folder.path)
+
+
+@contextmanager
+def staged_batch(
+    source: LineSource, releases: Sequence[Release], keep_last: bool = False
+) -> Iterator[Batch]:
+    """The first line of each key in load order, or the last, as Parquet for the length of a block.
+
+    The files are split by kind, so each later write reads only its own rows and columns.
+    """
+    parsed = source.parsed_lines(releases)
+    # A malformed line is a key of its own, so that none is merged with another line.
+    lines = without_sound_text(parsed.where("kind IN ('valid', 'malformed')")).selectExpr(
+        "*",
+        "if(kind = 'valid', NULL, release_no) AS bad_release",
+        "if(kind = 'valid', NULL, line_no) AS bad_line",
+    )
+    choose = last_per_key if keep_last else first_per_key
+    keys = ["org_code", "period", "bad_release", "bad_line"]
+    winners = choose(lines, keys, LOAD_ORDER).drop("bad_release", "bad_line")
+    with passing_folder(parsed.sparkSession) as folder:
+        path = (folder / "lines").path
+        winners.write.partitionBy("kind").parquet(path)
+        source.confirm_unchanged(releases)
+        staged = folder.spark.read.schema(winners.schema).parquet(path)
+        # Parsing admits only real months, so this is as short as the calendar.
+        periods, n_malformed = staged.agg(
+            F.expr("collect_set(period) FILTER (WHERE kind = 'valid')"),
+            F.expr("count_if(kind = 'malformed')"),
+        ).first()
+        yield Batch(valid_lines(staged), periods, malformed_lines(staged), n_malformed)

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.jobs.batch import Batch
+from care_trends.jobs.batch import Batch, staged_batch
 from care_trends.operators.dedup import first_per_key, unseen
 from care_trends.operators.lines import valid_lines
 from care_trends.operators.series import indicators
 from care_trends.schema import MONTHLY_KEY, ORGANISATION
 from care_trends.sources.archive import ReleaseArchive
-from care_trends.sources.code_list import write_code_list
+from care_trends.sources.code_list import CodeList, publish_code_list
 from care_trends.sources.releases import (
     FIRST_RELEASE,
     LOAD_ORDER,
@@ -38,10 +38,10 @@ logger = logging.getLogger(__name__)
 
 def load_due(
     store: Store, source: ReleaseSource, run_date: date, start: date = FIRST_RELEASE
-) -> None:
+) -> CodeList:
     """The monthly run, and the first backfill too: load what is due and export the code list."""
     load_releases(store, source, source.due(run_date, start))
-    export_code_list(store)
+    return export_code_list(store)
 
 
 def load_releases(store: Store, source: LineSource, releases: Sequence[Release]) -> None:
@@ -49,10 +49,10 @@ def load_releases(store: Store, source: LineSource, releases: Sequence[Release])
     pending = pending_releases(store, releases)
     if not pending:
         return
-    batch = Batch.stage(source.parsed_lines(pending))
-    batch.set_aside_malformed(store.quarantine)
-    store.append_organisations(new_organisations(batch.valid, store.organisation))
-    store.append_monthly(_new_monthly_rows(batch, store))
+    with staged_batch(source, pending) as batch:
+        batch.set_aside_malformed(store.quarantine)
+        store.append_organisations(new_organisations(batch.valid, store.organisation))
+        store.append_monthly(_new_monthly_rows(batch, store))
     _mark_loaded(store, pending)
 
 
@@ -60,7 +60,9 @@ def load_organisations(store: Store, source: LineSource, releases: Sequence[Rele
     """Add the unseen codes of ``releases`` to the directory, leaving the monthly table alone."""
     if pending := pending_releases(store, releases):
         valid = valid_lines(source.parsed_lines(pending))
-        store.append_organisations(new_organisations(valid, store.organisation))
+        organisations = checkpoint(new_organisations(valid, store.organisation))
+        source.confirm_unchanged(pending)
+        store.append_organisations(organisations)
 
 
 def load_strictly(
@@ -71,17 +73,15 @@ def load_strictly(
     Returns the ``outcome`` of each release that wasn't loaded before, and what it added.
     """
     pending = pending_releases(store, source.due(run_date, start))
-    batch = Batch.stage(source.parsed_lines(pending))
-    n_sound, bad_line = len(pending), None
-    if batch.n_malformed:
-        flaw = batch.malformed.orderBy(*LOAD_ORDER).first()
-        logger.error("stopping at %s, line %d: bad %s", flaw.file_path, flaw.line_no, flaw.reason)
-        n_sound, bad_line = flaw.release_no, flaw.line_no
-
-    number = F.col("release_no")
-    sound = replace(batch, valid=batch.valid.where(number < n_sound))
-    organisations = checkpoint(new_organisations(sound.valid, store.organisation))
-    rows = checkpoint(_new_monthly_rows(sound, store))
+    n_sound, bad_line, number = len(pending), None, F.col("release_no")
+    with staged_batch(source, pending) as batch:
+        if batch.n_malformed:
+            flaw = batch.malformed.orderBy(*LOAD_ORDER).first()
+            n_sound, bad_line = flaw.release_no, flaw.line_no
+            logger.error("stopping at %s, line %d: bad %s", flaw.file_path, bad_line, flaw.reason)
+        sound = replace(batch, valid=batch.valid.where(number < n_sound))
+        organisations = checkpoint(new_organisations(sound.valid, store.organisation))
+        rows = checkpoint(_new_monthly_rows(sound, store))
     store.append_organisations(organisations)
     store.append_monthly(rows)
     _mark_loaded(store, pending[:n_sound])
@@ -120,10 +120,10 @@ def catch_up(
             "run_date": pa.array([first_runs[release] for release in pending], pa.date32()),
         }
     )
-    batch = Batch.stage(archive.parsed_lines(pending))
-    batch.set_aside_malformed(store.quarantine)
-    store.append_organisations(new_organisations(batch.valid, store.organisation))
-    rows = checkpoint(_new_monthly_rows(batch, store))
+    with staged_batch(archive, pending) as batch:
+        batch.set_aside_malformed(store.quarantine)
+        store.append_organisations(new_organisations(batch.valid, store.organisation))
+        rows = checkpoint(_new_monthly_rows(batch, store))
     # The origin is logged first, because it can't be worked out once the rows are stored.
     origins = indicators(rows, "file_id", "line_no")
     store.load_history.add(origins.join(F.broadcast(store.spark.createDataFrame(runs)), "file_id"))
@@ -141,9 +141,11 @@ def monthly_run_dates(first: date, last: date) -> list[date]:
     return [run_date for run_date in dates if run_date <= last]
 
 
-def export_code_list(store: Store) -> None:
-    """Replace the store's CSV code list by its whole directory."""
-    write_code_list(store.organisation, store.code_list)
+def export_code_list(store: Store) -> CodeList:
+    """Bring the store's CSV code list up to date with its directory, and say where it lies."""
+    code_list = publish_code_list(store.organisation, store.code_list)
+    logger.info("the current code list is in %s", code_list.location.path)
+    return code_list
 
 
 def pending_releases(store: Store, releases: Sequence[Release]) -> list[Release]:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.jobs.batch import Batch
+from care_trends.jobs.batch import staged_batch
 from care_trends.operators.dedup import first_per_key, unseen
 from care_trends.operators.lines import valid_lines
 from care_trends.operators.revisions import changed_rows
@@ -24,10 +24,10 @@ def apply_revisions(store: Store, source: LineSource, releases: Sequence[Release
 
     Returns the keys that changed, with ``outcome`` inserted or updated.
     """
-    batch = Batch.stage(source.parsed_lines(releases), keep_last=True)
-    batch.set_aside_malformed(store.quarantine)
-    latest = batch.valid.selectExpr(*MONTHLY_DATA.names)
-    changes = checkpoint(changed_rows(latest, store.monthly_in(batch.periods)))
+    with staged_batch(source, releases, keep_last=True) as batch:
+        batch.set_aside_malformed(store.quarantine)
+        latest = batch.valid.selectExpr(*MONTHLY_DATA.names)
+        changes = checkpoint(changed_rows(latest, store.monthly_in(batch.periods)))
     affected = [row.period for row in changes.select("period").distinct().collect()]
     if affected:
         untouched = unseen(store.monthly_in(affected), changes, MONTHLY_KEY)
@@ -47,7 +47,9 @@ def reload_periods(
     valid = valid_lines(source.parsed_lines(releases))
     in_range = valid.where(F.col("period").between(first, last))
     lines = in_range.selectExpr(*MONTHLY_DATA.names, *LOAD_ORDER)
-    store.replace_periods(first_per_key(lines, MONTHLY_KEY, LOAD_ORDER))
+    rows = checkpoint(first_per_key(lines, MONTHLY_KEY, LOAD_ORDER))
+    source.confirm_unchanged(releases)
+    store.replace_periods(rows)
 
 
 def compare_periods(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,43 +1,47 @@
 """Exact line numbers for files that many tasks read at once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from care_trends.operators.joins import lookup
 from care_trends.storage import checkpoint
 
+# Identifies one version of a physical file, be it a whole release or a part of one.
+PART_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def with_split_origin(text: DataFrame) -> DataFrame:
     """Name the lines of a text scan, with the file and the byte range that each came from."""
     return text.selectExpr(
-        "_metadata.file_path AS part_path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
+        f"{PART_ID} AS part_id", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
-def number_lines(lines: DataFrame, file_path: Column) -> DataFrame:
-    """Replace ``part_path``, ``split_start`` and ``row_id`` by ``file_path`` and ``line_no``.
+def number_lines(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace ``part_id``, ``split_start`` and ``row_id`` by ``file_path`` and ``line_no``.
 
-    ``lines`` must be stored, with a ``row_id`` that rises by one per line within a split.
-    ``file_path`` maps ``part_path`` to the release that the part belongs to. Only one row per
-    split is sorted; the lines get their numbers by adding their split's offset.
+    ``row_id`` must rise by one per line within a split. ``parts`` gives each part's ``part_path``
+    and the ``file_path`` of its release. A first pass counts the lines of each split, and the lines
+    then get their numbers by adding their split's offset, so none is copied or sorted. Should a
+    later pass meet other splits than were counted, it fails instead of misnumbering.
     """
-    splits = (
-        lines.groupBy("part_path", "split_start")
-        .agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"))
-        .withColumn("file_path", file_path)
-    )
+    split_id = F.xxhash64("part_id", "split_start").alias("split_id")
     # Shorter names first, so that part 99999 precedes part 100000.
     so_far = Window.partitionBy("file_path").orderBy(
         F.length("part_path"), "part_path", "split_start"
     )
-    first_line = F.sum("n_lines").over(so_far) - F.col("n_lines") + 1
-    split_id = F.xxhash64("part_path", "split_start").alias("split_id")
-    offsets = splits.select(split_id, "file_path", (first_line - F.col("first_row")).alias("shift"))
-    keyed = lines.select("*", split_id).drop("part_path", "split_start")
+    splits = (
+        lines.groupBy("part_id", "split_start")
+        .agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"))
+        .join(parts, "part_id")
+        .withColumn("first_line", F.sum("n_lines").over(so_far) - F.col("n_lines") + 1)
+        .select(split_id, "file_path", "first_row", "n_lines", "first_line")
+    )
+    line_no = """if(row_id - first_row BETWEEN 0 AND n_lines - 1, row_id - first_row + first_line,
+        raise_error('a release changed while it was being read'))"""
+    keyed = lines.select("*", split_id).drop("part_id", "split_start")
     return (
-        lookup(keyed, checkpoint(offsets), ["split_id"])
-        .withColumn("line_no", F.expr("row_id + shift"))
-        .drop("split_id", "row_id", "shift")
+        lookup(keyed, checkpoint(splits), ["split_id"], "left")
+        .withColumn("line_no", F.expr(line_no))
+        .drop("split_id", "row_id", "first_row", "n_lines", "first_line")
     )

@@ -46,11 +46,9 @@ def latest_figures(monthly: DataFrame, organisation: DataFrame) -> DataFrame:
     )
 
 
-def answer_with_latest(
-    requests: DataFrame, latest: DataFrame, hot: DataFrame | None = None
-) -> DataFrame:
-    """One answer per request from :func:`latest_figures`. A stream must bring its ``hot`` codes."""
-    return salted_join(requests, latest, ["org_code"], "left", hot).selectExpr(
+def answer_with_latest(requests: DataFrame, latest: DataFrame) -> DataFrame:
+    """One answer per request from :func:`latest_figures`."""
+    return salted_join(requests, latest, ["org_code"], "left").selectExpr(
         "request_id",
         "org_code",
         """CASE WHEN n_points IS NULL THEN 'invalid_code'

@@ -69,6 +69,20 @@ class ReleaseArchive:
         """The releases that a run on ``run_date`` loads, oldest first."""
         return collect_releases(self.availability(run_date, start).where("is_available"))
 
+    def skipped(self, run_date: date, start: date = FIRST_RELEASE) -> DataFrame:
+        """Every version that a run on ``run_date`` passes over, with the first ``reason`` why."""
+        latest = self.availability(run_date, start).selectExpr(
+            "file_path", "release_month", "file_id AS latest_id"
+        )
+        reason = (
+            F.when(F.to_date("landed_at") >= F.lit(run_date), "not_landed")
+            .when(F.isnull("release_month"), "off_calendar")
+            .when(F.expr("file_id < latest_id"), "superseded")
+            .when(~F.expr(_IS_USABLE), "unusable")
+        )
+        judged = self.files.join(latest, "file_path", "left").withColumn("reason", reason)
+        return judged.where("reason IS NOT NULL").select("file_id", "file_path", "reason")
+
     def first_due(
         self, run_dates: Sequence[date], start: date = FIRST_RELEASE
     ) -> dict[Release, date]:
@@ -105,6 +119,9 @@ class ReleaseArchive:
         listed = F.broadcast(release_table(self.lines.sparkSession, releases))
         return parse_lines(of_releases(self.lines, releases)).join(listed, "file_id")
 
+    def confirm_unchanged(self, releases: Sequence[Release]) -> None:
+        """An archived version never changes."""
+
     def due_lines(self, run_date: date) -> DataFrame:
         """The valid lines of the releases due on ``run_date``, repeats and revisions included."""
         return valid_lines(self.parsed_lines(self.due(run_date)))

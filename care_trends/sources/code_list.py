@@ -1,5 +1,8 @@
 """The CSV code list in which users look up an organisation's code."""
 
+from contextlib import suppress
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,30 @@ HEADINGS = {"org_code": "OrgCode", "parent_org": "ParentOrg", "org_name": "OrgNa
 PART_BYTES = 8 * 1024 * 1024
 
 
-def write_code_list(organisation: DataFrame, folder: Folder, part_bytes: int = PART_BYTES) -> None:
-    """Replace the code list in ``folder`` by the whole directory, with its text unaltered.
+class CodeList(NamedTuple):
+    """The folder that holds the current list and no other, and whether it was just written."""
+
+    location: Folder
+    was_written: bool
+
+
+def publish_code_list(organisation: DataFrame, folder: Folder) -> CodeList:
+    """Write the code list unless the current one was made from these very rows."""
+    record = format_record(*map(F.col, HEADINGS))
+    n_rows, digest = organisation.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(record)))).first()
+    stamp = f"_made-from-{n_rows}-{digest}"
+    with suppress(FileNotFoundError):
+        if ((current := Editions(folder).latest()) / stamp).exists():
+            return CodeList(current, False)
+    written = write_code_list(organisation, folder)
+    (written / stamp).touch()
+    return CodeList(written, True)
+
+
+def write_code_list(
+    organisation: DataFrame, folder: Folder, part_bytes: int = PART_BYTES
+) -> Folder:
+    """Replace the code list in ``folder`` by the whole directory, unaltered; return its edition.
 
     A small directory gives one file, sorted by code. A large one is spread over parts of about
     ``part_bytes``, each a complete CSV file with its own header.
@@ -38,16 +63,21 @@ def write_code_list(organisation: DataFrame, folder: Folder, part_bytes: int = P
         .select("record")
     )
     writer = parts.write.format("text").options(lineSep=RECORD_END, maxRecordsPerFile=0)
-    Editions(folder).add(writer)
+    return Editions(folder).add(writer)
 
 
 def read_code_list(folder: Folder) -> DataFrame:
-    """The current code list, bound by heading, with each record's exact text as ``csv_line``.
+    """The current code list in ``folder``."""
+    return read_edition(Editions(folder).latest())
+
+
+def read_edition(location: Folder) -> DataFrame:
+    """One code list, bound by heading, with each record's exact text as ``csv_line``.
 
     Every value is text, so leading zeros stay; an empty field is null. Quoted names may hold line
     breaks, so a task reads a part whole, and :func:`write_code_list` bounds the size of a part.
     """
-    parts = folder.spark.read.text(Editions(folder).latest().path, wholetext=True)
+    parts = location.spark.read.text(location.path, wholetext=True)
     records = (
         parts.select(split_records(F.col("value")).alias("records"))
         .select(split_fields(F.get("records", 0)).alias("headings"), "records")

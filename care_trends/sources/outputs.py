@@ -27,28 +27,28 @@ class Editions:
 
     def add(self, writer: DataFrameWriter) -> Folder:
         """Save a prepared write as the next edition."""
-        edition = self._edition(max(self._numbers(), default=0) + 1)
+        edition = self.edition(max(self._numbers(), default=0) + 1)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(edition.path)
         return edition
 
     def complete(self) -> list[Folder]:
         """The editions whose write finished, oldest first."""
-        return [edition for edition in map(self._edition, self._numbers()) if _finished(edition)]
+        return [edition for edition in map(self.edition, self._numbers()) if _finished(edition)]
 
     def latest(self) -> Folder:
         """The current edition."""
-        for edition in map(self._edition, reversed(self._numbers())):
+        for edition in map(self.edition, reversed(self._numbers())):
             if _finished(edition):
                 return edition
         raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
 
+    def edition(self, number: int) -> Folder:
+        return self.folder / f"edition-{number:06d}"
+
     def _numbers(self) -> list[int]:
         matches = map(_EDITION_NAME.fullmatch, self.folder.names())
         return sorted(int(match[1]) for match in matches if match)
 
-    def _edition(self, number: int) -> Folder:
-        return self.folder / f"edition-{number:06d}"
-
 
 def publish(frame: DataFrame, folder: Folder) -> DataFrame:
     """Write ``frame`` as the current Parquet edition in ``folder`` and return what was written."""

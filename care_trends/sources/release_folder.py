@@ -8,22 +8,79 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import xor
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from care_trends.functions.periods import RELEASE_PATH_PATTERN
-from care_trends.operators.line_numbers import number_lines, with_split_origin
+from care_trends.functions.periods import MONTH_NAMES
+from care_trends.operators.line_numbers import PART_ID, number_lines, with_split_origin
 from care_trends.operators.lines import parse_lines
 from care_trends.sources.releases import (
     FIRST_RELEASE,
     Release,
-    collect_releases,
     of_releases,
     release_calendar,
     release_table,
 )
-from care_trends.storage import Folder, checkpoint
+from care_trends.storage import Folder
+
+_CSV_OR_ITS_PART = re.compile(r"(.*?\.csv)(?:/[^/]+)?", re.I | re.DOTALL)
+_NUMBERED = re.compile(r"(-?[0-9]{1,19})\.csv")
+_NAMED_MONTH = re.compile(rf"({'|'.join(MONTH_NAMES)})-([0-9]{{4}})[^/]*\Z", re.I | re.ASCII)
+
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+
+
+class Part(NamedTuple):
+    """One version of a physical file."""
+
+    part_id: int
+    part_path: str
+
+
+@dataclass(frozen=True)
+class Listing:
+    """What a folder held at one moment: the ``parts`` of each CSV file, and the ``other_files``.
+
+    Like Spark, it leaves out empty files and those whose names start with a dot or an underscore.
+    """
+
+    parts: dict[str, list[Part]]
+    other_files: list[str]
+
+    def releases(self) -> list[Release]:
+        """Files named ``<file_id>.csv`` by that id, then those naming a month by it, then the rest.
+
+        Unless the name gives it, ``file_id`` is a fingerprint of path, size and modification time,
+        so a file replaced in place counts as a new version.
+        """
+        numbered, named = [], []
+        for path, parts in sorted(self.parts.items()):
+            if (number := _NUMBERED.fullmatch(path)) and abs(int(number[1])) < 2**63:
+                numbered.append(Release(int(number[1]), path))
+            else:
+                fingerprint = reduce(xor, (part.part_id for part in parts)) % 2**63
+                named.append(Release(fingerprint, path, _month_in_name(path)))
+        numbered.sort(key=lambda release: release.file_id)
+        named.sort(key=lambda release: (not release.release_month, release.release_month))
+        return numbered + named
+
+    def parts_of(self, releases: Sequence[Release]) -> list[Part]:
+        return [part for release in releases for part in self.parts.get(release.file_path, ())]
+
+    def part_table(self, spark: SparkSession, releases: Sequence[Release]) -> DataFrame:
+        """The parts of ``releases`` as rows, with the ``file_path`` that each belongs to."""
+        rows = [
+            {**part._asdict(), "file_path": release.file_path}
+            for release in releases
+            for part in self.parts_of([release])
+        ]
+        columns = {"part_id": pa.int64(), "part_path": pa.string(), "file_path": pa.string()}
+        return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(columns)))
 
 
 @dataclass(frozen=True)
@@ -32,34 +89,43 @@ class ReleaseFolder:
 
     root: Folder
 
-    def due(self, run_date: date, start: date = FIRST_RELEASE) -> list[Release]:
-        """The calendar's releases that are there, oldest first. Other months are skipped.
+    def listing(self) -> Listing:
+        files = self.root.spark.read.load(self.root.path, "binaryFile", recursiveFileLookup=True)
+        listing, prefix = Listing({}, []), f"{self.root.uri()}/"
+        for uri, part_id in sorted(files.selectExpr("path", PART_ID).collect()):
+            path = uri.removeprefix(prefix)
+            if match := _CSV_OR_ITS_PART.fullmatch(path):
+                listing.parts.setdefault(match[1], []).append(Part(part_id, path))
+            else:
+                listing.other_files.append(path)
+        return listing
 
-        ``file_id`` is a fingerprint of path, size and modification time, so a file replaced in
-        place counts as a new version.
-        """
-        spark = self.root.spark
-        listing = spark.read.load(self.root.path, format="binaryFile", recursiveFileLookup=True)
-        at_root = rf"\A{re.escape(self.root.uri())}/({RELEASE_PATH_PATTERN})(?:/[^/]+)?\z"
-        present = (
-            listing.groupBy(F.regexp_extract("path", at_root, 1).alias("file_path"))
-            .agg(F.sum("length").alias("size"), F.max("modificationTime").alias("modified"))
-            .withColumn("file_id", F.expr("xxhash64(file_path, size, modified) >>> 1"))
-        )
-        calendar = F.broadcast(release_calendar(spark, run_date, start))
-        return collect_releases(present.join(calendar, "file_path"))
+    def due(self, run_date: date, start: date = FIRST_RELEASE) -> list[Release]:
+        """The calendar's releases that are there, oldest first. Other months are skipped."""
+        calendar = release_calendar(self.root.spark, run_date, start)
+        paths = {month.file_path for month in calendar.collect()}
+        return [release for release in self.listing().releases() if release.file_path in paths]
 
     def parsed_lines(self, releases: Sequence[Release]) -> DataFrame:
         """The parsed lines of ``releases``, numbered as a text editor would number them.
 
-        The scan is stored first. That fixes its row ids, and a file that is replaced during the
-        load can no longer give a retried task other lines.
+        Spark sizes its splits by the cores that it has at the moment. That number is pinned for
+        the session, so that every pass cuts the files alike even as executors come and go.
         """
         spark = self.root.spark
+        if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+            spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
         text = spark.read.text([(self.root / release.file_path).path for release in releases])
         scanned = with_split_origin(text).withColumn("row_id", F.monotonically_increasing_id())
-        lines = number_lines(checkpoint(scanned), _release_of_part())
-        return parse_lines(lines).join(F.broadcast(release_table(spark, releases)), "file_path")
+        lines = number_lines(scanned, self.listing().part_table(spark, releases))
+        listed = F.broadcast(release_table(spark, releases))
+        return parse_lines(lines).join(listed, "file_path", "left")
+
+    def confirm_unchanged(self, releases: Sequence[Release]) -> None:
+        """Refuse to go on with lines that may stem from two versions of a file."""
+        if changed := set(releases).difference(self.listing().releases()):
+            paths = ", ".join(sorted(release.file_path for release in changed))
+            raise OSError(f"changed while being read, so nothing was loaded: {paths}")
 
 
 def write_release_files(lines: DataFrame, releases: Sequence[Release], root: Folder) -> None:
@@ -85,5 +151,6 @@ def write_release_files(lines: DataFrame, releases: Sequence[Release], root: Fol
         (staging / f"file_id={release.file_id}").move_to(root / release.file_path)
 
 
-def _release_of_part() -> Column:
-    return F.regexp_extract("part_path", rf"({RELEASE_PATH_PATTERN})(?:/[^/]+)?\z", 1)
+def _month_in_name(path: str) -> str | None:
+    match = _NAMED_MONTH.search(path)
+    return match and f"{match[2]}-{MONTH_NAMES.index(match[1].title()) + 1:02d}"

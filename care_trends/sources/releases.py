@@ -42,6 +42,9 @@ class LineSource(Protocol):
     def parsed_lines(self, releases: Sequence[Release]) -> DataFrame:
         """The numbered, parsed lines of ``releases``, with the columns of :func:`release_table`."""
 
+    def confirm_unchanged(self, releases: Sequence[Release]) -> None:
+        """Raise an error unless ``releases`` are still the versions that they were listed as."""
+
 
 class ReleaseSource(LineSource, Protocol):
     """A source that also knows which releases a monthly run should load."""

@@ -33,6 +33,9 @@ class Store:
 
     Both are external Parquet tables under ``folder``, beside the code list and the logs of the
     loads. The files are the whole truth: :meth:`open` rebuilds the catalog entries from them.
+
+    ``monthly_data/`` holds editions: loads fill edition 0, and each repair adds one with the periods
+    that it replaces. The folder can't be read as a table, and so never passes off superseded rows.
     """
 
     name: str
@@ -53,8 +56,10 @@ class Store:
         if wanted and folder.uri() != wanted:
             raise ValueError(f"database {name} already lies at {folder.path}, not at {location}")
         store = cls(name, folder)
-        store._create_table(ORGANISATION, schema.ORGANISATION)
-        store._create_table(MONTHLY_DATA, schema.MONTHLY_DATA, "PARTITIONED BY (period)")
+        if any(entry.startswith("period=") for entry in store._editions.folder.names()):
+            raise ValueError(f"move the period folders of {name} into {store._loaded.path}")
+        store._create_table(ORGANISATION, schema.ORGANISATION, folder / ORGANISATION)
+        store._create_table(MONTHLY_DATA, schema.MONTHLY_DATA, store._loaded, "period")
         store._attach_periods()
         return store
 
@@ -80,8 +85,8 @@ class Store:
 
     @property
     def quarantine(self) -> Log:
-        """The malformed lines that loads have set aside."""
-        return quarantine_log(self.folder)
+        """The malformed lines that loads have set aside, once however often they are fetched."""
+        return quarantine_log(self.folder, ("file_path", "line_no", "line_text"))
 
     @property
     def loaded_releases(self) -> Log:
@@ -130,11 +135,15 @@ class Store:
         ``rows`` may be derived from the table, and a failure at any moment loses nothing.
         """
         writer = _clustered(rows).write.format("parquet").partitionBy("period")
-        self._point_at([self._revisions.add(writer)])
+        self._point_at([self._editions.add(writer)])
+
+    @property
+    def _editions(self) -> Editions:
+        return Editions(self.folder / MONTHLY_DATA)
 
     @property
-    def _revisions(self) -> Editions:
-        return Editions(self.folder / "monthly_revisions")
+    def _loaded(self) -> Folder:
+        return self._editions.edition(0)
 
     def _table(self, table: str) -> str:
         return f"`{self.name}`.{table}"
@@ -142,10 +151,11 @@ class Store:
     def _read(self, table: str, *extra: str) -> DataFrame:
         return self.spark.table(self._table(table)).selectExpr(*_COLUMNS[table], *extra)
 
-    def _create_table(self, table: str, columns: StructType, layout: str = "") -> None:
+    def _create_table(self, table: str, columns: StructType, folder: Folder, *by: str) -> None:
+        layout = f"PARTITIONED BY ({', '.join(by)})" if by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table(table)} ({columns.toDDL()}) USING parquet "
-            f"{layout} LOCATION {_literal((self.folder / table).create().path)}"
+            f"{layout} LOCATION {_literal(folder.create().path)}"
         )
 
     def _append(self, table: str, rows: DataFrame) -> None:
@@ -155,9 +165,9 @@ class Store:
 
     def _attach_periods(self) -> None:
         """Register partitions that the catalog lacks, because it is new or a job was cut off."""
-        if (self.folder / MONTHLY_DATA).has_entries():
+        if self._loaded.has_entries():
             self.spark.catalog.recoverPartitions(self._table(MONTHLY_DATA))
-        self._point_at(self._revisions.complete())
+        self._point_at([later for later in self._editions.complete() if later != self._loaded])
 
     def _point_at(self, revisions: Sequence[Folder]) -> None:
         """Point each period at the last of ``revisions`` that holds it."""
@@ -176,9 +186,9 @@ class Store:
         self.spark.catalog.refreshTable(table)
 
 
-def quarantine_log(folder: Folder) -> Log:
+def quarantine_log(folder: Folder, keys: Sequence[str] = ("file_id", "line_no")) -> Log:
     """The table of malformed lines under ``folder``."""
-    return Log(folder / "quarantine", schema.QUARANTINE, ("file_id", "file_path", "line_no"))
+    return Log(folder / "quarantine", schema.QUARANTINE, keys)
 
 
 def _clustered(monthly: DataFrame) -> DataFrame:

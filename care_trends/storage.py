@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,11 @@ class Folder:
         files.mkdirs(path)
         return self
 
+    def touch(self) -> None:
+        """Make an empty file at this path."""
+        files, path = self._resolve()
+        files.createNewFile(path)
+
     def temporary_child(self, prefix: str) -> "Folder":
         """Make a new folder inside this one, which is removed when the application ends."""
         child = (self / f"{prefix}-{uuid.uuid4().hex}").create()
@@ -84,6 +91,17 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, shared_root(spark)).temporary_child("care-trends")
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a new, empty folder in shared storage, and remove it again at the end of a block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        files, path = folder._resolve()
+        files.delete(path, True)
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder at ``path``, or a scratch folder when the caller names none."""
     return Folder(spark, path) if path else scratch_folder(spark)

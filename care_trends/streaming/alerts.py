@@ -1,11 +1,9 @@
 """Alerts for organisations whose 12-hour waits beat their own previous peak."""
 
-import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from care_trends.schema import MONTHLY_DATA
@@ -15,60 +13,43 @@ from care_trends.streaming.runner import Feed, append_to_table
 
 ship_with_tasks(__name__)
 
-CODES_PER_SHARD = 1000
-MIN_SHARDS = 64
+_STATE = "peak long, peak_period string"
+_ALERT = {
+    "org_code": "string",
+    "period": "string",
+    "twelve_plus": "long",
+    "previous_peak": "long",
+    "previous_peak_period": "string",
+}
 
-_PEAK = ["org_code", "period", "twelve_plus"]
-_STATE = "org_codes array<string>, periods array<string>, peaks array<long>"
-_ALERT = (
-    "org_code string, period string, twelve_plus long, "
-    "previous_peak long, previous_peak_period string"
-)
 
-
-def alert_on_record_waits(feed: Feed, work: Folder, n_shards: int | None = None) -> DataFrame:
+def alert_on_record_waits(feed: Feed, work: Folder) -> DataFrame:
     """Append to ``work/alerts`` from a feed of monthly rows whose periods arrive in order.
 
-    A monthly batch has one row per code, so state per code would mean a Python call per row.
-    Peaks are kept in hash shards instead, each handled in one vectorised call. The first run
-    fixes their number, from the codes in the feed unless ``n_shards`` is given.
+    The state is one peak for each code, and a batch touches only the codes that report in it.
     """
-    n_shards = _saved_shards(work) or n_shards or _shards_for(feed)
+    alert = ", ".join(map(" ".join, _ALERT.items()))
     alerts = (
         feed.stream(MONTHLY_DATA)
         .where("twelve_plus IS NOT NULL")
-        .select(*_PEAK, F.pmod(F.xxhash64("org_code"), F.lit(n_shards)).alias("shard"))
-        .groupBy("shard")
-        .applyInPandasWithState(_track_peaks, _ALERT, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .select("org_code", "period", "twelve_plus")
+        .groupBy("org_code")
+        .applyInPandasWithState(_track_peak, alert, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
-    return append_to_table(alerts, feed, work / f"progress-{n_shards}-shards", work / "alerts")
-
-
-def _saved_shards(work: Folder) -> int | None:
-    matches = (re.fullmatch(r"progress-([0-9]+)-shards", name) for name in work.names())
-    return next((int(match[1]) for match in matches if match), None)
-
+    return append_to_table(alerts, feed, work / "progress", work / "alerts")
 
-def _shards_for(feed: Feed) -> int:
-    n_codes = feed.arrived(MONTHLY_DATA).agg(F.approx_count_distinct("org_code")).first()[0]
-    return max(MIN_SHARDS, n_codes // CODES_PER_SHARD)
 
-
-def _track_peaks(
-    shard: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+def _track_peak(
+    code: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(batch[_PEAK] for batch in batches).sort_values("period")
-    if state.exists:
-        rows = pd.concat([pd.DataFrame(dict(zip(_PEAK, state.get))), rows])
-    rows = rows.sort_values("org_code", kind="stable", ignore_index=True)
-
-    # A code's records are the rows at which its running peak first takes each of its values.
-    rows["peak"] = rows.groupby("org_code").twelve_plus.cummax()
-    records = rows.drop_duplicates(["org_code", "peak"])[_PEAK]
-    standing = records.drop_duplicates("org_code", keep="last")
-    state.update(tuple(standing[name].tolist() for name in _PEAK))
-
-    beaten = records.iloc[:-1].reset_index(drop=True)
-    alerts = records.iloc[1:].reset_index(drop=True)
-    alerts = alerts.assign(previous_peak=beaten.twelve_plus, previous_peak_period=beaten.period)
-    yield alerts[(alerts.org_code == beaten.org_code) & (alerts.twelve_plus > 0)]
+    # A code has one row per period, so its rows in a batch are no more than the calendar's months.
+    reports = sorted(row for rows in batches for row in zip(rows["period"], rows["twelve_plus"]))
+    peak, alerts = state.getOption, []
+    for period, waits in reports:
+        if peak is None or waits > peak[0]:
+            if peak is not None and waits > 0:
+                alerts.append((*code, period, waits, *peak))
+            peak = (waits, period)
+    state.update(peak)
+    if alerts:
+        yield pd.DataFrame(alerts, columns=list(_ALERT))

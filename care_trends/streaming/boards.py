@@ -1,4 +1,4 @@
-"""National totals and top-five boards that stay current as rows arrive, in any order."""
+"""Top-five boards that stay current as rows arrive, in any order."""
 
 from functools import partial, reduce
 
@@ -12,37 +12,13 @@ from care_trends.operators.cohorts import (
     count_periods,
     match_period_count,
 )
-from care_trends.operators.joins import broadcast_if_small
-from care_trends.operators.lines import parse_lines, valid_lines
 from care_trends.operators.ranking import top_ranked
 from care_trends.operators.series import indicators, listed
-from care_trends.schema import MONTHLY_DATA, RELEASE_LINES
+from care_trends.schema import MONTHLY_DATA
 from care_trends.storage import Folder, checkpoint
 from care_trends.streaming.runner import Feed, maintain_summary
 
 
-def maintain_period_totals(feed: Feed, usable_versions: DataFrame, work: Folder) -> DataFrame:
-    """Publish ``work/totals`` from a feed of release lines, counting each key's first line once.
-
-    An earlier line that arrives later takes the place of the one counted so far. Lines of files
-    that aren't among ``usable_versions`` when they arrive are left out.
-    """
-    usable = broadcast_if_small(usable_versions.select("file_id"))
-    lines = feed.stream(RELEASE_LINES).join(usable, "file_id")
-    figures = indicators(valid_lines(parse_lines(lines)), "file_id", "line_no")
-    return maintain_summary(
-        figures.groupBy("org_code", "period"),
-        {
-            "n_lines": F.count("*"),
-            "first": F.min(F.struct("file_id", "line_no", "emergency_sum", "twelve_plus")),
-        },
-        _period_totals,
-        feed,
-        work / "progress",
-        work / "totals",
-    )
-
-
 def maintain_boards(feed: Feed, organisation: DataFrame, work: Folder) -> DataFrame:
     """Publish ``work/boards``, both top-five rankings, from a feed of monthly rows.
 
@@ -70,15 +46,6 @@ def maintain_boards(feed: Feed, organisation: DataFrame, work: Folder) -> DataFr
     )
 
 
-def _period_totals(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("period").agg(
-        F.expr("sum(n_lines) AS n_lines"),
-        F.expr("count(*) AS n_organisations"),
-        F.expr("sum(first.emergency_sum) AS emergency_sum"),
-        F.expr("coalesce(sum(first.twelve_plus), 0) AS twelve_plus_sum"),
-    )
-
-
 def _boards(organisation: DataFrame, tallies: DataFrame) -> DataFrame:
     tallies = checkpoint(tallies)
     boards = []

@@ -1,28 +1,29 @@
-"""Loading release files as they land, with no calendar: every file counts, however late.
+"""Loading release files as they land, with no calendar: every CSV file counts, however late.
 
-Files land as ``<file_id>.csv``, whole or as a folder of parts, and a higher id is a later arrival.
-The stream parses each exactly once into a staging table. The ordinary load then takes the staged
-files that the store lacks, in order of id, so the result doesn't depend on how they were batched.
+The stream parses each file exactly once into a staging table with a partition per file. The
+ordinary load then takes the files that the store lacks, and reads only their partitions. Files
+that wait together are loaded in the order of :meth:`Listing.releases`.
 """
 
-import re
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from care_trends.jobs.load import export_code_list, load_releases
 from care_trends.operators.line_numbers import number_lines, with_split_origin
 from care_trends.operators.lines import mark_headers, parse_text, without_sound_text
-from care_trends.sources.releases import Release, of_releases, release_table
+from care_trends.sources.release_folder import Listing, ReleaseFolder
+from care_trends.sources.releases import Release, release_table
 from care_trends.sources.store import Store
 from care_trends.storage import Folder
-from care_trends.streaming.runner import Feed, run_stream
+from care_trends.streaming.runner import Feed, Staging
 
-_FILE_NAME = r"(-?[0-9]+)\.csv"
+logger = logging.getLogger(__name__)
 
 
 def landed_release(file_id: int) -> Release:
@@ -30,50 +31,52 @@ def landed_release(file_id: int) -> Release:
     return Release(file_id, f"{file_id}.csv")
 
 
-def ingest_landed_files(feed: Feed, store: Store, work: Folder) -> None:
-    """Add the unseen keys of the landed files to ``store``, and export its code list."""
-    lines = with_split_origin(feed.stream("value string", "text"))
-    file_id = F.substring_index(_file_of_part(), ".", 1).try_cast("long")
-    parsed = without_sound_text(parse_text(lines)).withColumn("file_id", file_id)
-    staging = _Staging(work / "staging", parsed.schema)
+def ingest_landed_files(feed: Feed, store: Store, work: Folder) -> list[str]:
+    """Add the unseen keys of the landed files to ``store``, and keep its code list current.
 
-    loaded = None
+    A stream never reads a path twice, so a file that was replaced in place is read from the folder
+    instead. Returns the files that were skipped for not being CSV, each of which is also logged.
+    """
+    text = feed.stream("value string", "text").where(r"_metadata.file_path RLIKE '(?i)\\.csv(/|$)'")
+    parsed = without_sound_text(parse_text(with_split_origin(text)))
+    staging, folder = Staging(parsed, "part_id", work), ReleaseFolder(feed.folder)
+
+    handled = None
     while True:
         # Listed first, so that every listed file is staged whole once the stream has caught up.
-        landed = _landed(feed.folder)
-        if landed != loaded:
-            writer = parsed.writeStream.options(path=staging.folder.path, maxRecordsPerFile=0)
-            run_stream(writer.format("parquet"), work / "progress")
-            load_releases(store, staging, landed)
+        listing = folder.listing()
+        if listing != handled:
+            staging.fill()
+            staged = _StagedLines(staging, listing, set(staging.files_per_partition()))
+            for is_staged, releases in groupby(listing.releases(), staged.holds):
+                load_releases(store, staged if is_staged else folder, list(releases))
             export_code_list(store)
-            loaded = landed
+            for path in set(listing.other_files).difference(handled.other_files if handled else ()):
+                logger.warning("skipped %s in %s: not a CSV file", path, feed.folder.path)
+            handled = listing
         if not feed.interval_seconds:
-            return
+            return listing.other_files
         time.sleep(feed.interval_seconds)
 
 
 @dataclass(frozen=True)
-class _Staging:
-    """The staged lines as a source for loads."""
+class _StagedLines:
+    """The staging table as a source for loads."""
+
+    staging: Staging
+    listing: Listing
+    part_ids: set[str]
 
-    folder: Folder
-    columns: StructType
+    def holds(self, release: Release) -> bool:
+        return all(str(part.part_id) in self.part_ids for part in self.listing.parts_of([release]))
 
     def parsed_lines(self, releases: Sequence[Release]) -> DataFrame:
-        spark = self.folder.spark
+        staged = self.staging.read([part.part_id for part in self.listing.parts_of(releases)])
+        spark = staged.sparkSession
         # A stream can't number rows, but it writes each split to one file in reading order.
-        staged = of_releases(spark.read.schema(self.columns).parquet(self.folder.path), releases)
-        ordered = staged.withColumn("row_id", F.col("_metadata.row_index")).drop("file_id")
-        numbered = mark_headers(number_lines(ordered, _file_of_part()))
+        ordered = staged.withColumn("row_id", F.col("_metadata.row_index"))
+        numbered = mark_headers(number_lines(ordered, self.listing.part_table(spark, releases)))
         return numbered.join(F.broadcast(release_table(spark, releases)), "file_path")
 
-
-def _landed(folder: Folder) -> list[Release]:
-    matches = filter(None, (re.fullmatch(_FILE_NAME, name) for name in folder.names()))
-    releases = (Release(int(match[1]), match[0]) for match in matches)
-    return sorted(releases, key=lambda release: release.file_id)
-
-
-def _file_of_part() -> Column:
-    last_two_names = F.substring_index("part_path", "/", -2)
-    return F.regexp_extract(last_two_names, rf"(?:\A|/)({_FILE_NAME})(?:/|\z)", 1)
+    def confirm_unchanged(self, releases: Sequence[Release]) -> None:
+        """Staged lines never change."""

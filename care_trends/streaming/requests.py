@@ -1,12 +1,13 @@
 """Answering users' requests for one organisation's latest figures as they are logged."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from care_trends.operators.joins import hot_keys
+from care_trends.operators.joins import fetch_rows
 from care_trends.operators.requests import answer_with_latest, latest_figures, organisation_requests
 from care_trends.schema import TREND_REQUESTS
-from care_trends.storage import Folder, checkpoint
-from care_trends.streaming.runner import Feed, append_to_table
+from care_trends.storage import Folder
+from care_trends.streaming.runner import Feed, Staging
 
 
 def serve_requests(
@@ -14,12 +15,27 @@ def serve_requests(
 ) -> DataFrame:
     """Append one answer per request to ``work/answers``, however often or late it is logged.
 
-    Each start reduces the tables to one row per organisation, so no batch reads the monthly table,
-    and finds in the log so far the codes that are popular enough to need salting.
+    The stream stages the unseen requests of each batch. Each batch is then answered on its own:
+    only its codes are looked up, and whichever of them are hot in it are salted. Its answers appear
+    in one rename, so a restart neither loses nor repeats any.
     """
-    latest = checkpoint(latest_figures(monthly, organisation))
-    logged = organisation_requests(feed.arrived(TREND_REQUESTS))
-    popular = checkpoint(hot_keys(logged, ["org_code"]))
-    requests = organisation_requests(feed.stream(TREND_REQUESTS)).dropDuplicates(["request_id"])
-    answers = answer_with_latest(requests, latest, popular)
-    return append_to_table(answers, feed, work / "progress", work / "answers")
+    unseen = organisation_requests(feed.stream(TREND_REQUESTS)).dropDuplicates(["request_id"])
+    # In a stream this is the time of the batch, which a replay of that batch repeats.
+    staging = Staging(unseen.withColumn("batch", F.unix_millis(F.now())), "batch", work)
+    answers, incoming = (work / "answers").create(), work.temporary_child("_incoming")
+
+    def answer(requests: DataFrame) -> DataFrame:
+        codes = requests.select("org_code").dropna().distinct()
+        asked_for = (fetch_rows(table, codes, "org_code") for table in (monthly, organisation))
+        return answer_with_latest(requests, latest_figures(*asked_for))
+
+    def answer_new_batches() -> None:
+        answered = set(answers.names())
+        for batch in sorted(staging.files_per_partition()):
+            if (name := f"batch={batch}") not in answered:
+                answer(staging.read([int(batch)])).write.parquet((incoming / name).path)
+                (incoming / name).move_to(answers / name)
+
+    staging.fill(feed.interval_seconds, answer_new_batches)
+    columns = answer_with_latest(staging.read([]), latest_figures(monthly, organisation)).schema
+    return work.spark.read.schema(columns).parquet(answers.path).drop("batch")

@@ -1,6 +1,9 @@
 """Starting a stream, following its batches and reading the aggregates that it keeps."""
 
-from collections.abc import Callable
+import math
+import time
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -37,21 +40,18 @@ class Feed:
             options["maxFilesPerTrigger"] = self.max_files
         return self.folder.spark.readStream.load(self.folder.path, file_format, columns, **options)
 
-    def arrived(self, columns: StructType) -> DataFrame:
-        """The Parquet files that are there now, as a batch."""
-        reader = self.folder.spark.read.schema(columns)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
-
 
 def run_stream(
     writer: DataStreamWriter,
     progress: Folder,
     interval_seconds: int | None = None,
     after_batches: Callable[[], object] = lambda: None,
+    also_when_idle: bool = False,
 ) -> None:
     """Run a stream from its saved ``progress``, calling ``after_batches`` as batches complete.
 
     The call is made at least once, so a result that a crash left stale is brought up to date.
+    With ``also_when_idle`` it is also made after every interval in which nothing arrived.
     """
     if interval_seconds:
         writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
@@ -62,18 +62,52 @@ def run_stream(
     with settings(progress.spark, {_STATE_STORE_SETTING: state_store}):
         query = writer.option("checkpointLocation", progress.path).start()
     try:
-        handled, finished = None, False
+        patience = interval_seconds if interval_seconds and also_when_idle else math.inf
+        handled, handled_at, finished = None, time.monotonic(), False
         while not finished:
             finished = query.awaitTermination(_POLL_SECONDS)
             report = query.lastProgress
             reached = report.sources[0].endOffset if report else None
-            if reached != handled or (finished and handled is None):
+            is_overdue = time.monotonic() - handled_at >= patience
+            if reached != handled or is_overdue or (finished and handled is None):
                 after_batches()
-                handled = reached
+                handled, handled_at = reached, time.monotonic()
     finally:
         query.stop()
 
 
+@dataclass(frozen=True)
+class Staging:
+    """A stream's ``rows``, written exactly once to ``work/staging`` with a folder per ``partition``.
+
+    Batch jobs take over from there, each reading only the partitions that concern it.
+    """
+
+    rows: DataFrame
+    partition: str
+    work: Folder
+
+    def fill(
+        self, interval_seconds: int | None = None, follow_up: Callable[[], object] = lambda: None
+    ) -> None:
+        """Run the stream, calling ``follow_up`` after its batches and after each idle interval."""
+        writer = self.rows.writeStream.format("parquet").partitionBy(self.partition)
+        writer = writer.options(path=(self.work / "staging").path, maxRecordsPerFile=0)
+        run_stream(writer, self.work / "progress", interval_seconds, follow_up, also_when_idle=True)
+
+    def files_per_partition(self) -> Counter[str]:
+        """How many files each partition has, from the sink's log. The numbers only ever grow."""
+        folders = (path.split("/")[-2] for path in self._table().inputFiles())
+        return Counter(folder.removeprefix(f"{self.partition}=") for folder in folders)
+
+    def read(self, partitions: Sequence[str | int]) -> DataFrame:
+        return self._table().where(F.col(self.partition).isin(*partitions))
+
+    def _table(self) -> DataFrame:
+        folder = (self.work / "staging").create()
+        return folder.spark.read.schema(self.rows.schema).parquet(folder.path)
+
+
 def append_to_table(rows: DataFrame, feed: Feed, progress: Folder, table: Folder) -> DataFrame:
     """Append a stream to a Parquet ``table`` exactly once, and return all rows so far."""
     writer = rows.writeStream.format("parquet").option("path", table.path)

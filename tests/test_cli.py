@@ -8,9 +8,10 @@ def test_load_then_report(store, tmp_path, capsys):
     write_csv(tmp_path / "in" / path_of("2024-03"), [HEADER, line("2024-03", "A", "ALPHA")])
     assert main(["load", "--database", store.name, "--releases", str(tmp_path / "in")]) == 0
     assert main(["report", "--database", store.name, "--org-code", "A"]) == 0
-    assert "ALPHA" in capsys.readouterr().out
+    current_list, printed = (store.code_list / "edition-000001").path, capsys.readouterr().out
+    assert "ALPHA" in printed and current_list in printed
     assert main(["report", "--database", store.name, "--org-code", "a"]) == 1
-    assert "unknown code 'a'" in capsys.readouterr().err
+    assert f"unknown code 'a'; see the list in {current_list}" in capsys.readouterr().err
 
 
 def test_a_strict_load_fails_naming_the_line(store, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """Loads and repairs on real CSV files. The malformed lines are made up for the tests."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -96,6 +97,23 @@ def test_a_file_replaced_in_place_adds_only_its_new_keys(store, releases, tmp_pa
     assert set(figures(store)) == {*LOADED, ("2024-03", "NEW", 9)}
 
 
+def test_fetching_a_file_again_adds_no_quarantine_row_and_no_code_list(store, releases, tmp_path):
+    first = load.load_due(store, releases, RUN_DATE)
+    os.utime(tmp_path / "releases" / path_of("2024-04"), (1000, 1000))
+    assert len(load.pending_releases(store, releases.due(RUN_DATE))) == 1
+    assert load.load_due(store, releases, RUN_DATE) == (first.location, False)
+    assert first.was_written and len(store.code_list.names()) == 1
+    assert_fully_loaded(store)
+
+
+def test_nothing_is_loaded_from_a_file_that_changed_since_it_was_listed(store, releases, tmp_path):
+    due = releases.due(RUN_DATE)
+    write_csv(tmp_path / "releases" / path_of("2024-05"), [HEADER, line("2024-05", "OTHER")])
+    with pytest.raises(OSError, match="May-2024"):
+        load.load_releases(store, releases, due)
+    assert store.organisation.isEmpty() and store.loaded_releases.read().isEmpty()
+
+
 @pytest.mark.parametrize(
     "write", [(Log, "add"), (Store, "append_organisations"), (Store, "append_monthly")]
 )
@@ -112,9 +130,11 @@ def test_a_fresh_run_completes_one_cut_off_after_any_write(open_store, releases,
 
 def test_files_of_a_killed_write_are_not_committed_by_the_next(open_store, releases, tmp_path):
     finished_task = "_temporary/0/task_202406150000_0001_m_000000"
-    for table, part in [("organisation", "part-0"), ("monthly_data", "period=2024-03/part-0")]:
-        path = tmp_path / "the store" / table / finished_task / f"{part}.parquet"
-        write_rows(path, table, [{"org_code": "A"}])
+    for table, part in [
+        ("organisation", f"{finished_task}/part-0"),
+        ("monthly_data", f"edition-000000/{finished_task}/period=2024-03/part-0"),
+    ]:
+        write_rows(tmp_path / "the store" / table / f"{part}.parquet", table, [{"org_code": "A"}])
     store = open_store()
     load.load_due(store, releases, RUN_DATE)
     assert_fully_loaded(store)
@@ -172,6 +192,8 @@ def test_revisions_replace_rows_once_and_only_in_their_periods(store, open_store
     assert repair.apply_revisions(store, releases, due).isEmpty()
     revised = [("2024-03", "A", 2), ("2024-03", "B", 30), *LOADED[2:]]
     assert figures(store) == figures(open_store()) == revised
+    with pytest.raises(Exception, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        store.spark.read.parquet((store.folder / "monthly_data").path)
 
 
 def test_a_reload_replaces_whole_periods_and_loads_go_on(spark, store, open_store, releases):

@@ -8,7 +8,7 @@ import pytest
 
 from care_trends import schema
 from care_trends.session import settings
-from care_trends.sources.code_list import read_code_list, write_code_list
+from care_trends.sources.code_list import publish_code_list, read_code_list, write_code_list
 from care_trends.sources.outputs import Log, publish, read_published
 from care_trends.sources.release_folder import ReleaseFolder, write_release_files
 from care_trends.sources.releases import Release, release_calendar
@@ -51,6 +51,14 @@ def test_line_numbers_are_exact_across_splits(spark, folder, tmp_path, split_byt
     assert found == [(p, n, f"C{n}") for p in ("2024-03", "2024-04") for n in range(2, 60) if n % 7]
 
 
+def test_lines_are_refused_if_they_are_not_split_as_they_were_counted(spark, folder, tmp_path):
+    write_csv(tmp_path / path_of("2024-03"), [line("2024-03", f"C{n}") for n in range(60)])
+    lines = ReleaseFolder(folder).parsed_lines(ReleaseFolder(folder).due(RUN_DATE))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        with pytest.raises(Exception, match="changed while it was being read"):
+            rows_of(lines, "line_no")
+
+
 def test_a_mirrored_release_keeps_its_order_across_parts(spark, folder, tmp_path):
     texts = [line("2024-03", f"C{n}") for n in range(200)]
     lines = frame(spark, "release_lines", [(7, 3 * n + 2, t) for n, t in enumerate(texts)][::-1])
@@ -81,6 +89,13 @@ def test_a_large_code_list_replaces_the_last_and_has_a_header_per_part(spark, fo
     assert all(part.read_bytes().startswith(b"OrgCode,") for part in parts)
 
 
+def test_the_code_list_is_published_again_only_when_a_row_differs(spark, folder):
+    directories = [[], [], [("A", "X", "N")], [("A", "X", "N")], [("A", "X", "M")]]
+    lists = [publish_code_list(frame(spark, "organisation", rows), folder) for rows in directories]
+    assert [published.was_written for published in lists] == [True, False, True, False, True]
+    assert len({published.location.path for published in lists}) == len(folder.names()) == 3
+
+
 def test_the_code_list_is_read_by_heading(folder, tmp_path):
     write_csv(tmp_path / "edition-000001/list.csv", ["OrgName,OrgCode,ParentOrg", "N,01,P"])
     (tmp_path / "edition-000001/_SUCCESS").touch()

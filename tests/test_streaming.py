@@ -7,15 +7,28 @@ from contextlib import suppress
 
 import pytest
 
+from care_trends.operators.joins import hot_keys
 from care_trends.session import settings
 from care_trends.sources.code_list import read_code_list
 from care_trends.sources.outputs import read_published
 from care_trends.streaming.alerts import alert_on_record_waits
+from care_trends.streaming.boards import maintain_boards
 from care_trends.streaming.ingest import ingest_landed_files
 from care_trends.streaming.requests import serve_requests
-from care_trends.streaming.runner import Feed
-from care_trends.streaming.summaries import maintain_boards, maintain_period_totals
-from tests.support import HEADER, frame, line, report, rows_of, series, write_csv, write_rows
+from care_trends.streaming.runner import Feed, Staging
+from care_trends.streaming.totals import maintain_period_totals
+from tests.support import (
+    HEADER,
+    LARGE_TABLES,
+    frame,
+    line,
+    path_of,
+    report,
+    rows_of,
+    series,
+    write_csv,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -39,6 +52,25 @@ def deliver(tmp_path):
     return write
 
 
+@pytest.fixture
+def registered():
+    """The ids of the usable versions, which a test may change while a stream runs."""
+    return {1, 2}
+
+
+@pytest.fixture
+def usable(spark, registered):
+    return lambda: frame(spark, "release_files", [(n,) for n in registered.copy()])
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """What each read of a staging table asked for."""
+    reads, read = [], Staging.read
+    monkeypatch.setattr(Staging, "read", lambda *args: reads.append(args[1]) or read(*args))
+    return reads
+
+
 def forget_last_commit(tmp_path):
     """Leave the progress as a crash before the last commit would, so that batch is replayed."""
     (commits,) = tmp_path.glob("work/progress*/commits")
@@ -66,6 +98,27 @@ def test_ingest_follows_file_ids_and_adds_each_key_once(spark, store, feed, work
     assert set_aside == [(10, 3, "cut off,")]
 
 
+def test_ingest_takes_the_publishers_files_and_reports_others(
+    store, feed, work, tmp_path, caplog, partitions_read
+):
+    def land(path, *lines):
+        write_csv(tmp_path / "feed" / path, [HEADER, *lines])
+
+    ingest_landed_files(feed, store, work)
+    land(path_of("2021-02"), line("2021-02", "A", twelve_plus=1))
+    land("1999/é +%41/Monthly-AE-April-2021 (2).CSV", *(line("2021-02", code) for code in "AB"))
+    land("2021/03/figures.xls", line("2021-02", "STRAY"))
+    assert ingest_landed_files(feed, store, work) == ["2021/03/figures.xls"]
+    assert "skipped 2021/03/figures.xls" in caplog.text
+
+    land(path_of("2021-02"), line("2021-01", "A", twelve_plus=2), line("2021-02", "A"))
+    land(path_of("2021-03"), line("2021-03", "B", twelve_plus=3))
+    ingest_landed_files(feed, store, work)
+    assert rows_of(store.monthly, "org_code", "twelve_plus") == list(zip("AABB", (1, 2, 0, 3)))
+    assert [len(parts) for parts in partitions_read] == [2, 1]
+    assert len(store.code_list.names()) == 2
+
+
 def test_ingest_copes_with_no_file_and_with_an_empty_one(store, feed, work, tmp_path):
     ingest_landed_files(feed, store, work)
     write_csv(tmp_path / "feed/1.csv", [])
@@ -73,16 +126,14 @@ def test_ingest_copes_with_no_file_and_with_an_empty_one(store, feed, work, tmp_
     assert store.monthly.isEmpty() and read_code_list(store.code_list).isEmpty()
 
 
-def test_a_summary_is_the_same_after_a_run_with_nothing_new(spark, feed, work, deliver):
-    usable = spark.range(2).toDF("file_id")
+def test_a_summary_is_the_same_after_a_run_with_nothing_new(usable, feed, work, deliver):
     assert maintain_period_totals(feed, usable, work).isEmpty()
     deliver("release_lines", [(1, 2, line("2024-01", "A"))])
     for _ in range(2):
         assert rows_of(maintain_period_totals(feed, usable, work)) == [("2024-01", 1, 1, 0, 0)]
 
 
-def test_an_earlier_line_arriving_later_corrects_the_totals(spark, feed, work, deliver, tmp_path):
-    usable = spark.range(1, 3).toDF("file_id")
+def test_an_earlier_line_arriving_later_corrects_the_totals(usable, feed, work, deliver, tmp_path):
     deliver("release_lines", [(2, 2, line("2024-01", "A", twelve_plus=50, emergency_other=1))])
     assert rows_of(maintain_period_totals(feed, usable, work)) == [("2024-01", 1, 1, 1, 50)]
 
@@ -92,6 +143,23 @@ def test_an_earlier_line_arriving_later_corrects_the_totals(spark, feed, work, d
     assert rows_of(maintain_period_totals(feed, usable, work)) == [("2024-01", 3, 2, 7, 4)]
 
 
+def test_totals_are_redone_only_where_lines_or_versions_changed(
+    usable, registered, feed, work, deliver, partitions_read
+):
+    def lines_per_period():
+        return dict(rows_of(maintain_period_totals(feed, usable, work), "period", "n_lines"))
+
+    assert lines_per_period() == {}
+    deliver("release_lines", [(n, 2, line(f"2024-0{n}", "A")) for n in (1, 2, 3)])
+    assert lines_per_period() == {"2024-01": 1, "2024-02": 1}
+    partitions_read.clear()
+    deliver("release_lines", [(2, 3, line("2024-02", "B"))])
+    assert lines_per_period() == {"2024-01": 1, "2024-02": 2}
+    registered ^= {1, 3}
+    assert lines_per_period() == {"2024-02": 2, "2024-03": 1}
+    assert partitions_read == [["2024-02"], ["2024-01", "2024-03"]]
+
+
 def test_a_new_period_disqualifies_a_code_and_a_late_row_restores_it(spark, feed, work, deliver):
     organisation = frame(spark, "organisation", [("A", None, "ALPHA")])
 
@@ -106,7 +174,7 @@ def test_a_new_period_disqualifies_a_code_and_a_late_row_restores_it(spark, feed
     assert boards_after(late) == [("top_emergency", 15), ("top_long_wait", 3)]
 
 
-def test_a_running_stream_publishes_as_batches_arrive(spark, feed, work, deliver):
+def test_a_running_stream_publishes_as_batches_arrive(spark, usable, registered, feed, work, deliver):
     def wait_for(n_lines):
         deadline = time.monotonic() + 90
         while time.monotonic() < deadline and not running.done():
@@ -118,11 +186,16 @@ def test_a_running_stream_publishes_as_batches_arrive(spark, feed, work, deliver
 
     live = Feed(feed.folder, interval_seconds=1)
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(maintain_period_totals, live, spark.range(2).toDF("file_id"), work)
+        running = pool.submit(maintain_period_totals, live, usable, work)
         try:
             for n_lines in (1, 2):
                 deliver("release_lines", [(1, n_lines + 1, line("2024-01", "A"))])
                 wait_for(n_lines)
+            registered.add(7)
+            deliver("release_lines", [(n, 2, line("2024-01", "A")) for n in (7, 8)])
+            wait_for(3)
+            registered.add(8)
+            wait_for(4)
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -132,19 +205,39 @@ def test_a_running_stream_publishes_as_batches_arrive(spark, feed, work, deliver
 def test_peaks_survive_restarts_and_each_alert_is_raised_once(feed, work, deliver, tmp_path):
     deliver("monthly_data", series("A", "twelve_plus", [5, 5, None, 2]))
     deliver("monthly_data", series("B", "twelve_plus", [-2, 0, 1]))
-    alerts = alert_on_record_waits(feed, work, n_shards=1)
+    alerts = alert_on_record_waits(feed, work)
     assert rows_of(alerts) == [("B", "2021-03", 1, 0, "2021-02")]
 
     forget_last_commit(tmp_path)
     deliver("monthly_data", series("A", "twelve_plus", [5, 2**62, 2**62 + 1], first="2030-01"))
     deliver("monthly_data", series("B", "twelve_plus", [-2, 0, 1]))
-    assert rows_of(alert_on_record_waits(feed, work, n_shards=500)) == [
+    assert rows_of(alert_on_record_waits(feed, work)) == [
         ("A", "2030-02", 2**62, 5, "2021-01"),
         ("A", "2030-03", 2**62 + 1, 2**62, "2030-02"),
         ("B", "2021-03", 1, 0, "2021-02"),
     ]
 
 
+def test_alert_state_is_one_peak_per_code_after_an_empty_start(spark, feed, work, deliver):
+    assert alert_on_record_waits(feed, work).isEmpty()
+    deliver("monthly_data", [r for n in range(500) for r in series(f"C{n}", "twelve_plus", [1, n])])
+    assert alert_on_record_waits(feed, work).count() == 498
+    state = spark.read.format("statestore").load((work / "progress").path)
+    sizes = [size for (size,) in state.selectExpr("length(to_json(value))").collect()]
+    assert len(sizes) == 500 and max(sizes) < 100
+
+
+def test_a_code_that_turns_hot_later_is_split(spark, feed, work, deliver, monkeypatch):
+    monkeypatch.setattr(hot_keys, "__defaults__", (100,))
+    tables = frame(spark, "monthly_data", []), frame(spark, "organisation", [("A", None, None)])
+    with settings(spark, LARGE_TABLES):
+        assert serve_requests(feed, *tables, work).isEmpty()
+        deliver("trend_requests", [(n, None, "3", "A") for n in range(10_000)])
+        answers = serve_requests(feed, *tables, work)
+    per_task = [n for _, n in rows_of(answers.groupBy("_metadata.file_name").count())]
+    assert sum(per_task) == 10_000 and max(per_task) < 2000
+
+
 def test_no_request_is_answered_twice_across_a_restart(spark, feed, work, deliver, tmp_path):
     organisation = frame(spark, "organisation", [("A", None, None), ("SILENT", None, None)])
     monthly = frame(spark, "monthly_data", series("A", "twelve_plus", [4, None]))
