@@ -1,9 +1,12 @@
 """Checks on release files, to run before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from care_trends.schema import MEASURES
+from care_trends.operators.dedup import first_per_key
+from care_trends.operators.joins import lookup
+from care_trends.operators.series import indicators
+from care_trends.schema import MEASURES, MONTHLY_KEY
 
 
 def assess_releases(parsed: DataFrame, versions: DataFrame) -> DataFrame:
@@ -61,3 +64,27 @@ def reconcile_totals(parsed: DataFrame) -> DataFrame:
                 WHEN stated = added_up THEN 'match'
                 ELSE 'mismatch' END AS outcome""",
     )
+
+
+def missed_rows(valid: DataFrame, skipped: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Add to each ``skipped`` version its keys, and those that are neither stored nor due.
+
+    ``valid`` holds the lines of all usable versions; those that aren't skipped are due. Once each
+    file is down to a line per key, a key has no more rows than there are files.
+    """
+    lines = indicators(valid, "file_id", "line_no").drop("twelve_plus")
+    firsts = first_per_key(lines, ["file_id", *MONTHLY_KEY], ["line_no"])
+    stored = monthly.selectExpr(*MONTHLY_KEY, "true AS is_stored")
+    is_due = F.bool_or(F.isnull("reason")).over(Window.partitionBy(*MONTHLY_KEY))
+    losses = (
+        lookup(firsts, skipped.select("file_id", "reason"), ["file_id"], "left")
+        .join(stored, list(MONTHLY_KEY), "left")
+        .withColumn("is_missed", F.isnull("is_stored") & ~is_due)
+        .groupBy("file_id")
+        .agg(
+            F.expr("count(*) AS n_keys"),
+            F.expr("count_if(is_missed) AS n_missed"),
+            F.expr("sum(if(is_missed, emergency_sum, 0)) AS emergency_missed"),
+        )
+    )
+    return skipped.join(losses, "file_id", "left").fillna(0)

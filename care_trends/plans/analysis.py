@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from care_trends.operators import breakdowns, distribution, statistics, store_checks, time_series
+from care_trends.operators.like_for_like import like_for_like
 from care_trends.sources.outputs import publish
 from care_trends.sources.tables import Tables
 from care_trends.storage import output_folder
@@ -111,3 +112,9 @@ def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def emergency_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month in which each organisation's admissions most clearly stepped to a new level."""
     return statistics.level_shifts(Tables(spark, data_dir).monthly)
+
+
+def like_for_like_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly change among those who reported both months, chained into an index."""
+    tables = Tables(spark, data_dir)
+    return like_for_like(tables.monthly, tables.organisation)

@@ -246,3 +246,27 @@ FROM cells c JOIN waits w
     ON c.parent_org IS NOT DISTINCT FROM w.parent_org AND w.t BETWEEN c.t - 11 AND c.t
 GROUP BY ALL
 """
+
+LIKE_FOR_LIKE_TRENDS = f"""
+WITH {_SERIES},
+used AS (
+    SELECT org_code, parent_org, i, unnest(['emergency_sum', 'twelve_plus']) AS indicator,
+        unnest([total, twelve_plus]) AS v
+    FROM series JOIN organisation USING (org_code) JOIN periods USING (period)
+),
+steps AS (
+    SELECT c.indicator, c.parent_org, p.period,
+        count(*) FILTER (a.v IS NOT NULL AND b.v IS NOT NULL) AS n_matched,
+        coalesce(sum(a.v) FILTER (b.v IS NOT NULL), 0)::BIGINT AS matched_before,
+        coalesce(sum(b.v) FILTER (a.v IS NOT NULL), 0)::BIGINT AS matched_now,
+        coalesce(sum(b.v) FILTER (a.v IS NULL), 0)::BIGINT AS joined_sum,
+        coalesce(sum(a.v) FILTER (b.v IS NULL), 0)::BIGINT AS left_sum
+    FROM (SELECT DISTINCT org_code, parent_org, indicator FROM used) c JOIN periods p ON p.i > 1
+    LEFT JOIN used a ON a.org_code = c.org_code AND a.indicator = c.indicator AND a.i = p.i - 1
+    LEFT JOIN used b ON b.org_code = c.org_code AND b.indicator = c.indicator AND b.i = p.i
+    GROUP BY ALL
+)
+SELECT *, 100 * product(if(matched_before > 0 AND matched_now > 0, matched_now / matched_before, 1))
+    OVER (PARTITION BY indicator, parent_org ORDER BY period) AS chain_index
+FROM steps
+"""

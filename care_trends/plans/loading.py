@@ -1,6 +1,7 @@
 """The load and repair jobs, each run on a scratch store and answered from what it wrote."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from care_trends.operators.store_checks import column_fill, totals_by_period
 from care_trends.plans.defaults import ORG_CODE, RUN_DATE
 from care_trends.plans.scratch import scratch_database, scratch_store
 from care_trends.schema import MONTHLY_KEY
-from care_trends.sources.code_list import read_code_list, write_code_list
+from care_trends.sources.code_list import read_code_list, read_edition, write_code_list
 from care_trends.sources.release_folder import write_release_files
 from care_trends.sources.store import MONTHLY_DATA, ORGANISATION, Store
 from care_trends.sources.tables import Tables
@@ -114,6 +115,27 @@ def export_code_list(spark: SparkSession, data_dir: str, output: str | None = No
     return read_code_list(folder)
 
 
+def publish_current_code_list(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = date(2024, 1, 15),
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """The code list that a first run, a later one and a repeat of that one each point users to."""
+    tables = Tables(spark, data_dir)
+    archive = tables.archive
+    database = scratch_store(spark, tables.organisation).name
+
+    def run(run_no: int, day: date) -> DataFrame:
+        store = Store.open(spark, database)
+        load.load_organisations(store, archive, archive.due(day))
+        location, was_written = load.export_code_list(store)
+        records = read_edition(location).drop("csv_line")
+        return records.selectExpr(f"{run_no} AS run_no", "*", f"{was_written} AS was_written")
+
+    return reduce(DataFrame.union, map(run, (1, 2, 3), (first_run, run_date, run_date)))
+
+
 def upsert_revised_figures(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -124,3 +124,21 @@ SELECT period, (SELECT count(*) FROM monthly_data m WHERE m.period = r.period) A
     sum(total)::BIGINT AS emergency_sum
 FROM repaired r GROUP BY period
 """
+
+PUBLISH_CURRENT_CODE_LIST = f"""
+WITH runs(run_no, run_date) AS (
+    VALUES (1, DATE '2024-01-15'), (2, DATE '{RUN_DATE}'), (3, DATE '{RUN_DATE}')
+),
+{PARSED_LINES}, {due_releases("SELECT DISTINCT run_date FROM runs")},
+directory AS (
+    SELECT org_code, parent_org, org_name, 1 AS since FROM organisation
+    UNION ALL
+    SELECT org_code, parent_org, org_name, run_no
+    FROM valid JOIN due USING (file_id) JOIN runs USING (run_date)
+    ANTI JOIN organisation USING (org_code)
+    QUALIFY row_number() OVER (PARTITION BY org_code ORDER BY run_no, release_month, line_no) = 1
+)
+SELECT run_no, nullif(org_code, '') AS org_code, nullif(parent_org, '') AS parent_org,
+    nullif(org_name, '') AS org_name, run_no IN (SELECT since FROM directory) AS was_written
+FROM runs JOIN directory ON since <= run_no
+"""

@@ -13,7 +13,7 @@ from care_trends.sources.outputs import publish
 from care_trends.sources.releases import FIRST_RELEASE
 from care_trends.sources.store import quarantine_log
 from care_trends.sources.tables import Tables
-from care_trends.storage import output_folder
+from care_trends.storage import checkpoint, output_folder
 
 
 def release_availability(
@@ -23,6 +23,16 @@ def release_availability(
     return Tables(spark, data_dir).archive.availability(run_date, start)
 
 
+def skipped_release_files(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every file version that a run passes over, why, and the monthly rows missed as a result."""
+    tables = Tables(spark, data_dir)
+    archive = tables.archive
+    valid = valid_lines(parse_lines(archive.usable_lines()))
+    return release_checks.missed_rows(valid, checkpoint(archive.skipped(run_date)), tables.monthly)
+
+
 def stage_raw_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every usable file's data lines to a staging table as 22 unchecked text fields."""
     lines = Tables(spark, data_dir).archive.usable_lines()

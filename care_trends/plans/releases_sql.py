@@ -8,6 +8,7 @@ from care_trends.plans.common_sql import (
     per_measure,
     stored_plus,
 )
+from care_trends.plans.defaults import RUN_DATE
 from care_trends.schema import MEASURES, RELEASE_FIELDS
 
 RELEASE_AVAILABILITY = f"""
@@ -140,3 +141,28 @@ reach AS (
 )
 SELECT org_code, min(reached) AS lineage_code, count(*) AS n_codes FROM reach GROUP BY org_code
 """
+
+SKIPPED_RELEASE_FILES = f"""
+WITH {DUE_LINES},
+held AS (
+    SELECT period, org_code, true AS is_held FROM monthly_data
+    UNION SELECT period, org_code, true FROM due_lines
+),
+file_keys AS (
+    SELECT file_id, period, org_code, is_held, arg_min({EMERGENCY_SUM}, line_no) AS total
+    FROM valid LEFT JOIN held USING (period, org_code) GROUP BY ALL
+),
+skipped AS (
+    SELECT file_id, file_path,
+        CASE WHEN landed_at >= DATE '{RUN_DATE}' THEN 'not_landed'
+             WHEN file_path NOT IN (SELECT path FROM calendar) THEN 'off_calendar'
+             WHEN file_id < max(file_id) FILTER (landed_at < DATE '{RUN_DATE}')
+                 OVER (PARTITION BY file_path) THEN 'superseded'
+             ELSE 'unusable' END AS reason
+    FROM release_files
+)
+SELECT file_id, file_path, reason, count(period) AS n_keys,
+    count(period) FILTER (is_held IS NULL) AS n_missed,
+    coalesce(sum(total) FILTER (is_held IS NULL), 0)::BIGINT AS emergency_missed
+FROM skipped ANTI JOIN due USING (file_id) LEFT JOIN file_keys USING (file_id) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from care_trends.operators import cohorts, ranking, series
 from care_trends.operators.cohorts import EMERGENCY_BOARD, LONG_WAIT_BOARD
 from care_trends.operators.ranking import TOP_N
 from care_trends.operators.requests import check_codes
+from care_trends.operators.suggestions import suggest_codes
 from care_trends.plans.defaults import ORG_CODE
 from care_trends.sources.code_list import read_code_list, write_code_list
 from care_trends.sources.outputs import publish
@@ -117,3 +118,10 @@ def answer_trend_requests(
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output)
     return save_answers(tables.requests, tables.monthly, tables.organisation, folder)
+
+
+def suggest_org_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organisation that each refused request probably meant, by a mistyped code or a name."""
+    tables = Tables(spark, data_dir)
+    refused = check_codes(tables.requests, tables.organisation).where("NOT is_valid")
+    return suggest_codes(refused.select("request_id", "org_code"), tables.organisation)

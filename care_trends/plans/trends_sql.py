@@ -1,5 +1,7 @@
 """The results of :mod:`care_trends.plans.trends`, stated in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from care_trends.plans.common_sql import EMERGENCY_SUM, boards, per_measure
 from care_trends.plans.defaults import ORG_CODE
 
@@ -107,3 +109,35 @@ SELECT DISTINCT request_id, org_code, period,
 FROM trend_requests JOIN organisation USING (org_code) JOIN monthly_data USING (org_code)
 WHERE menu_option IN ('3', '4')
 """
+
+_FOLDING = f"'{ascii_lowercase} ' || chr(160), '{ascii_uppercase}'"
+
+SUGGEST_ORG_CODES = f"""
+WITH refused AS (
+    SELECT DISTINCT request_id, org_code, nullif(translate(org_code, {_FOLDING}), '') AS t
+    FROM trend_requests ANTI JOIN organisation USING (org_code) WHERE menu_option IN ('3', '4')
+),
+known AS (
+    SELECT org_code AS stored, translate(org_code, {_FOLDING}) AS c,
+        translate(org_name, {_FOLDING}) AS n
+    FROM organisation
+),
+compared AS (
+    SELECT t, stored,
+        CASE WHEN t = c THEN 'code' WHEN t = n THEN 'name'
+             WHEN abs(length(t) - length(c)) > 1 THEN NULL
+             WHEN list_bool_or([
+                 t[:i] = c[:i] AND (t[i + 2:] IN (c[i + 1:], c[i + 2:]) OR t[i + 1:] = c[i + 2:])
+                 FOR i IN range(length(c) + 1)
+             ]) THEN 'near_code' END AS kind
+    FROM (SELECT DISTINCT t FROM refused), known
+),
+best AS (
+    SELECT t, kind, count(*) AS n_candidates, min(stored) AS suggested_code
+    FROM compared WHERE kind IS NOT NULL GROUP BY t, kind
+    QUALIFY kind = min(kind) OVER (PARTITION BY t)
+)
+SELECT request_id, org_code, coalesce(kind, 'none') AS match_kind,
+    coalesce(n_candidates, 0) AS n_candidates, suggested_code
+FROM refused LEFT JOIN best USING (t)
+"""
