@@ -11,6 +11,17 @@ from care_trends.storage import scratch_folder
 
 ROW_KEY = ("doc_id", "text_hash")
 
+# More labels than the world has languages mean that the column holds something else.
+MAX_LANGUAGES = 10_000
+
+# Options for storing large, compressed values in row groups small enough to be read at once.
+LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+}
+
 _ARROW_BATCH_BYTES = 4 * 1024 * 1024
 
 
@@ -28,6 +39,11 @@ def ascii_lower(column: Column | str) -> Column:
     return F.translate(column, ascii_uppercase, ascii_lowercase)
 
 
+def evaluated_once(column: Column) -> Column:
+    """A costly column through a one-row generator, which the optimiser won't copy to its users."""
+    return F.explode(F.array(column))
+
+
 def stored(frame: DataFrame, **options: str) -> DataFrame:
     """Write ``frame`` once as Parquet in the shared folder, free its shuffles and read it back."""
     spark = frame.sparkSession
@@ -37,9 +53,15 @@ def stored(frame: DataFrame, **options: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def require_few_languages(docs: DataFrame) -> None:
+    """Whatever is bounded for one language is then bounded for all, and may go to every task."""
+    if docs.select("lang").distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values: they aren't languages")
+
+
 def row_key() -> list[Column]:
     """Tells documents apart even where ids are null or repeated, without carrying their texts."""
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
 
 def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:

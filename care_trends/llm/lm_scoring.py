@@ -23,17 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import offsets_of
-from care_trends.llm.ngram_counts import (
-    BLOCK_BYTES,
-    END,
-    TOKENS_PER_SHARD,
-    Block,
-    corpus_counts,
-    token_blocks,
-    unpack,
-)
+from care_trends.llm.key_totals import MAX_FAN_OUT, Routing, totals_of
+from care_trends.llm.ngram_counts import BLOCK_BYTES, END, Block, corpus_counts, token_blocks
 
 HEAPS_EXPONENT = 0.75
+TOKENS_PER_SHARD = 1_000_000
 
 _ROOT = 0
 _LANE_TOKENS = 128
@@ -142,6 +136,7 @@ def score_documents(
     concentration: float = 4.0,
     block_bytes: int = BLOCK_BYTES,
     tokens_per_shard: int = TOKENS_PER_SHARD,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Learn from the documents for which ``trains`` is true (not null), and score every document.
 
@@ -154,17 +149,17 @@ def score_documents(
         raise ValueError("order and concentration must be positive")
     blocks = token_blocks(docs, trains, block_bytes)
     n_tokens, n_training = _totals(blocks, "n_tokens", "n_training")
-    n_shards = n_tokens // tokens_per_shard + 1
-    counts = [corpus_counts(blocks, n, n_shards) for n in range(1, order + 1)]
+    routing = Routing.over(n_tokens // tokens_per_shard + 1, max_fan_out)
+    counts = [corpus_counts(blocks, n, routing) for n in range(1, order + 1)]
     smoothing = Smoothing(n_training, *_totals(counts[0], "n_distinct"), concentration)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = [_counts_of_order(answers, n) for n in range(1, order + 1)]
-        return _score(block.to_pylist()[0], counts, smoothing)
+        by_order = (answers.filter(pc.equal(answers["order"], n)) for n in range(1, order + 1))
+        return _score(block.to_pylist()[0], list(map(totals_of, by_order)), smoothing)
 
     return (
         blocks.groupBy("block")
-        .cogroup(reduce(DataFrame.union, counts).groupBy("block"))
+        .cogroup(reduce(DataFrame.union, counts).groupBy("sender"))
         .applyInArrow(score_block, _SCORES)
         .withColumn("train_tokens", F.lit(n_training).cast("long"))
     )
@@ -174,11 +169,6 @@ def _totals(table: DataFrame, *columns: str) -> tuple[int, ...]:
     return tuple(total or 0 for total in table.agg(*map(F.sum, columns)).first())
 
 
-def _counts_of_order(answers: pa.Table, order: int) -> np.ndarray:
-    parts = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
-    return np.concatenate([np.empty(0, np.uint64), *map(unpack, parts.to_pylist())])
-
-
 def _score(row: dict, counts: list[np.ndarray], smoothing: Smoothing) -> pa.Table:
     block = Block.of(row)
     weights = BackoffAutomaton.build(block, counts, smoothing).traverse(block.tokens)

@@ -1,9 +1,8 @@
 """Counting every word n-gram of a corpus, and telling each block of it the counts that it needs.
 
-A block is a few megabytes of documents. It sends its distinct n-grams, as 64-bit hashes with its
-own counts, to the shards that own their hash ranges. A shard adds the counts up and answers each
-block in the order asked. So one shuffle both counts and looks up, an n-gram travels once per
-block however frequent it is, and no machine ever holds the vocabulary or the model.
+A block is a few megabytes of documents. It asks for the totals of its distinct n-grams, known by
+64-bit hashes, and contributes its own counts in doing so. No machine ever holds the vocabulary or
+the model.
 """
 
 from collections.abc import Iterator
@@ -13,31 +12,28 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import Words, combine, sliced
-from care_trends.llm.frames import stored, whole_text
+from care_trends.llm.frames import LARGE_ROWS, stored, whole_text
+from care_trends.llm.key_totals import (
+    REQUESTS,
+    Routing,
+    answer_requests,
+    pack,
+    pack_sorted,
+    unpack,
+    unpack_sorted,
+)
 
 # The token that ends a document, and thereby stands for the start of the next one.
 END = 0
 
 BLOCK_BYTES = 5 * 1024 * 1024
-TOKENS_PER_SHARD = 1_000_000
 
 _BLOCKS = """doc_ids array<long>, trains array<boolean>, n_tokens long, n_training long,
     tokens binary, hashes binary"""
-_REQUESTS = "shard long, block long, hashes binary, counts binary"
-_ANSWERS = "shard long, block long, counts binary, n_distinct long"
-
-# The rows are large and already compressed; keep row groups small enough to be read at once.
-_LARGE_ROWS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(16 * 1024 * 1024),
-    "parquet.page.size.row.check.min": "1",
-}
 
 
 @dataclass(frozen=True)
@@ -63,7 +59,7 @@ class Block:
     @classmethod
     def of(cls, row: dict) -> "Block":
         tokens = unpack(row["tokens"]).astype(np.int32)
-        return cls(tokens, np.cumsum(unpack(row["hashes"])), np.array(row["trains"]))
+        return cls(tokens, unpack_sorted(row["hashes"]), np.array(row["trains"]))
 
     @property
     def lengths(self) -> np.ndarray:
@@ -89,33 +85,16 @@ def token_blocks(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES
         whole_text().alias("text"),
     )
     blocks = texts.mapInArrow(partial(_encode_blocks, block_bytes), _BLOCKS)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
+    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
 
 
-def corpus_counts(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
+def corpus_counts(blocks: DataFrame, order: int, routing: Routing) -> DataFrame:
     """How often the training documents of all blocks hold each block's n-grams of this order.
 
-    A block's ``counts``, unpacked in order of ``shard``, line up with its ``Grams.hashes``.
-    ``n_distinct`` adds up to the number of different n-grams in the training documents.
+    The totals in the answers to a block, as ``sender``, line up with its ``Grams.hashes``.
     """
-    requests = blocks.mapInArrow(partial(_requests, order, n_shards), _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(_answers, _ANSWERS)
-    return stored(answers, **_LARGE_ROWS).withColumn("order", F.lit(order))
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers byte plane by byte plane, so that unused high bytes cost nothing."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
-
-
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    return pack(np.diff(hashes, prepend=np.uint64(0)))
+    requests = blocks.mapInArrow(partial(_requests, order, routing), REQUESTS)
+    return stored(answer_requests(requests, routing), **LARGE_ROWS).withColumn("order", F.lit(order))
 
 
 def _encode_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,45 +111,17 @@ def _encode_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 "n_tokens": [(words.lengths + 1).sum()],
                 "n_training": [(words.lengths + 1)[trains].sum()],
                 "tokens": [pack(np.insert(places[words.ids], words.offsets, END))],
-                "hashes": [_pack_sorted(hashes)],
+                "hashes": [pack_sorted(hashes)],
             }
         )
 
 
 def _requests(
-    order: int, n_shards: int, batches: Iterator[pa.RecordBatch]
+    order: int, routing: Routing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         block = Block.of(row)
         grams = block.grams(order)
-        if not len(grams.hashes):
-            continue
         is_counted = np.append(False, np.repeat(block.trains, block.lengths))
         counts = np.bincount(grams.ids[is_counted[grams.ends]], minlength=len(grams.hashes))
-        shards, starts = np.unique((grams.hashes >> 32) * n_shards >> 32, return_index=True)
-        yield pa.record_batch(
-            {
-                "shard": shards.astype(np.int64),
-                "block": np.full(len(shards), row["block"]),
-                "hashes": list(map(_pack_sorted, np.split(grams.hashes, starts)[1:])),
-                "counts": list(map(pack, np.split(counts, starts)[1:])),
-            }
-        )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    asked = [np.cumsum(unpack(packed.as_py())) for packed in requests["hashes"]]
-    counts = np.concatenate([unpack(packed.as_py()) for packed in requests["counts"]])
-    _, ids = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(ids, counts).astype(np.int64)
-    answers = np.split(totals[ids], np.cumsum([len(hashes) for hashes in asked])[:-1])
-    n_distinct = np.zeros(len(asked), np.int64)
-    n_distinct[0] = np.count_nonzero(totals)
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": list(map(pack, answers)),
-            "n_distinct": n_distinct,
-        }
-    )
+        yield from routing.requests(row["block"], grams.hashes, counts).to_batches()

@@ -45,16 +45,17 @@ class PlainModel:
         )
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 10**7), (3, 10**7), (3, 4000), (4, 20_000)])
-def test_scores_equal_the_definition_however_the_work_is_cut(docs, rows, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, fan_out", [(1, 10**7, 99), (2, 4000, 2), (3, 4000, 99), (4, 20_000, 99)]
+)
+def test_scores_equal_the_definition_however_work_is_cut(docs, rows, order, block_bytes, fan_out):
     def trains(doc_id):
         return doc_id is not None and doc_id % 4 != 0
 
     model = PlainModel([text for doc_id, text, _ in rows if trains(doc_id)], order)
     expected = [(doc_id, trains(doc_id), *model.describe(text)) for doc_id, text, _ in rows]
-    scored = score_documents(
-        docs, F.col("doc_id") % 4 != 0, order, block_bytes=block_bytes, tokens_per_shard=7000
-    )
+    cuts = {"block_bytes": block_bytes, "tokens_per_shard": 7000, "max_fan_out": fan_out}
+    scored = score_documents(docs, F.col("doc_id") % 4 != 0, order, **cuts)
     assert rows_of(scored) == about(expected, 1e-10)
 
 
