@@ -2,8 +2,8 @@
 
 A model would learn such a text by heart, and then find it too predictable to be prose. Texts that
 share a MinHash value form a family, as copies always do and near copies mostly do. Every document
-is counted, but a family's members share the weight of a ten-thousandth of their language's
-documents, or of one document if that is more.
+is counted, but a family's members share the weight of a thousandth of their language's documents,
+or of one document if that is more.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,7 @@ from care_trends.llm.arrays import (
 from care_trends.llm.frames import stored
 from care_trends.operators.joins import lookup
 
-SHARES_PER_LANGUAGE = 10_000
+SHARES_PER_LANGUAGE = 1000
 
 # A near copy escapes its family only if the edits change all of these values.
 _MIN_HASHES = 3
@@ -46,7 +46,7 @@ class WeightedTexts(NamedTuple):
 
 
 def find_crowds(texts: DataFrame) -> HashArray:
-    """The members' weight for each family that exceeds its share: under 30,000 in a language."""
+    """The members' weight for each family that exceeds its share: under 3,000 in a language."""
     sizes = stored(
         texts.mapInArrow(_list_families, "language long, family long")
         .groupBy("language", "family")

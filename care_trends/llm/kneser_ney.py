@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import HashArray, Words, combine, find, hash_array
 from care_trends.llm.crowds import find_crowds, weighted_texts
-from care_trends.llm.frames import stored, whole_text
+from care_trends.llm.frames import require_few_languages, stored, whole_text
 from care_trends.llm.word_shapes import N_SHAPES, word_shapes
 from care_trends.operators.joins import lookup
 
@@ -59,15 +59,26 @@ class KneserNeyModel:
         if not 1 <= order <= 3:
             raise ValueError("order must be 1, 2 or 3, which bounds the size of a model")
         texts = docs.select(language_key(), whole_text().alias("text"))
+        require_few_languages(docs)
         crowds = find_crowds(texts)
         vocabulary = stored(_function_words(texts, crowds))
         count = partial(_count_grams, order, _vocabulary_array(vocabulary), crowds)
         counts = stored(_whole_counts(texts.mapInArrow(count, "language long, gram long, n double")))
         return cls(order, crowds, vocabulary, _discounted(stored(_with_lower_orders(counts, order))))
 
-    def arrays(self) -> dict[str, HashArray]:
+    def portions(self, max_grams: int) -> list[list[int]]:
+        """The languages in groups whose models are measured to fit ``max_grams``, or else alone."""
+        groups, size = [[]], 0
+        for language, n_grams in sorted(self.grams.groupBy("language").count().collect()):
+            if groups[-1] and size + n_grams > max_grams:
+                groups, size = [*groups, []], 0
+            groups[-1].append(language)
+            size += n_grams
+        return groups
+
+    def arrays(self, languages: list[int]) -> dict[str, HashArray]:
         """The sorted hash arrays for :class:`Scorer`: at most 26 MB for each language."""
-        grams = self.grams.toArrow()
+        grams = self.grams.where(F.col("language").isin(languages)).toArrow()
         language, order, gram = (grams[key].to_numpy() for key in ("language", "order", "gram"))
         contexts = _gram_hash(language, order, gram // N_TOKENS)
         return {

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import code_points, offsets_of, sliced, sliced_udf, struct_of
-from care_trends.llm.frames import stored, unused_name, whole_text
+from care_trends.llm.frames import evaluated_once, require_few_languages, unused_name, whole_text
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -24,9 +24,6 @@ PROFILE_SIZE = 400
 # Below this, a text shares next to nothing with any learned language.
 MIN_SCORE = 0.2
 
-# More labels than the world has languages mean that the column holds something else.
-MAX_LANGUAGES = 10_000
-
 _SPACE = ord(" ")
 _POINT_BITS = 21
 
@@ -72,18 +69,18 @@ class LanguageProfiles:
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
     """Count every n-gram of every document that has a ``lang``."""
+    require_few_languages(docs)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    ranked = stored(
+    entries = (
         labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .select("lang", "gram", F.row_number().over(by_frequency).alias("rank"))
         .where(F.col("rank") <= size)
+        .toArrow()
+        .sort_by("gram")
     )
-    if ranked.where("rank = 1").count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values: they aren't languages")
-    entries = ranked.toArrow().sort_by("gram")
     languages = entries["lang"].unique().sort()
     owners = pc.index_in(entries["lang"], languages).to_numpy()
     grams, ranks = entries["gram"].to_numpy(), entries["rank"].to_numpy() - 1
@@ -101,9 +98,8 @@ def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataF
         return docs.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(docs, "prediction")
     prediction = F.col(name)
-    # A generator keeps the optimiser from running the identification again for the filter.
     return (
-        docs.withColumn(name, F.explode(F.array(profiles.identify())))
+        docs.withColumn(name, evaluated_once(profiles.identify()))
         .where((prediction["score"] > 0) & (prediction["score"] >= min_score))
         .withColumn("lang", F.coalesce("lang", prediction["lang_pred"]))
         .drop(name)

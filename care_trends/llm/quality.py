@@ -7,7 +7,6 @@ predictable to be prose, as menus, keyword lists, shouting and runs of symbols a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -21,15 +20,14 @@ from care_trends.llm.arrays import HashArray, Words, run_sums, utf8_bytes
 from care_trends.llm.crowds import weighted_texts
 from care_trends.llm.frames import ROW_KEY, join_documents, row_key, stored, whole_text
 from care_trends.llm.kneser_ney import KneserNeyModel, Scorer, language_key
-from care_trends.llm.language_id import MAX_LANGUAGES
 
 SYMBOLS = b"#*$%&|<>"
 
-# The models of so many languages are broadcast together, which makes 208 MB at the very most.
-LANGUAGES_PER_PASS = 8
+# So many n-grams take about 100 MB, and are at least three whole languages.
+GRAMS_PER_BROADCAST = 8_000_000
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ", ".join(f"{name} long" for name in (*ROW_KEY, "language", "family", *_COUNTS))
+_MEASURES = " long, ".join((*ROW_KEY, "language", "family", *_COUNTS, "perplexity double"))
 
 
 @dataclass(frozen=True)
@@ -81,24 +79,18 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _measure(docs: DataFrame, order: int) -> DataFrame:
-    """Fit and apply the models of a few languages at a time, so a broadcast has a fixed bound."""
-    found = docs.select(language_key()).distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values: they aren't languages")
-    passes = list(batched(sorted(row.language for row in found), LANGUAGES_PER_PASS)) or [()]
-    parts = [_measure_pass(docs.where(language_key().isin(*keys)), order) for keys in passes]
-    return reduce(DataFrame.union, parts)
+    """Fit all languages at once, and score as many at a time as one broadcast holds."""
+    model = KneserNeyModel.fit(docs, order)
+    portions = model.portions(GRAMS_PER_BROADCAST)
+    return reduce(DataFrame.union, (_measure_languages(docs, model, some) for some in portions))
 
 
-def _measure_pass(docs: DataFrame, order: int) -> DataFrame:
-    model = KneserNeyModel.fit(docs, order)
-    arrays = docs.sparkSession.sparkContext.broadcast(model.arrays())
-    texts = docs.select(*row_key(), language_key(), whole_text().alias("text"))
+def _measure_languages(docs: DataFrame, model: KneserNeyModel, languages: list[int]) -> DataFrame:
+    arrays = docs.sparkSession.sparkContext.broadcast(model.arrays(languages))
     measured = stored(
-        texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-            partial(_measure_batches, order, model.crowds, arrays),
-            f"{_MEASURES}, perplexity double",
-        )
+        docs.select(*row_key(), language_key(), whole_text().alias("text"))
+        .where(F.col("language").isin(languages))
+        .mapInArrow(partial(_measure_batches, model.order, model.crowds, arrays), _MEASURES)
     )
     arrays.unpersist()
     return measured

@@ -85,9 +85,9 @@ def plain_perplexities(texts):
 
 @pytest.fixture(scope="module")
 def judged(docs):
-    """The four languages, null among them, are modelled in two passes."""
+    """The four languages, null among them, are scored in several passes."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(quality, "LANGUAGES_PER_PASS", 3)
+        patch.setattr(quality, "GRAMS_PER_BROADCAST", 6000)
         return quality.judge_quality(docs)
 
 
@@ -107,8 +107,8 @@ def test_perplexities_equal_those_of_a_plain_model_per_language(judged, rows):
 
 
 def test_the_model_is_a_distribution_after_seen_and_unseen_contexts(docs):
-    scorer = Scorer(3, **KneserNeyModel.fit(docs).arrays())
     english = int(hash_texts(pa.array(["en"])).view(np.int64)[0])
+    scorer = Scorer(3, **KneserNeyModel.fit(docs).arrays([english]))
     chances = scorer.probabilities(english, np.arange(N_TOKENS**3)).reshape(-1, N_TOKENS)
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-5) and chances.min() > 0
     unlearned = scorer.perplexities(0, Words.of(pa.array(["any text", ""])))
