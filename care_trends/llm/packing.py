@@ -80,27 +80,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     turn = queued[name] - seats["first_place"]
     is_seat = (queued["length"] == seats["length"]) & turn.between(0, seats["n_places"] - 1)
     sequence = F.call_function("div", turn, seats["per_sequence"])
-    return queued.join(broadcast_if_small(seats), is_seat).select(
-        *(queued[column] for column in pieces.columns),
+    seated = queued.join(broadcast_if_small(seats), is_seat).select(
+        queued["*"],
         (seats["first_sequence"] + sequence).alias("sequence_id"),
         (seats["offset"] + turn % seats["per_sequence"] * seats["length"]).alias("offset"),
     )
+    return seated.drop(name)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join the binary ``ids`` of packed pieces: a row per sequence, with its pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            "length",
-            F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias(
-                "ids"
-            ),
-        )
+        .withColumns({"offsets": F.col("pieces.offset"), "ids": joined})
+        .drop("pieces")
     )
 
 

@@ -9,7 +9,7 @@ that no rule knows, and those vouch for further patterns.
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import sliced_udf
@@ -85,13 +85,16 @@ def redact_personal_data(
 ) -> DataFrame:
     """All rows and columns, with a tag such as ``<EMAIL>`` in place of each span of ``text``.
 
-    Overlapping spans share the first one's tag. Null and clean texts stay as they are.
+    Overlapping spans share the first one's tag, and any ``n_chars`` follows the new text. Rows with
+    a null or clean text stay as they are.
     """
     name = unused_name(docs, "spans")
     marked = extract_personal_data(docs, known, rules).attach(docs, name)
     affected = F.when(F.size(name) > 0, F.make_valid_utf8("text"))
     redacted = sliced_udf(_redact_texts, "string")(affected, name)
-    return marked.withColumn("text", F.coalesce(redacted, "text")).drop(name)
+    changes = {"text": redacted, "n_chars": F.length(redacted)}
+    updated = {key: F.coalesce(value, key) for key, value in changes.items() if key in docs.columns}
+    return marked.withColumns(updated).drop(name)
 
 
 def _graph(docs: DataFrame, mentions: DataFrame, rules: Bootstrap) -> DataFrame:

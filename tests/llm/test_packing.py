@@ -81,9 +81,9 @@ def test_every_id_is_packed_once_and_only_first_pieces_are_short(docs, rows, enc
 
 def test_it_fills_sequences_that_first_fit_decreasing_would_not(spark):
     lengths = [5, 4, 4, 3, 2, 2] * 300 + [10] * 1000
-    pieces = spark.createDataFrame([(n, "x", "y") for n in lengths], ["length", "place", "offset"])
-    packed = pack_pieces(pieces, 10)
-    assert packed.columns == ["length", "place", "sequence_id", "offset"]
+    columns = ["length", "place", "odd.name", "sequence_id", "offset"]
+    packed = pack_pieces(spark.createDataFrame([(n, *"wxyz") for n in lengths], columns), 10)
+    assert packed.columns == columns
     assert filled(packed, 10) == [10] * 1600
 
 

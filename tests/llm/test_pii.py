@@ -108,8 +108,8 @@ def test_known_values_are_seeds_too(spark, planted, monkeypatch):
 
 def test_redaction_replaces_spans_and_nothing_else(spark, rows):
     private = [(5000, f"é 1.2.3.4@a.example, {CARD}.", "en")] * 2
-    docs = documents(spark, rows + private)
+    docs = documents(spark, rows + private).selectExpr("*", "-1L AS n_chars")
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns
-    expected = rows + [(5000, "é <EMAIL>, <CARD>.", "en")] * 2
-    assert rows_of(redacted, "doc_id", "text", "lang") == in_order(expected)
+    expected = [(*row, -1) for row in rows] + [(5000, "é <EMAIL>, <CARD>.", "en", 18)] * 2
+    assert rows_of(redacted, "doc_id", "text", "lang", "n_chars") == in_order(expected)

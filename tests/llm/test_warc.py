@@ -7,11 +7,11 @@ from datetime import UTC, datetime
 
 import pytest
 
-from care_trends.llm import queries, warc_reader
+from care_trends.llm import queries, queries_sql, warc_reader
 from care_trends.llm.warc_reader import BrokenArchive, list_archives, read_chunks, record_index
 from care_trends.llm.warc_writer import write_archives
 from tests.llm.corpus import PAGES, documents, in_order, prose, write_table
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 CAPTURED_AT = datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC)
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
@@ -48,6 +48,11 @@ def test_equal_large_payloads_revisit_the_largest_id(spark, tmp_path):
     assert rows_of(queries.archived_pages(spark, data_dir)) == in_order(expected)
 
 
+def test_the_sample_pages_equal_their_sql(spark, sample_dir):
+    records = queries.archived_pages(spark, sample_dir)
+    assert_matches_sql(records, queries_sql.ARCHIVED_PAGES, sample_dir)
+
+
 def test_chunks_add_up_to_the_payload_and_carry_its_digest_so_far(spark, folder):
     htmls = {n: prose(n, 30 * n, "ru").encode() for n in range(8)} | {8: b"x" * 200}
     pages = documents(spark, [(n, "http://a/", html.decode()) for n, html in htmls.items()], PAGES)
