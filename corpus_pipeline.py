@@ -5,6 +5,8 @@ the last returns a row for each packed piece. The operators' docstrings say what
 empty and repeated rows. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from care_trends.llm.frames import limit_arrow_batches, stored
@@ -13,6 +15,7 @@ from care_trends.llm.pii import redact_personal_data
 from care_trends.llm.quality import keep_good_documents
 from care_trends.llm.queries import read_table, sequence_layout
 from care_trends.llm.simhash import drop_near_duplicates
+from care_trends.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
