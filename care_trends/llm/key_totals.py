@@ -38,7 +38,9 @@ class Routing:
         n_layers = max(math.ceil(math.log(n_shards, max_fan_out)), 1)
         return cls(math.ceil(n_shards ** (1 / n_layers)), n_layers)
 
-    def requests(self, sender: int, keys: np.ndarray, counts: np.ndarray, layer: int = 1) -> pa.Table:
+    def requests(
+        self, sender: int, keys: np.ndarray, counts: np.ndarray, layer: int = 1
+    ) -> pa.Table:
         """Cut a sender's sorted, distinct keys into a run for each shard of a layer."""
         shards, starts = np.unique((keys >> 32) * self.fan_out**layer >> 32, return_index=True)
         return pa.table(

@@ -63,8 +63,9 @@ class KneserNeyModel:
         crowds = find_crowds(texts)
         vocabulary = stored(_function_words(texts, crowds))
         count = partial(_count_grams, order, _vocabulary_array(vocabulary), crowds)
-        counts = stored(_whole_counts(texts.mapInArrow(count, "language long, gram long, n double")))
-        return cls(order, crowds, vocabulary, _discounted(stored(_with_lower_orders(counts, order))))
+        weighted = texts.mapInArrow(count, "language long, gram long, n double")
+        counts = stored(_with_lower_orders(stored(_whole_counts(weighted)), order))
+        return cls(order, crowds, vocabulary, stored(_discounted(counts)))
 
     def portions(self, max_grams: int) -> list[list[int]]:
         """The languages in groups whose models are measured to fit ``max_grams``, or else alone."""

@@ -94,7 +94,8 @@ def corpus_counts(blocks: DataFrame, order: int, routing: Routing) -> DataFrame:
     The totals in the answers to a block, as ``sender``, line up with its ``Grams.hashes``.
     """
     requests = blocks.mapInArrow(partial(_requests, order, routing), REQUESTS)
-    return stored(answer_requests(requests, routing), **LARGE_ROWS).withColumn("order", F.lit(order))
+    answers = stored(answer_requests(requests, routing), **LARGE_ROWS)
+    return answers.withColumn("order", F.lit(order))
 
 
 def _encode_blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

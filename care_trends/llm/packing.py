@@ -89,7 +89,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join the binary ``ids`` of packed pieces: a row per sequence, with its pieces' ``offsets``."""
+    """Join the binary ``ids`` of packed pieces: a row per sequence, with their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

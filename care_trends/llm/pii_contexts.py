@@ -115,7 +115,9 @@ def _mentions_in(text: str) -> Iterator[dict]:
         yield spans[row]._asdict() | {"instance": instance, "patterns": patterns}
 
 
-def _count_batches(bitmap: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_batches(
+    bitmap: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, WORD_SLICE_BYTES):
         words = Words.of(pc.ascii_lower(batch["text"]))
         padded = np.insert(words.distinct_hashes[words.ids], np.repeat(words.offsets, _REACH), 0)

@@ -93,7 +93,7 @@ def judge_url(
 
 
 def canonical_address(host: str, path: str, query: str) -> str:
-    """In lower case and unescaped, without user, port, final dot, dot segments or double slashes."""
+    """Lower case and unescaped, without user, port, final dot, dot segments or double slashes."""
     name = unquote(re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2])).rstrip(".")
     path = unquote(path)
     resolved = posixpath.normpath("/" + path.lstrip("/"))

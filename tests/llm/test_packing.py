@@ -59,7 +59,7 @@ def test_each_sequence_is_the_fullest_that_is_left(lengths):
     left = Counter(lengths)
     for combination, repeats in plan_sequences(Counter(lengths), 20):
         for _ in range(repeats):
-            sums = (sum(c) for n in range(left.total() + 1) for c in combinations(left.elements(), n))
+            sums = (sum(some) for n in range(11) for some in combinations(left.elements(), n))
             assert sum(combination.elements()) == max(total for total in sums if total <= 20)
             assert combination <= left
             left -= combination

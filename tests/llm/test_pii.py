@@ -60,11 +60,12 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_spans_are_counted_ordered_and_digested(spark, tmp_path):
-    text = f"\U0001f600 1.2.3.4@a.example {CARD}, {CARD[:-1]}2, +1 (555) 010-0199 token=abcdef123456"
+    text = f"\U0001f600 1.2.3.4@a.example {CARD}, {CARD[:-1]}2, +1 (555) 010-0199"
+    text += " token=abcdef123456"
     base = "email:2:19,ip:2:9,card:20:36,phone:56:73"
     found = (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},secret:80:92")
     clean = (0, 0, 0, 0, hashlib.sha256().hexdigest(), "")
-    cases = [(1, text, found), (1, text, found), (1, "", clean), (None, text, found), (2, None, clean)]
+    cases = [(1, text, found), (1, "", clean), (None, text, found), (2, None, clean)] * 2
     data_dir = write_table(tmp_path, [(doc_id, text, None) for doc_id, text, _ in cases])
     expected = in_order((doc_id, *result) for doc_id, _, result in cases)
     assert rows_of(queries.personal_data_spans(spark, data_dir)) == expected
@@ -96,7 +97,8 @@ def test_confident_patterns_discover_identifiers_round_by_round(planted):
     assert discovered(planted, extraction) == handles | numbers
     confidence = dict(rows_of(extraction.patterns))
     assert 0.7 < confidence["known-as _"] < 1 and "th _" not in confidence
-    assert discovered(planted, extract_personal_data(planted, rules=Bootstrap(max_rounds=1))) == handles
+    one_round = extract_personal_data(planted, rules=Bootstrap(max_rounds=1))
+    assert discovered(planted, one_round) == handles
 
 
 def test_known_values_are_seeds_too(spark, planted, monkeypatch):

@@ -1,6 +1,7 @@
 """The plain measures and the Kneser-Ney model against brute force, and the verdicts on junk."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -19,7 +20,7 @@ from care_trends.llm.kneser_ney import (
     Scorer,
 )
 from care_trends.llm.word_shapes import word_shapes
-from tests.llm.corpus import about, documents, in_order, prose, prose_rows, words_of
+from tests.llm.corpus import SYLLABLES, about, documents, in_order, prose, prose_rows, words_of
 from tests.support import rows_of
 
 
@@ -27,7 +28,7 @@ def plain_measures(text):
     words = words_of(text)
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {i + n for i, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     return (
         len(words),
@@ -118,17 +119,29 @@ def test_the_model_is_a_distribution_after_seen_and_unseen_contexts(docs):
 def test_junk_goes_while_crowds_of_copies_and_those_beside_them_stay(spark):
     # Deliberately corrupted texts, made up for this test.
     words = words_of(prose("junk", 120))
-    jumbled = (f"{w.upper()}{n}"[: 2 + n % 7] + "!?;,%"[n * n % 11 : 4] for n, w in enumerate(words))
-    junk = [" | ".join(words), "!! ".join(words).upper(), "### ".join(words), " ".join(jumbled)]
+    junk = [" | ".join(words), "!! ".join(words).upper(), "### ".join(words)]
     sound = [(n, prose(n, 2000), "en") for n in range(60)] + prose_rows(30)
     sound += [(500 + n, prose("copied", 100, "de"), "de") for n in range(60)]
-    sound += [(600 + n, f"{prose('edited', 100, 'ru')} {prose(n, 5, 'ru')}", "ru") for n in range(60)]
+    sound += [(600 + n, f"{prose(-1, 100, 'ru')} {prose(n, 5, 'ru')}", "ru") for n in range(60)]
     docs = documents(spark, sound + [(900 + n, text, "en") for n, text in enumerate(junk)])
     kept = quality.keep_good_documents(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text", "lang") == in_order(sound)
 
 
+def test_a_text_that_is_built_unlike_its_language_lies_above_the_band(spark):
+    chance, cycle = random.Random(0), SYLLABLES["en"]
+    orderly = [[word for word in cycle * 20 if chance.random() < 0.9] for _ in range(40)]
+    jumbled = chance.sample(orderly[0], 60)
+    texts = [
+        " ".join(f"{word} {chance.random()}" if i % 2 else word for i, word in enumerate(words))
+        for words in [jumbled, *orderly]
+    ]
+    judged = quality.judge_quality(documents(spark, [(*row, "en") for row in enumerate(texts)]))
+    rejected = judged.where("NOT kept").selectExpr("doc_id", "perplexity > highest")
+    assert rows_of(rejected) == [(0, True)]
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").toPandas()
     labelled = verdicts.merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))

@@ -1,5 +1,7 @@
 """Merge dropout against SentencePiece itself, against a plain agenda, and by round trip."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 import sentencepiece
@@ -31,7 +33,7 @@ def plain_encode(library, text, key, dropout):
 
     while True:
         places = sorted(symbols)
-        pairs = [(a, b, library.piece_to_id(symbols[a] + symbols[b])) for a, b in zip(places, places[1:])]
+        pairs = [(a, b, library.piece_to_id(symbols[a] + symbols[b])) for a, b in pairwise(places)]
         agenda = [(-library.get_score(p), a, b) for a, b, p in pairs if p and survives(a, p)]
         if not agenda:
             return [library.piece_to_id(symbols[place]) for place in places]

@@ -56,7 +56,7 @@ def test_site_rules_come_first_and_the_longest_wins(spark, tmp_path):
 
 
 def test_globs_see_through_other_spellings_and_site_rules_have_no_wildcards(spark):
-    urls = ["HTTP://me@Ex%61mple.com.:8080//a/./b/../%50rivate/?K=1#top", "http://example.com/a/open"]
+    urls = ["HTTP://me@Ex%61mple.com.:8080//a/./b/../%50rivate/?K=1#top", "x://example.com/a/open"]
     pages = documents(spark, [(None, url, None) for url in urls * 2], PAGES)
     globs = [GlobRule(ALLOW, "*/a/open"), GlobRule(BLOCK, "example.???/a/**")]
     judged = pages.select(judge_url("url", [SiteRule(BLOCK, "*", "/")], globs).alias("j"))

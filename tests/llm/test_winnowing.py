@@ -1,7 +1,6 @@
 """Winnowing against its definition, and the guarantee that it gives."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from care_trends.llm.winnowing import BASE, GRAM_LENGTH, WINDOW, as_text, fingerprint, resemblance
 from tests.llm.corpus import in_order, prose
@@ -45,7 +44,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_found_and_located(spark):
 def test_resemblance_runs_from_unrelated_to_equal(spark):
     one, other = prose(1, 400), prose(2, 400)
     pairs = [(one, one), (one, one[: len(one) // 2]), (one, other), (one, None), ("", None)]
-    texts = spark.createDataFrame([(n, *p) for n, p in enumerate(pairs)], "n int, a string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    texts = spark.createDataFrame(numbered, "n int, a string, b string")
     found = rows_of(texts, "n", resemblance(fingerprint("a"), fingerprint("b")))
     assert [value for _, value in found] == [1, pytest.approx(0.5, abs=0.1), 0, 0, 1]
 
