@@ -12,8 +12,10 @@ from care_trends.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Measure = Callable[[pa.RecordBatch], np.ndarray]
 
-def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+
+def sum_over_batches(rows: DataFrame, measure: Measure) -> np.ndarray:
     """The flattened sum of ``measure`` over all batches. Only that one array is collected."""
     return (
         rows.mapInArrow(partial(_task_sum, measure), "position long, amount double")
@@ -25,8 +27,6 @@ def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.nda
     )
 
 
-def _task_sum(
-    measure: Callable[[pa.RecordBatch], np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _task_sum(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     amounts = np.ravel(sum(map(measure, batches), 0.0))
     yield pa.record_batch({"position": np.arange(len(amounts)), "amount": amounts})

@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 
 _BRANCHES = 4
 _FITTING_PASSES = 3
+_PATHS = "org_code string, tree long, path long"
 
 
 def into_leaves(shapes: DataFrame, n_leaves: int, n_trees: int, seed: int) -> DataFrame:
@@ -38,7 +39,7 @@ def into_leaves(shapes: DataFrame, n_leaves: int, n_trees: int, seed: int) -> Da
         totals, counts = np.split(sums.reshape(*centres.shape[:-1], -1), [width], axis=-1)
         centres = np.where(counts > 0, totals / np.maximum(counts, 1), centres)
 
-    paths = shapes.mapInArrow(partial(_paths, mean, centres), "org_code string, tree long, path long")
+    paths = shapes.mapInArrow(partial(_paths, mean, centres), _PATHS)
     order = F.struct("path", F.xxhash64("tree", "org_code", F.lit(seed)), "org_code")
     leaf = f"place DIV {-(-n_shapes // n_leaves)} AS leaf"
     return numbered(paths, ["tree"], order).selectExpr("org_code", "tree", leaf)

@@ -47,7 +47,7 @@ _SIGHTING = "org_code string, peer_code string, correlation double, n_sightings
 
 
 class Round(NamedTuple):
-    """The ``peers`` of the codes that one round of the search settled, and the work that it took."""
+    """The ``peers`` of the codes that one round of the search settled, and the work it took."""
 
     peers: DataFrame
     n_seekers: int
@@ -65,7 +65,8 @@ def similar_trends(monthly: DataFrame, n_peers: int = 5, cell_size: int = CELL_S
 def search_rounds(shapes: DataFrame, n_peers: int, cell_size: int) -> Iterator[Round]:
     """Search leaves of ``cell_size``, and then ever larger ones for the codes that need it."""
     n_shapes = n_seekers = shapes.count()
-    seekers, sightings = shapes.select("org_code"), shapes.sparkSession.createDataFrame([], _SIGHTING)
+    seekers = shapes.select("org_code")
+    sightings = shapes.sparkSession.createDataFrame([], _SIGHTING)
     for number in count():
         if not n_seekers:
             return

@@ -20,7 +20,8 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Column, name: str = "p
     sliced = checkpoint(
         entries.repartitionByRange("key", "order")
         .sortWithinPartitions("key", "order")
-        .selectExpr("key", "row", "spark_partition_id() AS slice", "monotonically_increasing_id() id")
+        .withColumns({"slice": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+        .drop("order")
     )
     so_far = F.sum("n").over(Window.partitionBy("key").orderBy("slice"))
     shifts = (

@@ -34,8 +34,8 @@ class Store:
     Both are external Parquet tables under ``folder``, beside the code list and the logs of the
     loads. The files are the whole truth: :meth:`open` rebuilds the catalog entries from them.
 
-    ``monthly_data/`` holds editions: loads fill edition 0, and each repair adds one with the periods
-    that it replaces. The folder can't be read as a table, and so never passes off superseded rows.
+    ``monthly_data/`` holds editions: loads fill edition 0, and each repair adds one with the
+    periods that it replaces. So no folder that looks like the table holds superseded rows.
     """
 
     name: str

@@ -78,7 +78,7 @@ def run_stream(
 
 @dataclass(frozen=True)
 class Staging:
-    """A stream's ``rows``, written exactly once to ``work/staging`` with a folder per ``partition``.
+    """A stream's ``rows``, written exactly once to ``work/staging``, a folder per ``partition``.
 
     Batch jobs take over from there, each reading only the partitions that concern it.
     """

@@ -84,7 +84,8 @@ def test_a_chain_of_mergers_gives_one_level_series(merging_region):
 
 def test_a_closure_that_loses_its_first_choice_takes_its_second(spark):
     gone = {f"GONE{n}": [3000] * 6 for n in (1, 2, 3)}
-    found = successors_of(spark, SMALL=[4000] * 6 + [7000] * 6, BIG=[8000] * 6 + [11000] * 6, **gone)
+    heirs = {"SMALL": [4000] * 6 + [7000] * 6, "BIG": [8000] * 6 + [11000] * 6}
+    found = successors_of(spark, **heirs, **gone)
     assert rows_of(found, "successor_code", "n_candidates", "is_doubtful") == [
         (None, 2, None),
         ("BIG", 2, True),
@@ -104,7 +105,7 @@ def test_a_new_code_goes_to_the_namesake_of_its_own_size(spark):
 
 def test_a_doubtful_link_marks_the_months_that_rest_on_it(spark):
     rows = series("OLD", "twelve_plus", [1]) + series("NEW", "twelve_plus", [2, 3])
-    link = spark.createDataFrame([("OLD", "NEW", 0.3)], ["org_code", "successor_code", "confidence"])
+    link = spark.createDataFrame([{"org_code": "OLD", "successor_code": "NEW", "confidence": 0.3}])
     trends = mergers.series_across_mergers(frame(spark, "monthly_data", rows), link)
     assert rows_of(trends, "period", "twelve_plus", "confidence", "is_doubtful") == [
         (month(0), 3, 0.3, True),

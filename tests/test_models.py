@@ -160,7 +160,8 @@ def test_estimates_reach_along_a_thin_chain_of_overlaps(spark):
 
 def test_estimates_hold_over_more_periods_than_a_block_has_directions(spark):
     levels = [1 + index * 7 % 13 for index in range(1500)]
-    spans = {f"C{i}": [...] * i + [(i + 1) * n for n in levels[i : i + 150]] for i in range(0, 1500, 50)}
+    starts = range(0, 1500, 50)
+    spans = {f"C{i}": [...] * i + [(i + 1) * n for n in levels[i : i + 150]] for i in starts}
     monthly = admissions(spark, ENDS=[6, *[...] * 1498, 6 * levels[-1]], **spans)
     estimates = [value for _, _, value in rows_of(estimate_skipped_months(monthly))]
     assert estimates == pytest.approx([6 * level for level in levels[1:-1]], rel=1e-7)

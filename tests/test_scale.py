@@ -64,7 +64,8 @@ def test_hot_keys_are_bounded_by_the_partitions_and_include_every_heavy_one(spar
 
 def test_a_hot_key_is_numbered_exactly_and_in_many_tasks(spark, skewed):
     with settings(spark, LARGE_TABLES):
-        rows = rows_of(numbered(skewed, ["key"], F.col("id")), "id", "place", F.spark_partition_id())
+        queued = numbered(skewed, ["key"], F.col("id"))
+        rows = rows_of(queued, "id", "place", F.spark_partition_id())
     assert [row[:2] for row in rows] == [(n, 0 if n % 3 == 1 else n // 3) for n in range(30_000)]
     assert len({task for n, _, task in rows if n % 3 == 0}) > 2
 

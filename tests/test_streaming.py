@@ -174,7 +174,9 @@ def test_a_new_period_disqualifies_a_code_and_a_late_row_restores_it(spark, feed
     assert boards_after(late) == [("top_emergency", 15), ("top_long_wait", 3)]
 
 
-def test_a_running_stream_publishes_as_batches_arrive(spark, usable, registered, feed, work, deliver):
+def test_a_running_stream_publishes_as_batches_and_versions_arrive(
+    spark, usable, registered, feed, work, deliver
+):
     def wait_for(n_lines):
         deadline = time.monotonic() + 90
         while time.monotonic() < deadline and not running.done():

@@ -158,7 +158,8 @@ def test_four_hour_performance(run):
 def test_seasonal_profile(run):
     rows = series("A", "emergency_type1", [10, None, 10, *[...] * 9, 20])
     rows += [report("2021-13", "A", emergency_type1=999), report("2021-01", "IDLE")]
-    assert rows_of(run("seasonal_profile", monthly_data=rows)) == [("A", 10, 1.5, 0, 1, *[None] * 9)]
+    profiles = run("seasonal_profile", monthly_data=rows)
+    assert rows_of(profiles) == [("A", 10, 1.5, 0, 1, *[None] * 9)]
 
 
 def test_unusual_months(run):
@@ -184,7 +185,7 @@ def test_like_for_like_trends(run):
 
 
 def test_suggest_org_codes(run):
-    directory = [("AAB", None, "St Ann"), ("AC", None, "ST ANN"), ("B", None, "a ab"), ("É1", None, "")]
+    directory = [("AAB", None, "St Ann"), ("AC", None, "ST ANN"), ("B", None, "a ab"), ("É1",)]
     cases = {
         " aab ": ("code", 1, "AAB"),
         "stann": ("name", 2, "AAB"),
