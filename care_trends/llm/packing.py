@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.llm.frames import stored, unused_name
+from care_trends.llm.frames import stored
 from care_trends.operators.joins import broadcast_if_small
 from care_trends.operators.places import numbered
 
@@ -65,27 +65,36 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each row a ``sequence_id`` and a gapless ``offset``, replacing columns of those names.
 
-    Every ``length`` must be from 1 to ``capacity``. Other columns are carried along, and a repeated
-    row gets a seat each time. The result doesn't depend on how the rows are partitioned.
+    Every ``length`` must be from 1 to ``capacity``. A repeated row gets a seat each time, and the
+    result doesn't depend on how the rows are partitioned. Other columns, such as the ids, wait in
+    storage while the seats are worked out.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    rows = pieces.drop("sequence_id", "offset").select(
+        "length", F.xxhash64("*").alias("content"), F.struct("*").alias("piece")
+    )
+    rows = stored(rows).selectExpr(
+        "*", "xxhash64(_metadata.file_name) AS file", "_metadata.row_index AS row"
+    )
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting).count().collect())
+    histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    seats = pieces.sparkSession.createDataFrame(_seats(histogram, capacity))
-    name = unused_name(pieces, "place")
-    queued = numbered(pieces, ["length"], F.xxhash64("*"), name)
-    turn = queued[name] - seats["first_place"]
-    is_seat = (queued["length"] == seats["length"]) & turn.between(0, seats["n_places"] - 1)
-    sequence = F.call_function("div", turn, seats["per_sequence"])
-    seated = queued.join(broadcast_if_small(seats), is_seat).select(
-        queued["*"],
-        (seats["first_sequence"] + sequence).alias("sequence_id"),
-        (seats["offset"] + turn % seats["per_sequence"] * seats["length"]).alias("offset"),
+    seats = broadcast_if_small(pieces.sparkSession.createDataFrame(_seats(histogram, capacity)))
+    seated = stored(
+        numbered(rows.drop("piece"), ["length"], F.struct("content", "file", "row"))
+        .join(seats, "length")
+        .withColumn("turn", F.expr("place - first_place"))
+        .where("turn >= 0 AND turn < n_places")
+        .selectExpr(
+            "file",
+            "row",
+            "first_sequence + turn DIV per_sequence AS sequence_id",
+            "`offset` + turn % per_sequence * length AS `offset`",
+        )
     )
-    return seated.drop(name)
+    packed = rows.join(broadcast_if_small(seated), ["file", "row"])
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -70,8 +70,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's language, by profiles learned from two thirds of the documents."""
     docs = read_table(spark, data_dir, "documents")
     held_out = _is_held_out(3)
-    profiles = learn_profiles(docs.where(~held_out))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), profiles.identify().alias("found"))
+    found = learn_profiles(docs.where(~held_out)).identify()
+    predicted = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return predicted.select("doc_id", "held_out", "found.*")
 
 
@@ -116,15 +116,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies among the training sequences."""
-    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies among the training sequences, without its ids."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"))
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids, which thus aren't shuffled."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with a checksum of its ids."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, CAPACITY, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,12 +73,17 @@ def test_every_id_is_packed_once_and_only_first_pieces_are_short(docs, rows, enc
         starts = [0, *range((len(ids) - 1) % 2048 + 1, len(ids), 2048)]
         for piece, (start, part) in enumerate(zip(starts, np.split(ids, starts[1:]))):
             expected.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
-    packed = queries.sequence_layout(docs)
-    assert rows_of(packed.drop("sequence_id", "offset")) == in_order(expected)
+    packed = pack_pieces(queries.document_pieces(docs))
+    assert rows_of(packed.drop("ids", "sequence_id", "offset")) == in_order(expected)
     sizes = filled(packed, 2048)
     assert len(sizes) <= sum(sizes) / 2048 + 2
 
 
+def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_dir):
+    sizes = filled(queries.packed_sequences(spark, sample_dir), 2048)
+    assert len(sizes) <= 1.005 * sum(sizes) / 2048
+
+
 def test_it_fills_sequences_that_first_fit_decreasing_would_not(spark):
     lengths = [5, 4, 4, 3, 2, 2] * 300 + [10] * 1000
     columns = ["length", "place", "odd.name", "sequence_id", "offset"]

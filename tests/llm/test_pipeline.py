@@ -47,7 +47,7 @@ def test_repeated_rows_collapse_and_personal_data_is_gone(outputs):
 def test_all_but_the_last_stage_return_the_documents_columns(outputs):
     *filters, packed = outputs.values()
     assert all(frame.dtypes == outputs["input"].dtypes for frame in filters)
-    assert {"doc_id", "piece", "sequence_id", "offset"} < set(packed.columns)
+    assert {"doc_id", "piece", "ids", "sequence_id", "offset"} < set(packed.columns)
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):
