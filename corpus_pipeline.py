@@ -1,21 +1,24 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. The first four return the documents' own columns;
-the last returns a row for each packed piece. The operators' docstrings say what becomes of null,
+the last returns each packed piece with its ids. The operators' docstrings say what becomes of null,
 empty and repeated rows. An empty table passes through every stage as an empty table.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from care_trends.llm.frames import limit_arrow_batches, stored
 from care_trends.llm.language_id import keep_known_languages
+from care_trends.llm.packing import pack_pieces
 from care_trends.llm.pii import redact_personal_data
 from care_trends.llm.quality import keep_good_documents
-from care_trends.llm.queries import read_table, sequence_layout
+from care_trends.llm.queries import document_pieces, read_table
 from care_trends.llm.simhash import drop_near_duplicates
 from care_trends.session import build_session
+from care_trends.storage import passing_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every text, and seat its pieces in as few sequences as possible."""
     limit_arrow_batches(spark)
-    return sequence_layout(docs)
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES = [
@@ -58,11 +61,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A stage's result is removed as soon as that of the next one is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in filters:
+            with held.pop_all():
+                path = (held.enter_context(passing_folder(spark)) / "documents").path
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+        return stored(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
