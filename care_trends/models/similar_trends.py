@@ -37,7 +37,7 @@ CORRELATION_SLACK = 0.02
 _TREES_PER_ROUND = 6
 
 # A code is done when its good peers were found this often on average.
-_SIGHTINGS_PER_PEER = 3
+_SIGHTINGS_PER_PEER = 2
 
 # One task compares at most this many seekers with about this many members.
 _TILE_SIDE = 20_000
@@ -115,7 +115,7 @@ def _judge(sightings: DataFrame, n_peers: int, tolerance: float) -> DataFrame:
     """
     own = Window.partitionBy("org_code")
     last_peer = F.max(F.when(F.col("rank") == n_peers, F.col("correlation"))).over(own)
-    weight = F.least("n_sightings", F.lit(_SIGHTINGS_PER_PEER + 1))
+    weight = F.least("n_sightings", F.lit(2 * _SIGHTINGS_PER_PEER))
     return (
         sightings.repartition("org_code")
         .groupBy("org_code", "peer_code")
