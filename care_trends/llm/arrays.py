@@ -20,6 +20,9 @@ WORD_SLICE_BYTES = 5 * 1024 * 1024
 # Sorted hashes, and a value for each.
 HashArray = tuple[np.ndarray, np.ndarray]
 
+# The shifts and factors of SplitMix64's finaliser.
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 @dataclass(frozen=True)
 class Words:
@@ -62,16 +65,22 @@ def hash_texts(texts: pa.Array) -> np.ndarray:
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers one to one, with the finaliser of SplitMix64."""
+    """Scramble 64-bit numbers one to one."""
     values = values.astype(np.uint64)
-    values ^= values >> 30
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
+    for shift, factor in _MIXING_STEPS:
+        values ^= values >> shift
+        values *= factor
     return values
 
 
+def mix_one(value: int) -> int:
+    """:func:`mix` for a single number, without the cost of an array."""
+    value %= 2**64
+    for shift, factor in _MIXING_STEPS:
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ordered pairs of numbers."""
     return mix(mix(~first.astype(np.uint64)) + second.astype(np.uint64))

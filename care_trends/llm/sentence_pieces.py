@@ -9,7 +9,7 @@ text. Without dropout the ids are SentencePiece's own. Nothing is shuffled.
 
 import heapq
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from care_trends.llm.arrays import code_points, mix, offsets_of, sliced_udf, utf8_bytes
+from care_trends.llm.arrays import code_points, mix, mix_one, offsets_of, sliced_udf, utf8_bytes
 
 DROPOUT = 0.1
 
@@ -111,6 +111,12 @@ class PieceModel:
         """
         return F.make_valid_utf8(sliced_udf(self._decode, "binary")(ids).cast("string"))
 
+    @cached_property
+    def ranked_merges(self) -> dict[int, tuple[int, int]]:
+        """The rank and the piece of each pair, for looking pairs up one at a time."""
+        merges = zip(self.ranks[self.merged].tolist(), self.merged.tolist())
+        return dict(zip(self.pairs.tolist(), merges))
+
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.merged[self.pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
@@ -163,8 +169,6 @@ class _Agendas:
     ):
         self.model, self.symbols, self.starts_run = model, symbols, starts_run
         self.salts, self.threshold = mix(salts).view(np.int64), round(dropout * 2**32)
-        self.following = np.arange(1, len(symbols) + 1)
-        self.preceding = np.arange(-1, len(symbols))
 
     def process(self) -> None:
         bounds = np.flatnonzero(self.starts_run)
@@ -173,15 +177,17 @@ class _Agendas:
             fits = (lengths > narrower) & (lengths <= width)
             self._process_side_by_side(starts[fits], lengths[fits], width)
         for run in np.flatnonzero(lengths > _WIDTHS[-1]):
-            self._process_with_heap(starts[run], lengths[run])
+            self._process_with_heap(slice(bounds[run], bounds[run + 1]))
 
     def _process_side_by_side(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
         """Each column is an agenda; in each round, all of them give up their best candidate."""
+        symbols = self.symbols
+        following, preceding = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols))
         agendas = np.full((width, len(starts)), _NO_CANDIDATE, np.int32)
-        pieces = np.empty(len(self.symbols), np.int32)
+        pieces = np.empty_like(symbols)
 
         def propose(runs: np.ndarray, left: np.ndarray) -> None:
-            pieces[left] = piece = self._candidates(left)
+            pieces[left] = piece = self.model.merge_of(symbols[left], symbols[following[left]])
             place = left - starts[runs]
             priority = self.model.ranks[piece] * width + place
             agendas[place, runs] = np.where(piece < 0, _NO_CANDIDATE, priority)
@@ -192,44 +198,40 @@ class _Agendas:
             place = best[runs] & (width - 1)
             agendas[place, runs] = _NO_CANDIDATE
             left = starts[runs] + place
-            taken = np.flatnonzero(self._survives(left, pieces[left]))
+            taken = np.flatnonzero(mix(self.salts[left] + pieces[left]) >> 32 >= self.threshold)
             runs, left = runs[taken], left[taken]
-            agendas[self.following[left] - starts[runs], runs] = _NO_CANDIDATE
-            merges, changed = self._merge(left, pieces[left])
-            propose(runs[merges], changed)
-
-    def _process_with_heap(self, start: int, length: int) -> None:
+            right = following[left]
+            after = following[right]
+            agendas[right - starts[runs], runs] = _NO_CANDIDATE
+            symbols[left], symbols[right] = pieces[left], -1
+            following[left], preceding[after] = after, left
+            inner, open_ended = (np.flatnonzero(~self.starts_run[edge]) for edge in (left, after))
+            changed = np.concatenate([preceding[left[inner]], left[open_ended]])
+            propose(runs[np.concatenate([inner, open_ended])], changed)
+
+    def _process_with_heap(self, run: slice) -> None:
         """A candidate remembers where it ends, which tells later whether it is out of date."""
-        agenda = []
-
-        def propose(left: np.ndarray) -> None:
-            piece = self._candidates(left)
-            entries = [self.model.ranks[piece], left, self.following[self.following[left]], piece]
-            for entry in np.transpose(entries)[(piece >= 0) & self._survives(left, piece)].tolist():
-                heapq.heappush(agenda, entry)
-
-        propose(np.arange(start, start + length - 1))
+        symbols, salts = self.symbols[run].tolist(), self.salts[run].tolist()
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
+        agenda, merges = [], self.model.ranked_merges
+
+        def propose(left: int) -> None:
+            if left >= 0 and (right := following[left]) < len(symbols):
+                rank, piece = merges.get(symbols[left] << 32 | symbols[right], (None, None))
+                if piece is not None and mix_one(salts[left] + piece) >> 32 >= self.threshold:
+                    heapq.heappush(agenda, (rank, left, following[right], piece))
+
+        for left in range(len(symbols)):
+            propose(left)
         while agenda:
-            _, left, end, piece = heapq.heappop(agenda)
-            right = self.following[left]
-            if self.symbols[left] >= 0 and right < end and self.following[right] == end:
-                propose(self._merge(np.array([left]), np.array([piece]))[1])
-
-    def _candidates(self, left: np.ndarray) -> np.ndarray:
-        return self.model.merge_of(self.symbols[left], self.symbols[self.following[left]])
-
-    def _survives(self, left: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        return mix(self.salts[left] + piece) >> 32 >= self.threshold
-
-    def _merge(self, left: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Make the merges. For each pair that this changes, return its merge and its left half."""
-        right = self.following[left]
-        after = self.following[right]
-        self.symbols[left], self.symbols[right] = piece, -1
-        self.following[left], self.preceding[after] = after, left
-        inner, open_ended = (np.flatnonzero(~self.starts_run[edge]) for edge in (left, after))
-        changed = np.concatenate([self.preceding[left[inner]], left[open_ended]])
-        return np.concatenate([inner, open_ended]), changed
+            _, left, after, piece = heapq.heappop(agenda)
+            right = following[left]
+            if symbols[left] >= 0 and right < after and following[right] == after:
+                symbols[left], symbols[right] = piece, -1
+                following[left], preceding[after] = after, left
+                propose(preceding[left])
+                propose(left)
+        self.symbols[run] = symbols
 
 
 def _neighbour_table(ids: dict[str, int], n_ids: int) -> tuple[np.ndarray, np.ndarray]:
