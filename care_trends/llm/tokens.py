@@ -5,6 +5,8 @@ NumPy, and the tokenizer is asked only about the words that a task hasn't met be
 """
 
 import json
+import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain
@@ -12,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,13 +24,12 @@ from care_trends.llm.frames import whole_text
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_LINE = 128
+_LINES_PER_CALL = 8
 
-# Made a token of its own, this keeps words apart when many are tokenized in one call.
-_SEPARATOR = "\U0010fffd"
-
-# The first bytes, in UTF-8, of the characters that may count as white space.
-_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Which bytes surely start no white space: not the ASCII ones up to the space, nor the first bytes,
+# in UTF-8, of the other characters that may count as such.
+_STARTS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -52,43 +52,48 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
 
 class _WordTokenizer:
     def __init__(self, definition: str):
-        self.plain = Tokenizer.from_str(definition)
-        self.separating = Tokenizer.from_str(definition)
-        self.separating.add_special_tokens([_SEPARATOR])
-        self.separator_id = self.separating.token_to_id(_SEPARATOR)
-        self.remembered: dict[str, bytes] = {}
+        # Spark gives a task one core, so the tokenizer must not start threads for all of them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        # A token is spelled with one character for each of its bytes.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.known_words = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts."""
         data, offsets = utf8_bytes(texts)
         cuts = _word_cuts(data, offsets)
-        words = _binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids, bounds = utf8_bytes(pa.array(self._look_up(distinct), pa.binary()).take(words.indices))
+        # A dictionary is in order of first appearance, so the known words keep their places in it.
+        n_known = len(self.known_words)
+        words = pa.concat_arrays([self.known_words, _binary_array(data, cuts)]).dictionary_encode()
+        ids_of = pa.concat_arrays([self.known_ids, self._tokenize(words.dictionary[n_known:])])
+        self.known_words = words.dictionary[:_REMEMBERED_WORDS]
+        self.known_ids = ids_of[:_REMEMBERED_WORDS]
+        ids, bounds = utf8_bytes(ids_of.take(words.indices[n_known:]))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self.remembered.get, words))
-        new = self._tokenize([word for word, ids in zip(words, found) if ids is None])
-        if len(self.remembered) < _REMEMBERED_WORDS:
-            self.remembered |= new
-        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def _tokenize(self, words: list[str]) -> dict[str, bytes]:
-        usual = [word for word in words if _SEPARATOR not in word]
-        lines = [_SEPARATOR.join((*some, "")) for some in batched(usual, _WORDS_PER_CALL)]
-        ids = _ids_of(self.separating, lines)
-        ends = np.flatnonzero(ids == self.separator_id)
-        bounds = np.append(0, ends - np.arange(len(ends)))
-        parts = _binary_array(np.delete(ids, ends), bounds).to_numpy(zero_copy_only=False)
-        alone = {w: _ids_of(self.plain, [w]).tobytes() for w in words if _SEPARATOR in w}
-        return dict(zip(usual, parts)) | alone
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words share a line for as long as the splitter will part them again."""
+        data, offsets = utf8_bytes(words)
+        opens_line = ~_precedes_word(np.pad(data, (0, 2)), offsets)
+        opens_line[1:-1] |= np.diff(offsets)[1:] < 2
+        opens_line[::_WORDS_PER_LINE] = True
+        lines = _binary_array(data, offsets[opens_line]).view(pa.string()).to_pylist()
+        encodings = (
+            encoding.ids
+            for some in batched(lines, _LINES_PER_CALL)
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        )
+        ids = np.fromiter(chain.from_iterable(encodings), ID_TYPE)
+        return _binary_array(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
 
 def _require_plain_byte_level(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
     spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
+        token["lstrip"] or token["rstrip"] or re.search(r"[.,]|[^!-~]", token["content"])
         for token in definition["added_tokens"]
     )
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -102,20 +107,18 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     They lie before the last space or line feed ahead of a word, and between an ASCII letter and a
     full stop or comma.
     """
-    is_word_start = np.ones(256, bool)
-    is_word_start[list(_SPACE_LEADS)] = False
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut[spaces] = is_word_start[data[spaces + 1]]
+    spaces = np.flatnonzero(data[:-1] <= ord(" "))
+    is_cut[spaces] = _precedes_word(data, spaces)
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
-    encodings = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-    return np.fromiter(chain.from_iterable(encodings), ID_TYPE)
+def _precedes_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    here = data[places]
+    return ((here == ord(" ")) | (here == ord("\n"))) & _STARTS_WORD[data[places + 1]]
 
 
 def _binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
