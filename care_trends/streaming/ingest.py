@@ -31,17 +31,17 @@ def landed_release(file_id: int) -> Release:
     return Release(file_id, f"{file_id}.csv")
 
 
-def ingest_landed_files(feed: Feed, store: Store, work: Folder) -> list[str]:
+def ingest_landed_files(feed: Feed, store: Store, work: Folder) -> dict[str, str]:
     """Add the unseen keys of the landed files to ``store``, and keep its code list current.
 
     A stream never reads a path twice, so a file that was replaced in place is read from the folder
-    instead. Returns the files that were skipped for not being CSV, each of which is also logged.
+    instead. Returns the files that were skipped, each with the reason, and also logs them.
     """
     text = feed.stream("value string", "text").where(r"_metadata.file_path RLIKE '(?i)\\.csv(/|$)'")
     parsed = without_sound_text(parse_text(with_split_origin(text)))
     staging, folder = Staging(parsed, "part_id", work), ReleaseFolder(feed.folder)
 
-    handled = None
+    handled, skipped = None, {}
     while True:
         # Listed first, so that every listed file is staged whole once the stream has caught up.
         listing = folder.listing()
@@ -51,11 +51,11 @@ def ingest_landed_files(feed: Feed, store: Store, work: Folder) -> list[str]:
             for is_staged, releases in groupby(listing.releases(), staged.holds):
                 load_releases(store, staged if is_staged else folder, list(releases))
             export_code_list(store)
-            for path in set(listing.other_files).difference(handled.other_files if handled else ()):
-                logger.warning("skipped %s in %s: not a CSV file", path, feed.folder.path)
-            handled = listing
+            handled, reported, skipped = listing, skipped, staged.skipped_files()
+            for path in sorted(skipped.keys() - reported.keys()):
+                logger.warning("skipped %s in %s: %s", path, feed.folder.path, skipped[path])
         if not feed.interval_seconds:
-            return listing.other_files
+            return skipped
         time.sleep(feed.interval_seconds)
 
 
@@ -70,6 +70,15 @@ class _StagedLines:
     def holds(self, release: Release) -> bool:
         return all(str(part.part_id) in self.part_ids for part in self.listing.parts_of([release]))
 
+    def skipped_files(self) -> dict[str, str]:
+        """A number stands for one version, so other content under it can't be loaded."""
+        rewritten = {
+            release.file_path: "rewritten under the same number"
+            for release in self.listing.releases()
+            if release == landed_release(release.file_id) and not self.holds(release)
+        }
+        return dict.fromkeys(self.listing.other_files, "not a CSV file") | rewritten
+
     def parsed_lines(self, releases: Sequence[Release]) -> DataFrame:
         staged = self.staging.read([part.part_id for part in self.listing.parts_of(releases)])
         spark = staged.sparkSession

@@ -90,7 +90,8 @@ def test_ingest_follows_file_ids_and_adds_each_key_once(spark, store, feed, work
     forget_last_commit(tmp_path)
     write_csv(tmp_path / "feed/11.csv", [HEADER, *many_sites[::-1], line("2020-08", "OLD")])
     os.utime(tmp_path / "feed/11.csv", (1000, 1000))
-    ingest_landed_files(feed, store, work)
+    write_csv(tmp_path / "feed/9.csv", [HEADER, line("2024-01", "REWRITTEN")])
+    assert sorted(ingest_landed_files(feed, store, work)) == ["9.csv", "notes.txt"]
 
     assert rows_of(store.monthly, "org_code", "twelve_plus") == [("A", 1), ("OLD", 0)]
     assert rows_of(read_code_list(store.code_list), "org_name") == [("NAME",), ("SITE 1",)]
@@ -108,7 +109,7 @@ def test_ingest_takes_the_publishers_files_and_reports_others(
     land(path_of("2021-02"), line("2021-02", "A", twelve_plus=1))
     land("1999/é +%41/Monthly-AE-April-2021 (2).CSV", *(line("2021-02", code) for code in "AB"))
     land("2021/03/figures.xls", line("2021-02", "STRAY"))
-    assert ingest_landed_files(feed, store, work) == ["2021/03/figures.xls"]
+    assert ingest_landed_files(feed, store, work) == {"2021/03/figures.xls": "not a CSV file"}
     assert "skipped 2021/03/figures.xls" in caplog.text
 
     land(path_of("2021-02"), line("2021-01", "A", twelve_plus=2), line("2021-02", "A"))

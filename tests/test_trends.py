@@ -63,9 +63,9 @@ def test_a_list_is_as_long_as_the_cohort_allows(monthly, organisation):
     assert len(leaders(monthly, organisation, EMERGENCY_BOARD, n=50)) == 7
 
 
-@pytest.mark.parametrize("n", [0, ranking.MAX_TOP_N + 1])
-def test_a_list_too_long_to_broadcast_is_refused(monthly, organisation, n):
-    with pytest.raises(ValueError, match="n must lie"):
+@pytest.mark.parametrize("n", [0, -1])
+def test_a_list_without_places_is_refused(monthly, organisation, n):
+    with pytest.raises(ValueError, match="at least 1"):
         ranking.top_trend(monthly, organisation, EMERGENCY_BOARD, n)
 
 
