@@ -19,6 +19,7 @@ from care_trends.operators.dedup import first_per_key, unseen
 from care_trends.operators.lines import valid_lines
 from care_trends.operators.series import indicators
 from care_trends.schema import MONTHLY_KEY, ORGANISATION
+from care_trends.session import concurrently
 from care_trends.sources.archive import ReleaseArchive
 from care_trends.sources.code_list import CodeList, publish_code_list
 from care_trends.sources.releases import (
@@ -40,20 +41,25 @@ def load_due(
     store: Store, source: ReleaseSource, run_date: date, start: date = FIRST_RELEASE
 ) -> CodeList:
     """The monthly run, and the first backfill too: load what is due and export the code list."""
-    load_releases(store, source, source.due(run_date, start))
-    return export_code_list(store)
+    return load_releases(store, source, source.due(run_date, start))
 
 
-def load_releases(store: Store, source: LineSource, releases: Sequence[Release]) -> None:
-    """Load ``releases`` in the given order. Versions that the store already has aren't read."""
+def load_releases(store: Store, source: LineSource, releases: Sequence[Release]) -> CodeList:
+    """Load ``releases`` in order, and export the code list. Versions already loaded aren't read."""
     pending = pending_releases(store, releases)
     if not pending:
-        return
+        return export_code_list(store)
     with staged_batch(source, pending) as batch:
-        batch.set_aside_malformed(store.quarantine)
-        store.append_organisations(new_organisations(batch.valid, store.organisation))
-        store.append_monthly(_new_monthly_rows(batch, store))
+        concurrently(
+            lambda: batch.set_aside_malformed(store.quarantine),
+            lambda: store.append_organisations(new_organisations(batch.valid, store.organisation)),
+        )
+        code_list, _ = concurrently(
+            lambda: export_code_list(store),
+            lambda: store.append_monthly(_new_monthly_rows(batch, store)),
+        )
     _mark_loaded(store, pending)
+    return code_list
 
 
 def load_organisations(store: Store, source: LineSource, releases: Sequence[Release]) -> None:

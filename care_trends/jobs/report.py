@@ -2,16 +2,17 @@
 
 import logging
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from care_trends.jobs.load import load_due
-from care_trends.operators.cohorts import BOARDS
+from care_trends.operators.cohorts import BOARDS, Board
 from care_trends.operators.ranking import top_trend
 from care_trends.operators.requests import answer_with_series, check_codes
 from care_trends.operators.series import indicators, of_organisation
+from care_trends.session import concurrently
 from care_trends.sources.outputs import publish
 from care_trends.sources.release_folder import ReleaseFolder
 from care_trends.sources.store import Store
@@ -51,14 +52,6 @@ def load_folder_and_report(
 def save_trend_reports(store: Store, org_code: str | None = None) -> DataFrame:
     """Save both top-five trends and both trends of ``org_code``; return them all as saved."""
     monthly, organisation = store.monthly, store.organisation
-    reports = [(b.name, top_trend(monthly, organisation, b), b.indicator) for b in BOARDS]
-    if org_code is not None:
-        own = (
-            indicators(of_organisation(monthly, org_code))
-            .join(of_organisation(organisation, org_code), "org_code", "left")
-            .withColumn("rank", F.lit(None).cast("int"))
-        )
-        reports += [(name, own, indicator) for name, indicator in ORGANISATION_REPORTS.items()]
 
     def save(name: str, series: DataFrame, indicator: str) -> DataFrame:
         chart = series.selectExpr(
@@ -71,7 +64,18 @@ def save_trend_reports(store: Store, org_code: str | None = None) -> DataFrame:
         )
         return publish(chart, store.reports / name)
 
-    return reduce(DataFrame.unionByName, (save(*report) for report in reports))
+    def save_board(board: Board) -> DataFrame:
+        return save(board.name, top_trend(monthly, organisation, board), board.indicator)
+
+    jobs = [partial(save_board, board) for board in BOARDS]
+    if org_code is not None:
+        own = (
+            indicators(of_organisation(monthly, org_code))
+            .join(of_organisation(organisation, org_code), "org_code", "left")
+            .withColumn("rank", F.lit(None).cast("int"))
+        )
+        jobs += [partial(save, name, own, figure) for name, figure in ORGANISATION_REPORTS.items()]
+    return reduce(DataFrame.unionByName, concurrently(*jobs))
 
 
 def save_answers(

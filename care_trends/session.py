@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit this library's jobs."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -47,6 +48,15 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                 spark.conf.set(key, value)
 
 
+def concurrently(*jobs: Callable[[], object]) -> list:
+    """Run independent jobs side by side, so that a small one doesn't leave the cluster idle.
+
+    All of them have ended by the time their results, or the first error, come back.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [future.result() for future in [pool.submit(job) for job in jobs]]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors needn't install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

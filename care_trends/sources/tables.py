@@ -30,10 +30,12 @@ class Tables:
 
     @property
     def archive(self) -> ReleaseArchive:
-        return ReleaseArchive(
-            self._read("release_files", schema.RELEASE_FILES),
-            self._read("release_lines", schema.RELEASE_LINES),
-        )
+        lines = self._read("release_lines", schema.RELEASE_LINES)
+        n_cores = self.spark.sparkContext.defaultParallelism
+        # Parsing a line costs far more than moving it, so few files mustn't leave most cores idle.
+        if 2 * lines.rdd.getNumPartitions() < n_cores:
+            lines = lines.repartition(n_cores, "line_no")
+        return ReleaseArchive(self._read("release_files", schema.RELEASE_FILES), lines)
 
     def _read(self, name: str, columns: StructType) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.data_dir}/{name}.parquet")

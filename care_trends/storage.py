@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,8 +71,14 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
 
 
 def shared_root(spark: SparkSession) -> str:

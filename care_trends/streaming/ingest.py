@@ -50,7 +50,8 @@ def ingest_landed_files(feed: Feed, store: Store, work: Folder) -> dict[str, str
             staged = _StagedLines(staging, listing, set(staging.files_per_partition()))
             for is_staged, releases in groupby(listing.releases(), staged.holds):
                 load_releases(store, staged if is_staged else folder, list(releases))
-            export_code_list(store)
+            if not listing.parts:
+                export_code_list(store)
             handled, reported, skipped = listing, skipped, staged.skipped_files()
             for path in sorted(skipped.keys() - reported.keys()):
                 logger.warning("skipped %s in %s: %s", path, feed.folder.path, skipped[path])
