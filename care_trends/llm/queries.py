@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from care_trends.llm.frames import limit_arrow_batches
+from care_trends.llm.frames import evaluated_once, limit_arrow_batches
 from care_trends.llm.language_id import learn_profiles
 from care_trends.llm.lm_scoring import score_documents
 from care_trends.llm.packing import CAPACITY, pack_pieces
@@ -81,7 +81,7 @@ def dropout_encodings(
     """Every text's SentencePiece ``ids`` under merge dropout, and whether they decode to it."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", model.encode("text", "doc_id", seed=seed).alias("ids")
+        "doc_id", "text", evaluated_once(model.encode("text", "doc_id", seed=seed)).alias("ids")
     )
     return encoded.withColumn("decoded", model.decode("ids")).selectExpr(
         "doc_id",
