@@ -67,22 +67,24 @@ def near_duplicate_groups(
     """
     hashed = stored(docs.select(*row_key(), simhash("text", shingle_words).alias("fingerprint")))
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)
-    distinct = stored(hashed.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
+    distinct = stored(
+        hashed.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n"))
+    )
     components = connected_components(close_links(distinct, max_distance))
+    # Most documents are alone. They are their own group, and need no entry in what follows.
     members = stored(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .where("n > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    linked = members.where("component IS NOT NULL")
-    leaders = stored(linked.groupBy("component").agg(F.min("first").alias("leader")))
-    groups = lookup(linked, leaders, ["component"]).select("fingerprint", "leader.*").union(
-        members.where("component IS NULL").select("fingerprint", "first.*")
-    )
-    labels = groups.selectExpr("fingerprint", "doc_id AS component_id", "text_hash AS first_hash")
-    return lookup(hashed, labels, ["fingerprint"]).selectExpr(
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
+    labels = stored(lookup(members, leaders, ["component"]).select("fingerprint", "leader"))
+    leader = F.coalesce("leader", seniority)
+    return lookup(hashed, labels, ["fingerprint"], "left").select(
         *ROW_KEY,
         "fingerprint",
-        "component_id",
-        "doc_id <=> component_id AND text_hash = first_hash AS is_first",
+        leader["doc_id"].alias("component_id"),
+        (leader == seniority).alias("is_first"),
     )
 
 
@@ -94,9 +96,11 @@ def drop_near_duplicates(
     Of rows that agree in id and text, one stays. Only those need a shuffle of their own.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = stored(groups.where("is_first").groupBy(*ROW_KEY).agg(F.count("*").alias("n_rows")))
-    single, repeated = (firsts.where(test).drop("n_rows") for test in ("n_rows = 1", "n_rows > 1"))
-    kept = join_documents(docs, single, "left_semi")
+    affected = stored(
+        groups.groupBy(*ROW_KEY, "is_first").count().where("count > 1 OR NOT is_first")
+    )
+    kept = join_documents(docs, affected.select(*ROW_KEY), "left_anti")
+    repeated = affected.where("is_first").select(*ROW_KEY)
     if repeated.isEmpty():
         return kept
     turn = unused_name(docs, "turn")
