@@ -12,10 +12,10 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 # Work that is done once for each distinct word gains from larger slices.
-WORD_SLICE_BYTES = 5 * 1024 * 1024
+WORD_SLICE_BYTES = 2560 * 1024
 
 # Sorted hashes, and a value for each.
 HashArray = tuple[np.ndarray, np.ndarray]
@@ -136,6 +136,8 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         for rows in slices(batch["text"], size):
             yield batch[rows]
+        # Arrow and NumPy allocate apart, so what one hoards the other can't use.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(
