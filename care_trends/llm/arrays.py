@@ -47,13 +47,18 @@ class Words:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    @property
+    def owners(self) -> np.ndarray:
+        """The number of the text that each word is in."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
     @cached_property
     def distinct_hashes(self) -> np.ndarray:
         return hash_texts(self.distinct)
 
     def runs_of_three(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of three words starts, and the number of its text."""
-        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        owners = self.owners
         starts = np.flatnonzero(owners[:-2] == owners[2:])
         return starts, owners[starts]
 

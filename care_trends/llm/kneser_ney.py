@@ -1,11 +1,13 @@
-"""An interpolated, modified Kneser-Ney model per language (Chen and Goodman, 1998).
+"""Interpolated, modified Kneser-Ney models of wording and spelling (Chen and Goodman, 1998).
 
-The model has a closed vocabulary of 128 tokens. A language's function words, its commonest short
-words, stand for themselves; every other word stands for its shape. It thus judges how a text is
-built and not what it is about. Spark counts every n-gram of every document and prunes none, yet a
-language's model can't outgrow ``128 ** order`` n-grams however large the corpus is.
+Each language has a model of wording. In it the function words, the commonest short ones, stand for
+themselves, and every other word stands for its shape. It thus judges how a text is built and not
+what it is about. A model of spelling judges the characters inside the words. It serves all
+languages, so that a quotation or a wrong label isn't taken for gibberish.
 
-Tasks hold the model as sorted arrays of hashes, and search them by bisection.
+Spark counts every n-gram of every document and prunes none. Yet with 128 tokens a model can't
+outgrow ``128 ** order`` n-grams, however large the corpus is. Tasks hold the models as sorted
+arrays of hashes, and search them by bisection.
 """
 
 from collections.abc import Iterator
@@ -19,18 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from care_trends.llm.arrays import HashArray, Words, combine, find, hash_array
+from care_trends.llm.arrays import HashArray, Words, combine, find, hash_array, offsets_of, run_sums
 from care_trends.llm.crowds import find_crowds, weighted_texts
 from care_trends.llm.frames import require_few_languages, stored, whole_text
+from care_trends.llm.letters import letter_numbers
 from care_trends.llm.word_shapes import N_SHAPES, word_shapes
 from care_trends.operators.joins import lookup
 
-# An n-gram is a number with one token per digit. Token 0 pads a document's start and marks its end.
+# An n-gram is a number with one token per digit. Token 0 pads a sequence's start and marks its end.
 N_TOKENS = 128
 BOUNDARY = 0
 N_FUNCTION_WORDS = N_TOKENS - N_SHAPES - 1
 FUNCTION_WORD_LETTERS = 5
 
+# The model of spelling is kept among those of wording, with this in place of a language.
+SPELLING = -1
+
 # The discounts for counts of 1, 2 and more, where the counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -42,7 +48,7 @@ def language_key() -> Column:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The model as tables.
+    """The models as tables.
 
     ``vocabulary`` gives the ``token`` of a ``word`` in a ``language``. ``grams`` gives the
     discounted probability ``share`` of each ``gram`` of each ``order``, and the ``backoff`` weight
@@ -63,14 +69,15 @@ class KneserNeyModel:
         crowds = find_crowds(texts)
         vocabulary = stored(_function_words(texts, crowds))
         count = partial(_count_grams, order, _vocabulary_array(vocabulary), crowds)
-        weighted = texts.mapInArrow(count, "language long, gram long, n double")
+        weighted = texts.mapInArrow(count, "language long, gram int, n double")
         counts = stored(_with_lower_orders(stored(_whole_counts(weighted)), order))
         return cls(order, crowds, vocabulary, stored(_discounted(counts)))
 
     def portions(self, max_grams: int) -> list[list[int]]:
         """The languages in groups whose models are measured to fit ``max_grams``, or else alone."""
         groups, size = [[]], 0
-        for language, n_grams in sorted(self.grams.groupBy("language").count().collect()):
+        wording = self.grams.where(F.col("language") != SPELLING)
+        for language, n_grams in sorted(wording.groupBy("language").count().collect()):
             if groups[-1] and size + n_grams > max_grams:
                 groups, size = [*groups, []], 0
             groups[-1].append(language)
@@ -78,8 +85,8 @@ class KneserNeyModel:
         return groups
 
     def arrays(self, languages: list[int]) -> dict[str, HashArray]:
-        """The sorted hash arrays for :class:`Scorer`: at most 26 MB for each language."""
-        grams = self.grams.where(F.col("language").isin(languages)).toArrow()
+        """The sorted hash arrays for :class:`Scorer`: at most 26 MB for each model."""
+        grams = self.grams.where(F.col("language").isin(SPELLING, *languages)).toArrow()
         language, order, gram = (grams[key].to_numpy() for key in ("language", "order", "gram"))
         contexts = _gram_hash(language, order, gram // N_TOKENS)
         return {
@@ -91,7 +98,7 @@ class KneserNeyModel:
 
 @dataclass(frozen=True)
 class Scorer:
-    """The model inside a task."""
+    """The models inside a task."""
 
     order: int
     vocabulary: HashArray
@@ -111,10 +118,21 @@ class Scorer:
 
     def perplexities(self, language: int, words: Words) -> np.ndarray:
         """Each text's perplexity per token, its end included."""
-        ids, grams = pd.factorize(_grams(self.order, self.vocabulary, language, words))
-        surprise = -np.log(self.probabilities(language, grams))[ids]
-        starts = words.offsets[:-1] + np.arange(len(words.lengths))
-        return np.exp(np.add.reduceat(surprise, starts) / (words.lengths + 1))
+        grams, sizes = _word_grams(self.order, self.vocabulary, language, words)
+        return np.exp(self._surprises(language, grams, sizes) / sizes)
+
+    def spelling_perplexities(self, words: Words) -> np.ndarray:
+        """Each text's perplexity per character, the words' ends included; 1 without words."""
+        grams, sizes = _letter_grams(self.order, words.distinct)
+        of_words = self._surprises(SPELLING, grams, sizes)[words.ids]
+        surprises = np.bincount(words.owners, of_words, len(words.lengths))
+        return np.exp(surprises / np.maximum(run_sums(sizes[words.ids], words.offsets), 1))
+
+    def _surprises(self, language: int, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The negative log probability of each of the sequences that ``sizes`` marks off."""
+        ids, distinct = pd.factorize(grams)
+        surprises = -np.log(self.probabilities(language, distinct))[ids]
+        return np.add.reduceat(surprises, offsets_of(sizes)[:-1])
 
 
 def _whole_counts(weighted: DataFrame) -> DataFrame:
@@ -171,7 +189,7 @@ def _count_short_words(
     crowds: HashArray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for language, _, words, weights, _ in weighted_texts(crowds, batches):
-        word, n = words.distinct, np.bincount(words.ids, np.repeat(weights, words.lengths))
+        word, n = words.distinct, np.bincount(words.ids, weights[words.owners])
         counts = {"language": np.full(len(n), language), "word": word, "n": n.astype(float)}
         is_short = pc.less_equal(pc.utf8_length(word), FUNCTION_WORD_LETTERS)
         yield pa.record_batch(counts).filter(pc.and_(is_short, pc.utf8_is_alpha(word)))
@@ -181,21 +199,39 @@ def _count_grams(
     order: int, vocabulary: HashArray, crowds: HashArray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for language, _, words, weights, _ in weighted_texts(crowds, batches):
-        ids, gram = pd.factorize(_grams(order, vocabulary, language, words))
-        n = np.bincount(ids, np.repeat(weights, words.lengths + 1))
-        yield pa.record_batch({"language": np.full(len(n), language), "gram": gram, "n": n})
+        yield _tally(language, *_word_grams(order, vocabulary, language, words), weights)
+        of_words = np.bincount(words.ids, weights[words.owners])
+        yield _tally(SPELLING, *_letter_grams(order, words.distinct), of_words)
+
+
+def _tally(
+    language: int, grams: np.ndarray, sizes: np.ndarray, weights: np.ndarray
+) -> pa.RecordBatch:
+    """Each distinct n-gram, counted with the weights of the sequences that it occurs in."""
+    ids, gram = pd.factorize(grams)
+    n = np.bincount(ids, np.repeat(weights, sizes)).astype(float)
+    return pa.record_batch({"language": np.full(len(n), language), "gram": gram, "n": n})
 
 
-def _grams(order: int, vocabulary: HashArray, language: int, words: Words) -> np.ndarray:
-    """The n-gram that ends at each word, and at the end of each text."""
+def _word_grams(
+    order: int, vocabulary: HashArray, language: int, words: Words
+) -> tuple[np.ndarray, np.ndarray]:
     hashes = combine(np.array([language]), words.distinct_hashes)
-    token_of = find(vocabulary, hashes, 1 + word_shapes(words.distinct)).astype(np.int64)
-    tokens = np.insert(token_of[words.ids], words.offsets[1:], BOUNDARY)
-    grams = tokens
+    token_of = find(vocabulary, hashes, 1 + word_shapes(words.distinct)).astype(np.int32)
+    return _grams(order, token_of[words.ids], words.lengths)
+
+
+def _letter_grams(order: int, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _grams(order, 1 + letter_numbers(words, N_TOKENS - 1), pc.utf8_length(words).to_numpy())
+
+
+def _grams(order: int, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that end at each token or after a sequence, and how many each sequence has."""
+    grams = tokens = np.insert(tokens, np.cumsum(lengths), BOUNDARY)
     for _ in range(order - 1):
         contexts = np.roll(np.where(tokens == BOUNDARY, BOUNDARY, grams), 1)
         grams = contexts * N_TOKENS + tokens
-    return grams
+    return grams, lengths + 1
 
 
 def _vocabulary_array(vocabulary: DataFrame) -> HashArray:

@@ -1,19 +1,21 @@
-"""Quality rules: two plain ones on length and repetition, then a band of n-gram perplexity.
+"""Quality rules: two plain ones on length and repetition, then bands of n-gram perplexity.
 
-Above its language's band a text is put together unlike that language. Below the band it is too
-predictable to be prose, as menus, keyword lists, shouting and runs of symbols are.
+Each language has a band for wording and one for spelling. Above them a text is put together unlike
+that language, or its words are gibberish. Below them it is too predictable to be prose, as menus,
+keyword lists, shouting and runs of symbols are.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import HashArray, Words, run_sums, utf8_bytes
@@ -27,7 +29,14 @@ SYMBOLS = b"#*$%&|<>"
 GRAMS_PER_BROADCAST = 8_000_000
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = " long, ".join((*ROW_KEY, "language", "family", *_COUNTS, "perplexity double"))
+_PERPLEXITIES = "perplexity double, spelling_perplexity double"
+_MEASURES = " long, ".join((*ROW_KEY, "language", "family", *_COUNTS, _PERPLEXITIES))
+
+# Each perplexity, with the columns that hold the bounds of its band.
+_BANDS = {
+    "perplexity": ("lowest", "highest"),
+    "spelling_perplexity": ("spelling_lowest", "spelling_highest"),
+}
 
 
 @dataclass(frozen=True)
@@ -52,8 +61,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``word_chars`` counts their code points and ``n_symbols`` the characters of ``SYMBOLS``.
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words``
     the words inside a run of three that occurs twice or more. A document is kept if it passes the
-    plain rules and its ``perplexity`` lies from ``lowest`` to ``highest``, which are null for a
-    language in which no document passes them. A null ``lang`` is a language of its own.
+    plain rules, the ``perplexity`` of its wording lies from ``lowest`` to ``highest``, and its
+    ``spelling_perplexity`` from ``spelling_lowest`` to ``spelling_highest``. The bounds are null
+    for a language in which no document passes the plain rules. A null ``lang`` is a language of
+    its own.
     """
     measured = _measure(docs, rules.order).withColumn(
         "base_failed",
@@ -61,14 +72,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
     )
     bands = _bands(measured.where("NOT base_failed"), rules)
-    return measured.join(F.broadcast(bands), "language", "left").selectExpr(
+    within = (F.col(name).between(*map(F.col, bounds)) for name, bounds in _BANDS.items())
+    return measured.join(F.broadcast(bands), "language", "left").select(
         *ROW_KEY,
         *_COUNTS,
         "base_failed",
-        "NOT base_failed AND perplexity BETWEEN lowest AND highest AS kept",
-        "perplexity",
-        "lowest",
-        "highest",
+        reduce(and_, within, ~F.col("base_failed")).alias("kept"),
+        *(column for name, bounds in _BANDS.items() for column in (name, *bounds)),
     )
 
 
@@ -97,19 +107,27 @@ def _measure_languages(docs: DataFrame, model: KneserNeyModel, languages: list[i
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from a histogram in which a family of copies has a single vote."""
+    """Each language's bands, from histograms in which a family of copies has a single vote."""
     quartiles = (
         measured.groupBy("language", "family")
-        .agg(F.expr("round(ln(min(perplexity)), 3) AS level"))
+        .agg(*(F.round(F.ln(F.min(name)), 3).alias(name) for name in _BANDS))
         .groupBy("language")
-        .agg(F.expr("percentile(level, array(0.25, 0.5, 0.75)) AS q"))
+        .agg(*(F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in _BANDS))
     )
-    low, median, high = (F.col("q")[index] for index in range(3))
+    bounds = {
+        column: bound
+        for name, columns in _BANDS.items()
+        for column, bound in zip(columns, _band(F.col(name), rules))
+    }
+    return quartiles.withColumns(bounds).drop(*_BANDS)
+
+
+def _band(log_quartiles: Column, rules: QualityRules) -> tuple[Column, Column]:
+    low, median, high = (log_quartiles[index] for index in range(3))
     margin = rules.reach * (high - low)
-    return quartiles.select(
-        "language",
-        F.least(F.exp(low - margin), F.exp(median) / rules.least_ratio).alias("lowest"),
-        F.greatest(F.exp(high + margin), F.exp(median) * rules.least_ratio).alias("highest"),
+    return (
+        F.least(F.exp(low - margin), F.exp(median) / rules.least_ratio),
+        F.greatest(F.exp(high + margin), F.exp(median) * rules.least_ratio),
     )
 
 
@@ -132,6 +150,7 @@ def _measure_batches(
                 "n_dup_lines": list(map(_count_duplicate_lines, texts)),
                 "n_repeat_words": _count_repeated_words(words),
                 "perplexity": scorer.perplexities(language, words),
+                "spelling_perplexity": scorer.spelling_perplexities(words),
             }
         )
 

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -50,17 +52,37 @@ def shared_counts(texts, items_of):
     return Counter({item: math.ceil(n) for item, n in counts.items()})
 
 
+def trigrams_of(tokens):
+    padded = ["", "", *tokens, ""]
+    return list(zip(padded, padded[1:], padded[2:]))
+
+
 def plain_perplexities(texts):
-    """Interpolated modified Kneser-Ney trigrams, learned from the texts and applied to them."""
     short = shared_counts(texts, lambda t: [w for w in words_of(t) if len(w) <= 5 and w.isalpha()])
     common = set(sorted(short, key=lambda word: (-short[word], word))[:N_FUNCTION_WORDS])
 
     def trigrams(text):
         words = words_of(text)
         shapes = word_shapes(pa.array(words, pa.string())).tolist()
-        tokens = ["", "", *(w if w in common else shape for w, shape in zip(words, shapes)), ""]
-        return list(zip(tokens, tokens[1:], tokens[2:]))
+        return trigrams_of(w if w in common else shape for w, shape in zip(words, shapes))
+
+    return kneser_ney_perplexities(texts, trigrams)
+
+
+def plain_spelling_perplexities(texts):
+    def token(character):
+        if not character.isascii():
+            return ord(character) % 99
+        return character.lower() if character.isalpha() else "0" if character.isdigit() else "-"
+
+    def trigrams(text):
+        return [gram for word in words_of(text) for gram in trigrams_of(map(token, word))]
+
+    return kneser_ney_perplexities(texts, trigrams)
 
+
+def kneser_ney_perplexities(texts, trigrams):
+    """Interpolated modified Kneser-Ney trigrams, learned from the texts and applied to them."""
     levels, counts = [], shared_counts(texts, trigrams)
     for _ in range(3):
         n, discounts = Counter(counts.values()), [0, *FALLBACK_DISCOUNTS]
@@ -81,7 +103,8 @@ def plain_perplexities(texts):
             chance = (count - discounts[min(count, 3)] + freed * chance) / total
         return chance
 
-    return [np.exp(-np.log(list(map(probability, trigrams(text)))).mean()) for text in texts]
+    chances = (list(map(probability, trigrams(text))) or [1] for text in texts)
+    return [np.exp(-np.log(of_text).mean()) for of_text in chances]
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +130,13 @@ def test_perplexities_equal_those_of_a_plain_model_per_language(judged, rows):
     assert rows_of(judged, "doc_id", "perplexity") == about(expected, 1e-5)
 
 
+def test_spelling_perplexities_equal_those_of_a_plain_model(spark, rows):
+    ids, texts, _ = zip(*rows)
+    judged = quality.judge_quality(documents(spark, [(*row, "en") for row in zip(ids, texts)]))
+    expected = about(zip(ids, plain_spelling_perplexities(texts)), 1e-5)
+    assert rows_of(judged, "doc_id", "spelling_perplexity") == expected
+
+
 def test_the_model_is_a_distribution_after_seen_and_unseen_contexts(docs):
     english = int(hash_texts(pa.array(["en"])).view(np.int64)[0])
     scorer = Scorer(3, **KneserNeyModel.fit(docs).arrays([english]))
@@ -142,6 +172,20 @@ def test_a_text_that_is_built_unlike_its_language_lies_above_the_band(spark):
     assert rows_of(rejected) == [(0, True)]
 
 
+def test_gibberish_in_the_shape_of_prose_goes_while_quotations_stay(spark):
+    # Deliberately corrupted texts, made up for this test: only their short words are left intact.
+    chance = random.Random(0)
+
+    def garbled(word):
+        return "".join(chance.choices(string.ascii_lowercase, k=len(word[0])))
+
+    junk = [(900 + n, re.sub("[a-z]{4,}", garbled, prose(-n, 150)), "en") for n in (1, 2, 3)]
+    quoting = (800, f"{prose(800, 80, 'en')} {prose(801, 80, 'de')}", "en")
+    sound = [*prose_rows(90), quoting]
+    kept = quality.keep_good_documents(documents(spark, sound + junk))
+    assert rows_of(kept, "doc_id", "text", "lang") == in_order(sound)
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").toPandas()
     labelled = verdicts.merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
