@@ -1,8 +1,8 @@
 """Allowing or blocking pages by their address, with all rules in bit-parallel automata.
 
-Site rules come first, and are held against the host and path as written. Where none fits, glob
-rules are held against the canonical address, so that spelling tricks don't get around them.
-Nothing is shuffled.
+Site rules come first, and are held against the host and path as written. Where none fits, they and
+then the glob rules are held against the canonical address, so that a port, an escape or another
+spelling trick doesn't get around them. Nothing is shuffled.
 """
 
 import posixpath
@@ -65,18 +65,21 @@ def judge_url(
 
     The ``host`` follows the first ``://`` and has A to Z in lower case; the ``path`` runs on to a
     ``?`` or ``#``. Both are empty for a url that is null or has no ``://``. A url that no rule fits
-    is allowed. Of equally long site rules, the first in the list wins.
+    is allowed. Of equally long site rules, the first in the list wins. ``rule`` names one that fits
+    the url as written, and ``glob`` the first pattern of either kind that fits its canonical form.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in (*sites, *globs)):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     if not all(rule.path.startswith("/") for rule in sites):
         raise ValueError("a site rule's path must start with a slash")
-    by_site = _RuleSet(
+    as_written = [
         (rule.host + rule.path, rule.verdict, f"{lead}{escape(rule.host.lower() + rule.path)}**")
         for rule in sorted(sites, key=lambda rule: -len(rule.host + rule.path))
         for lead in ("", "*.")
-    )
-    by_glob = _RuleSet((rule.pattern, rule.verdict, rule.pattern) for rule in globs)
+    ]
+    site_globs = (GlobRule(verdict, pattern.lower()) for _, verdict, pattern in as_written)
+    by_site = _RuleSet(as_written)
+    by_glob = _RuleSet((rule.pattern, rule.verdict, rule.pattern) for rule in (*site_globs, *globs))
 
     def judge(paths: pa.Array, hosts: pa.Array, queries: pa.Array) -> pa.Array:
         parts = list(zip(hosts.to_pylist(), paths.to_pylist(), queries.to_pylist()))

@@ -40,8 +40,11 @@ def test_site_rules_come_first_and_the_longest_wins(spark, tmp_path):
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", BLOCK),
         ("x://net/", "net", "/", "net/", BLOCK),
-        ("http://a.net?/", "a.net", "", None, ALLOW),
-        ("http://a.net:80/", "a.net:80", "/", None, ALLOW),
+        ("http://a.net?/", "a.net", "", None, BLOCK),
+        ("http://a.net:80/", "a.net:80", "/", None, BLOCK),
+        ("http://a.net./", "a.net.", "/", None, BLOCK),
+        ("http://example.com/x/../%64e/", "example.com", "/x/../%64e/", None, BLOCK),
+        ("http://example.net:80/en/", "example.net:80", "/en/", None, ALLOW),
         ("http://planet/a.net/\n", "planet", "/a.net/\n", None, ALLOW),
         ("a://É.org/fr/b://c.net/", "É.org", "/fr/b://c.net/", "org/fr/", ALLOW),
         ("http://casino.org/fr/", "casino.org", "/fr/", "org/fr/", ALLOW),
