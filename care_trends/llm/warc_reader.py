@@ -44,6 +44,7 @@ _CHUNKS = pa.schema(
         "bytes_so_far": pa.int64(),
         "digest_so_far": pa.string(),
         "digest_matches": pa.bool_(),
+        "error": pa.string(),
     }
 )
 
@@ -64,17 +65,20 @@ def list_archives(folder: Folder) -> DataFrame:
     return listed.select("path")
 
 
-def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES, strict: bool = True) -> DataFrame:
     """Stream each ``path``, plain or gzipped, into chunks of at most ``chunk_bytes`` of ``data``.
 
     The payload is a record's block without any HTTP head; an empty one is a single empty chunk.
     ``fields`` holds the record's header, names in lower case. On the last chunk ``digest_matches``
-    compares the payload with the SHA-1 that the record states, if any. A broken file fails the job.
+    compares the payload with the SHA-1 that the record states, if any.
+
+    A broken file fails a ``strict`` read. Otherwise its records before the damage are kept, and one
+    more row gives the ``error``. The damaged record then has no chunk that ``is_last``.
     """
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be at least 1")
     paths = files.select("path")
-    read = partial(_read_batches, chunk_bytes)
+    read = partial(_read_batches, chunk_bytes, strict)
     return paths.repartitionByRange(paths.count() or 1, "path").mapInArrow(
         read, from_arrow_schema(_CHUNKS)
     )
@@ -116,10 +120,12 @@ def record_index(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _read_batches(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_batches(
+    chunk_bytes: int, strict: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        for row in _file_chunks(uri, chunk_bytes):
+        for row in _file_chunks(uri, chunk_bytes, strict):
             rows.append(row)
             n_bytes += len(row["data"])
             if n_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -128,7 +134,7 @@ def _read_batches(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
 
 
-def _file_chunks(uri: str, chunk_bytes: int) -> Iterator[dict]:
+def _file_chunks(uri: str, chunk_bytes: int, strict: bool = True) -> Iterator[dict]:
     files, path = locate(uri)
     with io.BufferedReader(files.open_input_stream(path, compression=None), CHUNK_BYTES) as raw:
         stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw
@@ -142,7 +148,10 @@ def _file_chunks(uri: str, chunk_bytes: int) -> Iterator[dict]:
                 elif line.strip():
                     raise BrokenArchive("it doesn't start with a WARC version")
         except (BrokenArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise BrokenArchive(f"{uri}, record {number}: {error}") from error
+            if strict:
+                raise BrokenArchive(f"{uri}, record {number}: {error}") from error
+            damage = {"is_last": False, "data": b"", "error": str(error)}
+            yield {"path": uri, "record_number": number} | damage
 
 
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:

@@ -111,6 +111,20 @@ def test_a_broken_file_is_named(tmp_path, content):
         list(warc_reader._file_chunks(f"file:{tmp_path}/bad.warc", 100))
 
 
+def test_a_lenient_read_keeps_sound_records_and_reports_the_damage(folder, tmp_path):
+    sound = record(b"abc", "WARC-Type: resource")
+    (tmp_path / "cut.warc").write_bytes(sound + record(b"0123456789")[:-7])
+    (tmp_path / "other.warc").write_bytes(b"<html>")
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(sound))
+    chunks = read_chunks(list_archives(folder), chunk_bytes=4, strict=False)
+    assert rows_of(record_index(chunks), "payload_digest") == [(sha1(b"abc"),)] * 2
+    damage = chunks.selectExpr("substring_index(path, '/', -1)", "record_number", "error").dropna()
+    assert rows_of(damage) == [
+        ("cut.warc", 1, "its payload is cut short"),
+        ("other.warc", 0, "it doesn't start with a WARC version"),
+    ]
+
+
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
     (tmp_path / "huge.warc.gz").write_bytes(gzip.compress(record(bytes(64 * 2**20)), 1))
     tracemalloc.start()
