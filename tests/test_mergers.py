@@ -134,10 +134,14 @@ def test_hundreds_of_mergers_planted_in_the_sample_are_found(spark, larger_dir):
     assert is_right.mean() > 0.9 and is_right[~found.is_doubtful.astype(bool)].mean() > 0.95
 
 
-def test_sure_links_agree_with_the_register(spark, larger_dir):
+def test_links_agree_with_the_register(spark, larger_dir):
     tables = (query(spark, larger_dir) for query in (refresh_monthly_data, refresh_organisations))
     found = mergers.find_successors(*(table.drop("is_new") for table in tables))
     sure = found.where("NOT is_doubtful AND from_period >= '2024-01'").toPandas()
+    closed = found.where("last_period >= '2023-12'").toPandas()
     notices = pd.read_parquet(f"{larger_dir}/successions.parquet").sort_values("notice_id")
     registered = dict(zip(notices.org_code, notices.successor_code))
     assert len(sure) > 40 and (sure.successor_code == sure.org_code.map(registered)).mean() > 0.8
+    heirs = closed.org_code.map(registered)
+    has_heir = heirs.notna() & (heirs != closed.org_code)
+    assert (closed.successor_code == heirs)[has_heir].mean() > 0.35
