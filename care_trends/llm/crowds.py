@@ -36,13 +36,17 @@ _MIN_HASHES = 3
 
 
 class WeightedTexts(NamedTuple):
-    """Rows of one language, each with its weight and the largest family that it is in."""
+    """Rows of one language, each with its weight and the largest family that it is in.
+
+    Equal ``signatures`` mark texts that have all their families in common, as copies do.
+    """
 
     language: int
     rows: pa.RecordBatch
     words: Words
     weights: np.ndarray
     families: np.ndarray
+    signatures: np.ndarray
 
 
 def find_crowds(texts: DataFrame) -> HashArray:
@@ -67,7 +71,8 @@ def weighted_texts(crowds: HashArray, batches: Iterator[pa.RecordBatch]) -> Iter
         families = _families(language, words)
         weights = find(crowds, families, 1.0)
         largest = weights.argmin(axis=0).choose(families).view(np.int64)
-        yield WeightedTexts(language, rows, words, weights.min(axis=0), largest)
+        signatures = reduce(combine, families).view(np.int64)
+        yield WeightedTexts(language, rows, words, weights.min(axis=0), largest, signatures)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Words]]:

@@ -1,9 +1,10 @@
-"""Interpolated, modified Kneser-Ney models of wording and spelling (Chen and Goodman, 1998).
+"""Interpolated, modified Kneser-Ney models of form and spelling (Chen and Goodman, 1998).
 
-Each language has a model of wording. In it the function words, the commonest short ones, stand for
+Each language has a model of form. In it the function words, the commonest short ones, stand for
 themselves, and every other word stands for its shape. It thus judges how a text is built and not
 what it is about. A model of spelling judges the characters inside the words. It serves all
-languages, so that a quotation or a wrong label isn't taken for gibberish.
+languages, so that a quotation or a wrong label isn't taken for gibberish. The words themselves are
+judged by :mod:`care_trends.llm.word_model`, whose vocabulary has no bound.
 
 Spark counts every n-gram of every document and prunes none. Yet with 128 tokens a model can't
 outgrow ``128 ** order`` n-grams, however large the corpus is. Tasks hold the models as sorted
@@ -34,7 +35,7 @@ BOUNDARY = 0
 N_FUNCTION_WORDS = N_TOKENS - N_SHAPES - 1
 FUNCTION_WORD_LETTERS = 5
 
-# The model of spelling is kept among those of wording, with this in place of a language.
+# The model of spelling is kept among those of form, with this in place of a language.
 SPELLING = -1
 
 # The discounts for counts of 1, 2 and more, where the counts of counts give no usable estimate.
@@ -188,7 +189,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
 def _count_short_words(
     crowds: HashArray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for language, _, words, weights, _ in weighted_texts(crowds, batches):
+    for language, _, words, weights, *_ in weighted_texts(crowds, batches):
         word, n = words.distinct, np.bincount(words.ids, weights[words.owners])
         counts = {"language": np.full(len(n), language), "word": word, "n": n.astype(float)}
         is_short = pc.less_equal(pc.utf8_length(word), FUNCTION_WORD_LETTERS)
@@ -198,7 +199,7 @@ def _count_short_words(
 def _count_grams(
     order: int, vocabulary: HashArray, crowds: HashArray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for language, _, words, weights, _ in weighted_texts(crowds, batches):
+    for language, _, words, weights, *_ in weighted_texts(crowds, batches):
         yield _tally(language, *_word_grams(order, vocabulary, language, words), weights)
         of_words = np.bincount(words.ids, weights[words.owners])
         yield _tally(SPELLING, *_letter_grams(order, words.distinct), of_words)

@@ -1,8 +1,12 @@
 """Quality rules: two plain ones on length and repetition, then bands of n-gram perplexity.
 
-Each language has a band for wording and one for spelling. Above them a text is put together unlike
+Each language has a band for form and one for spelling. Above them a text is put together unlike
 that language, or its words are gibberish. Below them it is too predictable to be prose, as menus,
 keyword lists, shouting and runs of symbols are.
+
+The model of all the language's words sets a further upper bound, above which lie word salad and
+text in another language. It has no lower one, since sound texts that share passages with others are
+as predictable to it as any menu.
 """
 
 from collections.abc import Iterator
@@ -22,6 +26,8 @@ from care_trends.llm.arrays import HashArray, Words, run_sums, utf8_bytes
 from care_trends.llm.crowds import weighted_texts
 from care_trends.llm.frames import ROW_KEY, join_documents, row_key, stored, whole_text
 from care_trends.llm.kneser_ney import KneserNeyModel, Scorer, language_key
+from care_trends.llm.word_model import word_perplexities
+from care_trends.operators.joins import lookup
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -36,6 +42,7 @@ _MEASURES = " long, ".join((*ROW_KEY, "language", "family", *_COUNTS, _PERPLEXIT
 _BANDS = {
     "perplexity": ("lowest", "highest"),
     "spelling_perplexity": ("spelling_lowest", "spelling_highest"),
+    "word_perplexity": ("word_lowest", "word_highest"),
 }
 
 
@@ -44,7 +51,8 @@ class QualityRules:
     """A band reaches ``reach`` interquartile ranges beyond a language's quartiles, on a log scale.
 
     It always includes everything within a factor ``least_ratio`` of the median, so that a small or
-    uniform language doesn't get a needlessly narrow one.
+    uniform language doesn't get a needlessly narrow one. Sound texts differ far more in their words
+    than in their form, so for words that factor is ``least_word_ratio``.
     """
 
     min_words: int = 50
@@ -52,6 +60,7 @@ class QualityRules:
     order: int = 3
     reach: float = 3.0
     least_ratio: float = 2.5
+    least_word_ratio: float = 5.0
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -61,8 +70,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``word_chars`` counts their code points and ``n_symbols`` the characters of ``SYMBOLS``.
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words``
     the words inside a run of three that occurs twice or more. A document is kept if it passes the
-    plain rules, the ``perplexity`` of its wording lies from ``lowest`` to ``highest``, and its
-    ``spelling_perplexity`` from ``spelling_lowest`` to ``spelling_highest``. The bounds are null
+    plain rules, the ``perplexity`` of its form lies from ``lowest`` to ``highest``, its
+    ``spelling_perplexity`` from ``spelling_lowest`` to ``spelling_highest``, and its
+    ``word_perplexity`` from ``word_lowest``, which is 0, to ``word_highest``. The bounds are null
     for a language in which no document passes the plain rules. A null ``lang`` is a language of
     its own.
     """
@@ -89,10 +99,12 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _measure(docs: DataFrame, order: int) -> DataFrame:
-    """Fit all languages at once, and score as many at a time as one broadcast holds."""
+    """Score form and spelling, as many languages at a time as a broadcast holds, then words."""
     model = KneserNeyModel.fit(docs, order)
     portions = model.portions(GRAMS_PER_BROADCAST)
-    return reduce(DataFrame.union, (_measure_languages(docs, model, some) for some in portions))
+    measured = reduce(DataFrame.union, (_measure_languages(docs, model, some) for some in portions))
+    of_words = stored(word_perplexities(docs, model.crowds, order))
+    return stored(lookup(measured, of_words, [*ROW_KEY, "language"]))
 
 
 def _measure_languages(docs: DataFrame, model: KneserNeyModel, languages: list[int]) -> DataFrame:
@@ -117,17 +129,19 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     bounds = {
         column: bound
         for name, columns in _BANDS.items()
-        for column, bound in zip(columns, _band(F.col(name), rules))
+        for column, bound in zip(columns, _band(name, rules))
     }
-    return quartiles.withColumns(bounds).drop(*_BANDS)
+    return quartiles.withColumns(bounds | {"word_lowest": F.lit(0.0)}).drop(*_BANDS)
 
 
-def _band(log_quartiles: Column, rules: QualityRules) -> tuple[Column, Column]:
-    low, median, high = (log_quartiles[index] for index in range(3))
+def _band(name: str, rules: QualityRules) -> tuple[Column, Column]:
+    """The bounds of a perplexity, from the logarithms of its quartiles in the column ``name``."""
+    low, median, high = (F.col(name)[index] for index in range(3))
+    upper = {"word_perplexity": rules.least_word_ratio}
     margin = rules.reach * (high - low)
     return (
         F.least(F.exp(low - margin), F.exp(median) / rules.least_ratio),
-        F.greatest(F.exp(high + margin), F.exp(median) * rules.least_ratio),
+        F.greatest(F.exp(high + margin), F.exp(median) * upper.get(name, rules.least_ratio)),
     )
 
 
@@ -135,7 +149,7 @@ def _measure_batches(
     order: int, crowds: HashArray, arrays: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     scorer = Scorer(order, **arrays.value)
-    for language, batch, words, _, families in weighted_texts(crowds, batches):
+    for language, batch, words, _, families, _ in weighted_texts(crowds, batches):
         data, offsets = utf8_bytes(words.distinct)
         symbols = run_sums(np.isin(data, list(SYMBOLS)), offsets)
         sizes = pc.utf8_length(words.distinct).to_numpy()

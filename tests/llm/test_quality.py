@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from care_trends.llm import quality, queries
+from care_trends.llm import quality, queries, word_model
 from care_trends.llm.arrays import Words, hash_texts
 from care_trends.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
@@ -107,6 +107,37 @@ def kneser_ney_perplexities(texts, trigrams):
     return [np.exp(-np.log(of_text).mean()) for of_text in chances]
 
 
+def plain_word_perplexities(texts):
+    """Each text under the trigrams of all the others, with the whole corpus's discounts."""
+
+    def levels_of(trigrams):
+        bigrams = Counter(gram[1:] for gram in trigrams)
+        return [Counter(gram[1:] for gram in bigrams), bigrams, trigrams]
+
+    def discounts_of(counts):
+        n, discounts = Counter(counts.values()), [0, *FALLBACK_DISCOUNTS]
+        for k in (1, 2, 3):
+            estimate = n[k] and k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k]
+            discounts[k] = estimate if 0 < estimate < k else discounts[k]
+        return discounts
+
+    everything = Counter(gram for text in texts for gram in trigrams_of(words_of(text)))
+    whole = levels_of(everything)
+    for text in texts:
+        grams = trigrams_of(words_of(text))
+        chances = np.full(len(grams), 1 / (len(whole[0]) + 1))
+        for order, counts in enumerate(levels_of(everything - Counter(grams)), start=1):
+            discounts, totals, freed = discounts_of(whole[order - 1]), Counter(), Counter()
+            for gram, n in counts.items():
+                totals[gram[:-1]] += n
+                freed[gram[:-1]] += discounts[min(n, 3)]
+            for i, gram in enumerate(grams):
+                n, context = counts[gram[-order:]], gram[-order:-1]
+                if total := totals[context]:
+                    chances[i] = (n - discounts[min(n, 3)] + freed[context] * chances[i]) / total
+        yield np.exp(-np.log(chances).mean())
+
+
 @pytest.fixture(scope="module")
 def judged(docs):
     """The four languages, null among them, are scored in several passes."""
@@ -137,6 +168,41 @@ def test_spelling_perplexities_equal_those_of_a_plain_model(spark, rows):
     assert rows_of(judged, "doc_id", "spelling_perplexity") == expected
 
 
+def test_word_perplexities_equal_those_of_a_plain_model_of_all_words(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "TOKENS_PER_SHARD", 500)
+    chance, vocabulary = random.Random(0), [f"word{n}" for n in range(2000)]
+    weights = [1 / (rank + 5) for rank in range(len(vocabulary))]
+    texts = [" ".join(chance.choices(vocabulary, weights, k=200)) for _ in range(30)]
+    texts = [f"{text} so be it" + " and so on" * (n % 4) for n, text in enumerate(texts)]
+    rows, expected = [], []
+    for lang, own in {"en": texts[:20], None: [*texts[15:], None], "de": texts[:1]}.items():
+        ids = [None, *range(len(own) - 1)]
+        rows += [(*row, lang) for row in zip(ids, own)]
+        expected += zip(ids, plain_word_perplexities(own))
+    judged = quality.judge_quality(documents(spark, rows + rows[:2]))
+    assert rows_of(judged, "doc_id", "word_perplexity") == about(expected + expected[:2])
+
+
+def test_salad_of_real_words_its_copies_and_the_wrong_language_go(spark, larger_dir):
+    # Deliberately corrupted texts, made up for this test: longer words are swapped within a shape.
+    corpus = pd.read_parquet(f"{larger_dir}/documents.parquet", columns=["doc_id", "text", "lang"])
+    usual = corpus[corpus.text.str.len().between(1000, 4000)]
+    english, german = (list(usual.text[usual.lang == lang]) for lang in ("en", "de"))
+    words = sorted({word for text in english for word in words_of(text) if len(word) > 5})
+    shape_of, alike = dict(zip(words, word_shapes(pa.array(words)))), defaultdict(list)
+    for word, shape in shape_of.items():
+        alike[shape].append(word)
+    chance = random.Random(0)
+    spun = [chance.choice(alike[shape_of[w]]) if w in shape_of else w for w in words_of(english[0])]
+    junk = [" ".join(chance.choices(words, k=200))] * 2 + german[:3]
+    planted = [(-n, text, "en") for n, text in enumerate([english[0], " ".join(spun), *junk], 1)]
+    judged = quality.judge_quality(documents(spark, [*corpus.itertuples(index=False), *planted]))
+    original, swapped, *rest = judged.where("doc_id < 0").sort("doc_id", ascending=False).collect()
+    assert swapped.word_perplexity > 2 * original.word_perplexity
+    assert len(rest) == len(junk)
+    assert all(row.word_perplexity > row.word_highest and not row.kept for row in rest)
+
+
 def test_the_model_is_a_distribution_after_seen_and_unseen_contexts(docs):
     english = int(hash_texts(pa.array(["en"])).view(np.int64)[0])
     scorer = Scorer(3, **KneserNeyModel.fit(docs).arrays([english]))
