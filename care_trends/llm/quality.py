@@ -52,7 +52,8 @@ class QualityRules:
 
     It always includes everything within a factor ``least_ratio`` of the median, so that a small or
     uniform language doesn't get a needlessly narrow one. Sound texts differ far more in their words
-    than in their form, so for words that factor is ``least_word_ratio``.
+    than in their form, so for words that factor is ``least_word_ratio``. Above the median of form it
+    is ``least_upper_ratio``, since shuffling a text's words merely doubles that perplexity.
     """
 
     min_words: int = 50
@@ -60,6 +61,7 @@ class QualityRules:
     order: int = 3
     reach: float = 3.0
     least_ratio: float = 2.5
+    least_upper_ratio: float = 1.8
     least_word_ratio: float = 5.0
 
 
@@ -137,7 +139,7 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def _band(name: str, rules: QualityRules) -> tuple[Column, Column]:
     """The bounds of a perplexity, from the logarithms of its quartiles in the column ``name``."""
     low, median, high = (F.col(name)[index] for index in range(3))
-    upper = {"word_perplexity": rules.least_word_ratio}
+    upper = {"perplexity": rules.least_upper_ratio, "word_perplexity": rules.least_word_ratio}
     margin = rules.reach * (high - low)
     return (
         F.least(F.exp(low - margin), F.exp(median) / rules.least_ratio),

@@ -238,6 +238,17 @@ def test_a_text_that_is_built_unlike_its_language_lies_above_the_band(spark):
     assert rows_of(rejected) == [(0, True)]
 
 
+def test_most_texts_with_shuffled_words_lie_above_the_band(spark, larger_dir):
+    # Deliberately corrupted texts, made up for this test.
+    corpus = pd.read_parquet(f"{larger_dir}/documents.parquet", columns=["doc_id", "text", "lang"])
+    english, chance = corpus[corpus.lang == "en"], random.Random(1)
+    usual = [words for words in map(words_of, english.text) if 150 <= len(words) <= 600][-100:]
+    shuffled = [(-n, " ".join(chance.sample(w, len(w))), "en") for n, w in enumerate(usual, 1)]
+    judged = quality.judge_quality(documents(spark, [*english.itertuples(index=False), *shuffled]))
+    above = judged.where("NOT base_failed AND perplexity > highest").toPandas().doc_id
+    assert (above < 0).sum() > 50 and (above >= 0).sum() < len(english) / 1000
+
+
 def test_gibberish_in_the_shape_of_prose_goes_while_quotations_stay(spark):
     # Deliberately corrupted texts, made up for this test: only their short words are left intact.
     chance = random.Random(0)
