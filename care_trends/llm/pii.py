@@ -16,6 +16,7 @@ from care_trends.llm.arrays import sliced_udf
 from care_trends.llm.frames import ROW_KEY, ascii_lower, join_documents, stored, unused_name
 from care_trends.llm.pii_contexts import count_slots, find_mentions
 from care_trends.llm.pii_rules import BASE_RULES, SECRET
+from care_trends.llm.pii_values import find_fillers, find_values
 from care_trends.operators.joins import lookup
 
 DISCOVERED = "identifier"
@@ -30,11 +31,15 @@ class Bootstrap:
     not an ordinary word. Precision is ``known / (known + unknown_weight * unknown + 1)`` over its
     distinct instances, each known as far as its own confidence goes. An instance has that of its
     best pattern, so confidence fades with the distance from the seeds, which checks drift.
+
+    Any other word in an accepted pattern's slot becomes a candidate too, if at least
+    ``min_slot_share`` of its occurrences are in such slots. That spares the ordinary words.
     """
 
     min_confidence: float = 0.7
     unknown_weight: float = 0.1
     max_rounds: int = 10
+    min_slot_share: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -65,10 +70,21 @@ def extract_personal_data(
     """
     mentions = stored(find_mentions(docs))
     seeds = mentions.where("kind IS NOT NULL").select("instance")
+    values = docs.sparkSession.range(0).select(F.lit("").alias("value"))
     if known is not None:
-        seeds = seeds.union(known.select(F.xxhash64(ascii_lower("value"))))
+        given = known.select(F.trim(ascii_lower("value")).alias("value"))
+        values = stored(given.where("value != ''").distinct())
+        mentions = _with_values(docs, mentions, values)
+        seeds = seeds.union(values.select(F.xxhash64("value")))
     seeds = stored(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-    instances, patterns = _bootstrap(_graph(docs, mentions, rules), seeds, rules)
+    while True:
+        instances, patterns = _bootstrap(_graph(docs, mentions, rules), seeds, rules)
+        if patterns.isEmpty():
+            break
+        fillers = stored(find_fillers(docs, patterns, rules.min_slot_share).subtract(values))
+        if fillers.isEmpty():
+            break
+        mentions, values = _with_values(docs, mentions, fillers), values.union(fillers)
 
     candidates = mentions.where("kind IS NULL").select(*ROW_KEY, "start", "end", "instance")
     discovered = lookup(candidates, instances, ["instance"]).withColumn("kind", F.lit(DISCOVERED))
@@ -97,6 +113,11 @@ def redact_personal_data(
     return marked.withColumns(updated).drop(name)
 
 
+def _with_values(docs: DataFrame, mentions: DataFrame, values: DataFrame) -> DataFrame:
+    wanted = values.select(F.xxhash64("value").alias("instance"))
+    return mentions.unionByName(stored(lookup(find_values(docs, values), wanted, ["instance"])))
+
+
 def _graph(docs: DataFrame, mentions: DataFrame, rules: Bootstrap) -> DataFrame:
     """The edges of the patterns that could be accepted if all their instances became known."""
     edges = stored(

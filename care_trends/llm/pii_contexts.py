@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from care_trends.llm.arrays import WORD_SLICE_BYTES, Words, hash_texts, mix, sliced
 from care_trends.llm.frames import row_key, stored, whole_text
-from care_trends.llm.pii_rules import TELLTALE, mentions
+from care_trends.llm.pii_rules import TELLTALE, Span, mentions
 
 # The words that make up a pattern, counted back from its slot or on from it.
 TEMPLATES = ((-1,), (-2, -1), (-1, 1), (1, 2))
@@ -23,7 +23,7 @@ _REACH = max(abs(step) for template in TEMPLATES for step in template)
 _FILTER_BITS = 26
 _LABEL_LETTERS = 30
 
-_MENTIONS = pa.schema(
+MENTIONS = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
@@ -42,7 +42,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     The ``instance`` is the ``xxhash64`` of what it says, with A to Z in lower case.
     """
     texts = docs.select(*row_key(), whole_text().alias("text"))
-    return texts.mapInArrow(_mentions_of_batches, from_arrow_schema(_MENTIONS))
+    return texts.mapInArrow(_mentions_of_batches, from_arrow_schema(MENTIONS))
 
 
 def count_slots(docs: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -51,16 +51,7 @@ def count_slots(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     Tasks get a bitmap of the patterns, of a fixed 8 MB, and report only the contexts that pass it.
     A join then removes those that passed by chance, so the counts are exact.
     """
-    bit = F.shiftrightunsigned("pattern", 64 - _FILTER_BITS)
-    words = (
-        patterns.select(bit.alias("bit"))
-        .groupBy(F.expr("bit DIV 64").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(2**_FILTER_BITS // 64, "<i8")
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+    shared = bitmap_of(patterns.select("pattern"))
     counts = stored(
         docs.select(whole_text().alias("text"))
         .mapInArrow(partial(_count_batches, shared), "pattern long, n long")
@@ -72,6 +63,33 @@ def count_slots(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     return counts
 
 
+def bitmap_of(hashes: DataFrame) -> Broadcast:
+    """A filter for the tasks that lets all of a column of hashes pass, and few others."""
+    bit = F.shiftrightunsigned("hash", 64 - _FILTER_BITS)
+    words = (
+        hashes.toDF("hash")
+        .select(bit.alias("bit"))
+        .groupBy(F.expr("bit DIV 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(2**_FILTER_BITS // 64, "<i8")
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return hashes.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+
+
+def in_bitmap(bitmap: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    bit = (hashes >> (64 - _FILTER_BITS)).view(np.int64)
+    return bitmap.value[bit >> 3] >> (bit & 7) & 1 == 1
+
+
+def slot_patterns(words: Words) -> Iterator[np.ndarray]:
+    """For each template, the pattern around every word."""
+    padded = np.insert(words.distinct_hashes[words.ids], np.repeat(words.offsets, _REACH), 0)
+    slots = np.flatnonzero(padded)
+    return (_pattern_hashes(padded, template, slots, slots) for template in TEMPLATES)
+
+
 def _pattern_hashes(
     words: np.ndarray, template: tuple[int, ...], first: np.ndarray, last: np.ndarray
 ) -> np.ndarray:
@@ -89,11 +107,15 @@ def _mentions_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in sliced(batches):
         suspects = batch.filter(pc.match_substring_regex(batch["text"], TELLTALE)).to_pylist()
         rows = [doc | found for doc in suspects for found in _mentions_in(doc.pop("text"))]
-        yield pa.RecordBatch.from_pylist(rows, _MENTIONS)
+        yield pa.RecordBatch.from_pylist(rows, MENTIONS)
 
 
 def _mentions_in(text: str) -> Iterator[dict]:
-    spans = mentions(text)
+    return described(text, mentions(text))
+
+
+def described(text: str, spans: list[Span]) -> Iterator[dict]:
+    """Each span with its ``instance`` and its ``patterns``."""
     if not spans:
         return
     lowered = text.encode().lower().decode()
@@ -120,11 +142,6 @@ def _count_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, WORD_SLICE_BYTES):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        padded = np.insert(words.distinct_hashes[words.ids], np.repeat(words.offsets, _REACH), 0)
-        slots = np.flatnonzero(padded)
-        for template in TEMPLATES:
-            hashes = _pattern_hashes(padded, template, slots, slots)
-            bit = (hashes >> (64 - _FILTER_BITS)).view(np.int64)
-            passes = bitmap.value[bit >> 3] >> (bit & 7) & 1 == 1
-            pattern, n = np.unique(hashes[passes], return_counts=True)
+        for hashes in slot_patterns(words):
+            pattern, n = np.unique(hashes[in_bitmap(bitmap, hashes)], return_counts=True)
             yield pa.record_batch({"pattern": pattern.view(np.int64), "n": n})

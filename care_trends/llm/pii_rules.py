@@ -44,15 +44,17 @@ BASE_RULES: dict[str, tuple[re.Pattern, Callable[[re.Match], object]]] = {
 }
 
 SECRET = "secret"
+_SECRET_NAME = "(?:password|passwd|secret|token|api[_-]?key)"
 _SECRET_VALUE = re.compile(
-    r"""(?:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?([\w+/=.-]{12,}+)""",
+    _SECRET_NAME + r"""["']? ?[=:] ?["']?([\w+/=.-]{12,}+)""",
     re.IGNORECASE | re.ASCII,
 )
 
-# Every seed and every candidate holds one of these, so a text without them needs no search.
-TELLTALE = "[0-9@]"
+# Every seed and every candidate holds one of these, so these rules can skip a text without them.
+TELLTALE = f"(?i)[0-9@]|{_SECRET_NAME}"
 
 _CANDIDATE = re.compile(r"(?<![\w.%+@/-])[\w.%+/-]*?[0-9@][\w.%+@/-]*+")
+_SPACED_NUMBER = re.compile(r"(?<![\w.%+@/-])[0-9]++(?: [0-9]++(?!\w))++")
 _MIN_CANDIDATE_LENGTH = 6
 
 
@@ -61,18 +63,19 @@ def seed_spans(text: str) -> Iterator[Span]:
     for kind, (pattern, passes) in BASE_RULES.items():
         if kind != "email" or "@" in text:
             yield from (Span(kind, *m.span()) for m in pattern.finditer(text) if passes(m))
-    for match in _SECRET_VALUE.finditer(text):
-        if re.search(TELLTALE, match[1]):
-            yield Span(SECRET, *match.span(1))
+    yield from (Span(SECRET, *match.span(1)) for match in _SECRET_VALUE.finditer(text))
 
 
 def mentions(text: str) -> list[Span]:
-    """The seeds, and clear of them the candidates: longer words that hold a digit or an ``@``."""
+    """The seeds, and clear of them the candidates.
+
+    Those are longer words that hold a digit or an ``@``, and numbers written in groups.
+    """
     spans = list(seed_spans(text))
     is_taken = bytearray(len(text))
     for _, start, end in spans:
         is_taken[start:end] = b"\1" * (end - start)
-    for match in _CANDIDATE.finditer(text):
+    for match in (*_CANDIDATE.finditer(text), *_SPACED_NUMBER.finditer(text)):
         start, end = match.start(), match.start() + len(match[0].rstrip("./-"))
         if end - start >= _MIN_CANDIDATE_LENGTH and 1 not in is_taken[start:end]:
             spans.append(Span(None, start, end))

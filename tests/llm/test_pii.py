@@ -108,6 +108,23 @@ def test_known_values_are_seeds_too(spark, planted, monkeypatch):
     assert {f"{n}-2024-A" for n in range(30)} < found and "model-9000" not in found
 
 
+def test_identifiers_without_digits_or_with_spaces_are_found(spark):
+    cases = {f"Reach-me: user{n}@mail.example": "Reach-me: <EMAIL>" for n in range(40)}
+    cases |= {
+        "Reach-me: QuietOtter.": "Reach-me: <IDENTIFIER>.",
+        "ask (quietotter), not quietotters": "ask (<IDENTIFIER>), not quietotters",
+        "Reach-me: 943 476 5919 today": "Reach-me: <IDENTIFIER> today",
+        "Reach-me: the desk": "Reach-me: the desk",
+        "the " * 20: "the " * 20,
+        "seen by Ann Example's aide, bob": "seen by <IDENTIFIER>'s aide, <IDENTIFIER>",
+        'Password = "correcthorsebatterystaple"': 'Password = "<SECRET>"',
+    }
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(cases)])
+    known = spark.createDataFrame([("ann example",), ("Bob",), ("",)], "value string")
+    redacted = redact_personal_data(docs, known)
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(cases.values()))
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark, rows):
     private = [(5000, f"é 1.2.3.4@a.example, {CARD}.", "en")] * 2
     docs = documents(spark, rows + private).selectExpr("*", "-1L AS n_chars")
