@@ -6,7 +6,9 @@ a pattern earns confidence from known instances, confident patterns pass it on t
 that no rule knows, and those vouch for further patterns.
 """
 
+import logging
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from care_trends.llm.pii_rules import BASE_RULES, SECRET
 from care_trends.llm.pii_values import find_fillers, find_values
 from care_trends.operators.joins import lookup
 
+logger = logging.getLogger(__name__)
+
 DISCOVERED = "identifier"
 KINDS = (*BASE_RULES, SECRET, DISCOVERED)
 
@@ -38,7 +42,7 @@ class Bootstrap:
 
     min_confidence: float = 0.7
     unknown_weight: float = 0.1
-    max_rounds: int = 10
+    max_rounds: int | None = None
     min_slot_share: float = 0.1
 
 
@@ -140,10 +144,13 @@ def _graph(docs: DataFrame, mentions: DataFrame, rules: Bootstrap) -> DataFrame:
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, rules: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """The known instances and the accepted patterns, once a round discovers nothing new."""
+    """The known instances and the accepted patterns, once a round discovers nothing new.
+
+    If the caller's ``max_rounds`` ends the search before that, a warning says so.
+    """
     instances, n_known = seeds, seeds.count()
     patterns = _accepted_patterns(edges, instances, rules)
-    for _ in range(rules.max_rounds):
+    for _ in islice(count(), rules.max_rounds):
         vouched = lookup(edges, patterns.drop("label"), ["pattern"]).select(*seeds.columns)
         instances = stored(
             seeds.union(vouched).groupBy("instance").agg(F.max("confidence").alias("confidence"))
@@ -152,6 +159,8 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, rules: Bootstrap) -> tuple[Da
         if n_known == n_before:
             break
         patterns = _accepted_patterns(edges, instances, rules)
+    else:
+        logger.warning("stopped at max_rounds=%d: identifiers may be unmarked", rules.max_rounds)
     return instances, patterns
 
 

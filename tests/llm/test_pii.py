@@ -101,6 +101,17 @@ def test_confident_patterns_discover_identifiers_round_by_round(planted):
     assert discovered(planted, one_round) == handles
 
 
+def test_a_long_chain_of_cues_is_followed_to_its_end_or_reported(spark, caplog):
+    links = [[f"user{n}@mail.example" for n in range(60)]]
+    links += [[f"case-{hop}-{n}" for n in range(60)] for hop in range(11)]
+    texts = [f"cue-{'x' * n}: {value}" for n in range(11) for value in links[n] + links[n + 1]]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(texts)])
+    assert discovered(docs, extract_personal_data(docs)) == set().union(*links[1:])
+    assert "max_rounds" not in caplog.text
+    extract_personal_data(docs, rules=Bootstrap(max_rounds=1))
+    assert "max_rounds=1" in caplog.text
+
+
 def test_known_values_are_seeds_too(spark, planted, monkeypatch):
     monkeypatch.setattr(pii_contexts, "_FILTER_BITS", 6)
     known = spark.createDataFrame([(f"{n}-2024-a",) for n in range(10)] + [(None,)], "value string")
