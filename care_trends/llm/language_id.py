@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import code_points, offsets_of, sliced, sliced_udf, struct_of
-from care_trends.llm.frames import evaluated_once, require_few_languages, unused_name, whole_text
+from care_trends.llm.frames import (
+    evaluated_once,
+    require_few_languages,
+    stored,
+    unused_name,
+    whole_text,
+)
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -24,6 +30,13 @@ PROFILE_SIZE = 400
 # Below this, a text shares next to nothing with any learned language.
 MIN_SCORE = 0.2
 
+# A score is unlike a language's own if it lies this many interquartile ranges below their lower
+# quartile, and also below this share of their median.
+SCORE_REACH = 3.0
+MEDIAN_SHARE = 0.75
+
+_LENGTH_CLASSES = 32
+
 _SPACE = ord(" ")
 _POINT_BITS = 21
 
@@ -90,19 +103,49 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfile
 def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Learn from the labelled documents, and drop those that are in none of their languages.
 
-    A missing ``lang`` is filled with the prediction; all other values stay as they are. If nothing
-    can be learned, only the texts without a letter go.
+    A text without ``lang`` must also score as the predicted language's own texts of its length do,
+    and then gets that language; all other values stay as they are. If nothing can be learned, only
+    the texts without a letter go.
     """
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    name = unused_name(docs, "prediction")
-    prediction = F.col(name)
+    name, bounds_name = unused_name(docs, "prediction"), unused_name(docs, "bounds")
+    predicted, score, bounds = F.col(name)["lang_pred"], F.col(name)["score"], F.col(bounds_name)
+    kept = docs.withColumn(name, evaluated_once(profiles.identify()))
+    kept = kept.where((score > 0) & (score >= min_score))
+    if not docs.where(F.col("lang").isNull()).isEmpty():
+        table = stored(_least_scores(docs, profiles).select(F.struct("*").alias(bounds_name)))
+        least = F.coalesce(bounds["least"][_length_class()], F.lit(min_score))
+        kept = kept.join(F.broadcast(table), predicted == bounds["lang"], "left")
+        kept = kept.where(F.col("lang").isNotNull() | (score >= least))
+    return kept.withColumn("lang", F.coalesce("lang", predicted)).drop(name, bounds_name)
+
+
+def _length_class() -> Column:
+    """Texts whose numbers of letters are within a factor of two."""
+    return F.log2(F.length(F.regexp_replace(whole_text(), r"\P{L}+", "")) + 1).cast("int")
+
+
+def _least_scores(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """For each ``lang``, the ``least`` score in each class of length, from its labelled texts.
+
+    Scores rise with length, so a class without texts takes the bound of the next shorter one with
+    some, and is null if there is none.
+    """
+    found = evaluated_once(profiles.identify()).alias("found")
+    low, median, high = (F.col("quartiles")[index] for index in range(3))
+    least = F.least(low - SCORE_REACH * (high - low), MEDIAN_SHARE * median)
+    size = F.col("size")
+    by_class = (F.max_by(least, F.when(size <= n, size)) for n in range(_LENGTH_CLASSES))
     return (
-        docs.withColumn(name, evaluated_once(profiles.identify()))
-        .where((prediction["score"] > 0) & (prediction["score"] >= min_score))
-        .withColumn("lang", F.coalesce("lang", prediction["lang_pred"]))
-        .drop(name)
+        docs.where(F.col("lang").isNotNull())
+        .select("lang", _length_class().alias("size"), found)
+        .where("lang = found.lang_pred")
+        .groupBy("lang", "size")
+        .agg(F.percentile(F.round("found.score", 3), [0.25, 0.5, 0.75]).alias("quartiles"))
+        .groupBy("lang")
+        .agg(F.array(*by_class).alias("least"))
     )
 
 

@@ -6,7 +6,12 @@ import pandas as pd
 import pytest
 
 from care_trends.llm import queries
-from care_trends.llm.language_id import PROFILE_SIZE, keep_known_languages, learn_profiles
+from care_trends.llm.language_id import (
+    MIN_SCORE,
+    PROFILE_SIZE,
+    keep_known_languages,
+    learn_profiles,
+)
 from tests.llm.corpus import documents, in_order, prose, prose_rows
 from tests.support import rows_of
 
@@ -60,6 +65,23 @@ def test_texts_in_no_known_language_go_and_missing_labels_are_filled(spark):
     assert rows_of(kept, "doc_id", "text", "lang") == in_order([*sound, (99, unlabelled, "ru")])
 
 
+def test_an_unlearned_language_in_a_learned_script_goes(spark, sample_dir):
+    # An Italian paragraph, made up for this test.
+    italian = """La mattina presto il mercato del paese si riempie di gente che cerca frutta fresca
+        e pane appena sfornato. I venditori chiamano i clienti ad alta voce, mentre i bambini
+        corrono tra le bancarelle e gli anziani discutono del tempo seduti davanti alla stazione.
+        Verso mezzogiorno la piazza lentamente si svuota e restano soltanto le cassette."""
+    corpus = pd.read_parquet(f"{sample_dir}/documents.parquet", columns=["doc_id", "text", "lang"])
+    good = pd.read_parquet(f"{sample_dir}/labels.parquet").query("quality == 1").doc_id
+    hidden = corpus[corpus.doc_id.isin(good) & (corpus.text.str.len() > 200)].head(100)
+    rows = [*corpus.drop(hidden.index).itertuples(index=False), (-1, italian, None)]
+    docs = documents(spark, rows + [(*row, None) for row in zip(hidden.doc_id, hidden.text)])
+    (found,) = docs.where("doc_id = -1").select(learn_profiles(docs).identify()).first()
+    kept = dict(rows_of(keep_known_languages(docs), "doc_id", "lang"))
+    assert found.score > MIN_SCORE and -1 not in kept
+    assert (hidden.doc_id.map(kept) == hidden.lang).mean() >= 0.98
+
+
 def test_without_labels_nothing_is_identified_and_only_texts_without_letters_go(spark, no_docs):
     docs = documents(spark, [(1, "some words", None), (2, "123", None)])
     assert rows_of(docs, learn_profiles(no_docs).identify()) == [(("und", 0.0),)] * 2
