@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,15 @@ SLICE_BYTES = 1024 * 1024
 # Work that is done once for each distinct word gains from larger slices.
 WORD_SLICE_BYTES = 2560 * 1024
 
+# Arrays of about so many items stay in the processor's cache.
+_CACHED_ITEMS = 32_768
+
 # Sorted hashes, and a value for each.
 HashArray = tuple[np.ndarray, np.ndarray]
 
+# Multiplying by this, the golden ratio's first 64 binary places, spreads numbers one to one.
+ODD_FACTOR = 0x9E3779B97F4A7C15
+
 # The shifts and factors of SplitMix64's finaliser.
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
@@ -56,6 +62,12 @@ class Words:
     def distinct_hashes(self) -> np.ndarray:
         return hash_texts(self.distinct)
 
+    def parts(self) -> Iterator["Words"]:
+        """The same texts a few at a time, with the same ``distinct`` words."""
+        for texts, places in short_runs(self.offsets):
+            offsets = self.offsets[texts.start : texts.stop + 1] - places.start
+            yield Words(self.ids[places], offsets, self.distinct)
+
     def runs_of_three(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of three words starts, and the number of its text."""
         owners = self.owners
@@ -66,7 +78,19 @@ class Words:
 def hash_texts(texts: pa.Array) -> np.ndarray:
     """What Spark's ``xxhash64`` gives for each text, unsigned."""
     values = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter((xxhash.xxh64_intdigest(value, 42) for value in values), np.uint64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, values, repeat(42)), np.uint64, len(values))
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A quick hash of each run of bytes, taken eight bytes at a time. No run may be empty."""
+    n_chunks = (np.diff(offsets) + 7) >> 3
+    firsts = offsets_of(n_chunks)
+    starts = np.arange(0, 8 * firsts[-1], 8) + np.repeat(offsets[:-1] - 8 * firsts[:-1], n_chunks)
+    n_left = (np.repeat(offsets[1:], n_chunks) - starts).view(np.uint64)
+    chunks = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)[starts]
+    chunks <<= 64 - 8 * np.minimum(n_left, 8)
+    sums = np.cumsum(mix(chunks + n_left * ODD_FACTOR))
+    return np.diff(sums[firsts[1:] - 1], prepend=np.uint64(0))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -96,6 +120,25 @@ def hash_array(hashes: np.ndarray, values: np.ndarray) -> HashArray:
     return keys, values[places]
 
 
+def unique_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``np.unique`` with index and inverse, but faster where high bits tell most hashes apart."""
+    mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~mask
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= mask
+    order = order.view(np.int64)
+    in_order = hashes.take(order)
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order.take(np.argsort(in_order, kind="stable"))
+        in_order = hashes.take(order)
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = in_order[1:] != in_order[:-1]
+    ids, starts = np.empty(len(hashes), np.int32), np.flatnonzero(is_first)
+    ids[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return in_order.take(starts), order.take(starts), ids
+
+
 def find(array: HashArray, hashes: np.ndarray, default: np.ndarray | float) -> np.ndarray:
     """The value of each hash by bisection, or ``default``."""
     keys, values = array
@@ -110,6 +153,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def short_runs(offsets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """A few whole runs at a time, and the places of their items."""
+    cuts = np.searchsorted(offsets, np.arange(_CACHED_ITEMS, offsets[-1], _CACHED_ITEMS))
+    for start, end in pairwise(np.unique([0, *cuts, len(offsets) - 1])):
+        yield slice(start, end), slice(offsets[start], offsets[end])
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the whole numbers in each run, which may be empty."""
     return np.diff(offsets_of(values)[offsets])

@@ -12,21 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.llm.arrays import (
-    WORD_SLICE_BYTES,
-    HashArray,
-    Words,
-    combine,
-    find,
-    hash_array,
-    mix,
-    sliced,
-)
+from care_trends.llm.arrays import HashArray, Words, combine, find, hash_array, mix
 from care_trends.llm.frames import stored
+from care_trends.llm.text_blocks import Block, each_block, numbers_of, words_of
 from care_trends.operators.joins import lookup
 
 SHARES_PER_LANGUAGE = 1000
@@ -34,25 +25,30 @@ SHARES_PER_LANGUAGE = 1000
 # A near copy escapes its family only if the edits change all of these values.
 _MIN_HASHES = 3
 
+# The arrays of :func:`describe_families`, which blocks need in order to be weighted.
+FAMILY_ARRAYS = ("families", "signatures")
 
-class WeightedTexts(NamedTuple):
-    """Rows of one language, each with its weight and the largest family that it is in.
 
-    Equal ``signatures`` mark texts that have all their families in common, as copies do.
-    """
+class WeightedTexts(NamedTuple):
+    """Texts of one language, each with its weight."""
 
     language: int
-    rows: pa.RecordBatch
     words: Words
     weights: np.ndarray
-    families: np.ndarray
-    signatures: np.ndarray
 
 
-def find_crowds(texts: DataFrame) -> HashArray:
+def describe_families(language: int, _: pa.Array, words: Words) -> dict[str, np.ndarray]:
+    """Equal ``signatures`` mark texts that have all their ``families`` in common, as copies do."""
+    least = np.hstack([_min_hashes(words.distinct_hashes, part) for part in words.parts()])
+    families = combine(combine(np.array([language]), np.arange(_MIN_HASHES))[:, None], least)
+    signatures = reduce(combine, families)
+    return {"families": families.ravel().view(np.int64), "signatures": signatures.view(np.int64)}
+
+
+def find_crowds(blocks: DataFrame) -> HashArray:
     """The members' weight for each family that exceeds its share: under 3,000 in a language."""
     sizes = stored(
-        texts.mapInArrow(_list_families, "language long, family long")
+        blocks.select("language", F.explode("families").alias("family"))
         .groupBy("language", "family")
         .agg(F.count("*").alias("size"))
     )
@@ -66,34 +62,25 @@ def find_crowds(texts: DataFrame) -> HashArray:
     return hash_array(crowds["family"].to_numpy().view(np.uint64), crowds["weight"].to_numpy())
 
 
-def weighted_texts(crowds: HashArray, batches: Iterator[pa.RecordBatch]) -> Iterator[WeightedTexts]:
-    for language, rows, words in _by_language(batches):
-        families = _families(language, words)
-        weights = find(crowds, families, 1.0)
-        largest = weights.argmin(axis=0).choose(families).view(np.int64)
-        signatures = reduce(combine, families).view(np.int64)
-        yield WeightedTexts(language, rows, words, weights.min(axis=0), largest, signatures)
-
+def crowd_weights(crowds: HashArray, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's weight, and the largest family that it is in."""
+    families = numbers_of(block, "families").reshape(_MIN_HASHES, -1)
+    weights = find(crowds, families.view(np.uint64), 1.0)
+    return weights.min(axis=0), weights.argmin(axis=0).choose(families)
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Words]]:
-    for batch in sliced(batches, WORD_SLICE_BYTES):
-        for language in batch["language"].unique():
-            rows = batch.filter(pc.equal(batch["language"], language))
-            yield language.as_py(), rows, Words.of(rows["text"])
 
-
-def _list_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for language, _, words in _by_language(batches):
-        families = _families(language, words).ravel().view(np.int64)
-        yield pa.record_batch({"language": np.full(len(families), language), "family": families})
+def weighted_texts(crowds: HashArray, batches: Iterator[pa.RecordBatch]) -> Iterator[WeightedTexts]:
+    for block in each_block(batches):
+        weights, _ = crowd_weights(crowds, block)
+        yield WeightedTexts(block["language"].as_py(), words_of(block), weights)
 
 
-def _families(language: int, words: Words) -> np.ndarray:
+def _min_hashes(distinct_hashes: np.ndarray, words: Words) -> np.ndarray:
     """For each hash function and text, the least hash of its runs of three words."""
     starts, owners = words.runs_of_three()
-    word_hashes = words.distinct_hashes[words.ids]
+    word_hashes = distinct_hashes.take(words.ids)
     hashes = reduce(combine, (word_hashes[starts + step] for step in range(3)))
     least = np.full((_MIN_HASHES, len(words.lengths)), np.iinfo(np.uint64).max, np.uint64)
     for values in least:
         np.minimum.at(values, owners, hashes := mix(hashes))
-    return combine(combine(np.array([language]), np.arange(_MIN_HASHES))[:, None], least)
+    return least

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from care_trends.operators.joins import broadcast_if_small
 from care_trends.session import settings
-from care_trends.storage import scratch_folder
+from care_trends.storage import PortionedFolder, scratch_folder
 
 ROW_KEY = ("doc_id", "text_hash")
 
@@ -23,6 +23,7 @@ LARGE_ROWS = {
 }
 
 _ARROW_BATCH_BYTES = 4 * 1024 * 1024
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -48,11 +49,24 @@ def stored(frame: DataFrame, **options: str) -> DataFrame:
     """Write ``frame`` once as Parquet in the shared folder, free its shuffles and read it back."""
     spark = frame.sparkSession
     path = (scratch_folder(spark) / "table").path
-    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    with settings(spark, _FREE_SHUFFLES):
         frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class PortionedTable(PortionedFolder):
+    """Stored results with the same columns, one of which is the number of a row's ``portion``."""
+
+    def append(self, frame: DataFrame, **options: str) -> None:
+        """Write ``frame`` and free its shuffles."""
+        self._schema = frame.schema
+        with settings(frame.sparkSession, _FREE_SHUFFLES):
+            frame.write.options(**options).parquet(self._folder.path, "append", "portion")
+
+    def read(self) -> DataFrame:
+        return self._folder.spark.read.schema(self._schema).parquet(self._folder.path)
+
+
 def require_few_languages(docs: DataFrame) -> None:
     """Whatever is bounded for one language is then bounded for all, and may go to every task."""
     if docs.select("lang").distinct().count() > MAX_LANGUAGES:

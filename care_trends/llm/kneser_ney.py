@@ -12,6 +12,7 @@ arrays of hashes, and search them by bisection.
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,10 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from care_trends.llm.arrays import HashArray, Words, combine, find, hash_array, offsets_of, run_sums
-from care_trends.llm.crowds import find_crowds, weighted_texts
-from care_trends.llm.frames import require_few_languages, stored, whole_text
+from care_trends.llm.arrays import (
+    HashArray,
+    Words,
+    combine,
+    find,
+    hash_array,
+    hash_texts,
+    offsets_of,
+    run_sums,
+    unique_hashes,
+)
+from care_trends.llm.crowds import FAMILY_ARRAYS, describe_families, find_crowds, weighted_texts
+from care_trends.llm.frames import stored
 from care_trends.llm.letters import letter_numbers
+from care_trends.llm.text_blocks import TextBlocks
 from care_trends.llm.word_shapes import N_SHAPES, word_shapes
 from care_trends.operators.joins import lookup
 
@@ -42,9 +54,9 @@ SPELLING = -1
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def language_key() -> Column:
-    """A number for the value of ``lang``. Documents without one share a model of their own."""
-    return F.xxhash64("lang").alias("language")
+def require_low_order(order: int) -> None:
+    if not 1 <= order <= 3:
+        raise ValueError("order must be 1, 2 or 3, which bounds the size of a model")
 
 
 @dataclass(frozen=True)
@@ -63,11 +75,14 @@ class KneserNeyModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3) -> "KneserNeyModel":
-        if not 1 <= order <= 3:
-            raise ValueError("order must be 1, 2 or 3, which bounds the size of a model")
-        texts = docs.select(language_key(), whole_text().alias("text"))
-        require_few_languages(docs)
-        crowds = find_crowds(texts)
+        require_low_order(order)
+        with closing(TextBlocks(docs, FAMILY_ARRAYS, describe_families)) as blocks:
+            return cls.fit_blocks(blocks, find_crowds(blocks.frame), order)
+
+    @classmethod
+    def fit_blocks(cls, blocks: TextBlocks, crowds: HashArray, order: int) -> "KneserNeyModel":
+        require_low_order(order)
+        texts = blocks.frame.select("language", "lengths", "tokens", "vocabulary", "families")
         vocabulary = stored(_function_words(texts, crowds))
         count = partial(_count_grams, order, _vocabulary_array(vocabulary), crowds)
         weighted = texts.mapInArrow(count, "language long, gram int, n double")
@@ -112,8 +127,8 @@ class Scorer:
         chance = np.full(len(grams), 1 / N_TOKENS)
         for order in range(1, self.order + 1):
             suffix = grams % N_TOKENS**order
-            share = find(self.shares, _gram_hash(languages, order, suffix), 0)
-            backoff = find(self.backoffs, _gram_hash(languages, order, suffix // N_TOKENS), 1)
+            share = _find_grams(self.shares, languages, order, suffix, 0)
+            backoff = _find_grams(self.backoffs, languages, order, suffix // N_TOKENS, 1)
             chance = share + backoff * chance
         return chance
 
@@ -189,7 +204,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
 def _count_short_words(
     crowds: HashArray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for language, _, words, weights, *_ in weighted_texts(crowds, batches):
+    for language, words, weights in weighted_texts(crowds, batches):
         word, n = words.distinct, np.bincount(words.ids, weights[words.owners])
         counts = {"language": np.full(len(n), language), "word": word, "n": n.astype(float)}
         is_short = pc.less_equal(pc.utf8_length(word), FUNCTION_WORD_LETTERS)
@@ -199,7 +214,7 @@ def _count_short_words(
 def _count_grams(
     order: int, vocabulary: HashArray, crowds: HashArray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for language, _, words, weights, *_ in weighted_texts(crowds, batches):
+    for language, words, weights in weighted_texts(crowds, batches):
         yield _tally(language, *_word_grams(order, vocabulary, language, words), weights)
         of_words = np.bincount(words.ids, weights[words.owners])
         yield _tally(SPELLING, *_letter_grams(order, words.distinct), of_words)
@@ -217,8 +232,10 @@ def _tally(
 def _word_grams(
     order: int, vocabulary: HashArray, language: int, words: Words
 ) -> tuple[np.ndarray, np.ndarray]:
-    hashes = combine(np.array([language]), words.distinct_hashes)
-    token_of = find(vocabulary, hashes, 1 + word_shapes(words.distinct)).astype(np.int32)
+    token_of = (1 + word_shapes(words.distinct)).astype(np.int32)
+    is_short = pc.utf8_length(words.distinct).to_numpy() <= FUNCTION_WORD_LETTERS
+    hashes = combine(np.array([language]), hash_texts(words.distinct.filter(is_short)))
+    token_of[is_short] = find(vocabulary, hashes, token_of[is_short])
     return _grams(order, token_of[words.ids], words.lengths)
 
 
@@ -241,5 +258,13 @@ def _vocabulary_array(vocabulary: DataFrame) -> HashArray:
     return hash_array(combine(language, word), token)
 
 
+def _find_grams(
+    array: HashArray, languages: np.ndarray, order: int, grams: np.ndarray, default: float
+) -> np.ndarray:
+    """Each n-gram's value. It is sought once, and in the array's order, which is far quicker."""
+    hashes, _, ids = unique_hashes(_gram_hash(languages, order, grams))
+    return find(array, hashes, default).take(ids)
+
+
 def _gram_hash(languages: np.ndarray, order: np.ndarray | int, grams: np.ndarray) -> np.ndarray:
     return combine(languages, grams * 4 + order)

@@ -10,6 +10,7 @@ as predictable to it as any menu.
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -23,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from care_trends.llm.arrays import HashArray, Words, run_sums, utf8_bytes
-from care_trends.llm.crowds import weighted_texts
-from care_trends.llm.frames import ROW_KEY, join_documents, row_key, stored, whole_text
-from care_trends.llm.kneser_ney import KneserNeyModel, Scorer, language_key
-from care_trends.llm.word_model import word_perplexities
-from care_trends.operators.joins import lookup
+from care_trends.llm.crowds import FAMILY_ARRAYS, crowd_weights, describe_families, find_crowds
+from care_trends.llm.frames import ROW_KEY, join_documents, stored
+from care_trends.llm.kneser_ney import KneserNeyModel, Scorer, require_low_order
+from care_trends.llm.text_blocks import TextBlocks, each_block, words_of
+from care_trends.llm.word_model import WordModel, fit_word_model
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -35,7 +36,7 @@ SYMBOLS = b"#*$%&|<>"
 GRAMS_PER_BROADCAST = 8_000_000
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_PERPLEXITIES = "perplexity double, spelling_perplexity double"
+_PERPLEXITIES = "perplexity double, spelling_perplexity double, word_perplexity double"
 _MEASURES = " long, ".join((*ROW_KEY, "language", "family", *_COUNTS, _PERPLEXITIES))
 
 # Each perplexity, with the columns that hold the bounds of its band.
@@ -101,21 +102,29 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _measure(docs: DataFrame, order: int) -> DataFrame:
-    """Score form and spelling, as many languages at a time as a broadcast holds, then words."""
-    model = KneserNeyModel.fit(docs, order)
-    portions = model.portions(GRAMS_PER_BROADCAST)
-    measured = reduce(DataFrame.union, (_measure_languages(docs, model, some) for some in portions))
-    of_words = stored(word_perplexities(docs, model.crowds, order))
-    return stored(lookup(measured, of_words, [*ROW_KEY, "language"]))
-
-
-def _measure_languages(docs: DataFrame, model: KneserNeyModel, languages: list[int]) -> DataFrame:
-    arrays = docs.sparkSession.sparkContext.broadcast(model.arrays(languages))
-    measured = stored(
-        docs.select(*row_key(), language_key(), whole_text().alias("text"))
-        .where(F.col("language").isin(languages))
-        .mapInArrow(partial(_measure_batches, model.order, model.crowds, arrays), _MEASURES)
-    )
+    """Fit all models to one reading of the texts, and score as many languages at a time as fit."""
+    require_low_order(order)
+    with closing(TextBlocks(docs, (*FAMILY_ARRAYS, "n_dup_lines"), _describe)) as blocks:
+        crowds = find_crowds(blocks.frame)
+        of_words = fit_word_model(blocks, crowds, order)
+        model = KneserNeyModel.fit_blocks(blocks, crowds, order)
+        measure = partial(_measure_languages, blocks.frame, model, of_words)
+        return reduce(DataFrame.union, map(measure, model.portions(GRAMS_PER_BROADCAST)))
+
+
+def _describe(language: int, texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
+    n_dup_lines = map(_count_duplicate_lines, texts.cast(pa.large_binary()).to_pylist())
+    families = describe_families(language, texts, words)
+    return families | {"n_dup_lines": np.fromiter(n_dup_lines, np.int64)}
+
+
+def _measure_languages(
+    blocks: DataFrame, model: KneserNeyModel, of_words: WordModel, languages: list[int]
+) -> DataFrame:
+    arrays = blocks.sparkSession.sparkContext.broadcast(model.arrays(languages))
+    measure = partial(_measure_batches, of_words, model.crowds, arrays)
+    due = blocks.where(F.col("language").isin(languages))
+    measured = stored(due.mapInArrow(measure, _MEASURES))
     arrays.unpersist()
     return measured
 
@@ -148,25 +157,27 @@ def _band(name: str, rules: QualityRules) -> tuple[Column, Column]:
 
 
 def _measure_batches(
-    order: int, crowds: HashArray, arrays: Broadcast, batches: Iterator[pa.RecordBatch]
+    of_words: WordModel, crowds: HashArray, arrays: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    scorer = Scorer(order, **arrays.value)
-    for language, batch, words, _, families, _ in weighted_texts(crowds, batches):
+    scorer = Scorer(of_words.order, **arrays.value)
+    for block in each_block(batches):
+        language, words = block["language"].as_py(), words_of(block)
         data, offsets = utf8_bytes(words.distinct)
         symbols = run_sums(np.isin(data, list(SYMBOLS)), offsets)
         sizes = pc.utf8_length(words.distinct).to_numpy()
-        texts = batch["text"].cast(pa.large_binary()).to_pylist()
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in (*ROW_KEY, "language")},
-                "family": families,
+                **{name: block[name].values for name in ROW_KEY},
+                "language": np.full(len(words.lengths), language),
+                "family": crowd_weights(crowds, block)[1],
                 "n_words": words.lengths,
                 "word_chars": run_sums(sizes[words.ids], words.offsets),
                 "n_symbols": run_sums(symbols[words.ids], words.offsets),
-                "n_dup_lines": list(map(_count_duplicate_lines, texts)),
-                "n_repeat_words": _count_repeated_words(words),
+                "n_dup_lines": block["n_dup_lines"].values,
+                "n_repeat_words": np.concatenate(list(map(_count_repeated_words, words.parts()))),
                 "perplexity": scorer.perplexities(language, words),
                 "spelling_perplexity": scorer.spelling_perplexities(words),
+                "word_perplexity": of_words.perplexities(block),
             }
         )
 
@@ -180,8 +191,9 @@ def _count_repeated_words(words: Words) -> np.ndarray:
     starts, kinds = words.runs_of_three()
     for step in range(3):
         kinds, _ = pd.factorize(kinds << 32 | words.ids[starts + step])
-    repeated = starts[np.bincount(kinds)[kinds] > 1]
+        repeated = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
+        starts, kinds = starts[repeated], kinds[repeated]
     is_covered = np.zeros(len(words.ids), bool)
     for step in range(3):
-        is_covered[repeated + step] = True
+        is_covered[starts + step] = True
     return run_sums(is_covered, words.offsets)

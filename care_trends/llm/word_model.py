@@ -5,221 +5,327 @@ machine holds it. It lies in sorted arrays of 64-bit hashes, sharded by hash. Or
 the highest down, each block of texts adds its counts to the shards and learns the totals of its own
 n-grams. However common an n-gram is, it costs one entry for each block.
 
+What a block sends to a shard is a run. Runs get shorter as the corpus grows, so tasks handle all of
+theirs as whole columns and never one by one. The hashes take more room than the texts, so they are
+shuffled in waves, each of which frees its disk before the next starts.
+
 A model of all words would know every text by heart, word salad included. So a text's own n-grams
 are taken out of the counts before it is scored, and its copies share one count with it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from care_trends.llm.arrays import HashArray, combine, find, hash_array, offsets_of
-from care_trends.llm.crowds import weighted_texts
-from care_trends.llm.frames import LARGE_ROWS, ROW_KEY, row_key, stored, whole_text
-from care_trends.llm.key_totals import pack, pack_sorted, unpack, unpack_sorted
-from care_trends.llm.kneser_ney import BOUNDARY, FALLBACK_DISCOUNTS, language_key
+from care_trends.llm.arrays import (
+    ODD_FACTOR,
+    HashArray,
+    combine,
+    find,
+    hash_array,
+    hash_words,
+    offsets_of,
+    short_runs,
+    unique_hashes,
+    utf8_bytes,
+)
+from care_trends.llm.crowds import crowd_weights
+from care_trends.llm.frames import LARGE_ROWS, PortionedTable, stored
+from care_trends.llm.kneser_ney import FALLBACK_DISCOUNTS, require_low_order
+from care_trends.llm.text_blocks import (
+    GAP,
+    Block,
+    TextBlocks,
+    each_block,
+    numbers_of,
+    pack_planes,
+    spaced_vocabulary,
+    unpack_planes,
+)
+from care_trends.session import settings
 
 TOKENS_PER_SHARD = 1_000_000
 
-_BLOCKS = """language long, doc_id array<long>, text_hash array<long>, weights array<double>,
-    signatures array<long>, lengths array<long>, n_tokens long, tokens binary, hashes binary"""
-_RUNS = "shard long, block long, language long, hashes binary, counts binary"
-_SCORES = "doc_id long, text_hash long, language long, perplexity double"
+# For each size of n-gram. Pairs are nearly as many as triples, and have five counts each.
+WAVES = {3: 4, 2: 8, 1: 2}
+
+# A wave does little with each byte that it reads, so smaller tasks would be mostly start-up.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
+# A count travels as one byte. This one says that it is the next among the run's ``others``.
+_OTHER = 255
+_ADDRESS = ("shard", "block", "portion")
+_TOTALS = "shard long, block long, portion long, counts binary, others array<double>"
+_RUNS = f"{_TOTALS}, hashes binary"
+_TOTALS_OPTIONS = {"compression": "zstd", "parquet.block.size": LARGE_ROWS["parquet.block.size"]}
 
 # The sum of some n-grams' counts, and how many of the counts are 1, 2, 3, 4 and more.
-_CENSUS = ("total", "n1", "n2", "n3", "n4", "n_more")
-_TOTALS = " long, ".join(("shard", "block", "language", *_CENSUS, "counts binary, leads binary"))
+_CENSUS_SIZE = 6
 
 
 @dataclass(frozen=True)
-class _Block:
-    """Texts of one language as a ring of tokens, each a place in the sorted ``hashes``.
-
-    A text is followed by ``order`` boundaries: its end, and the padding before the next text.
-    """
+class WordModel:
+    """The ``censuses`` of each language and size of n-gram. The counts lie with the blocks."""
 
     order: int
-    language: int
-    lengths: np.ndarray
+    censuses: dict[tuple[int, int], list[int]]
+
+    def perplexities(self, block: Block) -> np.ndarray:
+        """The perplexity per token, the end included, of each text of a block that was counted.
+
+        The discounts and the size of the vocabulary are those of the whole language.
+        """
+        ring, sizes = _Ring.of(block), range(self.order, 0, -1)
+        censuses = [self.censuses[block["language"].as_py(), size] for size in sizes]
+        ids = [ring.grams(size)[-1] for size in sizes]
+        levels = [_Level.of(block, size, census) for size, census in zip(sizes, censuses)]
+        # The last resort is an even chance for each word of the language, and for one unknown word.
+        last_resort = 1 / (sum(censuses[-1][1:]) + 1)
+        lengths = numbers_of(block, "lengths")
+        return np.concatenate(
+            [
+                _score(levels, last_resort, lengths[texts], [own[places] for own in ids])
+                for texts, places in short_runs(offsets_of(lengths + GAP))
+            ]
+        )
+
+
+def fit_word_model(blocks: TextBlocks, crowds: HashArray, order: int = 3) -> WordModel:
+    """Count all n-grams, and add to each block the totals of its own."""
+    require_low_order(order)
+    blocks.update(_copies(blocks), {"weights": "array<double>"}, partial(_weigh, crowds))
+    censuses = {}
+    for size in range(order, 0, -1):
+        types = dict.fromkeys((f"counts_{size}", f"contexts_{size}", "led"), "array<binary>")
+        totals = _corpus_totals(blocks, size, "weights" if size == order else "led")
+        blocks.update(totals, types | {"census": "array<long>"}, partial(_keep_totals, size))
+        sums = (F.sum(F.col("census")[item]) for item in range(_CENSUS_SIZE))
+        for language, *census in blocks.frame.groupBy("language").agg(*sums).collect():
+            censuses[language, size] = census
+    return WordModel(order, censuses)
+
+
+@dataclass(frozen=True)
+class _Ring:
+    """A block's texts as a ring of tokens, each a place in ``hashes``. Token 0 is a boundary."""
+
     tokens: np.ndarray
     hashes: np.ndarray
 
     @classmethod
-    def of(cls, row: dict, order: int) -> "_Block":
-        tokens, hashes = unpack(row["tokens"]).astype(np.int64), unpack_sorted(row["hashes"])
-        return cls(order, row["language"], np.array(row["lengths"]), tokens, hashes)
-
-    def predicted(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the words and of the texts' ends, and the number of the text of each."""
-        owners = np.repeat(np.arange(len(self.lengths)), self.lengths + 1)
-        return np.arange(len(owners)) + owners * (self.order - 1), owners
+    def of(cls, block: Block) -> "_Ring":
+        hashes = np.append(np.uint64(0), np.maximum(hash_words(*spaced_vocabulary(block)), 1))
+        language = np.array([block["language"].as_py()])
+        return cls(unpack_planes(block["tokens"]), combine(language, hashes))
 
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the n-grams, and which of them ends at each place."""
-        words = combine(np.array([self.language]), self.hashes)
-        if size == 1:
-            hashes, ids = np.unique(words, return_inverse=True)
-            return hashes, ids[self.tokens]
-        stream = words[self.tokens]
-        grams = reduce(combine, (np.roll(stream, back) for back in range(size)))
-        return np.unique(grams, return_inverse=True)
+        """A place where each n-gram ends, in the order of the hashes, and which ends at each."""
+        if size > 1:
+            return unique_hashes(_rolled(self.hashes.take(self.tokens), size).byteswap(True))[1:]
+        distinct, _, ranks = unique_hashes(self.hashes.byteswap())
+        ids, places = ranks.take(self.tokens), np.empty(len(distinct), np.int64)
+        places[ids] = np.arange(len(ids))
+        return places, ids
+
+    def wave(self, size: int, wave: int, n_waves: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the n-grams of one range of hashes end, and their hashes.
+
+        A hash starts with a byte that follows from one byte of each word, so it is cheap to tell.
+        """
+        firsts = _rolled(self.hashes.astype(np.uint8).take(self.tokens), size)
+        low, high = (256 * bound // n_waves for bound in (wave, wave + 1))
+        places = np.flatnonzero((firsts >= low) & (firsts <= high - 1))
+        hashes = self.hashes.take(self.tokens.take(places))
+        for back in range(1, size):
+            hashes *= ODD_FACTOR
+            hashes += self.hashes.take(self.tokens.take(places - back))
+        return places, hashes.byteswap(True)
 
 
-def word_perplexities(docs: DataFrame, crowds: HashArray, order: int = 3) -> DataFrame:
-    """The ``word_perplexity`` per token, the end included, for each row key and ``language``.
+@dataclass(frozen=True)
+class _Level:
+    """The ``counts`` of a block's n-grams of one size, and what their contexts hold and give up."""
 
-    The discounts and the size of the vocabulary are those of the whole language.
-    """
-    texts = docs.select(*row_key(), language_key(), whole_text().alias("text"))
-    blocks = texts.mapInArrow(partial(_encode_blocks, order, crowds), _BLOCKS)
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
-    n_shards = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_SHARD + 1
+    discounts: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    freed: np.ndarray
 
-    levels, censuses = [], {}
-    for size in range(order, 0, -1):
-        if size == order:
-            runs = _per_block(blocks, _copies(blocks), _RUNS, _highest_runs, order, n_shards)
+    @classmethod
+    def of(cls, block: Block, size: int, census: list[int]) -> "_Level":
+        if size > 1:
+            order = _by_count(unpack_planes(block[f"counts_{size - 1}"]))
+            n1, n2, n_more, excess = unpack_planes(block[f"contexts_{size - 1}"]).reshape(4, -1)
+            total = n1 + 2 * n2 + 3 * n_more + excess
         else:
-            runs = _per_block(blocks, levels[-1], _RUNS, _lower_runs, order, size, n_shards)
-        totals = stored(runs.groupBy("shard").applyInArrow(_add_up, _TOTALS), **LARGE_ROWS)
-        for language, *census in totals.groupBy("language").sum(*_CENSUS).collect():
-            censuses[language, size] = census
-        levels.append(totals.select("block", "shard", "counts", "leads", F.lit(size).alias("size")))
-
-    scores = _per_block(blocks, reduce(DataFrame.union, levels), _SCORES, _score, order, censuses)
-    return scores.groupBy(*ROW_KEY, "language").agg(F.min("perplexity").alias("word_perplexity"))
-
-
-def _per_block(
-    blocks: DataFrame, rows: DataFrame, schema: str, function: Callable[..., pa.Table], *arguments
-) -> DataFrame:
-    """Call ``function`` with the ``arguments``, each block and the ``rows`` that belong to it."""
+            order, (total, n1, n2), n_more = [0], census[:3], sum(census[3:])
+        discounts, (totals, freed) = _discounts(census), np.empty((2, len(order)))
+        totals[order] = total
+        freed[order] = discounts[1] * n1 + discounts[2] * n2 + discounts[3] * n_more
+        return cls(discounts, unpack_planes(block[f"counts_{size}"]), totals, freed)
 
-    def apply(block: pa.Table, own: pa.Table) -> pa.Table:
-        return function(*arguments, block.to_pylist()[0], own)
 
-    return blocks.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(apply, schema)
+def _rolled(words: np.ndarray, size: int) -> np.ndarray:
+    """The polynomial of the words' hashes up to each place, in as many bits as they have."""
+    hashes, factor = words.copy(), np.uint64(ODD_FACTOR).astype(words.dtype)
+    for back in range(1, size):
+        hashes *= factor
+        hashes[back:] += words[:-back]
+        hashes[:back] += words[-back:]
+    return hashes
 
 
-def _copies(blocks: DataFrame) -> DataFrame:
+def _copies(blocks: TextBlocks) -> PortionedTable:
     """For each block, its signatures that several texts of the corpus have, and how many."""
     held = stored(
-        blocks.select("block", F.explode("signatures").alias("signature"))
-        .groupBy("block", "signature")
+        blocks.frame.select("block", "portion", F.explode("signatures").alias("signature"))
+        .groupBy("block", "portion", "signature")
         .count()
     )
     sizes = held.groupBy("signature").agg(F.sum("count").alias("n_copies")).where("n_copies > 1")
-    return held.drop("count").join(sizes, "signature")
+    copies = PortionedTable(held.sparkSession)
+    copies.append(held.drop("count").join(sizes, "signature").hint("rebalance", "portion"))
+    return copies
 
 
-def _encode_blocks(
-    order: int, crowds: HashArray, batches: Iterator[pa.RecordBatch]
+def _weigh(crowds: HashArray, block: Block, copies: pa.Table) -> dict:
+    sizes = hash_array(copies["signature"].to_numpy(), copies["n_copies"].to_numpy())
+    n_copies = find(sizes, numbers_of(block, "signatures"), 1)
+    return {"weights": np.minimum(crowd_weights(crowds, block)[0], 1 / n_copies)}
+
+
+def _corpus_totals(blocks: TextBlocks, size: int, source: str) -> PortionedTable:
+    """Add up, wave by wave, what the blocks' column ``source`` gives their n-grams of one size."""
+    n_shards = (blocks.n_tokens if size > 1 else blocks.n_distinct) // TOKENS_PER_SHARD + 1
+    texts = blocks.frame.select(
+        "block", "portion", "language", "lengths", "tokens", "vocabulary", source
+    )
+    totals, n_waves = PortionedTable(texts.sparkSession), blocks.n_steps(WAVES[size])
+    for wave in range(n_waves):
+        runs = texts.mapInArrow(partial(_runs, size, n_shards, wave, n_waves), _RUNS)
+        answers = runs.groupBy("shard").applyInArrow(_add_up, _TOTALS)
+        with settings(texts.sparkSession, _TASK_SIZES):
+            totals.append(answers.hint("rebalance", "portion"), **_TOTALS_OPTIONS)
+    return totals
+
+
+def _runs(
+    size: int, n_shards: int, wave: int, n_waves: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for language, rows, words, weights, _, signatures in weighted_texts(crowds, batches):
-        # The hash 0 is kept for the boundary, which therefore sorts first.
-        with_boundary = np.append(np.maximum(words.distinct_hashes, 1), np.uint64(0))
-        hashes, places = np.unique(with_boundary, return_inverse=True)
-        tokens = np.insert(places[words.ids], np.repeat(words.offsets[1:], order), BOUNDARY)
-        of_texts = {name: rows[name] for name in ROW_KEY} | {
-            "weights": pa.array(weights),
-            "signatures": pa.array(signatures),
-            "lengths": pa.array(words.lengths),
-        }
+    """Cut each block's sorted hashes of one wave, and their counts, by shard."""
+    for block in each_block(batches):
+        places, grams = _Ring.of(block).wave(size, wave, n_waves)
+        if not len(places):
+            continue
+        hashes, _, ids = unique_hashes(grams)
+        count = _weighted_counts if "weights" in block else _continuation_counts
+        # A range of hashes that lies in two waves is two shards.
+        shards = ((hashes >> 32) * n_shards >> 32).view(np.int64) + wave
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
+        offsets = np.append(starts, len(hashes))
         yield pa.record_batch(
             {
-                "language": [language],
-                **{k: pa.ListArray.from_arrays([0, len(rows)], v) for k, v in of_texts.items()},
-                "n_tokens": [len(tokens)],
-                "tokens": [pack(tokens)],
-                "hashes": [pack_sorted(hashes)],
+                "shard": shards[starts],
+                **{name: pa.repeat(block[name], len(starts)) for name in _ADDRESS[1:]},
+                **_count_columns(count(block, places, ids, len(hashes)), offsets),
+                "hashes": _cut(hashes, offsets),
             }
         )
 
 
-def _highest_runs(order: int, n_shards: int, row: dict, copies: pa.Table) -> pa.Table:
-    block = _Block.of(row, order)
-    sizes = hash_array(copies["signature"].to_numpy(), copies["n_copies"].to_numpy())
-    weights = np.minimum(row["weights"], 1 / find(sizes, np.array(row["signatures"]), 1))
-    (hashes, ids), (places, owners) = block.grams(order), block.predicted()
-    return _runs(row, n_shards, hashes, [np.bincount(ids[places], weights[owners], len(hashes))])
+def _weighted_counts(block: Block, places: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+    """At the highest order, every word and every end of a text counts with its text's weight."""
+    ends = np.cumsum(numbers_of(block, "lengths") + GAP)
+    n_places = np.diff(np.searchsorted(places, ends), prepend=0)
+    weights = np.repeat(numbers_of(block, "weights"), n_places)
+    return np.bincount(ids, weights * (places <= np.repeat(ends - GAP, n_places)), n)[:, None]
 
 
-def _lower_runs(order: int, size: int, n_shards: int, row: dict, longer: pa.Table) -> pa.Table:
+def _continuation_counts(block: Block, places: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
     """Below the highest order, an n-gram counts once for each token that was seen before it.
 
-    As a context it has four more counts: the sum of the counts of the n-grams that continue it, and
-    how many of those are 1, 2 and more. A longer n-gram is reported by the one block that leads it.
+    As a context it has four more counts: how many of the n-grams that continue it have a count of
+    1, 2 and more, and the sum of what those have beyond 3. A longer n-gram is reported by the one
+    block that leads it.
     """
-    block = _Block.of(row, order)
-    counts, leads = _read_totals(longer)
-    ends = _places_of(block.grams(size + 1)[1])[leads]
-    n, (hashes, ids) = counts[0][leads], block.grams(size)
-    preceded = np.bincount(ids[ends], n > 0, len(hashes))
-    contexts = ids[ends - 1]
-    continued = (np.bincount(contexts, x, len(hashes)) for x in (n, n == 1, n == 2, n > 2))
-    return _runs(row, n_shards, hashes, [preceded, *continued])
-
-
-def _runs(row: dict, n_shards: int, hashes: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
-    """Cut a block's sorted hashes, and each kind of count that they have, by shard."""
-    shards, starts = np.unique((hashes >> 32) * n_shards >> 32, return_index=True)
-    bits = np.array(counts, np.float64).view(np.uint64)
-    return pa.table(
-        {
-            "shard": shards.astype(np.int64),
-            **{name: np.full(len(shards), row[name]) for name in ("block", "language")},
-            "hashes": list(map(pack_sorted, np.split(hashes, starts[1:]))),
-            "counts": [pack(run.ravel()) for run in np.split(bits, starts[1:], axis=1)],
-        }
-    )
+    led = unpack_planes(block["led"])
+    after = led.take(places + 1, mode="wrap")
+    counts = np.bincount(ids * np.int64(5) + np.minimum(after, 3), minlength=5 * n).reshape(n, 5)
+    counts[:, 0] = np.bincount(ids, led.take(places) > 0, n)
+    counts[:, 4] = np.bincount(ids, np.maximum(after - 3, 0), n)
+    return counts
 
 
 def _add_up(runs: pa.Table) -> pa.Table:
-    """Answer each run with its totals, rounded up. The first block with an n-gram ``leads`` it."""
+    """Answer each run with its totals, rounded up, and last with whether it leads each n-gram.
+
+    The first block with an n-gram leads it.
+    """
     runs = runs.sort_by("block")
-    hashes = list(map(unpack_sorted, runs["hashes"].to_pylist()))
-    offsets = offsets_of(list(map(len, hashes)))
-    ids, distinct = pd.factorize(np.concatenate(hashes))
-    # Ids are given out in order of first appearance.
-    leads = np.diff(np.maximum.accumulate(ids), prepend=-1) > 0
-    sums = None
-    for (start, end), packed in zip(pairwise(offsets), runs["counts"]):
-        counts = unpack(packed.as_py()).view(np.float64).reshape(-1, end - start)
-        sums = np.zeros((len(distinct), len(counts))) if sums is None else sums
-        sums[ids[start:end]] += counts.T
-    answers = []
-    for start, end in pairwise(offsets):
-        own, is_led = sums[ids[start:end]].T, leads[start:end]
-        totals = np.maximum(np.ceil(own - 1e-4), own > 0).astype(np.int64)
-        led = totals[0][is_led]
-        census = led.sum(), *np.bincount(np.minimum(led, 5), minlength=6)[1:]
-        answers.append((*census, pack(totals.ravel()), pack(is_led)))
-    columns = dict(zip((*_CENSUS, "counts", "leads"), map(pa.array, zip(*answers))))
-    return pa.table({name: runs[name] for name in ("shard", "block", "language")} | columns)
-
-
-def _read_totals(totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A block's totals of each kind in the order of its hashes, and which n-grams it leads."""
-    totals = totals.sort_by("shard")
-    leads = [unpack(packed) > 0 for packed in totals["leads"].to_pylist()]
-    counts = map(unpack, totals["counts"].to_pylist())
-    by_kind = [run.view(np.int64).reshape(-1, len(led)) for run, led in zip(counts, leads)]
-    return np.hstack(by_kind), np.concatenate(leads)
-
-
-def _places_of(ids: np.ndarray) -> np.ndarray:
-    """One place for each id."""
-    places = np.empty(ids.max() + 1, np.int64)
-    places[ids] = np.arange(len(ids))
-    return places
+    data, offsets = utf8_bytes(runs["hashes"].combine_chunks())
+    _, firsts, ids = unique_hashes(data.view(np.uint64))
+    counts = _read_counts(runs, len(ids), np.float64)
+    sums = [np.bincount(ids, kind) for kind in counts.T]
+    # Only the first kind of count can be weighted.
+    sums[0] = np.maximum(np.ceil(sums[0] - 1e-4), sums[0] > 0)
+    narrowest = np.min_scalar_type(int(max(kind.max() for kind in sums)))
+    totals = np.stack([*sums, np.zeros(len(firsts))], 1, dtype=narrowest, casting="unsafe")
+    totals = totals.take(ids, axis=0)
+    totals[firsts, -1] = 1
+    return pa.table({name: runs[name] for name in _ADDRESS} | _count_columns(totals, offsets // 8))
+
+
+def _keep_totals(size: int, block: Block, answers: pa.Table) -> dict:
+    """The totals of a block's n-grams. ``led`` has the count of each that it leads at one place."""
+    places, ids = _Ring.of(block).grams(size)
+    totals = _read_counts(answers.sort_by("shard"), len(places), np.int64)
+    counts, own = totals[:, 0].copy(), totals[:, 0] * totals[:, -1]
+    led = np.zeros(len(ids), np.min_scalar_type(own.max()))
+    led[places] = own
+    contexts = totals[:, 1:-1].astype(np.min_scalar_type(totals.max()))
+    tally = np.bincount(np.minimum(own, _CENSUS_SIZE - 1), minlength=_CENSUS_SIZE)
+    return {
+        f"counts_{size}": pack_planes(counts),
+        f"contexts_{size}": pack_planes(contexts.take(_by_count(counts), axis=0).T.ravel()),
+        "led": pack_planes(led),
+        "census": np.append(own.sum(), tally[1:]),
+    }
+
+
+def _by_count(counts: np.ndarray) -> np.ndarray:
+    """The order in which contexts are kept: those of like counts compress well side by side."""
+    return np.argsort(np.minimum(counts, 2**16 - 1).astype(np.uint16), kind="stable")
+
+
+def _count_columns(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """A row of ``counts`` for each n-gram, cut into runs at the ``offsets``."""
+    counts, offsets = counts.ravel(), offsets * counts.shape[1]
+    small = np.minimum(counts, _OTHER, out=np.empty(len(counts), np.uint8), casting="unsafe")
+    small[small != counts] = _OTHER
+    others = np.flatnonzero(small == _OTHER)
+    return {
+        "counts": _cut(small, offsets),
+        "others": pa.ListArray.from_arrays(others.searchsorted(offsets), counts[others] * 1.0),
+    }
+
+
+def _read_counts(runs: pa.Table, n_grams: int, dtype: type) -> np.ndarray:
+    small, _ = utf8_bytes(runs["counts"].combine_chunks())
+    counts = small.astype(dtype)
+    counts[small == _OTHER] = runs["others"].combine_chunks().flatten().to_numpy()
+    return counts.reshape(n_grams, -1)
+
+
+def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
 def _discounts(census: list[int]) -> np.ndarray:
@@ -233,46 +339,40 @@ def _discounts(census: list[int]) -> np.ndarray:
     return discounts
 
 
-def _score(order: int, censuses: dict, row: dict, totals: pa.Table) -> pa.Table:
-    block = _Block.of(row, order)
-    places, owners = block.predicted()
+def _within_texts(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place for each distinct n-gram of each text, and which of these is at each place."""
+    keys = (owners << int(ids.max()).bit_length() | ids).view(np.uint64)
+    return unique_hashes(keys << 63 - int(keys.max()).bit_length())[1:]
 
-    def level(size: int) -> tuple[np.ndarray, np.ndarray]:
-        if size:
-            counts, _ = _read_totals(totals.filter(pc.equal(totals["size"], size)))
-            return block.grams(size)[1], counts
-        total, n1, n2, *more = censuses[block.language, 1]
-        return np.zeros_like(block.tokens), np.array([[0, total, n1, n2, sum(more)]]).T
 
-    chance, left = np.zeros(len(places)), np.ones(len(places))
+def _score(
+    levels: list[_Level], last_resort: float, lengths: np.ndarray, ids: list[np.ndarray]
+) -> np.ndarray:
+    """Some texts' perplexities, from the n-gram of each level that ends at each of their places."""
+    owners = np.repeat(np.arange(len(lengths)), lengths + GAP)
+    is_predicted = np.arange(len(owners)) <= (np.cumsum(lengths + GAP) - GAP).take(owners)
+    chance, left = np.zeros(len(owners)), np.ones(len(owners))
     # What each place adds to the count of its n-gram, and is therefore taken out again.
-    added = np.ones(len(places))
-    ids, counts = level(order)
-    for size in range(order, 0, -1):
-        shorter_ids, shorter = level(size - 1)
-        discounts = _discounts(censuses[block.language, size])
-        gram_at, _ = pd.factorize(owners << 32 | ids[places])
-        firsts = _places_of(gram_at)
-        whole, contexts = counts[0][ids[places[firsts]]], shorter_ids[places[firsts] - 1]
+    added = is_predicted
+    firsts, gram_at = _within_texts(owners, ids[0])
+    for level, grams, shorter in zip(levels, ids, [*ids[1:], np.zeros_like(owners)]):
+        whole = level.counts.take(grams.take(firsts))
         n = np.maximum(whole - np.bincount(gram_at, added).astype(np.int64), 0)
-        taken = discounts[np.minimum(n, 3)]
-
-        alike, _ = pd.factorize(owners[firsts] << 32 | contexts)
-        total = shorter[1][contexts] - np.bincount(alike, whole - n)[alike]
-        freed = sum(discount * kind for discount, kind in zip(discounts[1:], shorter[2:]))[contexts]
-        freed -= np.bincount(alike, discounts[np.minimum(whole, 3)] - taken)[alike]
-        chance += left * ((n - taken) / np.maximum(total, 1))[gram_at]
-        left *= np.where(total > 0, freed / np.maximum(total, 1), 1)[gram_at]
-
-        added = np.zeros(len(places))
-        added[firsts] = n == 0
-        ids, counts = shorter_ids, shorter
-    # The last resort is an even chance for each word of the language, and for one unknown word.
-    chance += left / (sum(censuses[block.language, 1][1:]) + 1)
-    return pa.table(
-        {
-            **{name: pa.array(row[name], pa.int64()) for name in ROW_KEY},
-            "language": np.full(len(block.lengths), block.language),
-            "perplexity": np.exp(np.bincount(owners, -np.log(chance)) / (block.lengths + 1)),
-        }
-    )
+        taken = level.discounts.take(n, mode="clip")
+
+        before = np.roll(shorter, 1).take(firsts)
+        leaders, alike = _within_texts(owners.take(firsts), before)
+        contexts = before.take(leaders)
+        total = level.totals.take(contexts) - np.bincount(alike, whole - n)
+        freed = level.freed.take(contexts)
+        freed -= np.bincount(alike, level.discounts.take(whole, mode="clip") - taken)
+        divisor = np.maximum(total, 1)
+        chance += left * ((n - taken) / divisor.take(alike)).take(gram_at)
+        left *= np.where(total > 0, freed / divisor, 1).take(alike).take(gram_at)
+
+        added = np.zeros(len(owners))
+        added[firsts] = (n == 0) & (whole > 0)
+        if level is not levels[-1]:
+            firsts, gram_at = _within_texts(owners, shorter)
+    surprises = -np.log(chance + left * last_resort) * is_predicted
+    return np.exp(np.bincount(owners, surprises) / (lengths + 1))

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
@@ -109,6 +109,22 @@ def passing_folder(spark: SparkSession) -> Iterator[Folder]:
         files.delete(path, True)
 
 
+class PortionedFolder:
+    """A new folder in shared storage, which can give up its numbered portions one by one."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark)
+
+    def drop(self, portions: Iterable[int]) -> None:
+        for portion in portions:
+            files, path = (self._folder / f"portion={portion:d}")._resolve()
+            files.delete(path, True)
+
+    def close(self) -> None:
+        files, path = self._folder._resolve()
+        files.delete(path, True)
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder at ``path``, or a scratch folder when the caller names none."""
     return Folder(spark, path) if path else scratch_folder(spark)

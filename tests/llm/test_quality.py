@@ -4,16 +4,22 @@ import math
 import random
 import re
 import string
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from care_trends.llm import quality, queries, word_model
-from care_trends.llm.arrays import Words, hash_texts
+from care_trends import storage
+from care_trends.llm import quality, queries, text_blocks, word_model
+from care_trends.llm.arrays import Words, hash_texts, hash_words, unique_hashes, utf8_bytes
 from care_trends.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     N_FUNCTION_WORDS,
@@ -183,6 +189,51 @@ def test_word_perplexities_equal_those_of_a_plain_model_of_all_words(spark, monk
     assert rows_of(judged, "doc_id", "word_perplexity") == about(expected + expected[:2])
 
 
+def test_texts_are_read_once_and_their_counts_leave_the_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path))
+    chance, n_read = random.Random(0), spark.sparkContext.accumulator(0)
+    texts = [" ".join(str(chance.random()) for _ in range(2000)) for _ in range(20)]
+    counted = F.udf(lambda text: n_read.add(1) or text, "string")
+    docs = documents(spark, [(*row, "en") for row in enumerate(texts)])
+    assert quality.judge_quality(docs.withColumn("text", counted("text"))).count() == len(texts)
+    assert n_read.value == len(texts)
+    left = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert left < sum(map(len, texts)) / 10
+
+
+def test_blocks_shards_and_waves_leave_word_perplexities_exact(spark, monkeypatch):
+    monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(text_blocks, "MIN_TOKENS_PER_STEP", 2500)
+    monkeypatch.setattr(word_model, "TOKENS_PER_SHARD", 100)
+    chance, vocabulary = random.Random(0), [f"wörd{n}" * (1 + n % 3) for n in range(900)]
+    # No two of these texts are in one family, so each has the full weight of the plain model.
+    texts = [("{} {} the " * 70).format(*chance.choices(vocabulary, k=140)) for _ in range(25)]
+    texts = [text + "so be it " * n for n, text in enumerate(texts)]
+    judged = quality.judge_quality(documents(spark, [(*row, "en") for row in enumerate(texts)]))
+    expected = about(enumerate(plain_word_perplexities(texts)))
+    assert rows_of(judged, "doc_id", "word_perplexity") == expected
+
+
+def test_scoring_tasks_load_where_the_library_is_not_installed():
+    load = "import pickle, sys; sys.modules['care_trends'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps(quality._measure_batches)
+    subprocess.run([sys.executable, "-c", load], input=task, check=True)
+
+
+def test_hashes_that_differ_only_in_their_low_bits_stay_apart():
+    chance = np.random.default_rng(0)
+    high, low = chance.integers(0, 16, (2, 1000), np.uint64)
+    hashes = high << 60 | low
+    assert all(map(np.array_equal, unique_hashes(hashes), np.unique(hashes, True, True)))
+
+
+def test_a_word_has_a_hash_of_its_own_wherever_it_stands():
+    pieces = ["\0", "a", "b" * 8]
+    words = ["".join(some) for n in range(1, 6) for some in product(pieces, repeat=n)]
+    forward, backward = (hash_words(*utf8_bytes(pa.array(words[::step]))) for step in (1, -1))
+    assert len(set(forward)) == len(words) and np.array_equal(forward, backward[::-1])
+
+
 def test_salad_of_real_words_its_copies_and_the_wrong_language_go(spark, larger_dir):
     # Deliberately corrupted texts, made up for this test: longer words are swapped within a shape.
     corpus = pd.read_parquet(f"{larger_dir}/documents.parquet", columns=["doc_id", "text", "lang"])
