@@ -59,12 +59,16 @@ class _WordTokenizer:
         # A token is spelled with one character for each of its bytes.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # The splitter never sees an added token, so it leaves the white space before one whole.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.starts_word = _STARTS_WORD.copy()
+        self.starts_word[[token.content.encode()[0] for token in added]] = False
         self.known_words = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts."""
         data, offsets = utf8_bytes(texts)
-        cuts = _word_cuts(data, offsets)
+        cuts = _word_cuts(data, offsets, self.starts_word)
         # A dictionary is in order of first appearance, so the known words keep their places in it.
         n_known = len(self.known_words)
         words = pa.concat_arrays([self.known_words, _binary_array(data, cuts)]).dictionary_encode()
@@ -77,7 +81,7 @@ class _WordTokenizer:
     def _tokenize(self, words: pa.Array) -> pa.Array:
         """Each word's ids. Words share a line for as long as the splitter will part them again."""
         data, offsets = utf8_bytes(words)
-        opens_line = ~_precedes_word(np.pad(data, (0, 2)), offsets)
+        opens_line = ~_precedes_word(np.pad(data, (0, 2)), offsets, self.starts_word)
         opens_line[1:-1] |= np.diff(offsets)[1:] < 2
         opens_line[::_WORDS_PER_LINE] = True
         lines = _binary_array(data, offsets[opens_line]).view(pa.string()).to_pylist()
@@ -101,7 +105,7 @@ def _require_plain_byte_level(definition: dict) -> None:
         raise ValueError("the tokenizer must be byte-level, split at words and leave texts as is")
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Places where the byte-level splitter is sure to cut too.
 
     They lie before the last space or line feed ahead of a word, and between an ASCII letter and a
@@ -109,16 +113,16 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] <= ord(" "))
-    is_cut[spaces] = _precedes_word(data, spaces)
+    is_cut[spaces] = _precedes_word(data, spaces, starts_word)
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _precedes_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _precedes_word(data: np.ndarray, places: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     here = data[places]
-    return ((here == ord(" ")) | (here == ord("\n"))) & _STARTS_WORD[data[places + 1]]
+    return ((here == ord(" ")) | (here == ord("\n"))) & starts_word[data[places + 1]]
 
 
 def _binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -53,6 +53,12 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(encode, by_word, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("space", ["\n\n", "a\n\n", "  ", "\t\n\n", " "])
+def test_white_space_before_an_added_token_stays_whole(encode, by_word, space):
+    text = f"{space}<|endoftext|>{space}<b"
+    assert by_word.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 @given(st.lists(st.integers(1, 20), max_size=10))
 @settings(deadline=None, database=None)
 def test_each_sequence_is_the_fullest_that_is_left(lengths):
