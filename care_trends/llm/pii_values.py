@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from care_trends.llm.arrays import WORD_SLICE_BYTES, Words, hash_texts, run_sums, sliced, sliced_udf
+from care_trends.llm.arrays import (
+    WORD_SLICE_BYTES,
+    Words,
+    hash_texts,
+    offsets_of,
+    run_sums,
+    sliced,
+    sliced_udf,
+)
 from care_trends.llm.frames import row_key, stored, whole_text
 from care_trends.llm.pii_contexts import MENTIONS, bitmap_of, described, in_bitmap, slot_patterns
 from care_trends.llm.pii_rules import Span, mentions
@@ -20,6 +29,7 @@ from care_trends.operators.joins import lookup
 
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 _INSIDE_WORD = re.compile(r"(?<=\w)\w")
+_FIRST_WORD = r"^[^ \t-\r]*"
 _BARE_WORD = re.compile(r"@?\w(?:.*\w)?")
 
 
@@ -48,10 +58,13 @@ def find_fillers(docs: DataFrame, patterns: DataFrame, min_share: float) -> Data
 
 def find_values(docs: DataFrame, values: DataFrame) -> DataFrame:
     """The further mentions of each ``value``, which has A to Z in lower case, as whole words."""
-    lengths = [n for (n,) in values.select(F.length("value")).distinct().collect()]
-    parts = values.union(values.select(sliced_udf(_first_tokens, "string")("value")))
-    search = partial(_value_batches, lengths)
-    return _scan(docs, parts.select(F.xxhash64("value")), search, from_arrow_schema(MENTIONS))
+    first_words = values.select(F.regexp_extract("value", _FIRST_WORD, 0).alias("value"))
+    openings = bitmap_of(values.select(F.xxhash64(sliced_udf(_first_tokens, "string")("value"))))
+    search = partial(_value_batches, _lengths(values), _lengths(first_words), openings)
+    hashes = values.union(first_words).select(F.xxhash64("value"))
+    found = _scan(docs, hashes, search, from_arrow_schema(MENTIONS))
+    openings.unpersist()
+    return found
 
 
 def _scan(docs: DataFrame, hashes: DataFrame, search, schema) -> DataFrame:
@@ -63,6 +76,10 @@ def _scan(docs: DataFrame, hashes: DataFrame, search, schema) -> DataFrame:
     return found
 
 
+def _lengths(values: DataFrame) -> list[int]:
+    return [n for (n,) in values.select(F.length("value")).distinct().collect()]
+
+
 def _bare(word: str) -> str:
     match = _BARE_WORD.search(word)
     return match[0] if match else ""
@@ -106,14 +123,19 @@ def _word_batches(bitmap: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _value_batches(
-    lengths: list[int], bitmap: Broadcast, batches: Iterator[pa.RecordBatch]
+    lengths: list[int],
+    first_word_lengths: list[int],
+    openings: Broadcast,
+    bitmap: Broadcast,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """Search the texts that hold a value's whole first word, since its first token may be common.
+
+    ``openings`` lets the first tokens pass, and ``bitmap`` the values and their first words.
+    """
     for batch in sliced(batches, WORD_SLICE_BYTES):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        tokens_of = list(map(_TOKEN.findall, words.distinct.to_pylist()))
-        tokens = list({token for own in tokens_of for token in own})
-        firsts = {tokens[place] for place in np.flatnonzero(_passing(bitmap, tokens))}
-        opens = np.array([not firsts.isdisjoint(own) for own in tokens_of], bool)
+        firsts, opens = _openers(words.distinct, first_word_lengths, openings, bitmap)
         rows = []
         for doc in batch.filter(run_sums(opens[words.ids], words.offsets) > 0).to_pylist():
             text = doc.pop("text")
@@ -122,21 +144,45 @@ def _value_batches(
         yield pa.RecordBatch.from_pylist(rows, MENTIONS)
 
 
+def _openers(
+    words: pa.Array, lengths: list[int], openings: Broadcast, bitmap: Broadcast
+) -> tuple[set[str], np.ndarray]:
+    """The tokens at which a value's first word may start, and which ``words`` may hold one."""
+    is_token = pc.ascii_is_alnum(words).to_numpy(zero_copy_only=False)
+    opens = np.zeros(len(words), bool)
+    opens[is_token] = in_bitmap(bitmap, hash_texts(words.filter(is_token)))
+    firsts = set(words.filter(opens).to_pylist())
+
+    others = words.filter(~is_token)
+    line = " ".join(others.to_numpy(zero_copy_only=False))
+    tokens = list(set(_TOKEN.findall(line)))
+    hits = _passing_spans(line, set(compress(tokens, _passing(openings, tokens))), lengths, bitmap)
+    bounds = offsets_of(pc.utf8_length(others).to_numpy() + 1)
+    opens[~is_token] = np.diff(np.searchsorted([hit.start for hit in hits], bounds)) > 0
+    return firsts | {_TOKEN.match(line, hit.start)[0] for hit in hits}, opens
+
+
 def _value_spans(text: str, firsts: set[str], lengths: list[int], bitmap: Broadcast) -> list[Span]:
     """Where the values may stand, unless that is inside a seed or a candidate already."""
-    lowered, listed = text.encode().lower().decode(), set(mentions(text))
-    is_seed = np.zeros(len(text), bool)
+    spans = _passing_spans(text.encode().lower().decode(), firsts, lengths, bitmap)
+    if not spans:
+        return []
+    listed, is_seed = set(mentions(text)), np.zeros(len(text), bool)
     for kind, start, end in listed:
         is_seed[start:end] |= kind is not None
+    return [
+        span for span in spans if span not in listed and not is_seed[span.start : span.end].all()
+    ]
+
+
+def _passing_spans(
+    lowered: str, firsts: set[str], lengths: list[int], bitmap: Broadcast
+) -> list[Span]:
+    """By start, the spans from one of the ``firsts`` to the end of a token that pass the bitmap."""
     spans = [
         Span(None, start, start + length)
         for start in (token.start() for token in _TOKEN.finditer(lowered) if token[0] in firsts)
         for length in lengths
-        if start + length <= len(text) and not _INSIDE_WORD.match(text, start + length)
-    ]
-    passes = _passing(bitmap, [lowered[start:end] for _, start, end in spans])
-    return [
-        span
-        for span, passed in zip(spans, passes)
-        if passed and span not in listed and not is_seed[span.start : span.end].all()
+        if start + length <= len(lowered) and not _INSIDE_WORD.match(lowered, start + length)
     ]
+    return list(compress(spans, _passing(bitmap, [lowered[start:end] for _, start, end in spans])))

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from care_trends.llm import pii_contexts, queries
+from care_trends.llm import pii_contexts, pii_values, queries
 from care_trends.llm.pii import Bootstrap, extract_personal_data, redact_personal_data
 from care_trends.llm.pii_rules import mentions, seed_spans
 from tests.llm.corpus import documents, in_order, prose, write_table
@@ -136,6 +136,17 @@ def test_identifiers_without_digits_or_with_spaces_are_found(spark):
     assert rows_of(redacted, "doc_id", "text") == list(enumerate(cases.values()))
 
 
+def test_a_value_with_a_common_start_is_sought_only_where_its_first_word_is(spark, monkeypatch):
+    n_searched = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(pii_values, "mentions", lambda _: n_searched.add(1) or [])
+    texts = ["é (The-Otter), the-otters", "to the é!", *(f"the end of the-{n}" for n in range(50))]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate([*texts, "", None])])
+    values = spark.createDataFrame([("the-otter",), ("the é",)], "value string")
+    found = pii_values.find_values(docs, values)
+    assert rows_of(found, "doc_id", "start", "end") == [(0, 3, 12), (1, 3, 8)]
+    assert n_searched.value == 2
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark, rows):
     private = [(5000, f"é 1.2.3.4@a.example, {CARD}.", "en")] * 2
     docs = documents(spark, rows + private).selectExpr("*", "-1L AS n_chars")
